@@ -37,13 +37,13 @@ class Milestones:
             columns.append(F.when(status == name, F.col(self.sequence)).alias(f"{name}_seq"))
         return messages.where(F.col(self.day).isNotNull() & status.isin(*self.names)).select(self.key, *columns)
 
-    def combine(self, progress: DataFrame, details: Sequence[str] = ()) -> DataFrame:
-        """Fold progress rows into one per instance."""
+    def combine(self, progress: DataFrame, details: Sequence[str] = (), also: Sequence[Column] = ()) -> DataFrame:
+        """Fold progress rows into one per instance. ``also`` are further aggregates to take on the way."""
         columns = [F.max_by(detail, f"{self.names[0]}_seq").alias(detail) for detail in details]
         for name in self.names:
             columns.append(F.max_by(f"{name}_on", f"{name}_seq").alias(f"{name}_on"))
             columns.append(F.max(f"{name}_seq").alias(f"{name}_seq"))
-        return progress.groupBy(self.key).agg(*columns)
+        return progress.groupBy(self.key).agg(*columns, *also)
 
     def snapshot(self, messages: DataFrame, details: Sequence[str] = ()) -> DataFrame:
         """The progress of every instance that has reached the opening milestone."""

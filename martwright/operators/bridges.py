@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.columns import ColumnOrName, as_column
+from martwright.functions.columns import ColumnOrName
+from martwright.functions.money import money_total
 
 
 def member_set(members: ColumnOrName) -> Column:
@@ -56,14 +57,14 @@ def unbalanced_groups(bridge: DataFrame, key: str) -> DataFrame:
     return sums.where((F.col("shares") != F.col("least")) | (F.col("shares") != F.col("most")))
 
 
-def bridged_totals(bridged: DataFrame, by: Sequence[str], amount: str, counted: ColumnOrName) -> DataFrame:
-    """Total an amount that was joined to a bridge, both ways.
+def bridged_revenue(bridged: DataFrame, by: Sequence[str], amount: str, count_as: str) -> DataFrame:
+    """Count the rows that were joined to a bridge, and total their ``amount`` both ways.
 
-    ``weighted`` gives each member its part and adds up to the true total. ``impact`` gives each
-    member the whole amount and so counts shared amounts repeatedly. ``count`` sums ``counted``.
+    ``weighted_revenue`` gives each member its part and adds up to the true total.
+    ``impact_revenue`` gives each member the whole amount, and so counts shared amounts repeatedly.
     """
     return bridged.groupBy(*by).agg(
-        F.sum(as_column(counted)).alias("count"),
-        F.sum(F.col(amount).cast("double") * weight()).alias("weighted"),
-        F.sum(amount).alias("impact"),
+        F.count("*").alias(count_as),
+        F.sum(F.col(amount).cast("double") * weight()).alias("weighted_revenue"),
+        money_total(amount).alias("impact_revenue"),
     )

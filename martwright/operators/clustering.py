@@ -1,5 +1,6 @@
 """Repeatable k-means on standardised features, with a model that is plain numbers."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -13,7 +14,6 @@ from martwright.functions.columns import named
 
 CENTRE_COLUMNS = """cluster int NOT NULL, feature string NOT NULL, centre double NOT NULL,
     mean double NOT NULL, deviation double NOT NULL"""
-ROWS_PER_TASK = 250_000
 # Floating-point sums differ in their last bits with the order of tasks; the model keeps none of those.
 _DIGITS = 8
 
@@ -73,10 +73,12 @@ def fit_clusters(rows: DataFrame, features: Mapping[str, Column], clusters: int)
     scaling = {name: (round(summary[name][0], _DIGITS), round(summary[name][1], _DIGITS)) for name in features}
 
     scaled = ClusterModel(scaling, []).standardised({name: F.col(name) for name in features})
+    # Depends on the data alone and grows gently: one task for a thousand rows, a thousand for a billion.
+    tasks = math.isqrt(summary["_size"]) // 32 + 1
     training = (
         points.groupBy(*features)
         .count()
-        .repartition(summary["_size"] // ROWS_PER_TASK + 1, *features)
+        .repartition(tasks, *features)
         .sortWithinPartitions(*features)
         .select(array_to_vector(F.array(*scaled.values())).alias("features"), "count")
     )

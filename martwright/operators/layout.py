@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.columns import ColumnOrName, as_column, total
 from martwright.functions.money import ratio
-from martwright.operators.ordering import running_totals
+from martwright.operators.ordering import running_totals, with_sorted_position
 
 SAMPLE_ROWS = 20_000
 MAX_RANK_BITS = 10
@@ -30,8 +30,9 @@ def cluster(rows: DataFrame, by: Sequence[ColumnOrName], partitions: int, row_co
         values = sorted(row[index] for row in sample if row[index] is not None)
         if not values:
             continue
-        quantiles = [values[len(values) * rank >> bits] for rank in range(2**bits)]
-        ranked = _with_rank(ranked, f"_rank_{index}", as_column(column), quantiles)
+        quantiles = [values[len(values) * rank >> bits] for rank in range(1, 2**bits)]
+        prepared = ranked.withColumns({"_quantiles": F.lit(quantiles), "_value": as_column(column)})
+        ranked = with_sorted_position(prepared, f"_rank_{index}", "_quantiles", "_value", len(quantiles))
         for bit in range(bits):
             curve += F.shiftleft(F.getbit(f"_rank_{index}", F.lit(bit)).cast("long"), bit * len(by) + index)
     # The input partition breaks ties, so that even a flood of identical rows can be divided.
@@ -66,15 +67,3 @@ def skipping_profile(stored: DataFrame, value: ColumnOrName) -> DataFrame:
         ratio(F.sum(enclosed * F.col("rows")), values).alias("avg_rows_read"),
         ratio(F.sum("filled"), values).alias("avg_rows_matching"),
     )
-
-
-def _with_rank(rows: DataFrame, name: str, value: Column, quantiles: list) -> DataFrame:
-    """Add the position of the last quantile not above ``value``, found by one projection per halving."""
-    listed = F.lit(quantiles)
-    rows = rows.withColumns({name: F.lit(0), "_sought": value})
-    step = len(quantiles) // 2
-    while step:
-        further = F.col(name) + step
-        rows = rows.withColumn(name, F.when(F.get(listed, further) <= F.col("_sought"), further).otherwise(F.col(name)))
-        step //= 2
-    return rows.drop("_sought")

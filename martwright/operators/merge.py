@@ -14,9 +14,9 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], sequence: str) -> DataFr
 
     This is an aggregate, not a window, so a hot key is already reduced on the map side.
     """
-    others = [name for name in rows.columns if name not in key]
-    latest = rows.groupBy(*key).agg(F.max_by(F.struct(*others), sequence).alias("_latest"))
-    return latest.select(*key, "_latest.*").select(*rows.columns)
+    others = ", ".join(f"`{name}`" for name in rows.columns if name not in key)
+    latest = rows.groupBy(*key).agg(F.expr(f"max_by(struct({others}), `{sequence}`) AS _latest"))
+    return latest.selectExpr(*[f"`{name}`" if name in key else f"_latest.`{name}`" for name in rows.columns])
 
 
 def target(name: str) -> Column:

@@ -55,6 +55,19 @@ def exact_cut_points(rows: DataFrame, measures: Sequence[str], bands: int) -> di
     return {measure: [value_at[position] for position in cuts if size] for measure, cuts in positions.items()}
 
 
+def with_sorted_position(rows: DataFrame, name: str, ascending: str, sought: str, longest: int) -> DataFrame:
+    """Add how many elements of the sorted array ``ascending`` are at most ``sought``; 0 if either is null.
+
+    This is a binary search, unrolled into one projection per halving so that it runs as generated
+    code. No array may have more than ``longest`` elements.
+    """
+    rows = rows.withColumn(name, F.lit(0))
+    for step in (2**bit for bit in reversed(range(longest.bit_length()))):
+        rows = rows.withColumn(name, F.expr(f"{name} + IF(get({ascending}, {name} + {step - 1}) <= {sought}, {step}, 0)"))
+    # A filter cannot be pushed through a generator. Below it, each halving would double its size.
+    return rows.withColumn(name, F.explode(F.array(name)))
+
+
 def band_number(value: ColumnOrName, cut_points: Sequence[Any]) -> Column:
     """The band of a value, from 1. A value equal to a cut point stays in the lower band."""
     return sum(((as_column(value) > F.lit(cut)).cast("int") for cut in cut_points), F.lit(1))

@@ -97,8 +97,27 @@ def content_digest(rows: DataFrame) -> tuple[int, int]:
     return count, int(checksum)
 
 
+def count_distinct_ids(rows: DataFrame, row_id: str) -> int:
+    """The exact number of different values in a whole-number column."""
+    word, bit = _word_and_bit(row_id)
+    return rows.groupBy(word).agg(F.bit_count(F.bit_or(bit)).alias("ids")).agg(total("ids")).first()[0]
+
+
+def lost_or_doubled_ids(source: DataFrame, result: DataFrame, row_id: str) -> DataFrame:
+    """The blocks of 64 ids, by their ``first_id``, in which ``result`` does not hold each id of ``source`` once."""
+    word, bit = _word_and_bit(row_id)
+    wanted = source.groupBy(word).agg(F.bit_or(bit).alias("wanted"))
+    found = result.groupBy(word).agg(F.bit_or(bit).alias("found"), F.count("*").alias("row_count"))
+    is_right = F.col("wanted").eqNullSafe(F.col("found")) & (F.bit_count("found") == F.col("row_count"))
+    return wanted.join(found, "word", "full").where(~is_right).select(F.shiftleft("word", 6).alias("first_id"))
+
+
 def require_none(offenders: DataFrame, complaint: str) -> None:
-    """Raise :class:`DataQualityError` with a count and an example if ``offenders`` has any row."""
-    count, example = offenders.agg(F.count("*"), F.first(F.to_json(F.struct(*offenders.columns)))).first()
-    if count:
-        raise DataQualityError(f"{complaint}: {count} found, for example {example}")
+    """Raise :class:`DataQualityError` with the first few examples if ``offenders`` has any row."""
+    if examples := offenders.orderBy(offenders.columns[0]).take(3):
+        raise DataQualityError(f"{complaint}, for example {[row.asDict() for row in examples]}")
+
+
+def _word_and_bit(row_id: str) -> tuple[Column, Column]:
+    """An id as one bit of a 64-bit word. Ids that were handed out in order so shrink 64-fold before the shuffle."""
+    return F.shiftright(row_id, 6).alias("word"), F.expr(f"shiftleft(1L, CAST(`{row_id}` & 63 AS INT))")

@@ -115,9 +115,9 @@ def hybrid_versions(changes: DataFrame, key: str, attribute: str) -> DataFrame:
     return history.withColumnRenamed(attribute, f"historic_{attribute}")
 
 
-def as_was_view(history: DataFrame, version_key: str, attributes: Sequence[str]) -> DataFrame:
+def as_was_view(history: DataFrame, key: str, version_key: str, attributes: Sequence[str]) -> DataFrame:
     """Type 7: the attributes of every version, named ``<attribute>_as_was``, to be joined on the version key."""
-    return history.select(version_key, *[F.col(name).alias(f"{name}_as_was") for name in attributes])
+    return history.select(key, version_key, *[F.col(name).alias(f"{name}_as_was") for name in attributes])
 
 
 def as_is_view(history: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:

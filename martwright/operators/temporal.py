@@ -1,7 +1,7 @@
 """Point-in-time joins and date ranges.
 
-Windows here are partitioned by a key and only ever see one row per key and day, so the calendar
-bounds their partitions however many rows a hot key has.
+Whatever is gathered per key here has at most one entry per day, so the calendar bounds it however
+many rows a hot key has.
 """
 
 from collections.abc import Sequence
@@ -9,40 +9,33 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def state_on_day(
-    days: DataFrame, states: DataFrame, key: str, day: str, since: str = "valid_from", until: str | None = None
-) -> DataFrame:
-    """Add to ``days`` the columns of the state that held then, or nulls if none did.
-
-    ``days`` has one row per key and day, and ``states`` one per key and ``since``. A state holds
-    until the key's next one, or until the day before ``until`` if that column is named. Both sides
-    are sorted together and the last state is carried forward, which is linear where a range join
-    would compare every day of a key with every one of its states.
-    """
-    columns = [name for name in states.columns if name != key]
-    changes = states.where(F.col(key).isNotNull()).select(
-        key, F.col(since).alias(day), F.struct(*columns).alias("_change")
-    )
-    in_order = Window.partitionBy(key).orderBy(day, F.isnull("_change"))
-    state = F.last("_change", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    carried = days.unionByName(changes, allowMissingColumns=True).withColumn("_state", state)
-    if until:
-        carried = carried.withColumn("_state", F.when(F.col(day) < F.col("_state")[until], F.col("_state")))
-    return carried.where(F.isnull("_change")).select(*days.columns, "_state.*")
+from martwright.operators.joins import lookup
+from martwright.operators.ordering import with_sorted_position
+from martwright.runtime import materialize_measuring
 
 
 def join_as_of(
     facts: DataFrame, states: DataFrame, key: str, day: str, since: str = "valid_from", until: str | None = None
 ) -> DataFrame:
-    """Like :func:`state_on_day`, for facts with any number of rows per key and day.
+    """Add to every fact row the columns of its key's state on ``day``, or nulls if none held then.
 
-    The state is found once per key and day, and joined back on both. That spreads a hot key over
-    its days, and no fact row can match twice.
+    ``states`` has one row per key and ``since`` day. A state holds until the key's next one, or
+    until the day before ``until`` if that column is named.
+
+    A range join would compare each fact of a key with each of its states, and the busiest key has
+    the most of both. Here a key's states become one sorted list, which a fact finds by an ordinary
+    lookup and searches by halving. No fact row can be lost or match twice.
     """
-    days = facts.select(key, day).dropna().distinct()
-    found = state_on_day(days, states, key, day, since, until).where(F.col(since).isNotNull())
-    return facts.join(found, [key, day], "left")
+    state = F.struct(since, *[name for name in states.columns if name not in (key, since)])
+    timelines, found = materialize_measuring(
+        states.groupBy(key).agg(F.sort_array(F.collect_list(state)).alias("_states")), longest=F.max(F.size("_states"))
+    )
+    joined = lookup(facts, timelines.withColumn("_starts", F.col("_states")[since]), [key])
+    searched = with_sorted_position(joined, "_started", "_starts", day, found["longest"] or 0)
+    held = F.get("_states", F.col("_started") - 1)
+    if until:
+        held = F.when(F.col(day) < held[until], held)
+    return searched.withColumn("_held", held).select(*facts.columns, "_held.*")
 
 
 def merge_periods(periods: DataFrame, key: Sequence[str], first: str, last: str) -> DataFrame:
@@ -58,3 +51,9 @@ def merge_periods(periods: DataFrame, key: Sequence[str], first: str, last: str)
         .agg(F.min(first).alias(first), F.max(last).alias(last))
         .drop("_run")
     )
+
+
+def flag_in_period(facts: DataFrame, periods: DataFrame, key: str, day: str, first: str, last: str) -> DataFrame:
+    """Add ``in_period``: whether ``day`` lies in one of the key's disjoint, inclusive date ranges."""
+    latest_begun = join_as_of(facts, periods.select(key, first, last), key, day, since=first)
+    return latest_begun.select(*facts.columns, F.coalesce(F.col(day) <= F.col(last), F.lit(False)).alias("in_period"))

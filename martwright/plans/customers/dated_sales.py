@@ -5,18 +5,18 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.dates import date_from_key, date_key, day_of, month_key
+from martwright.functions.dates import date_from_key, day_of
 from martwright.functions.money import money_total
 from martwright.functions.text import or_unknown
 from martwright.operators import scd
 from martwright.operators.joins import lookup
 from martwright.operators.keys import UNKNOWN_KEY
 from martwright.operators.merge import snapshot_diff
-from martwright.operators.quality import DataQualityError
+from martwright.operators.quality import lost_or_doubled_ids, require_none
 from martwright.operators.temporal import join_as_of
 from martwright.plans.customers.changes import read_timeline
 from martwright.plans.customers.history import TRACKED, CustomerHistory
-from martwright.plans.sales.lines import MEASURES, line_fact_spec, line_totals
+from martwright.plans.sales.lines import line_fact_spec, line_facts, line_totals
 from martwright.runtime import materialize, run_together
 from martwright.sources.feeds import CUSTOMER_FEED, TILL_LINES
 from martwright.warehouse import TableSpec, Warehouse
@@ -27,7 +27,6 @@ SALES_CUSTOMER_VERSIONS = TableSpec(
     columns="""line_id bigint NOT NULL, customer_key bigint, version int NOT NULL, valid_from date,
         segment string, city string""",
     key=("line_id",),
-    verify_key=True,
 )
 _BOTH_KEYS = "customer_key bigint, version_key bigint NOT NULL"
 FACT_DUAL_KEY_LINES = line_fact_spec("fact_sales_line_dual_key", _BOTH_KEYS)
@@ -47,16 +46,15 @@ def sales_version_lookup(spark: SparkSession, source_dir: str, warehouse_dir: st
     The day of the upload plays no part, so late lines get the right version too. Where none held
     the version is -1. The table is published only if it has every line exactly once.
     """
-    lines = TILL_LINES.read_once(spark, source_dir, "customer_key", day_of("sold_at").alias("sale_day"))
+    lines = TILL_LINES.read(spark, source_dir).select("line_id", "customer_key", day_of("sold_at").alias("sale_day"))
     versions = scd.versions(read_timeline(spark, source_dir, *TRACKED), "customer_key", TRACKED)
-    found = join_as_of(lines, versions, "customer_key", "sale_day", until="valid_to")
+    found = join_as_of(lines, versions, "customer_key", "sale_day", until="valid_to").fillna({"version": UNKNOWN_KEY})
 
-    def require_every_line(stored: DataFrame) -> None:
-        if (stored_count := stored.count()) != (line_count := lines.count()):
-            raise DataQualityError(f"{line_count} lines became {stored_count} rows in the version lookup")
+    def require_each_line_once(stored: DataFrame) -> None:
+        require_none(lost_or_doubled_ids(lines, stored, "line_id"), "lines were lost or matched two versions")
 
     table = Warehouse(spark, warehouse_dir).table(SALES_CUSTOMER_VERSIONS)
-    table.replace(found.fillna({"version": UNKNOWN_KEY}), audit=require_every_line)
+    table.replace(TILL_LINES.once(found, *table.spec.attributes), audit=require_each_line_once)
     return table.read()
 
 
@@ -72,9 +70,14 @@ def customer_scd7_dual_views(spark: SparkSession, source_dir: str, warehouse_dir
     fact = warehouse.table(FACT_DUAL_KEY_LINES)
     fact.replace(lines_keyed_as_of(TILL_LINES.read(spark, source_dir), versions, "version_key", until="valid_to"))
 
-    per_version = fact.read().groupBy("customer_key", "version_key").agg(*line_totals())
-    as_was = lookup(per_version, scd.as_was_view(versions, "version_key", ["segment"]), ["version_key"])
-    both = as_was.join(scd.as_is_view(versions, "customer_key", ["segment"]), "customer_key", "left")
+    keys = ["customer_key", "version_key"]
+    both = (
+        fact.read()
+        .groupBy(*keys)
+        .agg(*line_totals())
+        .join(scd.as_was_view(versions, *keys, ["segment"]), keys, "left")
+        .join(scd.as_is_view(versions, "customer_key", ["segment"]), "customer_key", "left")
+    )
     return both.groupBy(*[or_unknown(name).alias(name) for name in ("segment_as_was", "segment_as_is")]).agg(
         F.sum("line_count").alias("line_count"), money_total("revenue").alias("revenue")
     )
@@ -109,10 +112,9 @@ def late_customer_rekey(
 
 def lines_keyed_as_of(lines: DataFrame, states: DataFrame, key: str, until: str | None = None) -> DataFrame:
     """Raw lines as line facts with ``customer_key`` and the ``key`` of the customer's state on the day of sale."""
-    once = TILL_LINES.once(lines, "customer_key", day_of("sold_at").alias("sale_day"), *MEASURES)
     dated = states.select("customer_key", "valid_from", key, *([until] if until else []))
-    keyed = join_as_of(once, dated, "customer_key", "sale_day", until=until).fillna({key: UNKNOWN_KEY})
-    return keyed.withColumns({"date_key": date_key("sale_day"), "month_key": month_key("sale_day")})
+    keyed = join_as_of(lines.withColumn("sale_day", day_of("sold_at")), dated, "customer_key", "sale_day", until=until)
+    return line_facts(keyed.fillna({key: UNKNOWN_KEY}), "customer_key", key)
 
 
 def _moved_lines(fact: DataFrame, old: DataFrame, new: DataFrame, cutoff: datetime.date) -> DataFrame:

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import day_of
-from martwright.functions.money import TOTAL
-from martwright.operators.bridges import bridged_totals, equal_bridge, member_set, unbalanced_groups, weight
+from martwright.functions.money import line_amount, money_or_zero
+from martwright.operators.bridges import bridged_revenue, equal_bridge, member_set, unbalanced_groups, weight
 from martwright.operators.keys import resolve_key
-from martwright.operators.temporal import state_on_day
+from martwright.operators.temporal import join_as_of
 from martwright.plans.customers.changes import DELETE, read_timeline
-from martwright.plans.sales.lines import MEASURES, line_totals
+from martwright.plans.sales.lines import MEASURES
 from martwright.runtime import run_together
 from martwright.sources.feeds import CUSTOMER_FEED, TILL_LINES
 from martwright.warehouse import TableSpec, Warehouse
@@ -75,18 +75,10 @@ def dated_bridge_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     ``weighted_revenue`` splits a sale equally and adds up to the year's total, while
     ``impact_revenue`` credits every interest in full. Sales without any go to the null interest.
     """
-    customer_days = (
-        TILL_LINES.read_once(spark, source_dir, "customer_key", day_of("sold_at").alias("sale_day"), *MEASURES)
-        .groupBy("customer_key", "sale_day")
-        .agg(*line_totals())
-    )
     held = F.when(~F.col("is_deleted"), member_set("interests")).alias("interest_set")
     states = read_timeline(spark, source_dir, "interests").select("customer_key", "valid_from", held)
-    sales = state_on_day(customer_days, states, "customer_key", "sale_day").withColumn("sale_year", F.year("sale_day"))
-    by = ["sale_year", "interest"]
-    return bridged_totals(equal_bridge(sales, "interest_set", "interest"), by, "revenue", "line_count").select(
-        *by,
-        F.col("count").alias("line_count"),
-        F.col("weighted").alias("weighted_revenue"),
-        F.col("impact").cast(TOTAL).alias("impact_revenue"),
-    )
+    lines = TILL_LINES.read(spark, source_dir).withColumn("sale_day", day_of("sold_at"))
+    dated = join_as_of(lines, states, "customer_key", "sale_day")
+    sales = TILL_LINES.once(dated, F.year("sale_day").alias("sale_year"), "interest_set", *MEASURES)
+    bridged = equal_bridge(sales.withColumn("amount", money_or_zero(line_amount())), "interest_set", "interest")
+    return bridged_revenue(bridged, ["sale_year", "interest"], "amount", count_as="line_count")

@@ -12,10 +12,10 @@ from martwright.functions.money import ratio
 from martwright.operators.additivity import Measure
 from martwright.operators.periodic import balance_spans, periodic_snapshot, span_length
 from martwright.operators.star import union_all
-from martwright.plans.dimensions.shared import in_listed_stores, of_listed_products
+from martwright.plans.dimensions.shared import in_listed_stores
 from martwright.plans.inventory.ledger import MOVE_COLUMNS, PAIR, last_period, on_hand_change, quantity_of
 from martwright.plans.inventory.snapshots import ON_HAND, REPORT_WEEK, UNITS_SOLD, week_days
-from martwright.sources.feeds import STOCK_MOVES
+from martwright.sources.feeds import PRODUCT_MASTER, STOCK_MOVES
 
 _log = logging.getLogger(__name__)
 
@@ -29,7 +29,7 @@ def stock_on_hand_at_week(spark: SparkSession, source_dir: str, week: int = REPO
         .groupBy("product_code")
         .agg(F.sum("change").alias("on_hand"))
     )
-    named = of_listed_products(closing, source_dir, "product_name")
+    named = closing.join(PRODUCT_MASTER.read(spark, source_dir), "product_code")
     return named.groupBy("product_name").agg(F.sum("on_hand").alias("total_on_hand_all_stores"))
 
 
@@ -53,7 +53,7 @@ def stock_average_over_weeks(spark: SparkSession, source_dir: str) -> DataFrame:
         F.max("on_hand").alias("max_on_hand"),
         F.max_by("on_hand", "period").alias("closing_on_hand"),
     )
-    return of_listed_products(per_product, source_dir)
+    return per_product.join(PRODUCT_MASTER.read(spark, source_dir), "product_code", "semi")
 
 
 def additivity_guard(spark: SparkSession, source_dir: str) -> DataFrame:

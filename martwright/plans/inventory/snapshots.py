@@ -1,6 +1,7 @@
 """Loading the inventory facts: the weekly periodic snapshot and the purchase order snapshot."""
 
 import datetime
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +49,8 @@ FACT_INVENTORY_SNAPSHOT = TableSpec(
     partition_by="month_key",
     checks={"has missing weeks": pairs_with_missing_weeks},
 )
+# A single week falls into one partition, and is built from the dimensions' keys, each pair once.
+_ONE_WEEK_OF_SNAPSHOT = replace(FACT_INVENTORY_SNAPSHOT, rebalance=False, verify_key=False, checks={})
 INVENTORY_QUARANTINE = quarantine_spec("fact_inventory_snapshot_quarantine", STOCK_MOVES, ["move_id"])
 UNUSABLE_SALE_VALUES = TableSpec(
     name="fact_inventory_snapshot_unusable_values",
@@ -118,7 +121,7 @@ def inventory_week_append(
     )
     moves = STOCK_MOVES.read(spark, source_dir).where(F.col("move_date") <= sunday)
     in_week = F.col("move_date") >= monday
-    positions = (
+    moved = (
         _usable_moves(with_keys(moves, products, stores))
         .groupBy(*_PAIR_KEYS)
         .agg(
@@ -126,8 +129,9 @@ def inventory_week_append(
             *[F.sum(F.when(in_week, flow)).alias(name) for name, flow in weekly_flows().items()],
         )
     )
-    rows = _snapshot_rows(_whole_range(products, stores).join(positions, list(_PAIR_KEYS), "left"), F.lit(monday))
-    fact = warehouse.table(FACT_INVENTORY_SNAPSHOT)
+    pairs, positions = run_together(spark, lambda: _whole_range(products, stores), lambda: materialize(moved))
+    rows = _snapshot_rows(pairs.join(positions, list(_PAIR_KEYS), "left"), F.lit(monday))
+    fact = warehouse.table(_ONE_WEEK_OF_SNAPSHOT)
     fact.append_new(rows, f"week-{week}:{source_version(spark, source_dir, PRODUCT_MASTER, STORE_MASTER)}")
     this_week = (F.col("month_key") == month_key(F.lit(monday))) & (F.col("week_key") == week)
     return _with_codes(fact.read().where(this_week), products, stores)

@@ -71,15 +71,16 @@ class OrderSnapshot:
         touched = news.select("order_id")
         dates = {f"{milestone}_on": date_from_key(column) for milestone, column in DATE_KEYS.items()}
         stored = self.fact.read_matching(touched, before=load_id).withColumns(dates).select(news.columns)
-        waited = self.waiting.read_matching(touched, before=load_id)
-        progress = materialize(ORDER_PROCESS.combine(union_all([news, stored, waited]), self._details))
+        waited = self.waiting.read_matching(touched, before=load_id).withColumn("waited", F.lit(True))
+        known = union_all([news, stored, waited])
+        progress = materialize(ORDER_PROCESS.combine(known, self._details, also=[F.bool_or("waited").alias("waited")]))
 
-        placed, unplaced = progress.where(ORDER_PROCESS.is_opened()), progress.where(~ORDER_PROCESS.is_opened())
-        released = self.waiting.read_matching(placed.select("order_id"), before=load_id)
+        is_placed = ORDER_PROCESS.is_opened()
+        waiting_changes = progress.where(~is_placed | F.col("waited")).withColumn(DELETED, is_placed)
         run_together(
             self.fact.spark,
-            lambda: self.fact.upsert(placed.withColumns(fact_columns()), load_id),
-            lambda: self.waiting.upsert(union_all([unplaced, released.withColumn(DELETED, F.lit(True))]), load_id),
+            lambda: self.fact.upsert(progress.where(is_placed).withColumns(fact_columns()), load_id),
+            lambda: self.waiting.upsert(waiting_changes, load_id),
         )
 
 

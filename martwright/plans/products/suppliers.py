@@ -3,10 +3,9 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from martwright.functions.money import TOTAL, money_or_zero
-from martwright.operators.bridges import bridged_totals, unbalanced_groups, weight, weighted_bridge
+from martwright.functions.money import money_or_zero
+from martwright.operators.bridges import bridged_revenue, unbalanced_groups, weight, weighted_bridge
 from martwright.plans.sales.lines import revenue_by_product
 from martwright.sources.feeds import PRODUCT_MASTER
 from martwright.warehouse import TableSpec, Warehouse
@@ -33,10 +32,5 @@ def supplier_bridge_revenue(spark: SparkSession, source_dir: str, warehouse_dir:
     bridge.replace(links.withColumn("weight", weight()))
 
     sales = bridge.read().join(revenue_by_product(spark, source_dir), "product_code", "left")
-    totals = bridged_totals(sales.withColumn("revenue", money_or_zero("revenue")), ["supplier_code"], "revenue", F.lit(1))
-    return totals.select(
-        "supplier_code",
-        F.col("count").alias("product_count"),
-        F.col("weighted").alias("weighted_revenue"),
-        F.col("impact").cast(TOTAL).alias("impact_revenue"),
-    )
+    bridged = sales.withColumn("revenue", money_or_zero("revenue"))
+    return bridged_revenue(bridged, ["supplier_code"], "revenue", count_as="product_count")

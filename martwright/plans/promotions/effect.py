@@ -12,7 +12,7 @@ from martwright.functions.dates import DAY
 from martwright.functions.money import ratio
 from martwright.operators.quality import accepted
 from martwright.operators.star import union_all
-from martwright.operators.temporal import merge_periods
+from martwright.operators.temporal import flag_in_period, merge_periods
 from martwright.plans.promotions.coverage import PERIOD_RULES
 from martwright.runtime import materialize
 from martwright.sources.feeds import PROMO_CALENDAR, TILL_LINES
@@ -22,10 +22,10 @@ OFFER = ("promotion_key", "product_code")
 
 def promotion_unsold_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """The products without a single till line on any day that a promotion covered them."""
-    edges = materialize(_edges(_covered_periods(spark, source_dir)))
-    sale_days = TILL_LINES.read(spark, source_dir).select("product_code", _sale_day(), F.lit(1).alias("units"))
+    periods = _covered_periods(spark, source_dir)
+    sales = _sold_within(TILL_LINES.read(spark, source_dir), periods).withColumn("units", F.lit(1))
     offers = (
-        _read_off_timeline(edges.withColumn("promotions", -F.col("sign")), sale_days)
+        _read_off_timeline(_promotion_edges(periods), sales)
         .groupBy(*OFFER)
         .agg(
             DAY.first_day(F.min("day")).alias("first_day"),
@@ -52,9 +52,9 @@ def promotion_lift(spark: SparkSession, source_dir: str, baseline_days: int = 28
         .withColumn("first", F.least("opens", F.greatest(F.col("opens") - baseline_days, first_sale)))
         .withColumn("last", F.col("opens") - 1)
     )
-    promoted = _edges(periods).withColumn("promotions", -F.col("sign"))
-    edges = materialize(union_all([promoted, _edges(baselines)]))
-    sales = TILL_LINES.once(lines, "product_code", _sale_day(), F.col("quantity_sold").alias("units"))
+    edges = union_all([_promotion_edges(periods), _edges(baselines)])
+    relevant = _sold_within(lines, periods.withColumn("first", F.col("first") - baseline_days))
+    sales = TILL_LINES.once(relevant, "product_code", "day", F.col("quantity_sold").alias("units"))
 
     is_promoted = F.isnotnull("promotions")
     offers = (
@@ -74,11 +74,14 @@ def _covered_periods(spark: SparkSession, source_dir: str) -> DataFrame:
     """The disjoint periods of each promotion and product, as the day numbers ``first`` and ``last``."""
     usable = accepted(PROMO_CALENDAR.read(spark, source_dir), PERIOD_RULES).where(F.isnotnull("product_code"))
     periods = usable.select(*OFFER, DAY.number("start_date").alias("first"), DAY.number("end_date").alias("last"))
-    return merge_periods(periods, OFFER, "first", "last")
+    return materialize(merge_periods(periods, OFFER, "first", "last"))
 
 
-def _sale_day() -> Column:
-    return DAY.number("sold_at").alias("day")
+def _sold_within(lines: DataFrame, periods: DataFrame) -> DataFrame:
+    """The lines, with their ``day`` number, that fall into any period of their product. Most do not."""
+    disjoint = merge_periods(periods, ["product_code"], "first", "last")
+    dated = lines.withColumn("day", DAY.number("sold_at"))
+    return flag_in_period(dated, disjoint, "product_code", "day", "first", "last").where("in_period")
 
 
 def _edges(periods: DataFrame) -> DataFrame:
@@ -87,6 +90,11 @@ def _edges(periods: DataFrame) -> DataFrame:
     return periods.select(*OFFER, both.alias("day", "sign"))
 
 
+def _promotion_edges(periods: DataFrame) -> DataFrame:
+    """Edges that also say by how many the product's running ``promotions`` change."""
+    return _edges(periods).withColumn("promotions", -F.col("sign"))
+
+
 def _across_edges(running_total: ColumnOrName) -> Column:
     """The aggregate that turns a running total, read at the edges of periods, into the total within them."""
     return total(F.col("sign") * as_column(running_total))
@@ -96,7 +104,7 @@ def _read_off_timeline(edges: DataFrame, sales: DataFrame) -> DataFrame:
     """Add to each edge its product's totals over all earlier days.
 
     These are ``units_before``, and ``plain_units_before`` and ``plain_days_before`` for the days
-    without a promotion. ``promotions`` on an edge is by how many the running promotions change.
+    without a promotion.
     """
     points = union_all([edges.select("product_code", "day", "promotions"), sales.select("product_code", "day", "units")])
     days = points.groupBy("product_code", "day").agg(total("promotions").alias("promotions"), total("units").alias("units"))

@@ -1,5 +1,7 @@
 """File layout of the stored till lines: compacting small files, and what clustering saves a filter."""
 
+import math
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +34,7 @@ def sales_fact_compaction(
 ) -> DataFrame:
     """Store the lines in the small files of their arrival, compact those into ``file_count``, and return the rows."""
     table = Warehouse(spark, warehouse_dir).table(SALES_LINES)
-    _store_in_arrival_order(table, source_dir)
+    _store_in_arrival_order(table.warehouse, source_dir)
     compact_sales(table, file_count)
     return table.read().select(
         "line_id", "receipt_no", "sold_at", "store_code", "product_code", "quantity_sold", "unit_price"
@@ -46,7 +48,9 @@ def file_skipping_report(spark: SparkSession, source_dir: str, warehouse_dir: st
     means over every product and every day in the table, not over a few chosen probes.
     """
     table = Warehouse(spark, warehouse_dir).table(SALES_LINES)
-    layouts = {"arrival": _store_in_arrival_order(table, source_dir), "clustered": compact_sales(table, ARRIVAL_FILES)}
+    arrival = _store_in_arrival_order(table.warehouse, source_dir)
+    file_count = max(len(table.read(as_of=arrival).inputFiles()), 1)
+    layouts = {"arrival": arrival, "clustered": compact_sales(table, file_count)}
     filters = {"product_code": F.col("product_code"), "sale_date": day_of("sold_at")}
 
     def profile(layout: str, column: str) -> DataFrame:
@@ -83,7 +87,8 @@ def compact_sales(table: StoredTable, file_count: int) -> Load:
     return load
 
 
-def _store_in_arrival_order(table: StoredTable, source_dir: str) -> Load:
-    """The layout that frequent loads leave behind: one small file per stretch of upload time."""
-    lines = TILL_LINES.read(table.spark, source_dir).repartitionByRange(ARRIVAL_FILES, "uploaded_at", "line_id")
-    return table.replace(lines, source_version(table.spark, source_dir, TILL_LINES))
+def _store_in_arrival_order(warehouse: Warehouse, source_dir: str) -> Load:
+    """Store the lines the way that frequent loads leave them: in many small files, in the order they came."""
+    lines = TILL_LINES.read(warehouse.spark, source_dir)
+    small_files = replace(SALES_LINES, rows_per_file=math.ceil(lines.count() / ARRIVAL_FILES))
+    return warehouse.table(small_files).replace(lines, source_version(warehouse.spark, source_dir, TILL_LINES))

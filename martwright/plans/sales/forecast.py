@@ -17,7 +17,7 @@ from martwright.functions.columns import total
 from martwright.functions.dates import WEEK, day_of, week_key
 from martwright.functions.money import ratio
 from martwright.operators.quality import accepted
-from martwright.operators.temporal import merge_periods, state_on_day
+from martwright.operators.temporal import flag_in_period, merge_periods
 from martwright.plans.promotions.coverage import PERIOD_RULES
 from martwright.runtime import materialize, run_together
 from martwright.sources.feeds import PRODUCT_MASTER, PROMO_CALENDAR, TILL_LINES
@@ -103,18 +103,14 @@ def forecast_demand(lines: DataFrame, products: DataFrame, promotions: DataFrame
 
 def _weekly_sales(lines: DataFrame, promotions: DataFrame) -> DataFrame:
     """Per product and ``week``, the ``plain_units`` and ``promoted_units``."""
-    daily = (
-        TILL_LINES.once(lines, "product_code", day_of("sold_at").alias("day"), "quantity_sold")
-        .groupBy("product_code", "day")
-        .agg(total("quantity_sold").alias("units"))
-    )
-    is_promoted = F.coalesce(F.col("day") <= F.col("end_date"), F.lit(False))
+    dated = lines.withColumn("day", day_of("sold_at"))
+    flagged = flag_in_period(dated, promotions, "product_code", "day", "start_date", "end_date")
     return (
-        state_on_day(daily, promotions, "product_code", "day", since="start_date")
-        .groupBy("product_code", WEEK.number("day").alias("week"))
+        TILL_LINES.once(flagged, "product_code", WEEK.number("day").alias("week"), "in_period", "quantity_sold")
+        .groupBy("product_code", "week")
         .agg(
-            total(F.when(~is_promoted, F.col("units"))).alias("plain_units"),
-            total(F.when(is_promoted, F.col("units"))).alias("promoted_units"),
+            total(F.when(~F.col("in_period"), F.col("quantity_sold"))).alias("plain_units"),
+            total(F.when(F.col("in_period"), F.col("quantity_sold"))).alias("promoted_units"),
         )
     )
 

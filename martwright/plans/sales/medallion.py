@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.money import revenue
 from martwright.functions.text import clean_code, or_unknown
-from martwright.operators.quality import DataQualityError, Rule, accepted, rejected
+from martwright.operators.quality import DataQualityError, Rule, accepted, count_distinct_ids, rejected
 from martwright.operators.star import star_join
 from martwright.plans.dimensions.shared import load_dates, load_products, load_stores, with_keys
 from martwright.plans.sales.lines import line_fact_spec, sale_date_key, sale_month_key
@@ -55,7 +55,7 @@ def _load_silver(warehouse: Warehouse, bronze_load: Load) -> Load:
         warehouse.spark,
         lambda: warehouse.table(SILVER_LINES).replace(cleaned, bronze_load.load_id),
         lambda: warehouse.table(SILVER_QUARANTINE).replace(rejected(lines, SILVER_RULES), bronze_load.load_id),
-        bronze.select("line_id").distinct().count,
+        lambda: count_distinct_ids(bronze, "line_id"),
     )
     # Repeats are counted by id, apart from the writes, so two different lines under one id show up here.
     repeats = bronze_load.rows_written - line_ids

@@ -10,7 +10,7 @@ from martwright.operators.periodic import periodic_snapshot, with_prior_year, ye
 from martwright.operators.star import cube_distinct_count, cube_sums, drill_across, roll_up_levels
 from martwright.plans.dimensions.shared import in_listed_stores, of_listed_products
 from martwright.plans.sales.lines import MEASURES, sale_month_key
-from martwright.sources.feeds import TILL_LINES
+from martwright.sources.feeds import PRODUCT_MASTER, STORE_MASTER, TILL_LINES
 from martwright.warehouse import TableSpec, Warehouse
 
 CUBE_DIMENSIONS = ("month_key", "category", "region")
@@ -35,7 +35,7 @@ def category_sales_totals(spark: SparkSession, source_dir: str) -> DataFrame:
         .agg(F.sum("quantity_sold").alias("units"), F.sum(line_amount()).alias("amount"))
     )
     return (
-        of_listed_products(per_product, source_dir, "category")
+        per_product.join(PRODUCT_MASTER.read(spark, source_dir), "product_code")
         .groupBy("category")
         .agg(F.sum("units").alias("total_units"), F.sum("amount").cast(TOTAL).alias("total_revenue"))
         .orderBy(F.desc("total_revenue"))
@@ -63,7 +63,7 @@ def store_hierarchy_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
         .agg(F.lit(1).alias("store_count"), total("quantity_sold").alias("units"), revenue().alias("revenue"))
     )
     levels = ["region", "state", "store_code"]
-    stores = in_listed_stores(per_store, source_dir, "region", "state")
+    stores = per_store.join(STORE_MASTER.read(spark, source_dir), "store_code")
     nodes = roll_up_levels(stores, levels, ["store_count", "units", "revenue"])
     return nodes.select("level", *levels, "store_count", "units", F.col("revenue").cast(TOTAL))
 

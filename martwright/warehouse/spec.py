@@ -22,6 +22,9 @@ class TableSpec:
         verify_key: Whether each load is tested for repeated keys, at the price of a shuffle of them.
         surrogate_key: The column whose highest value is remembered, so that no key is given twice.
         partition_by: The column that divides the table into folders, which filters on it can skip.
+        rebalance: Whether a partitioned load is regrouped first, which joins small partitions and
+            splits large ones into evenly sized files. A load into one partition does not need it.
+        rows_per_file: The most rows that one file may hold.
         checks: Further rules for a load, as complaints with a function that finds the offending rows.
     """
 
@@ -32,6 +35,8 @@ class TableSpec:
     verify_key: bool = False
     surrogate_key: str | None = None
     partition_by: str | None = None
+    rebalance: bool = True
+    rows_per_file: int | None = None
     checks: Mapping[str, Callable[[DataFrame], DataFrame]] = field(default_factory=dict)
 
     @cached_property

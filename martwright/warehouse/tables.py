@@ -180,7 +180,7 @@ class StoredTable:
             operation=operation,
             rows_written=counts["rows_written"],
             rows_deleted=counts["rows_deleted"],
-            highest_key=max(counts.get("highest_key") or 0, 0),
+            highest_key=counts["highest_key"],
             folder=folder,
             finished_at=datetime.now(timezone.utc).isoformat(),
         )
@@ -192,18 +192,22 @@ class StoredTable:
     def _write(self, rows: DataFrame, folder: str) -> dict[str, int]:
         """Write a load's folder, counting its rows and nulls on the way."""
         spec = self.spec
-        flags = [DELETED] if DELETED in rows.columns else []
-        rows = rows.select(*[F.col(column.name).cast(column.dataType) for column in spec.schema], *flags)
-        deleted = F.col(DELETED).eqNullSafe(True) if flags else F.lit(False)
-        counts = [F.count_if(~deleted).alias("rows_written"), F.count_if(deleted).alias("rows_deleted")]
-        counts += [F.count_if(~deleted & F.isnull(name)).alias(f"null {name}") for name in spec.required]
-        if spec.surrogate_key:
-            counts.append(F.max(spec.surrogate_key).alias("highest_key"))
-        if spec.partition_by:
-            # Rebalancing joins small partitions and splits large ones, so files come out evenly sized.
+        typed = [f"CAST(`{column.name}` AS {column.dataType.simpleString()}) AS `{column.name}`" for column in spec.schema]
+        flags, deleted = ([DELETED], f"({DELETED} IS TRUE)") if DELETED in rows.columns else ([], "FALSE")
+        counts = [
+            f"count_if(NOT {deleted}) AS rows_written",
+            f"count_if({deleted}) AS rows_deleted",
+            f"greatest(max({spec.surrogate_key or 0}), 0) AS highest_key",
+            *[f"count_if(NOT {deleted} AND `{name}` IS NULL) AS `null {name}`" for name in spec.required],
+        ]
+        rows = rows.selectExpr(*typed, *flags)
+        if spec.partition_by and spec.rebalance:
             rows = rows.hint("rebalance", spec.partition_by)
         observation = Observation()
-        rows.observe(observation, *counts).write.parquet(self._folder_path(folder), partitionBy=spec.partition_by)
+        writer = rows.observe(observation, *map(F.expr, counts)).write
+        if spec.rows_per_file:
+            writer = writer.option("maxRecordsPerFile", spec.rows_per_file)
+        writer.parquet(self._folder_path(folder), partitionBy=spec.partition_by)
         return observation.get
 
     def _audit(self, load: Load, counts: dict[str, int], audit: Audit | None) -> None:
@@ -241,7 +245,7 @@ class StoredTable:
         return latest_per_key(versioned, self.spec.key, "_version").drop("_version")
 
     def _visible(self, scanned: DataFrame) -> DataFrame:
-        return scanned.where(~F.col(DELETED).eqNullSafe(True)).select(*self.spec.names)
+        return scanned.where(f"{DELETED} IS NOT TRUE").selectExpr(*[f"`{name}`" for name in self.spec.names])
 
     def _join(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
         return join_on(rows, keys, keys.columns, how, null_safe=self.spec.may_be_null(keys.columns))
