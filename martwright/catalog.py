@@ -1,238 +1,42 @@
-"""The list of all jobs, and their statements in plain SQL."""
+"""The register of jobs, and their statements in plain SQL."""
 
 import inspect
+import pkgutil
 from collections.abc import Callable
+from importlib import import_module
 from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from martwright.plans.attendance.classes import (
-    attendance_fact_load,
-    attendance_rates,
-    class_attendance_count,
-    student_absences,
-)
-from martwright.plans.clickstream.visits import click_sessions
-from martwright.plans.customers.behaviour import (
-    customer_aggregated_attributes,
-    customer_behaviour_clusters,
-    customer_behaviour_tags,
-)
-from martwright.plans.customers.changes import customer_apply_changes
-from martwright.plans.customers.dated_sales import customer_scd7_dual_views, late_customer_rekey, sales_version_lookup
-from martwright.plans.customers.history import (
-    customer_scd2_incremental,
-    customer_scd2_rebuild,
-    customer_scd6_hybrid,
-    month_end_customer_counts,
-)
-from martwright.plans.customers.interests import dated_bridge_revenue, interest_group_bridge
-from martwright.plans.customers.overwritten import (
-    customer_scd0_original,
-    customer_scd1_overwrite,
-    customer_scd3_prior_value,
-)
-from martwright.plans.customers.profiles import customer_scd4_mini_dimension, customer_scd5_current_profile
-from martwright.plans.dimensions.shared import date_dimension_build, product_dimension_load
-from martwright.plans.enterprise.governance import bus_matrix, constraint_check, grain_check
-from martwright.plans.enterprise.marts import conformed_warehouse_build, drill_across_sales_receipts
-from martwright.plans.enterprise.refresh import all_facts_refresh
-from martwright.plans.inventory.balances import (
-    additivity_guard,
-    inventory_turns,
-    stock_average_over_weeks,
-    stock_on_hand_at_week,
-    stockout_spans,
-)
-from martwright.plans.inventory.snapshots import (
-    inventory_snapshot_load,
-    inventory_week_append,
-    money_cast,
-    purchase_order_snapshot,
-)
-from martwright.plans.orders.amounts import (
-    freight_allocation,
-    header_line_reconcile,
-    order_currency_conversion,
-    order_header_line_facts,
-)
-from martwright.plans.orders.delivery_model import delivery_days_model
-from martwright.plans.orders.fulfilment import order_fulfilment_load, order_load_history, order_time_travel
-from martwright.plans.orders.intake import dependent_tables_with_expectations, shipment_details_ingest
-from martwright.plans.orders.merges import milestone_merge_conditional, payment_merge
-from martwright.plans.orders.reports import (
-    daily_order_backlog,
-    fulfilment_lag_averages,
-    order_status_report,
-    role_playing_order_dates,
-)
-from martwright.plans.organisation.units import (
-    org_closure_bridge,
-    org_cost_rollup,
-    org_hierarchy_check,
-    org_pathstrings,
-)
-from martwright.plans.products.extracts import (
-    conformed_product_dimension,
-    hot_swap_product_view,
-    product_snapshot_diff,
-    product_upsert,
-)
-from martwright.plans.products.keys import inferred_product_members, surrogate_key_assignment
-from martwright.plans.products.suppliers import supplier_bridge_revenue
-from martwright.plans.promotions.coverage import promoted_zero_sellers, promotion_eligibility_load
-from martwright.plans.promotions.effect import promotion_lift, promotion_unsold_products
-from martwright.plans.sales.baskets import basket_affinity
-from martwright.plans.sales.compaction import file_skipping_report, sales_fact_compaction
-from martwright.plans.sales.daily_facts import sales_transaction_load, star_schema_build
-from martwright.plans.sales.estimates import (
-    approx_distinct_customers,
-    approx_receipt_percentiles,
-    approx_source_profile,
-)
-from martwright.plans.sales.forecast import weekly_demand_forecast
-from martwright.plans.sales.line_keys import (
-    fact_key_resolution,
-    junk_dimension_build,
-    local_time_keys,
-    sales_audit_dimension,
-)
-from martwright.plans.sales.medallion import medallion_sales_layers
-from martwright.plans.sales.reports import (
-    category_sales_totals,
-    prior_year_comparison,
-    receipt_totals,
-    revenue_year_to_date,
-    sales_cube,
-    store_hierarchy_rollup,
-)
-from martwright.plans.sales.restatement import late_sales_restatement
-from martwright.plans.sales.screening import sales_error_events
-from martwright.streaming.clicks import stream_click_sessions
-from martwright.streaming.customers import stream_customer_changes, stream_customer_history
-from martwright.streaming.orders import stream_order_fulfilment
-from martwright.streaming.sales import stream_hourly_store_sales, stream_sales_file_ingest, stream_star_aggregate
-from martwright.streaming.stock import stream_stock_balances
-
 Job = Callable[..., DataFrame]
 
-JOBS: dict[str, Job] = {
-    job.__name__: job
-    for job in (
-        attendance_fact_load,
-        class_attendance_count,
-        student_absences,
-        attendance_rates,
-        click_sessions,
-        customer_aggregated_attributes,
-        customer_behaviour_tags,
-        customer_behaviour_clusters,
-        customer_apply_changes,
-        sales_version_lookup,
-        customer_scd7_dual_views,
-        late_customer_rekey,
-        customer_scd2_rebuild,
-        customer_scd2_incremental,
-        customer_scd6_hybrid,
-        month_end_customer_counts,
-        interest_group_bridge,
-        dated_bridge_revenue,
-        customer_scd0_original,
-        customer_scd1_overwrite,
-        customer_scd3_prior_value,
-        customer_scd4_mini_dimension,
-        customer_scd5_current_profile,
-        product_dimension_load,
-        date_dimension_build,
-        grain_check,
-        constraint_check,
-        bus_matrix,
-        conformed_warehouse_build,
-        drill_across_sales_receipts,
-        all_facts_refresh,
-        stock_on_hand_at_week,
-        stock_average_over_weeks,
-        additivity_guard,
-        inventory_turns,
-        stockout_spans,
-        inventory_snapshot_load,
-        inventory_week_append,
-        purchase_order_snapshot,
-        money_cast,
-        order_header_line_facts,
-        freight_allocation,
-        order_currency_conversion,
-        header_line_reconcile,
-        delivery_days_model,
-        order_fulfilment_load,
-        order_time_travel,
-        order_load_history,
-        dependent_tables_with_expectations,
-        shipment_details_ingest,
-        payment_merge,
-        milestone_merge_conditional,
-        order_status_report,
-        fulfilment_lag_averages,
-        role_playing_order_dates,
-        daily_order_backlog,
-        org_closure_bridge,
-        org_pathstrings,
-        org_cost_rollup,
-        org_hierarchy_check,
-        product_upsert,
-        product_snapshot_diff,
-        conformed_product_dimension,
-        hot_swap_product_view,
-        surrogate_key_assignment,
-        inferred_product_members,
-        supplier_bridge_revenue,
-        promotion_eligibility_load,
-        promoted_zero_sellers,
-        promotion_unsold_products,
-        promotion_lift,
-        basket_affinity,
-        sales_fact_compaction,
-        file_skipping_report,
-        star_schema_build,
-        sales_transaction_load,
-        approx_distinct_customers,
-        approx_receipt_percentiles,
-        approx_source_profile,
-        weekly_demand_forecast,
-        fact_key_resolution,
-        junk_dimension_build,
-        sales_audit_dimension,
-        local_time_keys,
-        medallion_sales_layers,
-        category_sales_totals,
-        receipt_totals,
-        store_hierarchy_rollup,
-        sales_cube,
-        revenue_year_to_date,
-        prior_year_comparison,
-        late_sales_restatement,
-        sales_error_events,
-        stream_click_sessions,
-        stream_customer_changes,
-        stream_customer_history,
-        stream_order_fulfilment,
-        stream_sales_file_ingest,
-        stream_hourly_store_sales,
-        stream_star_aggregate,
-        stream_stock_balances,
-    )
-}
+_JOB_PACKAGES = ("martwright.plans", "martwright.streaming")
+_registered: dict[str, Job] = {}
+
+
+def job(function: Job) -> Job:
+    """List a function of a session and a source folder as a job. The function itself is not changed."""
+    _registered[function.__name__] = function
+    return function
+
+
+def all_jobs() -> dict[str, Job]:
+    """Every job by name, grouped by module."""
+    for package in _JOB_PACKAGES:
+        for module in pkgutil.walk_packages(import_module(package).__path__, f"{package}."):
+            import_module(module.name)
+    return dict(sorted(_registered.items(), key=lambda entry: entry[1].__module__))
 
 
-def summary(job: Job) -> str:
+def summary(function: Job) -> str:
     """What a job does, in one line."""
-    return inspect.getdoc(job).splitlines()[0]
+    return inspect.getdoc(function).splitlines()[0]
 
 
-def plain_sql(job: Job) -> str | None:
+def plain_sql(function: Job) -> str | None:
     """The DuckDB query that states a job's result over the raw feeds, or None if the result is an estimate.
 
     It lies beside the job's module, and leaves out surrogate keys whose values are free.
     """
-    path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
+    path = Path(inspect.getfile(function)).with_name(f"{function.__name__}.sql")
     return path.read_text(encoding="utf-8") if path.exists() else None

@@ -5,6 +5,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from martwright.catalog import job
 from martwright.functions.dates import date_from_key, date_key, month_of_date_key
 from martwright.functions.money import ratio
 from martwright.operators.coverage import with_occurrence
@@ -35,6 +36,7 @@ ATTENDANCE_QUARANTINE = quarantine_spec(
 )
 
 
+@job
 def attendance_fact_load(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Append the badge scans to ``fact_student_attendance`` and return it. A row's existence is the fact."""
     load_id = source_version(spark, source_dir, ATTENDANCE_SCANS)
@@ -63,6 +65,7 @@ def load_attendance(warehouse: Warehouse, scans: DataFrame, load_id: str) -> Sto
     return fact
 
 
+@job
 def class_attendance_count(spark: SparkSession, source_dir: str, day: datetime.date = REPORT_DAY) -> DataFrame:
     """How many students attended each class on ``day``, counting the scans that the fact would take."""
     scans = ATTENDANCE_SCANS.read(spark, source_dir).where(F.col("date_key") == date_key(F.lit(day)))
@@ -70,12 +73,14 @@ def class_attendance_count(spark: SparkSession, source_dir: str, day: datetime.d
     return accepted(scans, PERSON_RULES).groupBy("class_key").agg(students)
 
 
+@job
 def student_absences(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every class meeting that an enrolled student missed."""
     missed = _roll_call(spark, source_dir).where(~F.col("occurred"))
     return missed.select(date_key("day").alias("date_key"), "class_key", "student_key")
 
 
+@job
 def attendance_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     """For every student in every class, the share of expected meetings attended and the most missed in a row."""
     in_order = Window.partitionBy(*ENROLMENT).orderBy("day")

@@ -5,6 +5,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.catalog import job
 from martwright.operators.sessions import sessionize
 from martwright.sources.feeds import CLICK_EVENTS
 
@@ -12,6 +13,7 @@ SESSION_GAP = datetime.timedelta(hours=6)
 COUNTED_TYPES = ("view", "click", "purchase")
 
 
+@job
 def click_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per visit, with its events by type and whether a purchase followed a view.
 

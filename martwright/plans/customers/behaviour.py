@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.catalog import job
 from martwright.functions.dates import day_of
 from martwright.functions.money import money_or_zero, money_total, revenue
 from martwright.operators import scd
@@ -27,6 +28,7 @@ BEHAVIOUR_MODEL = TableSpec(
 )
 
 
+@job
 def customer_aggregated_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every remaining customer with first and last purchase, receipts, lifetime revenue and usual store."""
     latest = scd.latest_values(read_timeline(spark, source_dir, "segment"), "customer_key")
@@ -56,6 +58,7 @@ def customer_aggregated_attributes(spark: SparkSession, source_dir: str) -> Data
     )
 
 
+@job
 def customer_behaviour_tags(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score every buyer from 1 to 5 on recency, frequency and spending by exact quintiles; 555 is the best tag."""
     customers = materialize(behaviour_of(TILL_LINES.read(spark, source_dir)))
@@ -65,6 +68,7 @@ def customer_behaviour_tags(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.withColumns(scores).withColumn("tag", F.concat_ws("", *scores))
 
 
+@job
 def customer_behaviour_clusters(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Group buyers of similar recency, frequency and spending with k-means, and store the model.
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.catalog import job
 from martwright.operators import scd
 from martwright.operators.merge import apply_changes
 from martwright.sources.batches import Batch, arrival_batches
@@ -20,6 +21,7 @@ CUSTOMER_REPLICA = TableSpec(
 )
 
 
+@job
 def customer_apply_changes(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Apply the captured changes to the customer replica, one year of arrivals per load, and return it.
 

@@ -5,6 +5,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.catalog import job
 from martwright.functions.dates import date_from_key, day_of
 from martwright.functions.money import money_total
 from martwright.functions.text import or_unknown
@@ -40,6 +41,7 @@ REKEY_LOG = TableSpec(
 )
 
 
+@job
 def sales_version_lookup(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store and return, for every line, the customer version that held on the day of the sale.
 
@@ -58,6 +60,7 @@ def sales_version_lookup(spark: SparkSession, source_dir: str, warehouse_dir: st
     return table.read()
 
 
+@job
 def customer_scd7_dual_views(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Type 7: report one stored fact by the segment at the time of sale and by the segment now.
 
@@ -83,6 +86,7 @@ def customer_scd7_dual_views(spark: SparkSession, source_dir: str, warehouse_dir
     )
 
 
+@job
 def late_customer_rekey(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, cutoff: datetime.date = datetime.date(2026, 1, 1)
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from martwright.catalog import job
 from martwright.functions.dates import MONTH
 from martwright.functions.money import ratio
 from martwright.operators import scd
@@ -70,6 +71,7 @@ class CustomerHistory:
 DIM_CUSTOMER_HYBRID = versioned_spec("dim_customer_hybrid", ["historic_segment", "prior_segment", "current_segment"])
 
 
+@job
 def customer_scd2_rebuild(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Type 2: rebuild and return the whole history of every customer's segment and city."""
     history = CustomerHistory(Warehouse(spark, warehouse_dir), "dim_customer_rebuilt")
@@ -77,6 +79,7 @@ def customer_scd2_rebuild(spark: SparkSession, source_dir: str, warehouse_dir: s
     return history.dimension.read()
 
 
+@job
 def customer_scd2_incremental(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Type 2: merge the feed into ``dim_customer``, one year of arrivals per load, and return it.
 
@@ -88,6 +91,7 @@ def customer_scd2_incremental(spark: SparkSession, source_dir: str, warehouse_di
     return history.dimension.read()
 
 
+@job
 def customer_scd6_hybrid(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Type 6: store and return segment versions that also show the previous and the latest segment."""
     dimension = Warehouse(spark, warehouse_dir).table(DIM_CUSTOMER_HYBRID)
@@ -96,6 +100,7 @@ def customer_scd6_hybrid(spark: SparkSession, source_dir: str, warehouse_dir: st
     return dimension.read().drop("version_key")
 
 
+@job
 def month_end_customer_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The number of active customers of every segment at every month end, and their mean credit score.
 

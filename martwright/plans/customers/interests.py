@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.catalog import job
 from martwright.functions.dates import day_of
 from martwright.functions.money import line_amount, money_or_zero
 from martwright.operators.bridges import bridged_revenue, equal_bridge, member_set, unbalanced_groups, weight
@@ -40,6 +41,7 @@ CHANGE_GROUPS = TableSpec(
 )
 
 
+@job
 def interest_group_bridge(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store one weighted group per distinct set of interests, and return the bridge with each group's use.
 
@@ -69,6 +71,7 @@ def interest_group_bridge(spark: SparkSession, source_dir: str, warehouse_dir: s
     return described.select("first_change_seq", "interest", "group_key", member_count, "weight", "customer_count")
 
 
+@job
 def dated_bridge_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Yearly revenue by the interests that the customer had on the day of each sale.
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright.catalog import job
 from martwright.operators import scd
 from martwright.plans.customers.changes import read_timeline
 from martwright.warehouse import TableSpec, Warehouse
@@ -29,6 +30,7 @@ DIM_CUSTOMER_PRIOR = TableSpec(
 )
 
 
+@job
 def customer_scd0_original(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Type 0: store and return the attributes each customer started with, by effective date."""
     attributes = ("segment", "city", "credit_score")
@@ -37,6 +39,7 @@ def customer_scd0_original(spark: SparkSession, source_dir: str, warehouse_dir:
     return _store(Warehouse(spark, warehouse_dir), DIM_CUSTOMER_ORIGINAL, original.withColumnsRenamed(names))
 
 
+@job
 def customer_scd1_overwrite(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Type 1: store and return each customer's latest effective attributes. Deleted customers stay, marked."""
     latest = scd.latest_values(read_timeline(spark, source_dir, "customer_name", "segment", "city"), "customer_key")
@@ -44,6 +47,7 @@ def customer_scd1_overwrite(spark: SparkSession, source_dir: str, warehouse_dir:
     return _store(Warehouse(spark, warehouse_dir), DIM_CUSTOMER_LATEST, rows)
 
 
+@job
 def customer_scd3_prior_value(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Type 3: store and return each customer's segment beside the different one before it."""
     rows = scd.prior_values(read_timeline(spark, source_dir, "segment"), "customer_key", "segment")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.catalog import job
 from martwright.functions.money import money_or_zero
 from martwright.functions.text import Bands
 from martwright.operators import scd
@@ -38,6 +39,7 @@ DIM_CUSTOMER_PROFILED = TableSpec(
 FACT_PROFILED_LINES = line_fact_spec("fact_sales_line_profiled", "customer_key bigint, profile_key bigint NOT NULL")
 
 
+@job
 def customer_scd4_mini_dimension(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Type 4: key every line to the profile its customer had that day, and report the sales of each profile.
 
@@ -52,6 +54,7 @@ def customer_scd4_mini_dimension(spark: SparkSession, source_dir: str, warehouse
     return sales.select(*DIM_PROFILE.names, "line_count", money_or_zero("revenue").alias("revenue")).fillna(0)
 
 
+@job
 def customer_scd5_current_profile(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Type 5: store on each customer the key of their current profile, and return them with its bands."""
     warehouse = Warehouse(spark, warehouse_dir)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.catalog import job
 from martwright.functions.dates import YEAR, date_key, day_of, month_name, week_key, weekday_name
 from martwright.operators.joins import lookup
 from martwright.operators.keys import UNKNOWN_KEY, resolve_key
@@ -39,6 +40,7 @@ UNKNOWN_STORE = Rule("unknown_store", "store_key IS NULL")
 UNKNOWN_CODES = (UNKNOWN_PRODUCT, UNKNOWN_STORE)
 
 
+@job
 def product_dimension_load(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load the product master into ``dim_product`` and return its products with their surrogate keys.
 
@@ -47,6 +49,7 @@ def product_dimension_load(spark: SparkSession, source_dir: str, warehouse_dir:
     return load_products(Warehouse(spark, warehouse_dir), source_dir).where(F.col("product_key") != UNKNOWN_KEY)
 
 
+@job
 def date_dimension_build(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Extend ``dim_date`` to every day from the first to the last year with sales, and return it."""
     return load_dates(Warehouse(spark, warehouse_dir), TILL_LINES.read(spark, source_dir).select("sold_at"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.catalog import job
 from martwright.functions.columns import total
 from martwright.operators.quality import key_coverage, repeated_keys
 from martwright.operators.star import union_all
@@ -42,6 +43,7 @@ GRAIN_VIOLATIONS = TableSpec(
 )
 
 
+@job
 def grain_check(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Measure how far each source breaks its declared grain, and store the offending keys.
 
@@ -71,6 +73,7 @@ def grain_check(spark: SparkSession, source_dir: str, warehouse_dir: str | None
     )
 
 
+@job
 def constraint_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count the nulls and orphans in every foreign key that the fact sources are required to fill."""
     checks = []
@@ -84,6 +87,7 @@ def constraint_check(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+@job
 def bus_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which business process uses which shared dimension, and whether it names only members that exist."""
     cells = []

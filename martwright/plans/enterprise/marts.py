@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.catalog import job
 from martwright.functions.dates import MONTH, date_key, month_of_date_key, week_key
 from martwright.functions.money import TOTAL, revenue
 from martwright.functions.text import or_unknown
@@ -37,6 +38,7 @@ MART_INVENTORY = _mart_spec(
 _MART_MEASURES = ("till_revenue", "orders_placed", "closing_on_hand")
 
 
+@job
 def conformed_warehouse_build(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build sales, order and inventory marts on shared dimensions, and report all three by category and month.
 
@@ -74,6 +76,7 @@ def conformed_warehouse_build(spark: SparkSession, source_dir: str, warehouse_di
     return report.withColumn("till_revenue", F.col("till_revenue").cast(TOTAL))
 
 
+@job
 def drill_across_sales_receipts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Units sold, returned and received into stock, side by side per product and ISO week."""
     quantity = F.col("quantity_sold").cast("long")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.catalog import job
 from martwright.functions.dates import date_from_key
 from martwright.operators.quality import accepted
 from martwright.operators.star import union_all
@@ -20,6 +21,7 @@ from martwright.warehouse.tables import INSERT, MERGE
 _FACT_FEEDS = (feeds.TILL_LINES, feeds.STOCK_MOVES, feeds.ORDER_EVENTS, feeds.ATTENDANCE_SCANS, feeds.PROMO_CALENDAR)
 
 
+@job
 def all_facts_refresh(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load the shared dimensions and then all five facts, and return each fact's write pattern and size.
 

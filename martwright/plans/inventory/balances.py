@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from martwright.catalog import job
 from martwright.functions.columns import total
 from martwright.functions.dates import DAY, QUARTER, WEEK, week_key
 from martwright.functions.money import ratio
@@ -20,6 +21,7 @@ from martwright.sources.feeds import PRODUCT_MASTER, STOCK_MOVES
 _log = logging.getLogger(__name__)
 
 
+@job
 def stock_on_hand_at_week(spark: SparkSession, source_dir: str, week: int = REPORT_WEEK) -> DataFrame:
     """The stock on hand of every product name at the end of the ISO week ``week`` (yyyyww), over all stores."""
     _, sunday = week_days(week)
@@ -33,6 +35,7 @@ def stock_on_hand_at_week(spark: SparkSession, source_dir: str, week: int = REPO
     return named.groupBy("product_name").agg(F.sum("on_hand").alias("total_on_hand_all_stores"))
 
 
+@job
 def stock_average_over_weeks(spark: SparkSession, source_dir: str) -> DataFrame:
     """The mean, lowest, highest and closing weekly stock of every product, with its stores added up first.
 
@@ -56,6 +59,7 @@ def stock_average_over_weeks(spark: SparkSession, source_dir: str) -> DataFrame:
     return per_product.join(PRODUCT_MASTER.read(spark, source_dir), "product_code", "semi")
 
 
+@job
 def additivity_guard(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sum a balance and a flow of the weekly snapshot by week and by product, as far as each may be summed.
 
@@ -76,6 +80,7 @@ def additivity_guard(spark: SparkSession, source_dir: str) -> DataFrame:
     return union_all(_judged_sums(snapshot, label, by, [ON_HAND, UNITS_SOLD]) for label, by in groupings.items())
 
 
+@job
 def inventory_turns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarterly inventory turns and days of supply of every product, from its mean daily balance."""
     spans = _daily_spans(spark, source_dir, ["product_code"])
@@ -101,6 +106,7 @@ def inventory_turns(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+@job
 def stockout_spans(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every unbroken run of days on which a product that a store had stocked before closed at 0 or below."""
     in_order = Window.partitionBy(*PAIR).orderBy("period")

@@ -6,6 +6,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.catalog import job
 from martwright.functions.columns import total
 from martwright.functions.dates import WEEK, month_key, week_key
 from martwright.functions.money import PRICE, cast_state, to_money
@@ -17,7 +18,7 @@ from martwright.operators.quality import accepted, rejected
 from martwright.operators.star import star_join
 from martwright.plans.dimensions.shared import UNKNOWN_CODES, load_products, load_stores, with_keys
 from martwright.plans.inventory.ledger import MOVE_COLUMNS, PAIR, balance_changes, last_period, quantity_of, weekly_flows
-from martwright.runtime import materialize_measuring, run_together, shuffle_width
+from martwright.runtime import materialize, materialize_measuring, run_together, shuffle_width
 from martwright.sources.feeds import PRODUCT_MASTER, STOCK_MOVES, STORE_MASTER, source_version
 from martwright.warehouse import StoredTable, TableSpec, Warehouse, quarantine_spec
 
@@ -68,6 +69,7 @@ FACT_PURCHASE_ORDER = TableSpec(
 )
 
 
+@job
 def inventory_snapshot_load(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replay the whole stock ledger into ``fact_inventory_snapshot`` and return it with its codes.
 
@@ -107,6 +109,7 @@ def load_inventory_snapshot(
     return fact
 
 
+@job
 def inventory_week_append(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, week: int = REPORT_WEEK
 ) -> DataFrame:
@@ -137,6 +140,7 @@ def inventory_week_append(
     return _with_codes(fact.read().where(this_week), products, stores)
 
 
+@job
 def purchase_order_snapshot(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store and return the accumulating snapshot of purchase orders, which may arrive in several deliveries."""
     moves = STOCK_MOVES.read_once(spark, source_dir, "po_number", *MOVE_COLUMNS)
@@ -164,6 +168,7 @@ def purchase_order_snapshot(spark: SparkSession, source_dir: str, warehouse_dir:
     return fact.read()
 
 
+@job
 def money_cast(spark: SparkSession, source_dir: str) -> DataFrame:
     """The floating-point value of every sale move as exact money, with the reason where that is impossible."""
     return _sale_amounts(STOCK_MOVES.read(spark, source_dir)).select("move_id", "amount", "cast_state")

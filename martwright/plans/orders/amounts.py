@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.catalog import job
 from martwright.functions.columns import total
 from martwright.functions.dates import date_key, month_key
 from martwright.functions.money import TOTAL, line_amount, money_or_zero, money_total, to_money
@@ -36,6 +37,7 @@ FACT_ORDER_LINE = TableSpec(
 )
 
 
+@job
 def order_header_line_facts(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store orders as a header fact and a line fact, and report both by month, currency and service level.
 
@@ -66,6 +68,7 @@ def order_header_line_facts(spark: SparkSession, source_dir: str, warehouse_dir:
     return report.fillna(0, ["line_count", "units"]).withColumns(amounts)
 
 
+@job
 def freight_allocation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Split each order's freight over its lines by their value, so that the parts add up to the cent.
 
@@ -78,6 +81,7 @@ def freight_allocation(spark: SparkSession, source_dir: str) -> DataFrame:
     return allocated.select("order_id", "line_no", "product_code", "allocated_freight")
 
 
+@job
 def order_currency_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every order's total in its own currency and in US dollars, at the last rate known on its order date.
 
@@ -105,6 +109,7 @@ def order_currency_conversion(spark: SparkSession, source_dir: str) -> DataFrame
     )
 
 
+@job
 def header_line_reconcile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compare each wholesale order's header total with the sum of its lines, and name what is missing or off.
 

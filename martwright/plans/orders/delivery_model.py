@@ -10,6 +10,7 @@ import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.catalog import job
 from martwright.operators.joins import lookup
 from martwright.plans.orders.amounts import STANDARD_CURRENCY
 from martwright.plans.orders.process import ORDER_PROCESS
@@ -30,6 +31,7 @@ DELIVERY_MODEL = TableSpec(
 )
 
 
+@job
 def delivery_days_model(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, cutoff: datetime.date = LEARN_BEFORE
 ) -> DataFrame:

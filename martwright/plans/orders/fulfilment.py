@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from martwright.catalog import job
 from martwright.functions.columns import total
 from martwright.functions.dates import QUARTER, date_from_key
 from martwright.operators.ordering import running_totals
@@ -91,6 +92,7 @@ def fulfilment_snapshot(warehouse: Warehouse) -> OrderSnapshot:
     return OrderSnapshot(warehouse, "fact_order_fulfilment", details, [*MESSAGE_RULES, no_product])
 
 
+@job
 def order_fulfilment_load(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Merge the order messages into ``fact_order_fulfilment``, one year of arrivals per load, and return it.
 
@@ -112,6 +114,7 @@ def order_fulfilment_load(spark: SparkSession, source_dir: str, warehouse_dir: s
     )
 
 
+@job
 def order_time_travel(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load the order milestones year by year, then read the stored fact as it stood after each of those loads."""
     orders = OrderSnapshot(Warehouse(spark, warehouse_dir), "fact_order_milestones")
@@ -125,6 +128,7 @@ def order_time_travel(spark: SparkSession, source_dir: str, warehouse_dir: str |
     return union_all([state_after(year) for year in loads] or [state_after(None).limit(0)])
 
 
+@job
 def order_load_history(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store and return the audit trail of the order fact: what each quarter's load read, inserted and updated.
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.catalog import job
 from martwright.operators.quality import Rule
 from martwright.plans.orders.process import HAS_DATE, KNOWN_STATUS, ORDER_PROCESS
 from martwright.sources.feeds import ORDER_EVENTS
@@ -69,6 +70,7 @@ ORDER_TABLES = (
 )
 
 
+@job
 def dependent_tables_with_expectations(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -77,6 +79,7 @@ def dependent_tables_with_expectations(
     return refresh_tables(Warehouse(spark, warehouse_dir), sources, ORDER_TABLES).drop("run_id")
 
 
+@job
 def shipment_details_ingest(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store and return the JSON details of shipped messages as typed columns.
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.catalog import job
 from martwright.functions.dates import date_from_key, date_key
 from martwright.operators.merge import WhenMatched, latest_per_key, merge_changes, source, target
 from martwright.plans.orders.process import DATE_KEYS, LAGS, order_headers
@@ -26,6 +27,7 @@ FACT_ORDER_DISPATCH = TableSpec(
 )
 
 
+@job
 def payment_merge(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the placed orders, merge their payments in, and return the table. A payment without an order is dropped."""
     orders = Warehouse(spark, warehouse_dir).table(FACT_ORDER_PAYMENT)
@@ -35,6 +37,7 @@ def payment_merge(spark: SparkSession, source_dir: str, warehouse_dir: str | Non
     return orders.read()
 
 
+@job
 def milestone_merge_conditional(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the placed orders, merge one mixed batch of updates in as a single load, and return the table.
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.catalog import job
 from martwright.functions.columns import named, total
 from martwright.functions.dates import DAY, date_key, month_key
 from martwright.functions.money import ratio
@@ -18,6 +19,7 @@ from martwright.warehouse import Warehouse
 LAG_MEASURES = tuple(Measure(name, Additivity.NON_ADDITIVE) for name in LAGS.values())
 
 
+@job
 def order_status_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every order's furthest milestone, the days each stage took, and how long an open order has been waiting.
 
@@ -37,6 +39,7 @@ def order_status_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return report.orderBy("order_id")
 
 
+@job
 def fulfilment_lag_averages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean days from ordering to each later milestone, by order month and service level.
 
@@ -49,6 +52,7 @@ def fulfilment_lag_averages(spark: SparkSession, source_dir: str) -> DataFrame:
     return means.withColumnsRenamed({"row_count": "order_count", **counts})
 
 
+@job
 def role_playing_order_dates(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Count orders by calendar attributes of all four milestones, with ``dim_date`` playing a role for each."""
     dates = load_dates(Warehouse(spark, warehouse_dir), ORDER_EVENTS.read(spark, source_dir).select("event_date"))
@@ -71,6 +75,7 @@ def role_playing_order_dates(spark: SparkSession, source_dir: str, warehouse_dir
     return counts.select(*named(attributes), "order_count")
 
 
+@job
 def daily_order_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
     """For every day, the orders that came in, went out and were still waiting to ship, and their mean age.
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.catalog import job
 from martwright.operators import hierarchy
 from martwright.operators.quality import Rule, rejected
 from martwright.runtime import run_together
@@ -20,6 +21,7 @@ ORG_QUARANTINE = quarantine_spec("bridge_org_unit_quarantine", ORG_UNITS, ["unit
 REACHES_ROOT = Rule("reaches_no_root", "NOT is_rooted")
 
 
+@job
 def org_closure_bridge(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store and return the bridge from every unit to all units below it, with which one join sums any subtree.
 
@@ -38,12 +40,14 @@ def org_closure_bridge(spark: SparkSession, source_dir: str, warehouse_dir: str
     return bridge.read()
 
 
+@job
 def org_pathstrings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Give every unit under a root a path, so that ``path LIKE '<unit's path>%'`` selects its subtree."""
     paths = hierarchy.pathstrings(hierarchy.ancestry(_edges(spark, source_dir)))
     return paths.withColumnsRenamed({"node": "unit_id", "root": "root_id"})
 
 
+@job
 def org_cost_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Give every unit under a root the cost, size and depth of its whole subtree."""
     return hierarchy.subtree_totals(_edges(spark, source_dir), ["own_cost"]).select(
@@ -55,6 +59,7 @@ def org_cost_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+@job
 def org_hierarchy_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """List every unit that a loop or a missing parent cuts off from a root, with the unit or id to blame."""
     return hierarchy.defects(_edges(spark, source_dir)).withColumnsRenamed({"node": "unit_id", "cause": "cause_id"})

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from martwright.catalog import job
 from martwright.functions.money import money_total
 from martwright.functions.text import clean_code, null_if_blank
 from martwright.operators.conform import surviving_value, swap_in, values_conflict
@@ -54,6 +55,7 @@ VARIANT_GAPS = TableSpec(
 )
 
 
+@job
 def product_upsert(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, system: str = "depot"
 ) -> DataFrame:
@@ -85,6 +87,7 @@ def product_upsert(
     return catalogue.read().join(listed, "product_code", "left").withColumn("outcome", outcome).drop("listed")
 
 
+@job
 def product_snapshot_diff(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store and return the inserts, updates and deletes between consecutive full extracts of each system."""
     extracts = PRODUCT_EXTRACTS.read(spark, source_dir)
@@ -102,6 +105,7 @@ def product_snapshot_diff(spark: SparkSession, source_dir: str, warehouse_dir: s
     return changes.read()
 
 
+@job
 def conformed_product_dimension(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store and return one product list for all systems, with the map from their spellings of a code to it.
 
@@ -135,6 +139,7 @@ def conformed_product_dimension(spark: SparkSession, source_dir: str, warehouse_
     return dimension.read()
 
 
+@job
 def hot_swap_product_view(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Report the same sales by the categories of each of :data:`SYSTEMS`; the totals agree in all of them.
 

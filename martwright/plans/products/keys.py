@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.catalog import job
 from martwright.operators.keys import assign_keys, missing_members
 from martwright.operators.merge import WhenMatched, latest_per_key, merge_changes, source
 from martwright.plans.dimensions.shared import DIM_PRODUCT, with_product_key
@@ -33,6 +34,7 @@ FACT_INFERRING_LINES = line_fact_spec(
 )
 
 
+@job
 def surrogate_key_assignment(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Number all product codes 1 to n in the order in which loads first bring them, and return the stored map.
 
@@ -60,6 +62,7 @@ def surrogate_key_assignment(spark: SparkSession, source_dir: str, warehouse_dir
     return key_map.read()
 
 
+@job
 def inferred_product_members(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Let sales of unlisted products load under placeholders, complete those from the extracts, and return them.
 

@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright.catalog import job
 from martwright.functions.money import money_or_zero
 from martwright.operators.bridges import bridged_revenue, unbalanced_groups, weight, weighted_bridge
 from martwright.plans.sales.lines import revenue_by_product
@@ -20,6 +21,7 @@ BRIDGE_PRODUCT_SUPPLIER = TableSpec(
 )
 
 
+@job
 def supplier_bridge_revenue(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the weighted bridge from products to suppliers, and report each supplier's revenue through it.
 

@@ -5,6 +5,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.catalog import job
 from martwright.functions.dates import date_key, day_of, month_key
 from martwright.functions.money import line_amount, money_or_zero
 from martwright.operators.coverage import without_takings
@@ -33,6 +34,7 @@ ELIGIBILITY_QUARANTINE = quarantine_spec(
 )
 
 
+@job
 def promotion_eligibility_load(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Append every covered day to the factless ``fact_promotion_eligibility`` and return it with product codes."""
     warehouse = Warehouse(spark, warehouse_dir)
@@ -59,6 +61,7 @@ def load_eligibility(warehouse: Warehouse, periods: DataFrame, products: DataFra
     return fact
 
 
+@job
 def promoted_zero_sellers(spark: SparkSession, source_dir: str, day: datetime.date = REPORT_DAY) -> DataFrame:
     """The products that were on promotion on ``day`` and took exactly nothing.
 

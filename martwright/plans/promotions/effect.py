@@ -7,6 +7,7 @@ over any period is the difference between two points on it.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from martwright.catalog import job
 from martwright.functions.columns import ColumnOrName, as_column, total
 from martwright.functions.dates import DAY
 from martwright.functions.money import ratio
@@ -20,6 +21,7 @@ from martwright.sources.feeds import PROMO_CALENDAR, TILL_LINES
 OFFER = ("promotion_key", "product_code")
 
 
+@job
 def promotion_unsold_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """The products without a single till line on any day that a promotion covered them."""
     periods = _covered_periods(spark, source_dir)
@@ -37,6 +39,7 @@ def promotion_unsold_products(spark: SparkSession, source_dir: str) -> DataFrame
     return offers.where(F.col("lines") == 0).drop("lines")
 
 
+@job
 def promotion_lift(spark: SparkSession, source_dir: str, baseline_days: int = 28) -> DataFrame:
     """Compare each promoted product's units per day with those of the ``baseline_days`` before its promotion.
 

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.catalog import job
 from martwright.operators.affinity import frequent_pairs
 from martwright.sources.feeds import TILL_LINES
 
 
+@job
 def basket_affinity(spark: SparkSession, source_dir: str, min_baskets: int = 3) -> DataFrame:
     """The pairs of products that were bought together on at least ``min_baskets`` receipts.
 

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.catalog import job
 from martwright.functions.dates import day_of, epoch_second
 from martwright.functions.money import ratio
 from martwright.operators.layout import cluster, skipping_profile
@@ -29,6 +30,7 @@ COMPACTIONS = TableSpec(
 )
 
 
+@job
 def sales_fact_compaction(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, file_count: int = 8
 ) -> DataFrame:
@@ -41,6 +43,7 @@ def sales_fact_compaction(
     )
 
 
+@job
 def file_skipping_report(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """How many files and rows a filter on one product or one day reads, before and after clustering.
 

@@ -5,6 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.catalog import job
 from martwright.functions.dates import month_of_date_key
 from martwright.functions.money import PRICE, TOTAL, line_amount
 from martwright.operators.merge import merge_changes, overwrite
@@ -48,6 +49,7 @@ HELD_BACK_SALES = TableSpec(
 )
 
 
+@job
 def star_schema_build(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build the sales star from raw data and report units and revenue by month, category and region.
 
@@ -85,6 +87,7 @@ def star_report(fact: DataFrame, dates: DataFrame, products: DataFrame, stores:
     return report.withColumn("total_revenue", F.col("total_revenue").cast(TOTAL)).orderBy(F.desc("total_revenue"))
 
 
+@job
 def sales_transaction_load(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Append the till lines to the insert-only ``fact_sales_transaction`` and return it with its codes."""
     warehouse = Warehouse(spark, warehouse_dir)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.catalog import job
 from martwright.functions.money import revenue
 from martwright.operators.joins import lookup
 from martwright.plans.sales.lines import MEASURES, sale_month_key
@@ -24,6 +25,7 @@ AGG_CUSTOMER_SKETCHES = TableSpec(
 )
 
 
+@job
 def approx_distinct_customers(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Estimate the distinct customers per store and month, per store, per month and overall.
 
@@ -41,6 +43,7 @@ def approx_distinct_customers(spark: SparkSession, source_dir: str, warehouse_di
     return sketches.read().cube("store_code", "month_key").agg(estimate.alias("customer_estimate"))
 
 
+@job
 def approx_receipt_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimate the median, 90th and 99th percentile of receipt value in every store, without sorting its receipts."""
     receipts = materialize(
@@ -62,6 +65,7 @@ def approx_receipt_percentiles(spark: SparkSession, source_dir: str) -> DataFram
     return compared.groupBy("store_code").agg(F.count("*").alias("receipt_count"), *exact)
 
 
+@job
 def approx_source_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Profile every column of the raw till lines in one scan: exact null counts and estimated distinct values."""
     lines = TILL_LINES.read(spark, source_dir)

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.catalog import job
 from martwright.functions.columns import total
 from martwright.functions.dates import WEEK, day_of, week_key
 from martwright.functions.money import ratio
@@ -49,6 +50,7 @@ class _Market:
     scale: float
 
 
+@job
 def weekly_demand_forecast(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, horizon: int = 4
 ) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.catalog import job
 from martwright.functions.dates import date_key, day_of, minute_of_day
 from martwright.functions.zones import iana_zone, localize
 from martwright.operators.joins import lookup
@@ -41,6 +42,7 @@ FACT_FLAGGED_LINES = line_fact_spec("fact_sales_line_flagged", "junk_key bigint
 FACT_AUDITED_LINES = line_fact_spec("fact_sales_line_audited", "audit_key bigint NOT NULL")
 
 
+@job
 def fact_key_resolution(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Swap the codes of every line for dense surrogate keys, with the unknown member for codes that match nothing.
 
@@ -71,12 +73,14 @@ def fact_key_resolution(spark: SparkSession, source_dir: str, warehouse_dir: str
     return TILL_LINES.once(keyed, sale_date_key(), "product_key", "store_key").withColumn("resolution", resolution)
 
 
+@job
 def junk_dimension_build(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Move the loose flags of the lines into one junk dimension, and report the stored lines by it."""
     lines = TILL_LINES.read(spark, source_dir)
     return _key_lines_by_combination(Warehouse(spark, warehouse_dir), lines, DIM_SALES_FLAGS, FACT_FLAGGED_LINES)
 
 
+@job
 def sales_audit_dimension(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Key every line to its load day and quality findings, and report the stored lines by them.
 
@@ -93,6 +97,7 @@ def sales_audit_dimension(spark: SparkSession, source_dir: str, warehouse_dir: s
     return _key_lines_by_combination(Warehouse(spark, warehouse_dir), lines, DIM_AUDIT, FACT_AUDITED_LINES)
 
 
+@job
 def local_time_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """The date key and minute of the day of every line, in UTC and on the clock of its store.
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.catalog import job
 from martwright.functions.money import revenue
 from martwright.functions.text import clean_code, or_unknown
 from martwright.operators.quality import DataQualityError, Rule, accepted, count_distinct_ids, rejected
@@ -25,6 +26,7 @@ SILVER_RULES = (
 )
 
 
+@job
 def medallion_sales_layers(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Take the till lines through bronze, silver and gold, and report gold by month, category and region.
 

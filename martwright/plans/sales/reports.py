@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.catalog import job
 from martwright.functions.columns import total
 from martwright.functions.dates import MONTH, month_key
 from martwright.functions.money import TOTAL, line_amount, money_or_zero, ratio, revenue
@@ -23,6 +24,7 @@ AGG_SALES_CUBE = TableSpec(
 )
 
 
+@job
 def category_sales_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Units and revenue by product category, highest revenue first.
 
@@ -42,6 +44,7 @@ def category_sales_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+@job
 def receipt_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Regroup the lines into receipts by the receipt number, a dimension that needs no table."""
     lines = TILL_LINES.read_once(spark, source_dir, "receipt_no", "sold_at", "product_code", *MEASURES)
@@ -55,6 +58,7 @@ def receipt_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+@job
 def store_hierarchy_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales of every store (level 3), state (2) and region (1), and of the whole group (0)."""
     per_store = (
@@ -68,6 +72,7 @@ def store_hierarchy_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     return nodes.select("level", *levels, "store_count", "units", F.col("revenue").cast(TOTAL))
 
 
+@job
 def sales_cube(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store and return the aggregate table for every combination of month, category and region.
 
@@ -88,6 +93,7 @@ def sales_cube(spark: SparkSession, source_dir: str, warehouse_dir: str | None =
     return cube.read()
 
 
+@job
 def revenue_year_to_date(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly and year-to-date sales of every product, idle months included, through the last month with sales."""
     lines = TILL_LINES.read(spark, source_dir).withColumn("month", MONTH.number("sold_at"))
@@ -103,6 +109,7 @@ def revenue_year_to_date(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+@job
 def prior_year_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly and year-to-date revenue of every store beside the same period a year earlier."""
     monthly = (

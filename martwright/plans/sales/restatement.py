@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.catalog import job
 from martwright.functions.money import money_or_zero
 from martwright.operators.merge import WhenMatched, merge_changes, source, target
 from martwright.plans.sales.lines import MEASURES, is_late, line_totals, sale_date_key
@@ -19,6 +20,7 @@ AGG_DAILY_STORE_SALES = TableSpec(
 )
 
 
+@job
 def late_sales_restatement(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Publish daily store revenue from the punctual lines, then restate the days that late lines touch.
 

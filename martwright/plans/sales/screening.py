@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.catalog import job
 from martwright.operators.joins import lookup
 from martwright.operators.quality import Rule, accepted, broken_rules, error_events, rejected
 from martwright.operators.star import drill_across, union_all
@@ -42,6 +43,7 @@ RULE_COUNTS = TableSpec(
 )
 
 
+@job
 def sales_error_events(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Split the lines into passed and quarantined by :data:`SALES_RULES`, and return every failure.
 

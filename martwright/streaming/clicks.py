@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from martwright.catalog import job
 from martwright.functions.dates import month_key
 from martwright.operators.merge import snapshot_diff
 from martwright.operators.sessions import activity_spans, join_spans
@@ -29,6 +30,7 @@ COUNTED_EVENTS = TableSpec(
 _FOLDS = {"event_count": F.sum, "purchase_count": F.sum}
 
 
+@job
 def stream_click_sessions(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Stream all click events through :func:`keep_sessions` and return the sessions, open ones included."""
     warehouse = Warehouse(spark, warehouse_dir)

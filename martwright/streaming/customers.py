@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from martwright.catalog import job
 from martwright.plans.customers.changes import CUSTOMER_REPLICA, merge_into_replica, remaining_customers
 from martwright.plans.customers.history import TRACKED, CustomerHistory
 from martwright.sources.feeds import CUSTOMER_FEED
@@ -12,6 +13,7 @@ from martwright.streaming.runner import backfill, start_stream
 from martwright.warehouse import Warehouse
 
 
+@job
 def stream_customer_changes(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Stream the whole feed through :func:`keep_customer_replica` and return the customers that remain."""
     warehouse = Warehouse(spark, warehouse_dir)
@@ -26,6 +28,7 @@ def keep_customer_replica(warehouse: Warehouse, changes: DataFrame, every: str |
     return start_stream(changes, replica, partial(merge_into_replica, replica), every)
 
 
+@job
 def stream_customer_history(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Stream the whole feed through :func:`keep_customer_history` and return the versions."""
     warehouse = Warehouse(spark, warehouse_dir)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from martwright.catalog import job
 from martwright.plans.orders.fulfilment import OrderSnapshot
 from martwright.plans.orders.process import DATE_KEYS, LAGS
 from martwright.sources.feeds import ORDER_EVENTS
@@ -12,6 +13,7 @@ from martwright.warehouse import Warehouse
 LIVE_ORDERS = "fact_order_live"
 
 
+@job
 def stream_order_fulfilment(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Stream all order messages through :func:`keep_order_snapshot` and return the orders."""
     warehouse = Warehouse(spark, warehouse_dir)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from martwright.catalog import job
 from martwright.functions.dates import epoch_second, hour_start
 from martwright.functions.money import line_amount, money_or_zero
 from martwright.operators.quality import accepted, rejected
@@ -43,6 +44,7 @@ STAR_LEDGER = line_fact_spec("agg_monthly_star_lines", "product_key bigint NOT N
 STAR_QUARANTINE = quarantine_spec("agg_monthly_star_quarantine", TILL_LINES, ["line_id"])
 
 
+@job
 def stream_sales_file_ingest(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Land the till lines in two deliveries, run the ingest after each, and return the stored lines.
 
@@ -71,6 +73,7 @@ def ingest_till_files(warehouse: Warehouse, lines: DataFrame, every: str | None
     return start_stream(lines.withColumn("source_file", F.col("_metadata.file_path")), table, apply_batch, every)
 
 
+@job
 def stream_hourly_store_sales(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Stream all till lines through :func:`keep_hourly_sales` and return the hourly totals."""
     warehouse = Warehouse(spark, warehouse_dir)
@@ -106,6 +109,7 @@ def keep_hourly_sales(warehouse: Warehouse, lines: DataFrame, every: str | None
     return start_stream(lines, totals, apply_batch, every)
 
 
+@job
 def stream_star_aggregate(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load the dimensions, stream all till lines through :func:`keep_star_aggregate`, and return the aggregate."""
     warehouse = Warehouse(spark, warehouse_dir)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from martwright.catalog import job
 from martwright.functions.dates import month_key
 from martwright.plans.inventory.ledger import PAIR, balance_changes
 from martwright.sources.feeds import STOCK_MOVES
@@ -27,6 +28,7 @@ APPLIED_MOVES = TableSpec(
 )
 
 
+@job
 def stream_stock_balances(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Stream the whole ledger through :func:`keep_stock_balances` and return the balances."""
     warehouse = Warehouse(spark, warehouse_dir)

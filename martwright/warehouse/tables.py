@@ -12,6 +12,7 @@ one writer at a time.
 """
 
 import json
+import re
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
@@ -35,7 +36,7 @@ MERGES_BEFORE_REWRITE = 64
 _LOAD = "_load"
 _HISTORY = "load_history"
 _HISTORY_COLUMNS = """table_name string, version int, load_id string, operation string,
-    rows_written bigint, rows_deleted bigint, finished_at timestamp"""
+    rows_written bigint, rows_deleted bigint, finished_at timestamp, grain string"""
 
 # Sees the rows of a load once they are written, and raises to keep them from being published.
 Audit = Callable[[DataFrame], None]
@@ -43,7 +44,7 @@ Audit = Callable[[DataFrame], None]
 
 @dataclass(frozen=True)
 class Load:
-    """One row of the load history."""
+    """One row of the load history. It repeats the table's declaration, so that a reader needs only the name."""
 
     table_name: str
     version: int
@@ -54,6 +55,9 @@ class Load:
     highest_key: int
     folder: str
     finished_at: str
+    grain: str
+    columns: str
+    key: list[str]
 
 
 class Warehouse:
@@ -71,6 +75,23 @@ class Warehouse:
         """The table with that declaration. It reads as empty until its first load."""
         return StoredTable(self, spec)
 
+    def table_names(self) -> list[str]:
+        """The tables that have been loaded."""
+        return files.names_in(self.spark, self.path(_HISTORY))
+
+    def open(self, name: str) -> "StoredTable":
+        """A table to read from, with the columns and key of its last load. Writers use :meth:`table`."""
+        loads = self.table(TableSpec(name, grain="", columns="")).loads()
+        if not loads:
+            raise LookupError(f"there is no table {name} in {self.root}")
+        return self.table(TableSpec(name, loads[-1].grain, loads[-1].columns, loads[-1].key))
+
+    def sql(self, statement: str) -> DataFrame:
+        """Run Spark SQL in which stored tables go by their names. These become temporary views of the session."""
+        for name in set(re.findall(r"\w+", statement.lower())).intersection(self.table_names()):
+            self.open(name).read().createOrReplaceTempView(name)
+        return self.spark.sql(statement)
+
     def history(self) -> DataFrame:
         """One row per published load of any table."""
         if not files.exists(self.spark, self.path(_HISTORY)):
@@ -102,6 +123,13 @@ class StoredTable:
         """The published load of that id, unless there is none or the table was replaced after it."""
         return next((load for load in _from_last(self.loads(), REPLACE) if load.load_id == load_id), None)
 
+    def load_of_version(self, version: int) -> Load:
+        """The load that made a version of the table, counted from 1."""
+        loads = self.loads()
+        if not 1 <= version <= len(loads):
+            raise LookupError(f"{self.spec.name} has no version {version}")
+        return loads[version - 1]
+
     def highest_key(self) -> int:
         """The highest surrogate key ever stored, or 0."""
         return max((load.highest_key for load in self.loads()), default=0)
@@ -183,6 +211,9 @@ class StoredTable:
             highest_key=counts["highest_key"],
             folder=folder,
             finished_at=datetime.now(timezone.utc).isoformat(),
+            grain=self.spec.grain,
+            columns=self.spec.columns,
+            key=list(self.spec.key),
         )
         self._audit(load, counts, audit)
         files.create_text(self.spark, self._history_path(version), json.dumps(asdict(load)))

@@ -2,9 +2,10 @@
 
 import pytest
 
-from martwright.catalog import JOBS, plain_sql
+from martwright.catalog import all_jobs, plain_sql
 from tests.support import assert_matches_sql
 
+JOBS = all_jobs()
 VERSION = {"version_key": ["customer_key", "version"]}
 PRODUCT = {"product_key": ["product_code"]}
 # The surrogate keys that a job may choose freely, each with the columns it must stand for one to one.
