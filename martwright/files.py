@@ -1,6 +1,8 @@
 """Small file operations on whatever file system the cluster uses (HDFS, an object store, local disk)."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -60,3 +62,27 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     summary = file_system.getContentSummary(location)
     modified = file_system.getFileStatus(location).getModificationTime()
     return f"{summary.getFileCount()}:{summary.getLength()}:{modified}"
+
+
+@contextmanager
+def passing_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new name under ``parent`` for the length of a ``with`` block."""
+    path, file_system, location = _make_folder(spark, parent)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
+
+
+def folder_until_exit(spark: SparkSession, parent: str) -> str:
+    """Make a folder with a new name under ``parent`` that goes away when the application ends."""
+    path, file_system, location = _make_folder(spark, parent)
+    file_system.deleteOnExit(location)
+    return path
+
+
+def _make_folder(spark: SparkSession, parent: str):
+    path = f"{parent}/{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    return path, file_system, location

@@ -1,6 +1,6 @@
 """Conveniences for passing columns around."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from functools import reduce
 from operator import or_
 
@@ -25,6 +25,13 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return F.coalesce(reduce(or_, conditions, F.lit(False)), F.lit(False))
 
 
+def is_among(value: ColumnOrName, candidates: Collection) -> Column:
+    """Like ``isin``, except that ``None`` among the candidates matches null."""
+    value = as_column(value)
+    is_listed = value.isin([candidate for candidate in candidates if candidate is not None])
+    return is_listed | value.isNull() if None in candidates else is_listed
+
+
 def total(value: ColumnOrName) -> Column:
     """A sum that is 0, not null, when there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0))

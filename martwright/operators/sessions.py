@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import epoch_second
+from martwright.operators.star import union_all
 
 # How each measure column is folded. The fold is applied repeatedly, so it must be a sum, min or max.
 Folds = Mapping[str, Callable[[str], Column]]
@@ -42,6 +43,24 @@ def sessionize(events: DataFrame, user: str, moment: str, gap: datetime.timedelt
     return join_spans(activity_spans(events, user, moment, gap, folds), user, gap, folds)
 
 
+def session_changes(stored: DataFrame, spans: DataFrame, user: str, gap: datetime.timedelta, folds: Folds) -> DataFrame:
+    """The sessions that new ``spans`` open or extend, given the ``stored`` sessions of their users.
+
+    A session goes by its user and start. A stored one that has become part of an earlier one is
+    returned too, marked ``is_absorbed``. Sessions that the spans do not touch are left out.
+    """
+    both = union_all([spans.withColumn("_is_new", F.lit(True)), stored.withColumn("_starts", F.col("session_start"))])
+    # Stored sessions lie more than the gap apart, so the calendar bounds the list of their starts.
+    touched = join_spans(both, user, gap, {**folds, "_is_new": F.bool_or, "_starts": F.collect_list}).where("_is_new")
+    return touched.withColumn("_start", F.explode(F.array_union(F.array("session_start"), "_starts"))).select(
+        user,
+        F.col("_start").alias("session_start"),
+        "session_end",
+        *folds,
+        (F.col("_start") != F.col("session_start")).alias("is_absorbed"),
+    )
+
+
 def _folded(folds: Folds) -> list[Column]:
     return [fold(name).alias(name) for name, fold in folds.items()]
 

@@ -9,6 +9,7 @@ from martwright.operators.joins import lookup
 from martwright.operators.keys import UNKNOWN_KEY, resolve_key
 from martwright.operators.quality import Rule
 from martwright.operators.star import union_all
+from martwright.runtime import run_together
 from martwright.sources.feeds import PRODUCT_MASTER, STORE_MASTER, TILL_LINES, source_version
 from martwright.warehouse import TableSpec, Warehouse
 from martwright.warehouse.dimensions import load_members
@@ -92,6 +93,15 @@ def load_stores(warehouse: Warehouse, source_dir: str, dense: bool = False) -> D
     return load_members(warehouse.table(DIM_STORE), STORE_MASTER.read(spark, source_dir), version, dense)
 
 
+def load_products_and_stores(warehouse: Warehouse, source_dir: str, dense: bool = False) -> list[DataFrame]:
+    """Run :func:`load_products` and :func:`load_stores` side by side."""
+    return run_together(
+        warehouse.spark,
+        lambda: load_products(warehouse, source_dir, dense),
+        lambda: load_stores(warehouse, source_dir, dense),
+    )
+
+
 def with_product_key(rows: DataFrame, products: DataFrame, on_missing: str = "null") -> DataFrame:
     """Add ``product_key`` for ``product_code``."""
     return resolve_key(rows, products, ["product_code"], "product_key", on_missing)

@@ -16,7 +16,7 @@ from martwright.operators.keys import UNKNOWN_KEY, assign_keys
 from martwright.operators.periodic import periodic_snapshot
 from martwright.operators.quality import accepted, rejected
 from martwright.operators.star import star_join
-from martwright.plans.dimensions.shared import UNKNOWN_CODES, load_products, load_stores, with_keys
+from martwright.plans.dimensions.shared import UNKNOWN_CODES, load_products_and_stores, with_keys
 from martwright.plans.inventory.ledger import MOVE_COLUMNS, PAIR, balance_changes, last_period, quantity_of, weekly_flows
 from martwright.runtime import materialize, materialize_measuring, run_together, shuffle_width
 from martwright.sources.feeds import PRODUCT_MASTER, STOCK_MOVES, STORE_MASTER, source_version
@@ -77,9 +77,7 @@ def inventory_snapshot_load(spark: SparkSession, source_dir: str, warehouse_dir:
     whether or not anything moved.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    products, stores = run_together(
-        spark, lambda: load_products(warehouse, source_dir), lambda: load_stores(warehouse, source_dir)
-    )
+    products, stores = load_products_and_stores(warehouse, source_dir)
     load_id = source_version(spark, source_dir, STOCK_MOVES, PRODUCT_MASTER, STORE_MASTER)
     fact = load_inventory_snapshot(warehouse, STOCK_MOVES.read(spark, source_dir), products, stores, load_id)
     return _with_codes(fact.read(), products, stores)
@@ -119,9 +117,7 @@ def inventory_week_append(
     """
     monday, sunday = week_days(week)
     warehouse = Warehouse(spark, warehouse_dir)
-    products, stores = run_together(
-        spark, lambda: load_products(warehouse, source_dir), lambda: load_stores(warehouse, source_dir)
-    )
+    products, stores = load_products_and_stores(warehouse, source_dir)
     moves = STOCK_MOVES.read(spark, source_dir).where(F.col("move_date") <= sunday)
     in_week = F.col("move_date") >= monday
     moved = (

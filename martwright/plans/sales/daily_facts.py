@@ -17,8 +17,7 @@ from martwright.plans.dimensions.shared import (
     DIM_STORE,
     UNKNOWN_CODES,
     calendar,
-    load_products,
-    load_stores,
+    load_products_and_stores,
     with_keys,
 )
 from martwright.plans.sales.lines import MEASURES, sale_date_key
@@ -91,9 +90,7 @@ def star_report(fact: DataFrame, dates: DataFrame, products: DataFrame, stores:
 def sales_transaction_load(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Append the till lines to the insert-only ``fact_sales_transaction`` and return it with its codes."""
     warehouse = Warehouse(spark, warehouse_dir)
-    products, stores = run_together(
-        spark, lambda: load_products(warehouse, source_dir), lambda: load_stores(warehouse, source_dir)
-    )
+    products, stores = load_products_and_stores(warehouse, source_dir)
     load_id = source_version(spark, source_dir, TILL_LINES, PRODUCT_MASTER, STORE_MASTER)
     fact = load_sales_transactions(warehouse, TILL_LINES.read(spark, source_dir), products, stores, load_id)
     codes = ["product_code", "store_code"]
@@ -117,7 +114,7 @@ def load_sales_transactions(
         rows = daily_sales(keyed)
         if fact.loads() and not fact.find_load(load_id):
             rows = materialize(rows)
-            differing = merge_changes(fact.read_partitions_of(rows), rows, fact.spec.key, [overwrite(rows.columns)])
+            differing = merge_changes(fact.read_near(rows), rows, fact.spec.key, [overwrite(rows.columns)])
             warehouse.table(HELD_BACK_SALES).append(differing, load_id)
         load = fact.append_new(rows, load_id)
         overflows_of(fact).append(fact.read_load(load).where(F.isnotnull("overflow")), load_id)

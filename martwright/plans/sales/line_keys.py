@@ -9,10 +9,9 @@ from martwright.functions.zones import iana_zone, localize
 from martwright.operators.joins import lookup
 from martwright.operators.keys import UNKNOWN_KEY, resolve_key
 from martwright.operators.star import union_all
-from martwright.plans.dimensions.shared import load_products, load_stores, with_keys
+from martwright.plans.dimensions.shared import load_products_and_stores, with_keys
 from martwright.plans.sales.lines import is_late, line_fact_spec, line_facts, line_totals, sale_date_key
 from martwright.plans.sales.screening import with_listing_flags
-from martwright.runtime import run_together
 from martwright.sources.feeds import STORE_MASTER, TILL_LINES
 from martwright.warehouse import TableSpec, Warehouse
 from martwright.warehouse.dimensions import add_combinations
@@ -49,11 +48,7 @@ def fact_key_resolution(spark: SparkSession, source_dir: str, warehouse_dir: str
     No line is lost. The codes that need attention are stored in :data:`UNRESOLVED_CODES`.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    products, stores = run_together(
-        spark,
-        lambda: load_products(warehouse, source_dir, dense=True),
-        lambda: load_stores(warehouse, source_dir, dense=True),
-    )
+    products, stores = load_products_and_stores(warehouse, source_dir, dense=True)
     keyed = with_keys(TILL_LINES.read(spark, source_dir), products, stores, on_missing="unknown")
     no_product, no_store = F.col("product_key") == UNKNOWN_KEY, F.col("store_key") == UNKNOWN_KEY
 

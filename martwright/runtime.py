@@ -2,14 +2,20 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from martwright import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# A local property, so that the threads of ``run_together`` inherit it.
+_STAGE_FOLDER = "martwright.stageFolder"
+_lasting_stage_folders: dict[str, str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,10 +47,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and return a scan of them.
 
     This cuts the lineage in a way that outlives any executor, freezes values that could differ
-    on recomputation, and gives later joins a true size to plan with.
+    on recomputation, and gives later joins a true size to plan with. The files last as long as
+    the application, or as the surrounding :func:`passing_stages` block.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "stage")
+    folder = f"{_stage_folder(spark)}/{uuid.uuid4().hex}"
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
@@ -56,6 +63,19 @@ def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFram
     return stored, observation.get
 
 
+@contextmanager
+def passing_stages(spark: SparkSession) -> Iterator[None]:
+    """Free what is materialized inside the block when it ends, so that an endless stream fills no disk."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_STAGE_FOLDER)
+    with files.passing_folder(spark, _all_stages(spark)) as folder:
+        context.setLocalProperty(_STAGE_FOLDER, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_STAGE_FOLDER, outer)
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order.
 
@@ -66,3 +86,16 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
+
+
+def _all_stages(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/martwright/stages"
+
+
+def _stage_folder(spark: SparkSession) -> str:
+    if passing := spark.sparkContext.getLocalProperty(_STAGE_FOLDER):
+        return passing
+    parent = _all_stages(spark)
+    if parent not in _lasting_stage_folders:
+        _lasting_stage_folders[parent] = files.folder_until_exit(spark, parent)
+    return _lasting_stage_folders[parent]

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright import files
-from martwright.sources.feeds import Feed, source_version
+from martwright.sources.feeds import Feed
 
 REPLAY_BATCHES = 3
 
@@ -24,15 +24,7 @@ def deliver(rows: DataFrame, folder: str, file_count: int) -> None:
         rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / file_count)).parquet(folder, mode="append")
 
 
-def replay(spark: SparkSession, feed: Feed, source_dir: str, landing: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stored feed as a stream of about ``batches`` batches, for backfilling a streaming job.
-
-    A feed that is a folder is read where it lies. One that is a single file is first split into
-    several under ``landing``, since a batch cannot be less than a file.
-    """
-    folder = feed.path(source_dir)
-    if not files.is_folder(spark, folder):
-        deliver(feed.read(spark, source_dir), f"{landing}/{source_version(spark, source_dir, feed)}", batches)
-        folder = landing
+def replay(spark: SparkSession, feed: Feed, folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+    """The files that are already under ``folder`` as a stream of up to ``batches`` batches of whole files."""
     file_count = len(spark.read.schema(feed.columns).parquet(folder, recursiveFileLookup=True).inputFiles())
     return watch(spark, feed, folder, math.ceil(file_count / batches))

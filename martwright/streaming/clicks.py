@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.catalog import job
-from martwright.functions.dates import month_key
-from martwright.operators.merge import snapshot_diff
-from martwright.operators.sessions import activity_spans, join_spans
+from martwright.functions.dates import date_key, month_key
+from martwright.operators.sessions import activity_spans, session_changes
 from martwright.plans.clickstream.visits import SESSION_GAP, usable_events, with_counters
 from martwright.sources.feeds import CLICK_EVENTS
 from martwright.streaming.runner import backfill, first_sightings, start_stream
@@ -23,9 +22,10 @@ FACT_SESSION = TableSpec(
 COUNTED_EVENTS = TableSpec(
     name="fact_session_events",
     grain="one event that the sessions include",
-    columns=f"{CLICK_EVENTS.columns}, month_key int NOT NULL",
+    columns=f"{CLICK_EVENTS.columns}, date_key int NOT NULL, month_key int NOT NULL",
     key=("event_id", "ts", "user_id", "event_type", "value", "props"),
     partition_by="month_key",
+    search_by="date_key",
 )
 _FOLDS = {"event_count": F.sum, "purchase_count": F.sum}
 
@@ -46,14 +46,13 @@ def keep_sessions(warehouse: Warehouse, events: DataFrame, every: str | None = N
     bridges two sessions makes them one, and the row of the later is deleted.
     """
     sessions, ledger = warehouse.table(FACT_SESSION), warehouse.table(COUNTED_EVENTS)
-    key, attributes = FACT_SESSION.key, FACT_SESSION.attributes
 
     def apply_batch(batch: DataFrame, load_id: str) -> None:
-        new_events = first_sightings(ledger, usable_events(batch).withColumn("month_key", month_key("ts")), load_id)
+        dated = usable_events(batch).withColumns({"date_key": date_key("ts"), "month_key": month_key("ts")})
+        new_events = first_sightings(ledger, dated, load_id)
         stored = sessions.read_matching(new_events.select("user_id"))
         spans = activity_spans(with_counters(new_events), "user_id", "ts", SESSION_GAP, _FOLDS)
-        changes = snapshot_diff(stored, join_spans(spans.unionByName(stored), "user_id", SESSION_GAP, _FOLDS), key, attributes)
-        values = [F.col(f"new_{name}").alias(name) for name in attributes]
-        sessions.upsert(changes.select(*key, *values, (F.col("change_type") == "D").alias(DELETED)), load_id)
+        changes = session_changes(stored, spans, "user_id", SESSION_GAP, _FOLDS)
+        sessions.upsert(changes.withColumnRenamed("is_absorbed", DELETED), load_id)
 
     return start_stream(events, sessions, apply_batch, every)

@@ -3,8 +3,8 @@
 Spark repeats a batch that was cut short, with the same rows and number. Each table takes that
 number as its load id, so the repeat completes the tables that missed it and skips the others.
 
-What must be remembered between batches lives in those tables, not in Spark's state store. No
-watermark is then needed to bound the state, and no row is ever dropped for being late.
+What must be remembered for good lives in those tables, not in Spark's state store. No watermark
+is then needed to bound the state, and no row is dropped for being late.
 """
 
 from collections.abc import Callable, Mapping
@@ -13,9 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martwright.sources.feeds import Feed
-from martwright.sources.landing import replay
-from martwright.warehouse import Load, StoredTable, Warehouse
+from martwright import files
+from martwright.runtime import materialize, passing_stages
+from martwright.sources.feeds import Feed, source_version
+from martwright.sources.landing import REPLAY_BATCHES, deliver, replay
+from martwright.warehouse import Load, StoredTable
 
 
 def start_stream(
@@ -34,7 +36,8 @@ def start_stream(
     def on_batch(rows: DataFrame, number: int) -> None:
         # The query's id lasts as long as its saved progress, so a reset does not reuse old load ids.
         query_id = table.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        apply_batch(rows, f"stream-{query_id}:{number}")
+        with passing_stages(table.spark):
+            apply_batch(rows, f"stream-{query_id}:{number}")
 
     writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
@@ -42,8 +45,16 @@ def start_stream(
 
 
 def backfill(table: StoredTable, feed: Feed, source_dir: str) -> DataFrame:
-    """A whole stored feed as the input stream of the job that keeps ``table``."""
-    return replay(table.spark, feed, source_dir, landing_folder(table))
+    """A whole stored feed, in several batches, as the input of the job that keeps ``table``.
+
+    A feed that is a folder is read where it lies. One that is a single file is first split into
+    several in the table's landing folder, since a batch cannot be less than a file.
+    """
+    spark, folder = table.spark, feed.path(source_dir)
+    if not files.is_folder(spark, folder):
+        folder = landing_folder(table)
+        deliver(feed.read(spark, source_dir), f"{folder}/{source_version(spark, source_dir, feed)}", REPLAY_BATCHES)
+    return replay(spark, feed, folder)
 
 
 def landing_folder(table: StoredTable) -> str:
@@ -54,7 +65,7 @@ def landing_folder(table: StoredTable) -> str:
 def first_sightings(ledger: StoredTable, rows: DataFrame, load_id: str) -> DataFrame:
     """Record the rows that no earlier batch brought in ``ledger``, and return them, each once.
 
-    Copies fall into the same partition, so a batch is compared only with the months it touches.
+    Copies agree on the ledger's ``search_by`` day, so a batch is compared only with its own days.
     """
     return ledger.read_load(ledger.append_new(rows.select(ledger.spec.names).distinct(), load_id))
 
@@ -68,5 +79,8 @@ def add_to_totals(
     """
     spec = totals.spec
     folded = [(folds or {}).get(name, F.sum)(name).alias(name) for name in spec.attributes]
-    stored = totals.read_matching(rows.select(*spec.key))
-    return totals.upsert(rows.select(spec.names).unionByName(stored).groupBy(*spec.key).agg(*folded), load_id)
+    added = rows.groupBy(*spec.key).agg(*folded)
+    if totals.loads() and not totals.find_load(load_id):
+        added = materialize(added)
+        added = added.unionByName(totals.read_matching(added.select(*spec.key))).groupBy(*spec.key).agg(*folded)
+    return totals.upsert(added, load_id)

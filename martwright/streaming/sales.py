@@ -1,25 +1,34 @@
 """Streams of till lines."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.catalog import job
-from martwright.functions.dates import epoch_second, hour_start
+from martwright.functions.dates import date_key, epoch_second, hour_start
 from martwright.functions.money import line_amount, money_or_zero
 from martwright.operators.quality import accepted, rejected
 from martwright.operators.star import star_join
-from martwright.plans.dimensions.shared import DIM_PRODUCT, DIM_STORE, UNKNOWN_CODES, load_products, load_stores, with_keys
+from martwright.plans.dimensions.shared import DIM_PRODUCT, DIM_STORE, UNKNOWN_CODES, load_products_and_stores
 from martwright.plans.sales.lines import MEASURES, is_late, line_fact_spec, sale_date_key, sale_month_key
 from martwright.runtime import run_together
 from martwright.sources.feeds import TILL_LINES, source_version
-from martwright.sources.landing import deliver, watch
-from martwright.streaming.runner import add_to_totals, backfill, first_sightings, landing_folder, start_stream
-from martwright.warehouse import TableSpec, Warehouse, quarantine_spec
+from martwright.sources.landing import deliver, replay, watch
+from martwright.streaming.runner import add_to_totals, first_sightings, landing_folder, start_stream
+from martwright.warehouse import TableSpec, Warehouse
+
+_CODES = "store_code string NOT NULL, product_code string"
+
+
+def _ledger_spec(name: str, columns: str) -> TableSpec:
+    """Declare a table of the lines that a stream has taken. Copies are sought by the day they were first sent."""
+    return replace(line_fact_spec(name, f"{columns}, upload_date_key int NOT NULL"), search_by="upload_date_key")
+
 
-INGESTED_LINES = line_fact_spec(
-    "ingested_sales_lines",
-    "receipt_no string NOT NULL, store_code string NOT NULL, product_code string, source_file string NOT NULL",
+INGESTED_LINES = _ledger_spec(
+    "ingested_sales_lines", f"receipt_no string NOT NULL, {_CODES}, source_file string NOT NULL"
 )
 AGG_HOURLY_STORE_SALES = TableSpec(
     name="agg_hourly_store_sales",
@@ -28,9 +37,9 @@ AGG_HOURLY_STORE_SALES = TableSpec(
         units bigint NOT NULL, revenue decimal(20,2) NOT NULL, late_lines bigint NOT NULL""",
     key=("store_code", "window_start"),
 )
-HOURLY_LEDGER = line_fact_spec(
+HOURLY_LEDGER = _ledger_spec(
     "agg_hourly_store_sales_lines",
-    "store_code string NOT NULL, sold_at timestamp_ntz NOT NULL, uploaded_at timestamp_ntz NOT NULL",
+    "store_code string NOT NULL, window_start timestamp_ntz NOT NULL, is_late boolean NOT NULL",
 )
 LATE_LINES = TableSpec("agg_hourly_store_sales_late_lines", "one late till line", HOURLY_LEDGER.columns, ("line_id",))
 AGG_MONTHLY_STAR = TableSpec(
@@ -40,8 +49,13 @@ AGG_MONTHLY_STAR = TableSpec(
         total_units bigint NOT NULL, total_revenue decimal(20,2) NOT NULL""",
     key=("month_key", "category", "region"),
 )
-STAR_LEDGER = line_fact_spec("agg_monthly_star_lines", "product_key bigint NOT NULL, store_key bigint NOT NULL")
-STAR_QUARANTINE = quarantine_spec("agg_monthly_star_quarantine", TILL_LINES, ["line_id"])
+STAR_LEDGER = _ledger_spec("agg_monthly_star_lines", _CODES)
+STAR_QUARANTINE = TableSpec(
+    name="agg_monthly_star_quarantine",
+    grain="one till line whose product or store was unknown when it came",
+    columns=f"{STAR_LEDGER.columns}, broken_rules array<string> NOT NULL",
+    key=("line_id",),
+)
 
 
 @job
@@ -68,18 +82,18 @@ def ingest_till_files(warehouse: Warehouse, lines: DataFrame, every: str | None
     content = [name for name in table.spec.names if name != "source_file"]
 
     def apply_batch(batch: DataFrame, load_id: str) -> None:
-        table.append_new(_dated(batch).groupBy(*content).agg(F.min("source_file").alias("source_file")), load_id)
+        table.append_new(batch.groupBy(*content).agg(F.min("source_file").alias("source_file")), load_id)
 
-    return start_stream(lines.withColumn("source_file", F.col("_metadata.file_path")), table, apply_batch, every)
+    traced = lines.withColumn("source_file", F.col("_metadata.file_path"))
+    return start_stream(_as_ledger_rows(traced, INGESTED_LINES), table, apply_batch, every)
 
 
 @job
 def stream_hourly_store_sales(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Stream all till lines through :func:`keep_hourly_sales` and return the hourly totals."""
+    """Stream the till files, where they lie, through :func:`keep_hourly_sales` and return the hourly totals."""
     warehouse = Warehouse(spark, warehouse_dir)
-    totals = warehouse.table(AGG_HOURLY_STORE_SALES)
-    keep_hourly_sales(warehouse, backfill(totals, TILL_LINES, source_dir)).awaitTermination()
-    return totals.read()
+    keep_hourly_sales(warehouse, replay(spark, TILL_LINES, TILL_LINES.path(source_dir))).awaitTermination()
+    return warehouse.table(AGG_HOURLY_STORE_SALES).read()
 
 
 def keep_hourly_sales(warehouse: Warehouse, lines: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -89,39 +103,33 @@ def keep_hourly_sales(warehouse: Warehouse, lines: DataFrame, every: str | None
     hour's ``late_lines`` and kept in :data:`LATE_LINES`.
     """
     totals, ledger, late_lines = (warehouse.table(spec) for spec in (AGG_HOURLY_STORE_SALES, HOURLY_LEDGER, LATE_LINES))
+    is_punctual = ~F.col("is_late")
+    measures = {
+        "line_count": is_punctual.cast("long"),
+        "units": F.coalesce(F.when(is_punctual, F.col("quantity_sold")), F.lit(0)),
+        "revenue": money_or_zero(F.when(is_punctual, line_amount())),
+        "late_lines": F.col("is_late").cast("long"),
+    }
 
     def apply_batch(batch: DataFrame, load_id: str) -> None:
-        new_lines = first_sightings(ledger, _dated(batch), load_id)
-        increments = new_lines.select(
-            "store_code",
-            hour_start("sold_at").alias("window_start"),
-            (~is_late()).cast("long").alias("line_count"),
-            F.coalesce(F.when(~is_late(), F.col("quantity_sold")), F.lit(0)).alias("units"),
-            money_or_zero(F.when(~is_late(), line_amount())).alias("revenue"),
-            is_late().cast("long").alias("late_lines"),
-        )
+        new_lines = first_sightings(ledger, batch, load_id)
         run_together(
             warehouse.spark,
-            lambda: add_to_totals(totals, increments, load_id),
-            lambda: late_lines.append(new_lines.where(is_late()), load_id),
+            lambda: add_to_totals(totals, new_lines.withColumns(measures), load_id),
+            lambda: late_lines.append(new_lines.where("is_late"), load_id),
         )
 
-    return start_stream(lines, totals, apply_batch, every)
+    timed = lines.withColumns({"window_start": hour_start("sold_at"), "is_late": is_late()})
+    return start_stream(_as_ledger_rows(timed, HOURLY_LEDGER), totals, apply_batch, every)
 
 
 @job
 def stream_star_aggregate(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Load the dimensions, stream all till lines through :func:`keep_star_aggregate`, and return the aggregate."""
+    """Load the dimensions, stream the till files through :func:`keep_star_aggregate`, and return the aggregate."""
     warehouse = Warehouse(spark, warehouse_dir)
-    totals = warehouse.table(AGG_MONTHLY_STAR)
-    lines, *_ = run_together(
-        spark,
-        lambda: backfill(totals, TILL_LINES, source_dir),
-        lambda: load_products(warehouse, source_dir),
-        lambda: load_stores(warehouse, source_dir),
-    )
-    keep_star_aggregate(warehouse, lines).awaitTermination()
-    return totals.read()
+    load_products_and_stores(warehouse, source_dir)
+    keep_star_aggregate(warehouse, replay(spark, TILL_LINES, TILL_LINES.path(source_dir))).awaitTermination()
+    return warehouse.table(AGG_MONTHLY_STAR).read()
 
 
 def keep_star_aggregate(warehouse: Warehouse, lines: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -130,28 +138,30 @@ def keep_star_aggregate(warehouse: Warehouse, lines: DataFrame, every: str | Non
     The dimensions are read for every batch, so new members count without a restart.
     """
     totals, ledger, quarantine = (warehouse.table(spec) for spec in (AGG_MONTHLY_STAR, STAR_LEDGER, STAR_QUARANTINE))
-    product_table, store_table = warehouse.table(DIM_PRODUCT), warehouse.table(DIM_STORE)
+    dimensions = {"store_code": warehouse.table(DIM_STORE), "product_code": warehouse.table(DIM_PRODUCT)}
+    measures = {
+        "line_count": F.lit(1),
+        "total_units": F.coalesce("quantity_sold", F.lit(0)),
+        "total_revenue": money_or_zero(line_amount()),
+    }
 
     def apply_batch(batch: DataFrame, load_id: str) -> None:
-        products, stores = product_table.read(), store_table.read()
-        keyed = with_keys(batch, products, stores)
-
-        def count_lines() -> None:
-            new_lines = first_sightings(ledger, _dated(accepted(keyed, UNKNOWN_CODES)), load_id)
-            described = star_join(new_lines, {"store_key": stores, "product_key": products}, ["category", "region"])
-            measures = {
-                "line_count": F.lit(1),
-                "total_units": F.coalesce("quantity_sold", F.lit(0)),
-                "total_revenue": money_or_zero(line_amount()),
-            }
-            add_to_totals(totals, described.withColumns(measures), load_id)
-
+        resolved = star_join(
+            first_sightings(ledger, batch, load_id),
+            {code: dimension.read() for code, dimension in dimensions.items()},
+            ["store_key", "product_key", "category", "region"],
+            how="left",
+        )
         run_together(
-            warehouse.spark, count_lines, lambda: quarantine.append_new(rejected(keyed, UNKNOWN_CODES).distinct(), load_id)
+            warehouse.spark,
+            lambda: add_to_totals(totals, accepted(resolved, UNKNOWN_CODES).withColumns(measures), load_id),
+            lambda: quarantine.append(rejected(resolved, UNKNOWN_CODES), load_id),
         )
 
-    return start_stream(lines, totals, apply_batch, every)
+    return start_stream(_as_ledger_rows(lines, STAR_LEDGER), totals, apply_batch, every)
 
 
-def _dated(lines: DataFrame) -> DataFrame:
-    return lines.select("*", sale_date_key(), sale_month_key())
+def _as_ledger_rows(lines: DataFrame, ledger: TableSpec) -> DataFrame:
+    """Cut the stream down to a ledger's columns. Spark prunes no columns from inside ``foreachBatch``."""
+    upload_date_key = date_key("uploaded_at").alias("upload_date_key")
+    return lines.select("*", sale_date_key(), sale_month_key(), upload_date_key).select(ledger.names)

@@ -8,7 +8,8 @@ from martwright.catalog import job
 from martwright.functions.dates import month_key
 from martwright.plans.inventory.ledger import PAIR, balance_changes
 from martwright.sources.feeds import STOCK_MOVES
-from martwright.streaming.runner import add_to_totals, backfill, first_sightings, start_stream
+from martwright.sources.landing import replay
+from martwright.streaming.runner import add_to_totals, first_sightings, start_stream
 from martwright.warehouse import TableSpec, Warehouse
 
 STOCK_BALANCES = TableSpec(
@@ -21,10 +22,12 @@ STOCK_BALANCES = TableSpec(
 APPLIED_MOVES = TableSpec(
     name="stock_balances_moves",
     grain="one stock move that the balances include",
-    columns="""move_id bigint NOT NULL, move_date date NOT NULL, product_code string NOT NULL,
-        store_code string NOT NULL, move_type string NOT NULL, quantity int, month_key int NOT NULL""",
+    columns="""move_id bigint NOT NULL, move_date date NOT NULL, posted_date date NOT NULL,
+        product_code string NOT NULL, store_code string NOT NULL, move_type string NOT NULL, quantity int,
+        posted_month_key int NOT NULL""",
     key=("move_id",),
-    partition_by="month_key",
+    partition_by="posted_month_key",
+    search_by="posted_date",
 )
 
 
@@ -32,9 +35,8 @@ APPLIED_MOVES = TableSpec(
 def stream_stock_balances(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Stream the whole ledger through :func:`keep_stock_balances` and return the balances."""
     warehouse = Warehouse(spark, warehouse_dir)
-    balances = warehouse.table(STOCK_BALANCES)
-    keep_stock_balances(warehouse, backfill(balances, STOCK_MOVES, source_dir)).awaitTermination()
-    return balances.read()
+    keep_stock_balances(warehouse, replay(spark, STOCK_MOVES, STOCK_MOVES.path(source_dir))).awaitTermination()
+    return warehouse.table(STOCK_BALANCES).read()
 
 
 def keep_stock_balances(warehouse: Warehouse, moves: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -42,7 +44,7 @@ def keep_stock_balances(warehouse: Warehouse, moves: DataFrame, every: str | Non
     balances, ledger = warehouse.table(STOCK_BALANCES), warehouse.table(APPLIED_MOVES)
 
     def apply_batch(batch: DataFrame, load_id: str) -> None:
-        new_moves = first_sightings(ledger, batch.withColumn("month_key", month_key("move_date")), load_id)
+        new_moves = first_sightings(ledger, batch.withColumn("posted_month_key", month_key("posted_date")), load_id)
         changes = {**balance_changes(), "move_count": F.lit(1), "last_move_date": F.col("move_date")}
         add_to_totals(balances, new_moves.withColumns(changes), load_id, folds={"last_move_date": F.max})
 

@@ -23,16 +23,18 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from martwright import files
-from martwright.operators.joins import join_on
-from martwright.operators.merge import latest_per_key
+from martwright.functions.columns import is_among
+from martwright.operators.joins import fits_broadcast, join_on
+from martwright.operators.merge import latest_per_key, snapshot_diff
 from martwright.operators.quality import DataQualityError, repeated_keys, require_none
 from martwright.runtime import run_together, scratch_folder
 from martwright.warehouse.spec import TableSpec
 
 REPLACE, REWRITE, INSERT, MERGE = "REPLACE", "REWRITE", "INSERT", "MERGE"
 DELETED = "_deleted"
-# After this many merges the table is rewritten once, so that reading it stays cheap.
-MERGES_BEFORE_REWRITE = 64
+# A table is rewritten once it has had this many merges and they have written as many rows as it
+# had before them. Reading stays cheap, and rewrites never cost more than twice what the merges did.
+MERGES_BEFORE_REWRITE = 16
 _LOAD = "_load"
 _HISTORY = "load_history"
 _HISTORY_COLUMNS = """table_name string, version int, load_id string, operation string,
@@ -136,14 +138,13 @@ class StoredTable:
 
     def read(self, as_of: Load | None = None) -> DataFrame:
         """The table as it is now, or as it was after an earlier load."""
-        loads = self._loads_in_force(as_of.version if as_of else None)
-        first_merge = next((index for index, load in enumerate(loads) if index and load.operation == MERGE), None)
-        if first_merge is None:
-            return self._visible(self._scan(loads))
+        bulk, merges = _split_at_first_merge(self._loads_in_force(as_of.version if as_of else None))
+        if not merges:
+            return self._visible(self._scan(bulk))
         # The bulk of the table is only filtered by the merged keys; it is never aggregated.
-        bulk, merged = self._scan(loads[:first_merge]), self._scan(loads[first_merge:])
-        untouched = self._join(bulk, merged.select(*self.spec.key), "anti")
-        return self._visible(untouched.unionByName(self._settled(merged, loads[first_merge:])))
+        merged = self._scan(merges)
+        untouched = self._join(self._scan(bulk), merged.select(*self.spec.key), "anti")
+        return self._visible(untouched.unionByName(self._settled(merged, merges)))
 
     def read_matching(self, keys: DataFrame, before: str | None = None) -> DataFrame:
         """The current rows that agree with a row of ``keys``, which holds some or all key columns.
@@ -152,13 +153,35 @@ class StoredTable:
         table, the rows are read as they were before it, so the restart sees what that run saw.
         """
         own = self.find_load(before)
-        loads = self._loads_in_force(own.version - 1 if own else None)
-        return self._visible(self._settled(self._join(self._scan(loads), keys.distinct(), "semi"), loads))
+        return self._matching(keys, own.version - 1 if own else None)
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The current rows of the partitions and ``search_by`` days that ``rows`` fall into.
+
+        Only the list of those days is collected, which the calendar bounds.
+        """
+        stored = self.read()
+        if columns := [name for name in (self.spec.partition_by, self.spec.search_by) if name]:
+            touched = rows.select(*columns).distinct().collect()
+            for name in columns:
+                stored = stored.where(is_among(name, {row[name] for row in touched}))
+        return stored
 
     def read_load(self, load: Load) -> DataFrame:
         """The rows that one load wrote."""
         return self._visible(self._scan([load]))
 
+    def read_changes(self, load: Load) -> DataFrame:
+        """What one load did to a table with a filled key, as a :func:`martwright.operators.merge.snapshot_diff`.
+
+        Unless the load replaced the table, only the keys that it wrote are compared.
+        """
+        keys = self._scan([load])
+        if load.operation in (REPLACE, REWRITE):
+            keys = self._scan(self._loads_in_force(load.version - 1))
+        before = self._matching(keys.select(*self.spec.key), load.version - 1)
+        return snapshot_diff(before, self.read_load(load), self.spec.key, self.spec.attributes)
+
     def replace(self, rows: DataFrame, load_id: str | None = None, audit: Audit | None = None) -> Load:
         """Make ``rows`` the whole table."""
         return self._load(REPLACE, rows, load_id, audit)
@@ -172,9 +195,13 @@ class StoredTable:
         return self._load(INSERT, rows, load_id)
 
     def append_new(self, rows: DataFrame, load_id: str | None = None) -> Load:
-        """Add the rows whose key is not stored yet. Only the partitions they fall into are searched."""
+        """Add the rows whose key is not stored yet. Only the rows of :meth:`read_near` are searched."""
         if self.loads() and not self.find_load(load_id):
-            rows = self._join(rows, self.read_partitions_of(rows).select(*self.spec.key), "anti")
+            incoming, stored = rows.select(*self.spec.key), self.read_near(rows).select(*self.spec.key)
+            if not fits_broadcast(stored) and fits_broadcast(incoming):
+                # A small batch is sent to the stored keys, so only the few that it repeats are shuffled.
+                stored = self._join(stored, F.broadcast(incoming), "semi")
+            rows = self._join(rows, stored, "anti")
         return self.append(rows, load_id)
 
     def upsert(self, rows: DataFrame, load_id: str | None = None) -> Load:
@@ -183,18 +210,11 @@ class StoredTable:
         A row that is true in the optional column :data:`DELETED` removes its key instead.
         """
         load = self._load(MERGE, rows, load_id)
-        if sum(earlier.operation == MERGE for earlier in self._loads_in_force()) >= MERGES_BEFORE_REWRITE:
+        bulk, merges = _split_at_first_merge(self._loads_in_force())
+        if len(merges) >= MERGES_BEFORE_REWRITE and _row_count(merges) >= _row_count(bulk):
             self.rewrite(self.read())
         return load
 
-    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The current rows of the partitions that ``rows`` fall into."""
-        column = self.spec.partition_by
-        if column is None:
-            return self.read()
-        touched = [row[column] for row in rows.select(column).distinct().collect()]
-        return self.read().where(F.col(column).isin(touched))
-
     def _load(self, operation: str, rows: DataFrame, load_id: str | None, audit: Audit | None = None) -> Load:
         if published := self.find_load(load_id):
             return published
@@ -223,7 +243,7 @@ class StoredTable:
     def _write(self, rows: DataFrame, folder: str) -> dict[str, int]:
         """Write a load's folder, counting its rows and nulls on the way."""
         spec = self.spec
-        typed = [f"CAST(`{column.name}` AS {column.dataType.simpleString()}) AS `{column.name}`" for column in spec.schema]
+        typed = [f"CAST(`{name}` AS {spec.schema[name].dataType.simpleString()}) AS `{name}`" for name in spec.names]
         flags, deleted = ([DELETED], f"({DELETED} IS TRUE)") if DELETED in rows.columns else ([], "FALSE")
         counts = [
             f"count_if(NOT {deleted}) AS rows_written",
@@ -259,11 +279,17 @@ class StoredTable:
     def _loads_in_force(self, version: int | None = None) -> list[Load]:
         """The loads whose rows make up the table, now or at an earlier version."""
         loads = _from_last(self.loads()[:version], REPLACE, REWRITE)
-        return [load for load in loads if load.rows_written or load.rows_deleted]
+        return [load for load in loads if _row_count([load])]
+
+    def _matching(self, keys: DataFrame, version: int | None) -> DataFrame:
+        loads = self._loads_in_force(version)
+        if not loads:
+            return self._visible(self._scan(loads))
+        return self._visible(self._settled(self._join(self._scan(loads), keys.distinct(), "semi"), loads))
 
     def _scan(self, loads: Sequence[Load]) -> DataFrame:
         columns = f"{self.spec.columns}, {DELETED} boolean, {_LOAD} string"
-        paths = [self._folder_path(load.folder) for load in loads if load.rows_written or load.rows_deleted]
+        paths = [self._folder_path(load.folder) for load in loads if _row_count([load])]
         if not paths:
             return self.spark.read.schema(columns).parquet().limit(0)
         return self.spark.read.schema(columns).option("basePath", self.warehouse.path(self.spec.name)).parquet(*paths)
@@ -292,3 +318,13 @@ def _from_last(loads: list[Load], *operations: str) -> list[Load]:
     """The loads from the last one of the given kinds onwards, or all if there is none."""
     start = max((index for index, load in enumerate(loads) if load.operation in operations), default=0)
     return loads[start:]
+
+
+def _split_at_first_merge(loads: list[Load]) -> tuple[list[Load], list[Load]]:
+    """The loads that only added rows, and the rest from the first that may have superseded some."""
+    first = next((index for index, load in enumerate(loads) if index and load.operation == MERGE), len(loads))
+    return loads[:first], loads[first:]
+
+
+def _row_count(loads: Sequence[Load]) -> int:
+    return sum(load.rows_written + load.rows_deleted for load in loads)
