@@ -1,35 +1,64 @@
-"""The register of jobs, and their statements in plain SQL."""
+"""The register of jobs and streams, and the jobs' statements in plain SQL."""
 
 import inspect
 import pkgutil
 from collections.abc import Callable
+from dataclasses import dataclass
 from importlib import import_module
 from pathlib import Path
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from martwright.sources.feeds import Feed
 
 Job = Callable[..., DataFrame]
+StreamStarter = Callable[..., StreamingQuery]
+
+
+@dataclass(frozen=True)
+class Stream:
+    """A function of a warehouse, a stream of ``feed`` and an optional interval that starts a query."""
+
+    feed: Feed
+    start: StreamStarter
+
 
 _JOB_PACKAGES = ("martwright.plans", "martwright.streaming")
-_registered: dict[str, Job] = {}
+_jobs: dict[str, Job] = {}
+_streams: dict[str, Stream] = {}
 
 
 def job(function: Job) -> Job:
     """List a function of a session and a source folder as a job. The function itself is not changed."""
-    _registered[function.__name__] = function
+    _jobs[function.__name__] = function
     return function
 
 
+def follows(feed: Feed) -> Callable[[StreamStarter], StreamStarter]:
+    """List a function as a :class:`Stream` of ``feed``. The function itself is not changed."""
+
+    def register(function: StreamStarter) -> StreamStarter:
+        _streams[function.__name__] = Stream(feed, function)
+        return function
+
+    return register
+
+
 def all_jobs() -> dict[str, Job]:
     """Every job by name, grouped by module."""
-    for package in _JOB_PACKAGES:
-        for module in pkgutil.walk_packages(import_module(package).__path__, f"{package}."):
-            import_module(module.name)
-    return dict(sorted(_registered.items(), key=lambda entry: entry[1].__module__))
+    _import_all()
+    return dict(sorted(_jobs.items(), key=lambda entry: entry[1].__module__))
+
 
+def all_streams() -> dict[str, Stream]:
+    """Every stream by name."""
+    _import_all()
+    return dict(sorted(_streams.items()))
 
-def summary(function: Job) -> str:
-    """What a job does, in one line."""
+
+def summary(function: Callable) -> str:
+    """What a job or stream does, in one line."""
     return inspect.getdoc(function).splitlines()[0]
 
 
@@ -40,3 +69,9 @@ def plain_sql(function: Job) -> str | None:
     """
     path = Path(inspect.getfile(function)).with_name(f"{function.__name__}.sql")
     return path.read_text(encoding="utf-8") if path.exists() else None
+
+
+def _import_all() -> None:
+    for package in _JOB_PACKAGES:
+        for module in pkgutil.walk_packages(import_module(package).__path__, f"{package}."):
+            import_module(module.name)

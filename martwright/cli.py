@@ -1,15 +1,19 @@
-"""The command line: list and run jobs, and look into a warehouse."""
+"""The command line: run jobs and streams, and look after a warehouse."""
 
 import argparse
 import datetime
 import inspect
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from martwright.catalog import Job, all_jobs, summary
+from martwright.catalog import Job, all_jobs, all_streams, summary
 from martwright.session import build_session
+from martwright.sources.landing import watch
 from martwright.warehouse import Warehouse
+from martwright.warehouse.compaction import COMPACTIONS, compact
 
 # How the text of an option becomes the value of a job's parameter, by the type of its default.
 _CONVERTERS = {int: int, str: str, datetime.date: datetime.date.fromisoformat}
@@ -19,8 +23,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Carry out one command. Its result is written to ``--output``, or else its first rows are printed."""
     options = _parser().parse_args(arguments)
     if options.command == "list":
-        for name, function in all_jobs().items():
-            print(f"{name:36} {summary(function)}")
+        _print_catalog()
         return
     result = options.action(SparkSession.getActiveSession() or build_session(options.master), options)
     if options.output:
@@ -29,18 +32,32 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(options.rows, truncate=False)
 
 
+def _print_catalog() -> None:
+    streams = {name: stream.start for name, stream in all_streams().items()}
+    for command, functions in (("run", all_jobs()), ("follow", streams)):
+        for name, function in functions.items():
+            print(f"{command:6} {name:36} {_without_markup(summary(function))}")
+
+
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     function = all_jobs()[options.job]
     return function(spark, **{parameter.name: getattr(options, parameter.name) for parameter in _parameters(function)})
 
 
+def _follow(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    stream, warehouse = all_streams()[options.stream], Warehouse(spark, options.warehouse_dir)
+    rows = watch(spark, stream.feed, options.landing_dir, options.files_per_batch)
+    stream.start(warehouse, rows, options.every).awaitTermination()
+    return warehouse.history().orderBy(F.desc("finished_at"))
+
+
 def _run_sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return Warehouse(spark, options.warehouse_dir).sql(options.statement)
 
 
 def _show_history(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     history = Warehouse(spark, options.warehouse_dir).history().orderBy("table_name", "version")
-    return history.where(history.table_name == options.table) if options.table else history
+    return history.where(F.col("table_name") == options.table) if options.table else history
 
 
 def _show_table(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -48,36 +65,63 @@ def _show_table(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return table.read(None if options.version is None else table.load_of_version(options.version))
 
 
+def _show_changes(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    table = Warehouse(spark, options.warehouse_dir).open(options.table)
+    return table.read_changes(table.load_of_version(options.version))
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    warehouse = Warehouse(spark, options.warehouse_dir)
+    compact(warehouse.open(options.table), options.by, options.files)
+    return warehouse.table(COMPACTIONS).read().where(F.col("table_name") == options.table).orderBy(F.desc("version"))
+
+
 def _parser() -> argparse.ArgumentParser:
     results = argparse.ArgumentParser(add_help=False)
     results.add_argument("--master", help="the Spark master, unless spark-submit supplies it")
     results.add_argument("--output", help="a new folder for the whole result, as Parquet")
     results.add_argument("--rows", type=int, default=20, help="how many rows to print without --output")
-    stored = argparse.ArgumentParser(add_help=False, parents=[results])
-    stored.add_argument("--warehouse-dir", required=True, help="the folder of the stored tables")
 
     parser = argparse.ArgumentParser(prog="martwright", description="Dimensional-warehouse jobs for PySpark.")
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="list the jobs")
+    commands.add_parser("list", help="list the jobs and streams")
 
     run = commands.add_parser("run", help="run a job")
     run.set_defaults(action=_run_job)
     jobs = run.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, function in all_jobs().items():
-        _add_job_options(jobs.add_parser(name, parents=[results], description=inspect.getdoc(function)), function)
+        description = _without_markup(inspect.getdoc(function))
+        _add_job_options(jobs.add_parser(name, parents=[results], description=description), function)
+
+    def warehouse_command(name: str, action, purpose: str) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, parents=[results], help=purpose)
+        command.add_argument("--warehouse-dir", required=True, help="the folder of the stored tables")
+        command.set_defaults(action=action)
+        return command
 
-    sql = commands.add_parser("sql", parents=[stored], help="query the stored tables by name")
-    sql.add_argument("statement")
-    sql.set_defaults(action=_run_sql)
+    follow = warehouse_command("follow", _follow, "keep tables current from the files that land in a folder")
+    follow.add_argument("stream", choices=all_streams())
+    follow.add_argument("--landing-dir", required=True, help="the folder in which the feed's files appear")
+    follow.add_argument("--every", help="an interval such as '1 minute'; without it, take the new files and stop")
+    follow.add_argument("--files-per-batch", type=int, help="the most files to take at a time")
 
-    history = commands.add_parser("history", parents=[stored], help="list the loads of all tables, or of one")
+    warehouse_command("sql", _run_sql, "query the stored tables by name").add_argument("statement")
+
+    history = warehouse_command("history", _show_history, "list the loads of all tables, or of one")
     history.add_argument("table", nargs="?")
-    history.set_defaults(action=_show_history)
 
-    show = commands.add_parser("show", parents=[stored], help="read a table as it is, or as it was")
+    show = warehouse_command("show", _show_table, "read a table as it is, or as it was")
     show.add_argument("table")
     show.add_argument("--version", type=int, help="a version from the history")
-    show.set_defaults(action=_show_table)
+
+    changes = warehouse_command("changes", _show_changes, "list the rows that one load inserted, updated or deleted")
+    changes.add_argument("table")
+    changes.add_argument("--version", type=int, required=True, help="a version from the history")
+
+    compaction = warehouse_command("compact", _compact, "rewrite a table into fewer, clustered files")
+    compaction.add_argument("table")
+    compaction.add_argument("--by", nargs="+", required=True, help="the columns to cluster on")
+    compaction.add_argument("--files", type=int, required=True, help="how many files to write")
     return parser
 
 
@@ -94,3 +138,7 @@ def _add_job_options(parser: argparse.ArgumentParser, function: Job) -> None:
 def _parameters(function: Job) -> list[inspect.Parameter]:
     """A job's parameters after the session."""
     return list(inspect.signature(function).parameters.values())[1:]
+
+
+def _without_markup(docstring: str) -> str:
+    return re.sub(r"(:\w+:)?`+", "", docstring)

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 CENT = Decimal("0.01")
 
 
-def allocate(lines: DataFrame, header: Sequence[str], position: str, amount: str, weight: Column, name: str) -> DataFrame:
+def allocate(
+    lines: DataFrame, header: Sequence[str], position: str, amount: str, weight: Column, name: str
+) -> DataFrame:
     """Add the column ``name``: each line's part of the header's ``amount``, which every line repeats.
 
     Parts are proportional to the decimal ``weight`` and cut down to cents. The cents left over go
@@ -22,11 +24,12 @@ def allocate(lines: DataFrame, header: Sequence[str], position: str, amount: str
     siblings = Window.partitionBy(*header)
     cents = (F.abs(amount) * 100).cast("decimal(16,0)")
     own_weight = F.greatest(weight, F.lit(0))
-    is_weightless = F.sum(own_weight).over(siblings) == 0
+    all_weight = F.sum(own_weight).over(siblings)
+    is_weightless = all_weight == 0
     weighed = lines.withColumns(
         {
             "_claim": cents * F.when(is_weightless, 1).otherwise(own_weight),
-            "_all_weight": F.when(is_weightless, F.count("*").over(siblings)).otherwise(F.sum(own_weight).over(siblings)),
+            "_all_weight": F.when(is_weightless, F.count("*").over(siblings)).otherwise(all_weight),
         }
     )
     split = weighed.withColumns({"_cents": F.expr("_claim div _all_weight"), "_rest": F.expr("_claim % _all_weight")})

@@ -37,9 +37,10 @@ class ClusterModel:
         if not self.centres:
             return F.lit(None).cast("int")
         point = self.standardised(features)
+        distances = [sum((point[name] - centre[name]) ** 2 for name in point) for centre in self.centres]
         candidates = [
-            F.struct(sum((point[name] - centre[name]) ** 2 for name in point).alias("distance"), F.lit(number).alias("number"))
-            for number, centre in enumerate(self.centres)
+            F.struct(distance.alias("distance"), F.lit(number).alias("number"))
+            for number, distance in enumerate(distances)
         ]
         return F.array_min(F.array(*candidates))["number"]
 

@@ -100,7 +100,9 @@ def defects(edges: DataFrame) -> DataFrame:
     # Every remaining node has been carried onto its loop, and every loop node is where one landed.
     caught = nodes.where(F.isnull("fate"))
     landings = caught.select(F.col("ahead").alias("node")).distinct()
-    on_loop = caught.join(landings, "node").select("node", F.lit(ON_LOOP).alias("problem"), F.col("trail").alias("cause"))
+    on_loop = caught.join(landings, "node").select(
+        "node", F.lit(ON_LOOP).alias("problem"), F.col("trail").alias("cause")
+    )
     causes = on_loop.select(F.col("node").alias("ahead"), "cause")
     below = lookup(caught.join(landings, "node", "anti"), causes, ["ahead"])
     return union_all([orphans, on_loop, below.select("node", F.lit(BELOW_LOOP).alias("problem"), "cause")])

@@ -1,69 +1,92 @@
 """Clustering rows on several columns at once, and measuring how much reading that saves."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.columns import ColumnOrName, as_column, total
+from martwright.functions.columns import ColumnOrName, as_column
+from martwright.functions.dates import epoch_second
 from martwright.functions.money import ratio
 from martwright.operators.ordering import running_totals, with_sorted_position
+from martwright.operators.star import union_all
+from martwright.runtime import materialize, run_together
 
 SAMPLE_ROWS = 20_000
 MAX_RANK_BITS = 10
 
 
-def cluster(rows: DataFrame, by: Sequence[ColumnOrName], partitions: int, row_count: int) -> DataFrame:
-    """Arrange ``rows`` in evenly filled partitions along a Z-order curve over numeric or text columns.
+def cluster(
+    rows: DataFrame, by: Sequence[str], partitions: int, row_count: int, within: Sequence[str] = ()
+) -> DataFrame:
+    """Arrange ``rows`` in evenly filled partitions, first by ``within`` and then along a Z-order curve over ``by``.
 
     Each column is replaced by its quantile rank, and the bits of the ranks are interleaved. Ranks
     rather than values keep the curve balanced under skew: a hot value takes up a wide band, which
     the other columns then divide. ``row_count`` only sizes the sample that the quantiles come from.
     """
-    if partitions < 1:
-        raise ValueError("at least one partition is needed")
+    if partitions < 1 or not by:
+        raise ValueError("at least one partition and one column are needed")
     bits = min(math.ceil(math.log2(partitions) / len(by)) + 3, MAX_RANK_BITS, 63 // len(by))
-    sample = rows.select(*by).sample(min(SAMPLE_ROWS / max(row_count, 1), 1.0), seed=0).collect()
+    columns = [_zone_free(rows, name) for name in by]
+    sample = rows.select(*columns).sample(min(SAMPLE_ROWS / max(row_count, 1), 1.0), seed=0).collect()
     ranked, curve = rows, F.lit(0).cast("long")
-    for index, column in enumerate(by):
+    for index, column in enumerate(columns):
         values = sorted(row[index] for row in sample if row[index] is not None)
         if not values:
             continue
         quantiles = [values[len(values) * rank >> bits] for rank in range(1, 2**bits)]
-        prepared = ranked.withColumns({"_quantiles": F.lit(quantiles), "_value": as_column(column)})
+        prepared = ranked.withColumns({"_quantiles": F.lit(quantiles), "_value": column})
         ranked = with_sorted_position(prepared, f"_rank_{index}", "_quantiles", "_value", len(quantiles))
         for bit in range(bits):
             curve += F.shiftleft(F.getbit(f"_rank_{index}", F.lit(bit)).cast("long"), bit * len(by) + index)
     # The input partition breaks ties, so that even a flood of identical rows can be divided.
     placed = ranked.select(*rows.columns, curve.alias("_curve"), F.spark_partition_id().alias("_origin"))
-    return placed.repartitionByRange(partitions, "_curve", "_origin").sortWithinPartitions("_curve").select(rows.columns)
+    ranges = placed.repartitionByRange(partitions, *within, "_curve", "_origin")
+    return ranges.sortWithinPartitions(*within, "_curve").select(rows.columns)
 
 
-def skipping_profile(stored: DataFrame, value: ColumnOrName) -> DataFrame:
-    """One row on what a filter for one value of a stored table has to read, averaged over all its values.
+def skipping_profile(layouts: Mapping[str, DataFrame], value: ColumnOrName) -> DataFrame:
+    """Per ``layout`` of the same stored rows, what a filter for one value has to read, averaged over all values.
 
     A reader can skip a file whose lowest and highest value do not enclose the one sought. With the
     distinct values numbered in order, the difference of two numbers tells how many of them a file
     encloses, so values and files are never compared pairwise.
     """
-    cells = stored.select(F.input_file_name().alias("file"), as_column(value).alias("value"))
-    ranks = running_totals(stored.select(as_column(value).alias("value")).dropna().distinct(), ["value"], {"n": F.lit(1)})
-    extents = cells.groupBy("file").agg(
-        F.count("*").alias("rows"),
-        F.count("value").alias("filled"),
-        F.min("value").alias("lowest"),
-        F.max("value").alias("highest"),
+    value = as_column(value).alias("value")
+    any_layout = next(iter(layouts.values()))
+    per_file = union_all(_file_extents(rows, value).withColumn("layout", F.lit(name)) for name, rows in layouts.items())
+    ranks, extents = run_together(
+        any_layout.sparkSession,
+        lambda: running_totals(any_layout.select(value).dropna().distinct(), ["value"], {"rank": F.lit(1)}),
+        lambda: materialize(per_file),
     )
     for end in ("lowest", "highest"):
         extents = extents.join(ranks.toDF(end, f"{end}_rank"), end, "left")
     enclosed = (F.col("highest_rank") - F.col("lowest_rank") + 1).cast("double")
     values = F.coalesce(F.max("highest_rank"), F.lit(0))
-    return extents.agg(
+    return extents.groupBy("layout").agg(
         values.alias("filter_values"),
         F.count("*").alias("files_total"),
-        total("rows").alias("rows_total"),
+        F.sum("rows").alias("rows_total"),
         ratio(F.sum(enclosed), values).alias("avg_files_read"),
         ratio(F.sum(enclosed * F.col("rows")), values).alias("avg_rows_read"),
         ratio(F.sum("filled"), values).alias("avg_rows_matching"),
     )
+
+
+def _file_extents(stored: DataFrame, value: Column) -> DataFrame:
+    cells = stored.select(F.input_file_name().alias("file"), value)
+    return cells.groupBy("file").agg(
+        F.count("*").alias("rows"),
+        F.count("value").alias("filled"),
+        F.min("value").alias("lowest"),
+        F.max("value").alias("highest"),
+    )
+
+
+def _zone_free(rows: DataFrame, name: str) -> Column:
+    """Timestamps as numbers, because a sampled timestamp would come back through Python in another zone."""
+    as_number = {"timestamp_ntz": epoch_second, "timestamp": F.unix_seconds}
+    return as_number.get(dict(rows.dtypes)[name], F.col)(name)

@@ -63,7 +63,8 @@ def with_sorted_position(rows: DataFrame, name: str, ascending: str, sought: str
     """
     rows = rows.withColumn(name, F.lit(0))
     for step in (2**bit for bit in reversed(range(longest.bit_length()))):
-        rows = rows.withColumn(name, F.expr(f"{name} + IF(get({ascending}, {name} + {step - 1}) <= {sought}, {step}, 0)"))
+        is_within = f"get({ascending}, {name} + {step - 1}) <= {sought}"
+        rows = rows.withColumn(name, F.expr(f"{name} + IF({is_within}, {step}, 0)"))
     # A filter cannot be pushed through a generator. Below it, each halving would double its size.
     return rows.withColumn(name, F.explode(F.array(name)))
 

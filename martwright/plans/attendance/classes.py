@@ -98,7 +98,8 @@ def attendance_rates(spark: SparkSession, source_dir: str) -> DataFrame:
         )
     )
     enrolled = CLASS_ENROLMENTS.read(spark, source_dir).select(*ENROLMENT).distinct()
-    return enrolled.join(records, list(ENROLMENT), "left").fillna(0, ["expected_days", "attended_days", "longest_absence"])
+    counts = ["expected_days", "attended_days", "longest_absence"]
+    return enrolled.join(records, list(ENROLMENT), "left").fillna(0, counts)
 
 
 def _roll_call(spark: SparkSession, source_dir: str) -> DataFrame:

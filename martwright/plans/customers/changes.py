@@ -49,7 +49,7 @@ def yearly_changes(spark: SparkSession, source_dir: str) -> list[Batch]:
 
 
 def customer_timeline(changes: DataFrame, *attributes: str) -> DataFrame:
-    """The :func:`martwright.operators.scd.timeline` of some attributes: of a day's changes the last committed counts."""
+    """Some attributes of each customer by effective date. Of a day's changes the last committed one counts."""
     return scd.timeline(changes, "customer_key", "effective_date", "change_seq", F.col("op") == DELETE, attributes)
 
 

@@ -22,6 +22,8 @@ from martwright.runtime import materialize, run_together
 from martwright.sources.feeds import CUSTOMER_FEED, TILL_LINES
 from martwright.warehouse import TableSpec, Warehouse
 
+BOOKS_CLOSED = datetime.date(2026, 1, 1)
+
 SALES_CUSTOMER_VERSIONS = TableSpec(
     name="sales_line_customer_versions",
     grain="one till line",
@@ -88,7 +90,7 @@ def customer_scd7_dual_views(spark: SparkSession, source_dir: str, warehouse_dir
 
 @job
 def late_customer_rekey(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, cutoff: datetime.date = datetime.date(2026, 1, 1)
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, cutoff: datetime.date = BOOKS_CLOSED
 ) -> DataFrame:
     """Repair the version keys of stored sales after late customer changes, and return the lines that moved.
 
@@ -128,11 +130,13 @@ def _moved_lines(fact: DataFrame, old: DataFrame, new: DataFrame, cutoff: dateti
         return versions.where(F.col("valid_from") < cutoff).withColumn("valid_to", F.least("valid_to", F.lit(cutoff)))
 
     # Only customers whose past was rewritten can have such lines, and they are few.
-    rewritten = snapshot_diff(before_cutoff(old), before_cutoff(new), ["customer_key", "valid_from"], ["segment", "valid_to"])
+    version = ["customer_key", "valid_from"]
+    rewritten = snapshot_diff(before_cutoff(old), before_cutoff(new), version, ["segment", "valid_to"])
     suspects = lookup(fact, materialize(rewritten.select("customer_key").distinct()), ["customer_key"], "semi")
     was = old.select("version_key", F.col("valid_from").alias("old_valid_from"), F.col("segment").alias("old_segment"))
-    suspects = lookup(suspects, was, ["version_key"]).drop("version_key").withColumn("sale_day", date_from_key("date_key"))
-    now = join_as_of(suspects, new.drop("version", "is_current"), "customer_key", "sale_day", until="valid_to")
+    described = lookup(suspects, was, ["version_key"]).drop("version_key")
+    dated = described.withColumn("sale_day", date_from_key("date_key"))
+    now = join_as_of(dated, new.drop("version", "is_current"), "customer_key", "sale_day", until="valid_to")
     stays = F.col("valid_from").eqNullSafe(F.col("old_valid_from")) & F.col("segment").eqNullSafe(F.col("old_segment"))
     renamed = {"valid_from": "new_valid_from", "segment": "new_segment"}
     return now.where(~stays).fillna({"version_key": UNKNOWN_KEY}).withColumnsRenamed(renamed)

@@ -31,7 +31,9 @@ def _mart_spec(name: str, grain: str, columns: str, key: tuple[str, ...]) -> Tab
 MART_SALES = _mart_spec(
     "mart_sales", "one product on one day", "till_revenue decimal(20,2) NOT NULL", ("date_key", "product_key")
 )
-MART_ORDERS = _mart_spec("mart_orders", "one order", "order_id string NOT NULL, orders_placed int NOT NULL", ("order_id",))
+MART_ORDERS = _mart_spec(
+    "mart_orders", "one order", "order_id string NOT NULL, orders_placed int NOT NULL", ("order_id",)
+)
 MART_INVENTORY = _mart_spec(
     "mart_inventory", "one product at one month's end", "closing_on_hand bigint NOT NULL", ("date_key", "product_key")
 )

@@ -17,7 +17,14 @@ from martwright.operators.periodic import periodic_snapshot
 from martwright.operators.quality import accepted, rejected
 from martwright.operators.star import star_join
 from martwright.plans.dimensions.shared import UNKNOWN_CODES, load_products_and_stores, with_keys
-from martwright.plans.inventory.ledger import MOVE_COLUMNS, PAIR, balance_changes, last_period, quantity_of, weekly_flows
+from martwright.plans.inventory.ledger import (
+    MOVE_COLUMNS,
+    PAIR,
+    balance_changes,
+    last_period,
+    quantity_of,
+    weekly_flows,
+)
 from martwright.runtime import materialize, materialize_measuring, run_together, shuffle_width
 from martwright.sources.feeds import PRODUCT_MASTER, STOCK_MOVES, STORE_MASTER, source_version
 from martwright.warehouse import StoredTable, TableSpec, Warehouse, quarantine_spec

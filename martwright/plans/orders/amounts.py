@@ -45,9 +45,10 @@ def order_header_line_facts(spark: SparkSession, source_dir: str, warehouse_dir:
     side. Joining them would count the freight once per line.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    orders = order_headers(
-        ORDER_EVENTS.read(spark, source_dir), "event_date", "customer_key", "currency", "service_level", "freight", "order_lines"
-    ).withColumns({"date_key": date_key("event_date"), "month_key": month_key("event_date")})
+    kept = ["event_date", "customer_key", "currency", "service_level", "freight", "order_lines"]
+    orders = order_headers(ORDER_EVENTS.read(spark, source_dir), *kept).withColumns(
+        {"date_key": date_key("event_date"), "month_key": month_key("event_date")}
+    )
     has_lines = F.coalesce(F.size("order_lines") > 0, F.lit(False))
     headers, lines = warehouse.table(FACT_ORDER_HEADER), warehouse.table(FACT_ORDER_LINE)
     run_together(
@@ -72,7 +73,8 @@ def order_header_line_facts(spark: SparkSession, source_dir: str, warehouse_dir:
 def freight_allocation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Split each order's freight over its lines by their value, so that the parts add up to the cent.
 
-    An order without lines keeps its whole freight on an unallocated row with ``line_no`` 0.
+    An order without lines keeps its whole freight on an unallocated row with ``line_no`` 0. Only
+    the winning message of an order is unrolled, so no task ranks more lines than one message held.
     """
     orders = order_headers(ORDER_EVENTS.read(spark, source_dir), "freight", "order_lines")
     lines = _one_row_per_line(orders.where(F.isnotnull("freight")))

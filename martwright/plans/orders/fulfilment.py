@@ -18,6 +18,7 @@ from martwright.sources.batches import arrival_batches
 from martwright.sources.feeds import ORDER_EVENTS, PRODUCT_MASTER, source_version
 from martwright.warehouse import DELETED, Load, TableSpec, Warehouse, quarantine_spec
 from martwright.warehouse.dimensions import overwrite_changed
+from martwright.warehouse.tables import INSERT, MERGE
 
 ORDER_LOAD_AUDIT = TableSpec(
     name="order_load_audit",
@@ -136,6 +137,7 @@ def order_load_history(spark: SparkSession, source_dir: str, warehouse_dir: str
     loads are therefore accounted for in one pass over the messages, however many there have been.
     """
     is_usable = ~is_rejected(MESSAGE_RULES)
+    first_placing_load = F.min(F.when(F.col("places"), F.col("load_start")))
     per_order = (
         ORDER_EVENTS.read(spark, source_dir)
         .groupBy("order_id", QUARTER.start("received_at").alias("load_start"))
@@ -144,7 +146,7 @@ def order_load_history(spark: SparkSession, source_dir: str, warehouse_dir: str
             F.count_if(is_usable).alias("usable"),
             F.bool_or(is_usable & (F.col("status") == "ordered")).alias("places"),
         )
-        .withColumn("inserted_by", F.min(F.when(F.col("places"), F.col("load_start"))).over(Window.partitionBy("order_id")))
+        .withColumn("inserted_by", first_placing_load.over(Window.partitionBy("order_id")))
     )
     this_load, inserted_by = F.col("load_start"), F.col("inserted_by")
     per_load = per_order.groupBy("load_start").agg(
@@ -156,7 +158,8 @@ def order_load_history(spark: SparkSession, source_dir: str, warehouse_dir: str
     )
     numbered = running_totals(per_load, ["load_start"], {"version": F.lit(1), "table_rows": "orders_inserted"})
     audit = Warehouse(spark, warehouse_dir).table(ORDER_LOAD_AUDIT)
-    overwrite_changed(audit, numbered.withColumn("operation", F.when(F.col("version") == 1, "INSERT").otherwise("MERGE")))
+    operation = F.when(F.col("version") == 1, INSERT).otherwise(MERGE)
+    overwrite_changed(audit, numbered.withColumn("operation", operation))
     return audit.read()
 
 

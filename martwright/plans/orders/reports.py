@@ -46,7 +46,8 @@ def fulfilment_lag_averages(spark: SparkSession, source_dir: str) -> DataFrame:
     Lags are never summed, and each mean is over the orders that have reached its milestone.
     """
     lags = {column: ORDER_PROCESS.lag(milestone) for milestone, column in LAGS.items()}
-    orders = order_progress(spark, source_dir, "service_level").withColumns({"month_key": month_key("ordered_on"), **lags})
+    progress = order_progress(spark, source_dir, "service_level")
+    orders = progress.withColumns({"month_key": month_key("ordered_on"), **lags})
     counts = {f"count_{column}": f"{milestone}_count" for milestone, column in LAGS.items()}
     means = averages(orders, ["month_key", "service_level"], LAG_MEASURES)
     return means.withColumnsRenamed({"row_count": "order_count", **counts})
@@ -57,7 +58,8 @@ def role_playing_order_dates(spark: SparkSession, source_dir: str, warehouse_dir
     """Count orders by calendar attributes of all four milestones, with ``dim_date`` playing a role for each."""
     dates = load_dates(Warehouse(spark, warehouse_dir), ORDER_EVENTS.read(spark, source_dir).select("event_date"))
     roles = ORDER_PROCESS.names
-    orders = order_progress(spark, source_dir).select(*[date_key(f"{role}_on").alias(f"{role}_date_key") for role in roles])
+    date_keys = {f"{role}_date_key": date_key(f"{role}_on") for role in roles}
+    orders = order_progress(spark, source_dir).select(*named(date_keys))
     attributes = {
         "ordered_year": "ordered_year",
         "ordered_quarter": "ordered_quarter",
@@ -96,7 +98,8 @@ def daily_order_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
             F.sum(F.col("step") * F.col("entered")).alias("order_days"),
         )
     )
-    all_days = busy_days.agg(F.sequence(F.min("day"), F.max("day")).alias("days")).select(F.explode("days").alias("day"))
+    span = busy_days.agg(F.sequence(F.min("day"), F.max("day")).alias("days"))
+    all_days = span.select(F.explode("days").alias("day"))
     sums = [total(name).alias(name) for name in ("orders_in", "orders_out", "order_days")]
     days = running_totals(
         union_all([busy_days, all_days]).groupBy("day").agg(*sums),

@@ -173,7 +173,8 @@ def _last_records(extracts: DataFrame, *key: str) -> DataFrame:
 def _current_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """The master's rows, and those of the latest extract of every other of :data:`SYSTEMS`."""
     extracts = PRODUCT_EXTRACTS.read(spark, source_dir)
-    lists = [PRODUCT_MASTER.read(spark, source_dir).select(F.lit(MASTER).alias("source_system"), "product_code", *ATTRIBUTES)]
+    master = PRODUCT_MASTER.read(spark, source_dir)
+    lists = [master.select(F.lit(MASTER).alias("source_system"), "product_code", *ATTRIBUTES)]
     for system in SYSTEMS[1:]:
         own = extracts.where(F.col("source_system") == system)
         lists.append(own.where(F.col("extract_date") == own.agg(F.max("extract_date")).scalar()))

@@ -84,7 +84,8 @@ def inferred_product_members(spark: SparkSession, source_dir: str, warehouse_dir
         lambda: complete_placeholders(dimension, PRODUCT_EXTRACTS.read(spark, source_dir)),
     )
 
-    sales = fact.read().groupBy("product_key").agg(F.min("sold_at").alias("first_sold_at"), F.count("*").alias("line_count"))
+    uses = [F.min("sold_at").alias("first_sold_at"), F.count("*").alias("line_count")]
+    sales = fact.read().groupBy("product_key").agg(*uses)
     inferred = dimension.read().where("from_sales").join(sales, "product_key")
     return inferred.select("product_code", "product_key", "first_sold_at", "line_count", *ATTRIBUTES, "still_inferred")
 

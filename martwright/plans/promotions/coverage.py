@@ -52,10 +52,11 @@ def load_eligibility(warehouse: Warehouse, periods: DataFrame, products: DataFra
     # Merging overlaps first means that each day is made once and never has to be deduplicated.
     disjoint = merge_periods(accepted(keyed, rules), ["promotion_key", "product_key"], "start_date", "end_date")
     days = disjoint.withColumn("day", F.explode(F.sequence("start_date", "end_date")))
+    covered = days.withColumns({"date_key": date_key("day"), "month_key": month_key("day")})
     fact = warehouse.table(FACT_PROMOTION_ELIGIBILITY)
     run_together(
         warehouse.spark,
-        lambda: fact.append_new(days.withColumns({"date_key": date_key("day"), "month_key": month_key("day")}), load_id),
+        lambda: fact.append_new(covered, load_id),
         lambda: warehouse.table(ELIGIBILITY_QUARANTINE).append_new(rejected(keyed, rules).distinct(), load_id),
     )
     return fact
@@ -73,5 +74,8 @@ def promoted_zero_sellers(spark: SparkSession, source_dir: str, day: datetime.da
     lines = in_listed_stores(TILL_LINES.read(spark, source_dir).where(day_of("sold_at") == day), source_dir)
     sales = TILL_LINES.once(lines, "product_code", *MEASURES).withColumn("amount", line_amount())
     return without_takings(eligible, sales, ["product_code"], "amount").select(
-        "product_code", "product_name", money_or_zero("amount").alias("sales_during_promo"), F.col("had_events").alias("had_lines")
+        "product_code",
+        "product_name",
+        money_or_zero("amount").alias("sales_during_promo"),
+        F.col("had_events").alias("had_lines"),
     )

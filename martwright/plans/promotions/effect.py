@@ -109,8 +109,9 @@ def _read_off_timeline(edges: DataFrame, sales: DataFrame) -> DataFrame:
     These are ``units_before``, and ``plain_units_before`` and ``plain_days_before`` for the days
     without a promotion.
     """
-    points = union_all([edges.select("product_code", "day", "promotions"), sales.select("product_code", "day", "units")])
-    days = points.groupBy("product_code", "day").agg(total("promotions").alias("promotions"), total("units").alias("units"))
+    point = ["product_code", "day"]
+    points = union_all([edges.select(*point, "promotions"), sales.select(*point, "units")])
+    days = points.groupBy(*point).agg(total("promotions").alias("promotions"), total("units").alias("units"))
     in_order = Window.partitionBy("product_code").orderBy("day")
     stretches = days.withColumns(
         {"is_plain": F.sum("promotions").over(in_order) == 0, "length": F.lead("day").over(in_order) - F.col("day")}
@@ -120,10 +121,9 @@ def _read_off_timeline(edges: DataFrame, sales: DataFrame) -> DataFrame:
         return F.coalesce(F.sum(value).over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
     timeline = stretches.select(
-        "product_code",
-        "day",
+        *point,
         before(F.col("units")).alias("units_before"),
         before(F.when(F.col("is_plain"), F.col("units"))).alias("plain_units_before"),
         before(F.when(F.col("is_plain"), F.col("length"))).alias("plain_days_before"),
     )
-    return edges.join(timeline, ["product_code", "day"])
+    return edges.join(timeline, point)

@@ -8,36 +8,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.catalog import job
-from martwright.functions.dates import day_of, epoch_second
+from martwright.functions.dates import day_of
 from martwright.functions.money import ratio
-from martwright.operators.layout import cluster, skipping_profile
-from martwright.operators.quality import DataQualityError, content_digest
+from martwright.operators.layout import skipping_profile
 from martwright.operators.star import union_all
 from martwright.runtime import run_together
 from martwright.sources.feeds import TILL_LINES, source_version
-from martwright.sources.literals import literal_rows
-from martwright.warehouse import Load, StoredTable, TableSpec, Warehouse
+from martwright.warehouse import Load, TableSpec, Warehouse
+from martwright.warehouse.compaction import compact
 
 ARRIVAL_FILES = 64
+CLUSTER_COLUMNS = ("product_code", "sold_at")
 
 SALES_LINES = TableSpec("sales_lines", "one till line as it was received, copies included", TILL_LINES.columns)
-COMPACTIONS = TableSpec(
-    name="compactions",
-    grain="one rewrite of a table",
-    columns="""table_name string NOT NULL, version int NOT NULL, row_count bigint NOT NULL,
-        files_before int NOT NULL, files_after int NOT NULL""",
-    key=("table_name", "version"),
-)
 
 
 @job
 def sales_fact_compaction(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, file_count: int = 8
 ) -> DataFrame:
-    """Store the lines in the small files of their arrival, compact those into ``file_count``, and return the rows."""
+    """Store the lines in the small files of their arrival, compact those into ``file_count``, and return the rows.
+
+    The new files are clustered by product and time of sale, and hold exactly the rows of the old ones.
+    """
     table = Warehouse(spark, warehouse_dir).table(SALES_LINES)
     _store_in_arrival_order(table.warehouse, source_dir)
-    compact_sales(table, file_count)
+    compact(table, CLUSTER_COLUMNS, file_count)
     return table.read().select(
         "line_id", "receipt_no", "sold_at", "store_code", "product_code", "quantity_sold", "unit_price"
     )
@@ -51,45 +47,18 @@ def file_skipping_report(spark: SparkSession, source_dir: str, warehouse_dir: st
     means over every product and every day in the table, not over a few chosen probes.
     """
     table = Warehouse(spark, warehouse_dir).table(SALES_LINES)
-    arrival = _store_in_arrival_order(table.warehouse, source_dir)
-    file_count = max(len(table.read(as_of=arrival).inputFiles()), 1)
-    layouts = {"arrival": arrival, "clustered": compact_sales(table, file_count)}
+    arrival = table.read(as_of=_store_in_arrival_order(table.warehouse, source_dir))
+    clustered = table.read(as_of=compact(table, CLUSTER_COLUMNS, max(len(arrival.inputFiles()), 1)))
     filters = {"product_code": F.col("product_code"), "sale_date": day_of("sold_at")}
 
-    def profile(layout: str, column: str) -> DataFrame:
-        figures = skipping_profile(table.read(as_of=layouts[layout]), filters[column])
-        return figures.select(F.lit(layout).alias("layout"), F.lit(column).alias("filter_column"), "*")
+    def profile(column: str) -> DataFrame:
+        figures = skipping_profile({"arrival": arrival, "clustered": clustered}, filters[column])
+        return figures.select(F.lit(column).alias("filter_column"), "*")
 
-    profiles = run_together(spark, *[partial(profile, layout, column) for layout in layouts for column in filters])
+    profiles = run_together(spark, *[partial(profile, column) for column in filters])
     return union_all(profiles).withColumn("share_skipped", 1 - ratio("avg_rows_read", "rows_total"))
 
 
-def compact_sales(table: StoredTable, file_count: int) -> Load:
-    """Rewrite a table of till lines into ``file_count`` files clustered by product and time of sale.
-
-    The new files take over only if their rows have the same count and checksum as the old ones.
-    The file counts before and after are added to :data:`COMPACTIONS`.
-    """
-    old = table.read()
-    old_digest = content_digest(old)
-
-    def require_same_rows(new: DataFrame) -> None:
-        if content_digest(new) != old_digest:
-            raise DataQualityError(f"compacting {table.spec.name} changed its rows")
-
-    clustered = cluster(old, ["product_code", epoch_second("sold_at")], file_count, row_count=old_digest[0])
-    load = table.rewrite(clustered, audit=require_same_rows)
-    report = {
-        "table_name": load.table_name,
-        "version": load.version,
-        "row_count": load.rows_written,
-        "files_before": len(old.inputFiles()),
-        "files_after": len(table.read().inputFiles()),
-    }
-    table.warehouse.table(COMPACTIONS).append(literal_rows(table.spark, [report], COMPACTIONS.schema))
-    return load
-
-
 def _store_in_arrival_order(warehouse: Warehouse, source_dir: str) -> Load:
     """Store the lines the way that frequent loads leave them: in many small files, in the order they came."""
     lines = TILL_LINES.read(warehouse.spark, source_dir)

@@ -128,8 +128,11 @@ def daily_sales(keyed_lines: DataFrame) -> DataFrame:
 
     A sum that does not fit its column is null there. ``unit_price`` is the day's average price.
     """
-    lines = TILL_LINES.once(accepted(keyed_lines, UNKNOWN_CODES), sale_date_key(), "product_key", "store_key", *MEASURES)
-    sums = lines.groupBy(*FACT_SALES.key).agg(F.sum("quantity_sold").alias("units"), F.sum(line_amount()).alias("amount"))
+    sums = (
+        TILL_LINES.once(accepted(keyed_lines, UNKNOWN_CODES), sale_date_key(), "product_key", "store_key", *MEASURES)
+        .groupBy(*FACT_SALES.key)
+        .agg(F.sum("quantity_sold").alias("units"), F.sum(line_amount()).alias("amount"))
+    )
     quantity, amount = F.col("units").try_cast("int"), F.col("amount").try_cast(PRICE)
     fits = quantity.eqNullSafe(F.col("units")) & amount.eqNullSafe(F.col("amount"))
     return sums.select(

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.catalog import job
-from martwright.functions.money import revenue
+from martwright.functions.columns import any_of, named
+from martwright.functions.money import TOTAL, revenue
 from martwright.operators.joins import lookup
 from martwright.plans.sales.lines import MEASURES, sale_month_key
-from martwright.runtime import materialize
+from martwright.runtime import materialize_measuring
 from martwright.sources.feeds import TILL_LINES
 from martwright.warehouse import TableSpec, Warehouse
 
@@ -16,6 +17,8 @@ SKETCH_BITS = 14
 # A percentile's position is off by at most the number of values divided by this.
 PERCENTILE_ACCURACY = 2000
 PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+# Amounts below this have at most 15 digits, and come back from floating point unchanged.
+_EXACT_AS_DOUBLE = 1e13
 
 AGG_CUSTOMER_SKETCHES = TableSpec(
     name="agg_customer_sketches",
@@ -46,23 +49,26 @@ def approx_distinct_customers(spark: SparkSession, source_dir: str, warehouse_di
 @job
 def approx_receipt_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimate the median, 90th and 99th percentile of receipt value in every store, without sorting its receipts."""
-    receipts = materialize(
+    receipts = (
         TILL_LINES.read_once(spark, source_dir, "store_code", "receipt_no", *MEASURES)
         .groupBy("store_code", "receipt_no")
         .agg(revenue().alias("value"))
-        .drop("receipt_no")
     )
     as_double = F.col("value").cast("double")
-    estimates = receipts.groupBy("store_code").agg(
-        F.percentile_approx(as_double, list(PERCENTILES.values()), PERCENTILE_ACCURACY).alias("estimates")
+    estimates = {name: F.col("estimates")[index] for index, name in enumerate(PERCENTILES)}
+    stores, found = materialize_measuring(
+        receipts.groupBy("store_code").agg(
+            F.count("*").alias("receipt_count"),
+            F.percentile_approx(as_double, list(PERCENTILES.values()), PERCENTILE_ACCURACY).alias("estimates"),
+        ),
+        too_large=F.count_if(any_of(F.abs(estimate) >= _EXACT_AS_DOUBLE for estimate in estimates.values())),
     )
-    # The summary works in floating point, so each estimate is traded for the exact amount it stands for.
-    exact = [
-        F.min(F.when(as_double == F.col("estimates")[index], F.col("value"))).alias(name)
-        for index, name in enumerate(PERCENTILES)
-    ]
-    compared = lookup(receipts, materialize(estimates), ["store_code"])
-    return compared.groupBy("store_code").agg(F.count("*").alias("receipt_count"), *exact)
+    if not found["too_large"]:
+        amounts = {name: estimate.cast(TOTAL) for name, estimate in estimates.items()}
+        return stores.select("store_code", "receipt_count", *named(amounts))
+    # The summary has lost cents, so a second pass finds a receipt that each estimate stands for.
+    amounts = {name: F.min(F.when(as_double == estimate, F.col("value"))) for name, estimate in estimates.items()}
+    return lookup(receipts, stores, ["store_code"]).groupBy("store_code", "receipt_count").agg(*named(amounts))
 
 
 @job

@@ -156,7 +156,10 @@ def _learn_market(history: DataFrame, profiles: DataFrame, horizon: int) -> _Mar
         return (plain + promoted / uplift) / weeks
 
     levels = history.agg(
-        level(1, LEVEL_WEEKS), level(WEEKS_PER_YEAR + 1, LEVEL_WEEKS), level(WEEKS_PER_YEAR + 1 - horizon, horizon), F.max("age")
+        level(1, LEVEL_WEEKS),
+        level(WEEKS_PER_YEAR + 1, LEVEL_WEEKS),
+        level(WEEKS_PER_YEAR + 1 - horizon, horizon),
+        F.max("age"),
     )
     (now, year_ago, year_ago_next, oldest), (shares,) = run_together(
         history.sparkSession, levels.first, profiles.agg(total(_share(uplift).cast(_EXACT))).first

@@ -15,7 +15,7 @@ from martwright.sources.feeds import PRODUCT_MASTER, STORE_MASTER, TILL_LINES, s
 from martwright.warehouse import Load, TableSpec, Warehouse, quarantine_spec
 
 BRONZE_LINES = TableSpec("bronze_till_lines", "one till line as it was received, copies included", TILL_LINES.columns)
-SILVER_LINES = TableSpec("silver_till_lines", "one usable till line, with clean codes", TILL_LINES.columns, ("line_id",))
+SILVER_LINES = TableSpec("silver_till_lines", "one usable line, with clean codes", TILL_LINES.columns, ("line_id",))
 SILVER_QUARANTINE = quarantine_spec("silver_till_lines_quarantine", TILL_LINES, ["line_id"])
 GOLD_LINES = line_fact_spec("gold_fact_sales_line", "product_key bigint NOT NULL, store_key bigint NOT NULL")
 
@@ -52,7 +52,8 @@ def medallion_sales_layers(spark: SparkSession, source_dir: str, warehouse_dir:
 def _load_silver(warehouse: Warehouse, bronze_load: Load) -> Load:
     bronze = warehouse.table(BRONZE_LINES).read()
     lines = bronze.distinct()
-    cleaned = accepted(lines, SILVER_RULES).withColumns({name: clean_code(name) for name in ("product_code", "store_code")})
+    clean_codes = {name: clean_code(name) for name in ("product_code", "store_code")}
+    cleaned = accepted(lines, SILVER_RULES).withColumns(clean_codes)
     silver_load, quarantine_load, line_ids = run_together(
         warehouse.spark,
         lambda: warehouse.table(SILVER_LINES).replace(cleaned, bronze_load.load_id),

@@ -104,8 +104,10 @@ def revenue_year_to_date(spark: SparkSession, source_dir: str) -> DataFrame:
         last_period=lines.agg(MONTH.number(F.max("sold_at"))).scalar(),
         flows={"units": "quantity_sold", "revenue": line_amount()},
     ).withColumn("month_key", month_key(MONTH.first_day("period")))
-    return year_to_date(monthly, ["product_code"], ["units", "revenue"]).select(
-        "product_code", "month_key", "units", F.col("revenue").cast(TOTAL), "units_ytd", F.col("revenue_ytd").cast(TOTAL)
+    return (
+        year_to_date(monthly, ["product_code"], ["units", "revenue"])
+        .withColumns({name: F.col(name).cast(TOTAL) for name in ("revenue", "revenue_ytd")})
+        .select("product_code", "month_key", "units", "revenue", "units_ytd", "revenue_ytd")
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martwright.catalog import job
+from martwright.catalog import follows, job
 from martwright.functions.dates import date_key, month_key
 from martwright.operators.sessions import activity_spans, session_changes
 from martwright.plans.clickstream.visits import SESSION_GAP, usable_events, with_counters
@@ -39,6 +39,7 @@ def stream_click_sessions(spark: SparkSession, source_dir: str, warehouse_dir: s
     return sessions.read()
 
 
+@follows(CLICK_EVENTS)
 def keep_sessions(warehouse: Warehouse, events: DataFrame, every: str | None = None) -> StreamingQuery:
     """Start keeping :data:`FACT_SESSION` current.
 

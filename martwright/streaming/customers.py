@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from martwright.catalog import job
+from martwright.catalog import follows, job
 from martwright.plans.customers.changes import CUSTOMER_REPLICA, merge_into_replica, remaining_customers
 from martwright.plans.customers.history import TRACKED, CustomerHistory
 from martwright.sources.feeds import CUSTOMER_FEED
@@ -22,6 +22,7 @@ def stream_customer_changes(spark: SparkSession, source_dir: str, warehouse_dir:
     return remaining_customers(replica)
 
 
+@follows(CUSTOMER_FEED)
 def keep_customer_replica(warehouse: Warehouse, changes: DataFrame, every: str | None = None) -> StreamingQuery:
     """Start applying inserts, updates and deletes to the replica, with the same merge as the batch job."""
     replica = warehouse.table(CUSTOMER_REPLICA)
@@ -37,6 +38,7 @@ def stream_customer_history(spark: SparkSession, source_dir: str, warehouse_dir:
     return dimension.read().select("customer_key", "valid_from", "valid_to", *TRACKED, "is_current")
 
 
+@follows(CUSTOMER_FEED)
 def keep_customer_history(warehouse: Warehouse, changes: DataFrame, every: str | None = None) -> StreamingQuery:
     """Start keeping the type 2 ``dim_customer`` current. A late change repairs the history it falls into."""
     history = CustomerHistory(warehouse)

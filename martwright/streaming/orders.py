@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from martwright.catalog import job
+from martwright.catalog import follows, job
 from martwright.plans.orders.fulfilment import OrderSnapshot
 from martwright.plans.orders.process import DATE_KEYS, LAGS
 from martwright.sources.feeds import ORDER_EVENTS
@@ -22,6 +22,7 @@ def stream_order_fulfilment(spark: SparkSession, source_dir: str, warehouse_dir:
     return fact.read().select("order_id", *DATE_KEYS.values(), *LAGS.values(), "order_status")
 
 
+@follows(ORDER_EVENTS)
 def keep_order_snapshot(warehouse: Warehouse, messages: DataFrame, every: str | None = None) -> StreamingQuery:
     """Start keeping the accumulating order snapshot current. A milestone waits for its order however long."""
     orders = OrderSnapshot(warehouse, LIVE_ORDERS)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martwright.catalog import job
+from martwright.catalog import follows, job
 from martwright.functions.dates import date_key, epoch_second, hour_start
 from martwright.functions.money import line_amount, money_or_zero
 from martwright.operators.quality import accepted, rejected
@@ -76,6 +76,7 @@ def stream_sales_file_ingest(spark: SparkSession, source_dir: str, warehouse_dir
     return table.read().select("line_id", "date_key", "receipt_no", "store_code", "product_code", *MEASURES)
 
 
+@follows(TILL_LINES)
 def ingest_till_files(warehouse: Warehouse, lines: DataFrame, every: str | None = None) -> StreamingQuery:
     """Start appending a file stream to :data:`INGESTED_LINES`: each line once, with the file it first came in."""
     table = warehouse.table(INGESTED_LINES)
@@ -96,6 +97,7 @@ def stream_hourly_store_sales(spark: SparkSession, source_dir: str, warehouse_di
     return warehouse.table(AGG_HOURLY_STORE_SALES).read()
 
 
+@follows(TILL_LINES)
 def keep_hourly_sales(warehouse: Warehouse, lines: DataFrame, every: str | None = None) -> StreamingQuery:
     """Start keeping :data:`AGG_HOURLY_STORE_SALES` current.
 
@@ -132,6 +134,7 @@ def stream_star_aggregate(spark: SparkSession, source_dir: str, warehouse_dir: s
     return warehouse.table(AGG_MONTHLY_STAR).read()
 
 
+@follows(TILL_LINES)
 def keep_star_aggregate(warehouse: Warehouse, lines: DataFrame, every: str | None = None) -> StreamingQuery:
     """Start keeping :data:`AGG_MONTHLY_STAR` current, quarantining lines that the stored dimensions do not know.
 

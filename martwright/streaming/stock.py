@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martwright.catalog import job
+from martwright.catalog import follows, job
 from martwright.functions.dates import month_key
 from martwright.plans.inventory.ledger import PAIR, balance_changes
 from martwright.sources.feeds import STOCK_MOVES
@@ -39,6 +39,7 @@ def stream_stock_balances(spark: SparkSession, source_dir: str, warehouse_dir: s
     return warehouse.table(STOCK_BALANCES).read()
 
 
+@follows(STOCK_MOVES)
 def keep_stock_balances(warehouse: Warehouse, moves: DataFrame, every: str | None = None) -> StreamingQuery:
     """Start keeping :data:`STOCK_BALANCES` current. A move counts once, however often and however late it comes."""
     balances, ledger = warehouse.table(STOCK_BALANCES), warehouse.table(APPLIED_MOVES)

@@ -60,6 +60,7 @@ class Load:
     grain: str
     columns: str
     key: list[str]
+    partition_by: str | None
 
 
 class Warehouse:
@@ -82,11 +83,12 @@ class Warehouse:
         return files.names_in(self.spark, self.path(_HISTORY))
 
     def open(self, name: str) -> "StoredTable":
-        """A table to read from, with the columns and key of its last load. Writers use :meth:`table`."""
+        """A table to read or compact, as its last load declared it. Loaders use :meth:`table`."""
         loads = self.table(TableSpec(name, grain="", columns="")).loads()
         if not loads:
             raise LookupError(f"there is no table {name} in {self.root}")
-        return self.table(TableSpec(name, loads[-1].grain, loads[-1].columns, loads[-1].key))
+        last = loads[-1]
+        return self.table(TableSpec(name, last.grain, last.columns, last.key, partition_by=last.partition_by))
 
     def sql(self, statement: str) -> DataFrame:
         """Run Spark SQL in which stored tables go by their names. These become temporary views of the session."""
@@ -234,6 +236,7 @@ class StoredTable:
             grain=self.spec.grain,
             columns=self.spec.columns,
             key=list(self.spec.key),
+            partition_by=self.spec.partition_by,
         )
         self._audit(load, counts, audit)
         files.create_text(self.spark, self._history_path(version), json.dumps(asdict(load)))

@@ -188,6 +188,7 @@ def _order_events(dice):
 
 
 def _customer_feed(dice):
+    interests = ["a", "b", "A", "a,b", "", None]
     rows = _rows(
         dice,
         220,
@@ -201,7 +202,7 @@ def _customer_feed(dice):
         city=["Ayr", "Ayr", "", None],
         income=[-1, 29999, 30000, 69999, 70000, None],
         credit_score=[579, 580, 739, 740, INT_MAX, None],
-        interests=lambda _: dice.choice([None, *[dice.choices(["a", "b", "A", "a,b", "", None], k=k) for k in range(5)]]),
+        interests=lambda _: dice.choice([None, *[dice.choices(interests, k=k) for k in range(5)]]),
     )
     rows[0].update(customer_key=18, op="D")
     rows[1].update(customer_key=19, op="U")
@@ -240,7 +241,8 @@ def _org_units(dice):
 
 def _fx_rates(dice):
     rates = [*map(Decimal, ["0.005000", "1.234567", "0.500000", "0.000000"]), None]
-    return _rows(dice, 40, rate_id=lambda number: number, currency=["EUR", "JPY", "USD"], rate_date=DAYS[3:], usd_rate=rates)
+    currencies = ["EUR", "JPY", "USD"]
+    return _rows(dice, 40, rate_id=lambda number: number, currency=currencies, rate_date=DAYS[3:], usd_rate=rates)
 
 
 def _click_events(dice):
