@@ -4,6 +4,7 @@ Everything here works on dates and zone-less timestamps by arithmetic, so neithe
 time zone nor its locale can change a result.
 """
 
+import datetime
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 
 from martwright.functions.columns import ColumnOrName, as_column
 
+# The end of a span that nothing has ended yet.
+OPEN_END = datetime.date(9999, 12, 31)
 WEEKDAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
 MONTH_NAMES = [
     "January",
@@ -90,6 +93,11 @@ def epoch_second(moment: ColumnOrName) -> Column:
     return F.unix_date(day_of(moment)).cast("long") * 86400 + minute_of_day(moment) * 60 + F.second(moment)
 
 
+def from_epoch_second(seconds: ColumnOrName) -> Column:
+    """The zone-less timestamp that :func:`epoch_second` would give that number."""
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'") + F.make_dt_interval(secs=as_column(seconds))
+
+
 @dataclass(frozen=True)
 class Period:
     """A calendar unit whose instances have consecutive numbers, which makes gaps and spans plain sums.

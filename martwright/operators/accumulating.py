@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.functions.dates import OPEN_END
+
 
 @dataclass(frozen=True)
 class Milestones:
@@ -49,6 +51,24 @@ class Milestones:
         """The progress of every instance that has reached the opening milestone."""
         return self.combine(self.as_progress(messages, details), details).where(self.is_opened())
 
+    def timespans(self, snapshot: DataFrame) -> DataFrame:
+        """One row per instance and ``milestone`` that was its furthest at the end of some day.
+
+        ``valid_to`` is exclusive. The spans of an instance join up from its opening day onwards: a
+        milestone dated before that counts from that day, and one that was overtaken has no span.
+        """
+        opened = F.col(f"{self.names[0]}_on")
+        starts = [F.when(F.isnotnull(f"{name}_on"), F.greatest(f"{name}_on", opened)) for name in self.names]
+        spans = [
+            F.struct(
+                F.lit(name).alias("milestone"),
+                starts[index].alias("valid_from"),
+                F.array_min(F.array(*starts[index + 1 :], F.lit(OPEN_END))).alias("valid_to"),
+            )
+            for index, name in enumerate(self.names)
+        ]
+        return snapshot.select(self.key, F.inline(F.array(*spans))).where("valid_from < valid_to")
+
     def is_opened(self) -> Column:
         """Whether a progress row has the opening milestone."""
         return F.col(f"{self.names[0]}_on").isNotNull()

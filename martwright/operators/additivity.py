@@ -50,10 +50,10 @@ def guarded_sum(fact: DataFrame, by: Sequence[str], measures: Sequence[Measure])
     return fact.groupBy(*by).agg(*[F.sum(measure.name).alias(measure.name) for measure in measures])
 
 
-def sum_at_period(snapshot: DataFrame, by: Sequence[str], balance: Measure, period: int) -> DataFrame:
-    """Sum a balance within one period, where it adds up across all other dimensions."""
-    one_period = snapshot.where(F.col(balance.period) == period)
-    return guarded_sum(one_period, [*by, balance.period], [balance]).drop(balance.period)
+def sum_at_period(snapshot: DataFrame, by: Sequence[str], balances: Sequence[Measure], period: int) -> DataFrame:
+    """Sum balances within one period, where they add up across all other dimensions."""
+    column = balances[0].period
+    return guarded_sum(snapshot.where(F.col(column) == period), [*by, column], balances).drop(column)
 
 
 def balance_over_periods(snapshot: DataFrame, by: Sequence[str], balance: Measure) -> DataFrame:

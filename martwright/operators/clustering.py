@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.ml.clustering import KMeans
@@ -33,16 +33,16 @@ class ClusterModel:
         }
 
     def nearest(self, features: Mapping[str, Column]) -> Column:
-        """The number of the nearest centre, from 0; null if the model has none."""
+        """The ``number`` of the nearest centre, from 0, and the squared ``distance`` to it; null if there is none."""
         if not self.centres:
-            return F.lit(None).cast("int")
+            return F.lit(None).cast("struct<distance double, number int>")
         point = self.standardised(features)
         distances = [sum((point[name] - centre[name]) ** 2 for name in point) for centre in self.centres]
         candidates = [
             F.struct(distance.alias("distance"), F.lit(number).alias("number"))
             for number, distance in enumerate(distances)
         ]
-        return F.array_min(F.array(*candidates))["number"]
+        return F.array_min(F.array(*candidates))
 
     def to_rows(self) -> list[dict[str, Any]]:
         """The model as rows of :data:`CENTRE_COLUMNS`."""
@@ -73,16 +73,39 @@ def fit_clusters(rows: DataFrame, features: Mapping[str, Column], clusters: int)
         return ClusterModel({}, [])
     scaling = {name: (round(summary[name][0], _DIGITS), round(summary[name][1], _DIGITS)) for name in features}
 
-    scaled = ClusterModel(scaling, []).standardised({name: F.col(name) for name in features})
+    model = ClusterModel(scaling, [dict.fromkeys(features, 0.0)])
+    if any(deviation for _, deviation in scaling.values()):
+        model = replace(model, centres=_search_centres(points, model, clusters, summary["_size"]))
+    return _with_all_clusters_used(points, model, clusters)
+
+
+def _search_centres(points: DataFrame, model: ClusterModel, clusters: int, size: int) -> list[dict[str, float]]:
     # Depends on the data alone and grows gently: one task for a thousand rows, a thousand for a billion.
-    tasks = math.isqrt(summary["_size"]) // 32 + 1
+    tasks = math.isqrt(size) // 32 + 1
     training = (
-        points.groupBy(*features)
+        points.groupBy(*points.columns)
         .count()
-        .repartition(tasks, *features)
-        .sortWithinPartitions(*features)
-        .select(array_to_vector(F.array(*scaled.values())).alias("features"), "count")
+        .repartition(tasks, *points.columns)
+        .sortWithinPartitions(*points.columns)
+        .select(array_to_vector(F.array(*model.standardised(_columns_of(points)).values())).alias("features"), "count")
     )
     fitted = KMeans(k=clusters, seed=1, weightCol="count", tol=1e-2).fit(training)
     centres = sorted([round(float(value), _DIGITS) for value in centre] for centre in fitted.clusterCenters())
-    return ClusterModel(scaling, [dict(zip(features, centre)) for centre in centres])
+    return [dict(zip(points.columns, centre)) for centre in centres]
+
+
+def _with_all_clusters_used(points: DataFrame, model: ClusterModel, clusters: int) -> ClusterModel:
+    """Drop the centres that no point is nearest to, and put one on the worst-served point until enough are used."""
+    features = _columns_of(points)
+    while True:
+        nearest = model.nearest(features)
+        served = F.struct(nearest["distance"].alias("_distance"), *named(model.standardised(features)))
+        used, worst = points.agg(F.collect_set(nearest["number"]), F.max(served)).first()
+        centres = [model.centres[number] for number in sorted(used)]
+        if len(centres) == clusters or not worst["_distance"]:
+            return replace(model, centres=centres)
+        model = replace(model, centres=[*centres, {name: worst[name] for name in features}])
+
+
+def _columns_of(points: DataFrame) -> dict[str, Column]:
+    return {name: F.col(name) for name in points.columns}

@@ -5,17 +5,15 @@ operators read that. Their results therefore never depend on the order of arriva
 window partition is bounded by the calendar however many changes it has.
 """
 
-import datetime
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from martwright.functions.dates import OPEN_END
 from martwright.functions.text import Bands
 from martwright.operators.merge import latest_per_key
 
-OPEN_END = datetime.date(9999, 12, 31)
-
 
 def timeline(
     changes: DataFrame, key: str, effective: str, sequence: str, is_delete: Column, attributes: Sequence[str]
@@ -48,8 +46,7 @@ def versions(changes: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
 
     ``version`` counts from 1, ``valid_to`` is exclusive, and ``is_current`` marks the open version.
     """
-    in_order = Window.partitionBy(key).orderBy("valid_from")
-    state = F.when(~F.col("is_deleted"), F.struct(*tracked))
+    in_order, state = _in_order(key), _state(tracked)
     turning_points = changes.withColumn("_turns", ~state.eqNullSafe(F.lag(state).over(in_order))).where("_turns")
     stretches = turning_points.withColumn("_ends", F.lead("valid_from").over(in_order)).where(~F.col("is_deleted"))
     return stretches.select(
@@ -62,16 +59,29 @@ def versions(changes: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
     )
 
 
+def transitions(changes: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
+    """The days (``valid_from``) on which a key appeared (I), altered its tracked attributes (U) or was deleted (D).
+
+    Gives that ``change_type``, and ``old_<name>`` and ``new_<name>`` for each tracked attribute.
+    """
+    state = _state(tracked)
+    paired = changes.withColumns({"_old": F.lag(state).over(_in_order(key)), "_new": state})
+    change_type = F.when(F.isnull("_old"), "I").when(F.isnull("_new"), "D").otherwise("U")
+    values = [F.col(f"_{side}")[name].alias(f"{side}_{name}") for name in tracked for side in ("old", "new")]
+    turns = paired.where(~F.col("_old").eqNullSafe(F.col("_new")))
+    return turns.select(key, "valid_from", change_type.alias("change_type"), *values)
+
+
 def overlapping_versions(history: DataFrame, key: str) -> DataFrame:
     """The versions that are still open, or not yet over, when the key's next one starts."""
-    next_start = F.lead("valid_from").over(Window.partitionBy(key).orderBy("valid_from"))
+    next_start = F.lead("valid_from").over(_in_order(key))
     paired = history.select(key, "valid_from", "valid_to", "is_current", next_start.alias("next_start"))
     return paired.where(F.isnotnull("next_start") & (F.col("is_current") | (F.col("valid_to") > F.col("next_start"))))
 
 
 def prior_values(changes: DataFrame, key: str, attribute: str) -> DataFrame:
     """Type 3: ``current_<attribute>``, the different value before it, and the day it ``changed_on``."""
-    before = F.lag(F.struct(attribute)).over(Window.partitionBy(key).orderBy("valid_from"))
+    before = F.lag(F.struct(attribute)).over(_in_order(key))
     paired = changes.where(~F.col("is_deleted")).withColumn("_before", before)
     earlier_value = F.col("_before")[attribute]
     changed_on = F.when(F.isnotnull("_before") & ~earlier_value.eqNullSafe(F.col(attribute)), F.col("valid_from"))
@@ -105,7 +115,7 @@ def current_profiles(changes: DataFrame, key: str, profile_key: str) -> DataFram
 
 def hybrid_versions(changes: DataFrame, key: str, attribute: str) -> DataFrame:
     """Type 6: type 2 rows with the ``historic_``, ``prior_`` and ``current_`` value of one attribute."""
-    in_order = Window.partitionBy(key).orderBy("valid_from")
+    in_order = _in_order(key)
     whole_history = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     neighbours = {
         f"prior_{attribute}": F.lag(attribute).over(in_order),
@@ -125,5 +135,14 @@ def as_is_view(history: DataFrame, key: str, attributes: Sequence[str]) -> DataF
     return history.where("is_current").select(key, *[F.col(name).alias(f"{name}_as_is") for name in attributes])
 
 
+def _in_order(key: str) -> WindowSpec:
+    return Window.partitionBy(key).orderBy("valid_from")
+
+
+def _state(tracked: Sequence[str]) -> Column:
+    """The tracked attributes as one value that is null only on a delete."""
+    return F.when(~F.col("is_deleted"), F.struct(*tracked))
+
+
 def _values(changes: DataFrame, key: str) -> Column:
     return F.struct(*[name for name in changes.columns if name not in (key, "is_deleted")])

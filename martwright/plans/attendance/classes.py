@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.catalog import job
-from martwright.functions.dates import date_from_key, date_key, month_of_date_key
+from martwright.functions.dates import OPEN_END, date_from_key, date_key, month_of_date_key
 from martwright.functions.money import ratio
 from martwright.operators.coverage import with_occurrence
 from martwright.operators.joins import lookup
 from martwright.operators.quality import Rule, accepted, rejected
-from martwright.operators.scd import OPEN_END
 from martwright.operators.temporal import merge_periods
 from martwright.runtime import run_together
 from martwright.sources.feeds import ATTENDANCE_SCANS, CLASS_ENROLMENTS, source_version

@@ -84,7 +84,7 @@ def customer_behaviour_clusters(spark: SparkSession, source_dir: str, warehouse_
 def tag_with_cluster(warehouse: Warehouse, customers: DataFrame) -> DataFrame:
     """Add the stored model's nearest ``cluster`` to rows of :func:`behaviour_of`."""
     model = ClusterModel.from_rows(warehouse.table(BEHAVIOUR_MODEL).read().collect())
-    return customers.withColumn("cluster", model.nearest(_features()))
+    return customers.withColumn("cluster", model.nearest(_features())["number"])
 
 
 def behaviour_of(lines: DataFrame) -> DataFrame:

@@ -83,11 +83,16 @@ def inventory_snapshot_load(spark: SparkSession, source_dir: str, warehouse_dir:
     A product in a store has a row for every week from its first move to the end of the ledger,
     whether or not anything moved.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
+    return _with_codes(*load_inventory_star(Warehouse(spark, warehouse_dir), source_dir))
+
+
+def load_inventory_star(warehouse: Warehouse, source_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Bring the snapshot, the products and the stores in line with the source, and return the three tables."""
+    spark = warehouse.spark
     products, stores = load_products_and_stores(warehouse, source_dir)
     load_id = source_version(spark, source_dir, STOCK_MOVES, PRODUCT_MASTER, STORE_MASTER)
     fact = load_inventory_snapshot(warehouse, STOCK_MOVES.read(spark, source_dir), products, stores, load_id)
-    return _with_codes(fact.read(), products, stores)
+    return fact.read(), products, stores
 
 
 def load_inventory_snapshot(

@@ -1,33 +1,20 @@
-"""The accumulating order snapshot: maintaining it load by load, and looking back at earlier loads."""
+"""The accumulating order snapshot, maintained load by load."""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.catalog import job
-from martwright.functions.columns import total
-from martwright.functions.dates import QUARTER, date_from_key
-from martwright.operators.ordering import running_totals
-from martwright.operators.quality import Rule, accepted, is_rejected, rejected
+from martwright.functions.dates import date_from_key
+from martwright.operators.quality import Rule, accepted, rejected
 from martwright.operators.star import star_join, union_all
 from martwright.plans.dimensions.shared import UNKNOWN_PRODUCT, load_products, with_product_key
 from martwright.plans.orders.process import DATE_KEYS, LAGS, MESSAGE_RULES, ORDER_PROCESS, fact_columns
 from martwright.runtime import materialize, run_together
-from martwright.sources.batches import arrival_batches
+from martwright.sources.batches import Batch, arrival_batches
 from martwright.sources.feeds import ORDER_EVENTS, PRODUCT_MASTER, source_version
 from martwright.warehouse import DELETED, Load, TableSpec, Warehouse, quarantine_spec
-from martwright.warehouse.dimensions import overwrite_changed
-from martwright.warehouse.tables import INSERT, MERGE
-
-ORDER_LOAD_AUDIT = TableSpec(
-    name="order_load_audit",
-    grain="one quarterly load of the order fact",
-    columns="""version int NOT NULL, load_start date NOT NULL, operation string NOT NULL, rows_read bigint NOT NULL,
-        rows_rejected bigint NOT NULL, orders_inserted bigint NOT NULL, orders_updated bigint NOT NULL,
-        rows_unmatched bigint NOT NULL, table_rows bigint NOT NULL""",
-    key=("load_start",),
-)
 
 
 class OrderSnapshot:
@@ -102,9 +89,7 @@ def order_fulfilment_load(spark: SparkSession, source_dir: str, warehouse_dir: s
     """
     warehouse = Warehouse(spark, warehouse_dir)
     products, batches = run_together(
-        spark,
-        lambda: load_products(warehouse, source_dir),
-        lambda: arrival_batches(ORDER_EVENTS.read(spark, source_dir), F.year("received_at"), "event_id"),
+        spark, lambda: load_products(warehouse, source_dir), lambda: yearly_messages(spark, source_dir)
     )
     master_version = source_version(spark, source_dir, PRODUCT_MASTER)
     orders = fulfilment_snapshot(warehouse)
@@ -115,52 +100,9 @@ def order_fulfilment_load(spark: SparkSession, source_dir: str, warehouse_dir: s
     )
 
 
-@job
-def order_time_travel(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Load the order milestones year by year, then read the stored fact as it stood after each of those loads."""
-    orders = OrderSnapshot(Warehouse(spark, warehouse_dir), "fact_order_milestones")
-    batches = arrival_batches(ORDER_EVENTS.read(spark, source_dir), F.year("received_at"), "event_id")
-    loads = {batch.period: orders.merge(batch.rows, batch.load_id) for batch in batches}
-
-    def state_after(year: int | None) -> DataFrame:
-        load_year = F.lit(year).cast("int").alias("load_year")
-        return orders.fact.read(loads.get(year)).select(load_year, "order_id", "order_status", *DATE_KEYS.values())
-
-    return union_all([state_after(year) for year in loads] or [state_after(None).limit(0)])
-
-
-@job
-def order_load_history(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Store and return the audit trail of the order fact: what each quarter's load read, inserted and updated.
-
-    What a load does to an order follows from the quarter in which that order was first placed. All
-    loads are therefore accounted for in one pass over the messages, however many there have been.
-    """
-    is_usable = ~is_rejected(MESSAGE_RULES)
-    first_placing_load = F.min(F.when(F.col("places"), F.col("load_start")))
-    per_order = (
-        ORDER_EVENTS.read(spark, source_dir)
-        .groupBy("order_id", QUARTER.start("received_at").alias("load_start"))
-        .agg(
-            F.count("*").alias("read"),
-            F.count_if(is_usable).alias("usable"),
-            F.bool_or(is_usable & (F.col("status") == "ordered")).alias("places"),
-        )
-        .withColumn("inserted_by", first_placing_load.over(Window.partitionBy("order_id")))
-    )
-    this_load, inserted_by = F.col("load_start"), F.col("inserted_by")
-    per_load = per_order.groupBy("load_start").agg(
-        F.sum("read").alias("rows_read"),
-        F.sum(F.col("read") - F.col("usable")).alias("rows_rejected"),
-        F.count_if(inserted_by == this_load).alias("orders_inserted"),
-        F.count_if((inserted_by < this_load) & (F.col("usable") > 0)).alias("orders_updated"),
-        total(F.when(inserted_by <= this_load, 0).otherwise(F.col("usable"))).alias("rows_unmatched"),
-    )
-    numbered = running_totals(per_load, ["load_start"], {"version": F.lit(1), "table_rows": "orders_inserted"})
-    audit = Warehouse(spark, warehouse_dir).table(ORDER_LOAD_AUDIT)
-    operation = F.when(F.col("version") == 1, INSERT).otherwise(MERGE)
-    overwrite_changed(audit, numbered.withColumn("operation", operation))
-    return audit.read()
+def yearly_messages(spark: SparkSession, source_dir: str) -> list[Batch]:
+    """The order messages in one batch per year of arrival."""
+    return arrival_batches(ORDER_EVENTS.read(spark, source_dir), F.year("received_at"), "event_id")
 
 
 def _fact_spec(name: str, details: Mapping[str, str]) -> TableSpec:

@@ -91,10 +91,10 @@ def inferred_product_members(spark: SparkSession, source_dir: str, warehouse_dir
 
 
 def complete_placeholders(dimension: StoredTable, extracts: DataFrame) -> None:
-    """Overwrite each open placeholder with the last extract row of its code, if there is one."""
+    """Overwrite each member that the master lacks with the last extract row of its code, if there is one."""
     details = latest_per_key(extracts.select("product_code", "record_id", *ATTRIBUTES), ["product_code"], "record_id")
     complete = WhenMatched({**{name: source(name) for name in ATTRIBUTES}, "still_inferred": F.lit(False)})
-    dimension.upsert(merge_changes(dimension.read().where("still_inferred"), details, ["product_code"], [complete]))
+    dimension.upsert(merge_changes(dimension.read().where("from_sales"), details, ["product_code"], [complete]))
 
 
 def _flagged(members: DataFrame, inferred: bool) -> DataFrame:

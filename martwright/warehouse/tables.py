@@ -138,6 +138,10 @@ class StoredTable:
         """The highest surrogate key ever stored, or 0."""
         return max((load.highest_key for load in self.loads()), default=0)
 
+    def empty(self) -> DataFrame:
+        """The table's columns, without rows."""
+        return self.spark.read.schema(self.spec.columns).parquet().limit(0)
+
     def read(self, as_of: Load | None = None) -> DataFrame:
         """The table as it is now, or as it was after an earlier load."""
         bulk, merges = _split_at_first_merge(self._loads_in_force(as_of.version if as_of else None))
@@ -173,16 +177,17 @@ class StoredTable:
         """The rows that one load wrote."""
         return self._visible(self._scan([load]))
 
-    def read_changes(self, load: Load) -> DataFrame:
+    def read_changes(self, load: Load, compared: Sequence[str] | None = None) -> DataFrame:
         """What one load did to a table with a filled key, as a :func:`martwright.operators.merge.snapshot_diff`.
 
-        Unless the load replaced the table, only the keys that it wrote are compared.
+        Unless the load replaced the table, only the keys that it wrote are looked at. By default
+        all attributes are ``compared``.
         """
         keys = self._scan([load])
         if load.operation in (REPLACE, REWRITE):
             keys = self._scan(self._loads_in_force(load.version - 1))
         before = self._matching(keys.select(*self.spec.key), load.version - 1)
-        return snapshot_diff(before, self.read_load(load), self.spec.key, self.spec.attributes)
+        return snapshot_diff(before, self.read_load(load), self.spec.key, compared or self.spec.attributes)
 
     def replace(self, rows: DataFrame, load_id: str | None = None, audit: Audit | None = None) -> Load:
         """Make ``rows`` the whole table."""
@@ -287,7 +292,7 @@ class StoredTable:
     def _matching(self, keys: DataFrame, version: int | None) -> DataFrame:
         loads = self._loads_in_force(version)
         if not loads:
-            return self._visible(self._scan(loads))
+            return self.empty()
         return self._visible(self._settled(self._join(self._scan(loads), keys.distinct(), "semi"), loads))
 
     def _scan(self, loads: Sequence[Load]) -> DataFrame:
