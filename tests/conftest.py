@@ -15,6 +15,7 @@ from tests.support import write_feeds
 def spark(tmp_path_factory):
     """A session in a zone with daylight saving and an odd offset, which no result may depend on."""
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
@@ -39,6 +40,12 @@ def usual_source(data_dir) -> str:
     return str(data_dir / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_source(data_dir) -> str:
+    """Generated feeds that are large enough for sketches to stop being exact."""
+    return str(data_dir / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_source(spark, tmp_path_factory) -> str:
     """Small feeds that consist mostly of edge cases."""
@@ -51,6 +58,27 @@ def empty_source(spark, tmp_path_factory) -> str:
     return write_feeds(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def configure(spark):
+    """A function that changes a session setting for the length of one test."""
+    original = {}
+
+    def change(name: str, value: str) -> None:
+        original.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in original.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def as_if_large(configure):
+    """Plan as for large tables: nothing is broadcast, and shuffles keep all their partitions."""
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     """An empty warehouse."""

@@ -1,13 +1,17 @@
 """Building source folders and comparing results."""
 
+import datetime as dt
+import io
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -17,6 +21,38 @@ from martwright.sources import feeds
 FEEDS = {feed.name: feed for feed in vars(feeds).values() if isinstance(feed, feeds.Feed)}
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
+_VERSION = {"version_key": ["customer_key", "version"]}
+_PRODUCT = {"product_key": ["product_code"]}
+# The surrogate keys that a job may choose freely, each with the columns it must stand for one to one.
+FREE_KEYS = {
+    "customer_scd2_incremental": _VERSION,
+    "customer_scd2_rebuild": _VERSION,
+    "customer_scd4_mini_dimension": {"profile_key": ["income_band", "credit_band"]},
+    "customer_scd5_current_profile": {"current_profile_key": ["income_band", "credit_band"]},
+    "inferred_product_members": _PRODUCT,
+    "interest_group_bridge": {"group_key": ["first_change_seq"]},
+    "junk_dimension_build": {"junk_key": ["payment_type", "channel", "gift_wrap"]},
+    "product_dimension_load": _PRODUCT,
+    "promotion_eligibility_load": _PRODUCT,
+    "sales_audit_dimension": {"audit_key": ["load_date", "is_late", "has_unknown_code", "has_missing_measure"]},
+    "sales_transaction_load": {**_PRODUCT, "store_key": ["store_code"]},
+}
+
+
+def frame(spark: SparkSession, columns: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A small table with columns in DDL form."""
+    schema = StructType.fromDDL(columns)
+    records = [dict(zip(schema.fieldNames(), row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def till_line(line_id: int, **values) -> dict:
+    """An ordinary, punctual till line, except for ``values``."""
+    sold_at = values.get("sold_at", dt.datetime(2026, 6, 17, 10))
+    usual = {"receipt_no": f"R{line_id}", "store_code": "S01", "product_code": "P001"}
+    measures = {"quantity_sold": 1, "unit_price": Decimal("2.00")}
+    return {"line_id": line_id, "sold_at": sold_at, "uploaded_at": sold_at, **usual, **measures, **values}
+
 
 def write_rows(path: Path, feed: feeds.Feed, rows: Sequence[Mapping]) -> None:
     """Write one Parquet file of a feed. Columns that a row leaves out are null."""
@@ -41,9 +77,16 @@ def query(source_dir: str, sql: str) -> duckdb.DuckDBPyRelation:
     return connection.sql(sql)
 
 
-def rows_of(frame: DataFrame) -> list[tuple]:
+def rows_of(result: DataFrame) -> list[tuple]:
     """All rows as tuples in a fixed order."""
-    return _in_order(frame.collect())
+    return _in_order(result.collect())
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, as ``explain("formatted")`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
 
 
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:

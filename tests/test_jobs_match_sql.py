@@ -1,34 +1,32 @@
 """Every job that has a plain-SQL statement returns exactly what that statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from martwright.catalog import all_jobs, plain_sql
-from tests.support import assert_matches_sql
+from tests.support import FREE_KEYS, assert_matches_sql
 
 JOBS = all_jobs()
-VERSION = {"version_key": ["customer_key", "version"]}
-PRODUCT = {"product_key": ["product_code"]}
-# The surrogate keys that a job may choose freely, each with the columns it must stand for one to one.
-FREE_KEYS = {
-    "customer_scd2_incremental": VERSION,
-    "customer_scd2_rebuild": VERSION,
-    "customer_scd4_mini_dimension": {"profile_key": ["income_band", "credit_band"]},
-    "customer_scd5_current_profile": {"current_profile_key": ["income_band", "credit_band"]},
-    "inferred_product_members": PRODUCT,
-    "interest_group_bridge": {"group_key": ["first_change_seq"]},
-    "junk_dimension_build": {"junk_key": ["payment_type", "channel", "gift_wrap"]},
-    "product_dimension_load": PRODUCT,
-    "promotion_eligibility_load": PRODUCT,
-    "sales_audit_dimension": {"audit_key": ["load_date", "is_late", "has_unknown_code", "has_missing_measure"]},
-    "sales_transaction_load": {**PRODUCT, "store_key": ["store_code"]},
-}
+
+
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The results of the selected cases, to come. Jobs on small tables mostly wait, so several run at once."""
+    cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (case["name"], case["source"]): pool.submit(JOBS[case["name"]], spark, request.getfixturevalue(case["source"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("source", ["usual_source", "awkward_source", "empty_source"])
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if plain_sql(job)])
-def test_job_matches_its_sql(spark, request, name, source):
+def test_job_matches_its_sql(results, request, name, source):
     source_dir = request.getfixturevalue(source)
-    result = JOBS[name](spark, source_dir)
+    result = results[name, source].result()
     free_keys = FREE_KEYS.get(name, {})
 
     assert_matches_sql(result.drop(*free_keys), JOBS[name], source_dir)
