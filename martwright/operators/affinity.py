@@ -23,24 +23,32 @@ def frequent_pairs(contents: DataFrame, min_baskets: int, block_size: int = BLOC
         raise ValueError("min_baskets must be at least 1")
     contents = materialize(contents.select("basket", "item").distinct())
     sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
-    counts = contents.groupBy("item").agg(F.count("*").alias("baskets"))
+    counts = contents.groupBy("item").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_baskets)
+    # Numbers pair up faster than text. They are stored, so a retry cannot give an item another.
     support, (basket_count, largest) = run_together(
         contents.sparkSession,
-        lambda: materialize(counts.where(F.col("baskets") >= min_baskets)),
+        lambda: materialize(counts.withColumn("number", F.monotonically_increasing_id())),
         sizes.agg(F.count("*"), F.max("size")).first,
     )
-    common = lookup(contents, support, ["item"], "semi")
+    common = lookup(contents, support, ["item"], "inner").select("basket", F.col("number").alias("item"))
     if (largest or 0) <= block_size:
         pairs = _counted(_pairs_within(_blocks(common, ["basket"])))
     else:
         large = materialize(sizes.where(F.col("size") > block_size))
         pairs = _pairs_with_large_baskets(common, large, min_baskets, block_size)
-    frequent = pairs.where(F.col("baskets_both") >= min_baskets)
-    for side in ("a", "b"):
-        frequent = frequent.join(support.toDF(f"item_{side}", f"baskets_{side}"), f"item_{side}")
+    frequent = _with_items(pairs.where(F.col("baskets_both") >= min_baskets), support)
     return frequent.withColumn("baskets_all", F.lit(basket_count))
 
 
+def _with_items(pairs: DataFrame, support: DataFrame) -> DataFrame:
+    """Trade the numbers of each pair for its items, in order, and their basket counts."""
+    items = support.select("number", F.struct("item", "baskets"))
+    joined = pairs.join(items.toDF("item_a", "one"), "item_a").join(items.toDF("item_b", "other"), "item_b")
+    sides = {"a": F.least("one", "other"), "b": F.greatest("one", "other")}
+    columns = [sides[side][name].alias(f"{name}_{side}") for name in ("item", "baskets") for side in sides]
+    return joined.select(*columns, "baskets_both")
+
+
 def _pairs_with_large_baskets(contents: DataFrame, large: DataFrame, min_baskets: int, block_size: int) -> DataFrame:
     """Count pairs by prefix filtering, as set-similarity joins do.
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 from martwright.runtime import shuffle_width
 
@@ -43,12 +44,21 @@ def lookup(
     if fits_broadcast(dimension):
         return join_on(facts, F.broadcast(dimension), on, how, null_safe)
     spread = _spread_of_key(facts, on)
-    # A row's input partition is the same on every attempt, so a retried task salts it the same way.
-    salted = facts.withColumn(_SALT, F.spark_partition_id() % spread)
+    salted = facts.withColumn(_SALT, F.pmod(_scatter(facts, on), spread))
     copied = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), spread - 1)))
     return join_on(salted, copied, [*on, _SALT], how, null_safe).drop(_SALT)
 
 
+def _scatter(facts: DataFrame, on: Sequence[str]) -> Column:
+    """A number that varies among the rows of one key, but not between attempts as a random one would.
+
+    The first id-like column parts the rows of one input partition, and the partition parts exact
+    copies. Hashing all columns would force Spark to read them all.
+    """
+    ids = [field.name for field in facts.schema if isinstance(field.dataType, (IntegralType, StringType))]
+    return F.hash(F.spark_partition_id(), *[name for name in ids if name not in on][:1])
+
+
 def _spread_of_key(facts: DataFrame, on: Sequence[str]) -> Column:
     """Over how many tasks to spread a row's key. The sample steers only the layout, never the result."""
     tasks = shuffle_width(facts.sparkSession)

@@ -74,11 +74,13 @@ def apply_changes(stored: DataFrame, changes: DataFrame, key: Sequence[str], seq
     return merge_changes(stored, latest, key, [overwrite(stored.columns, is_newer)], insert=True)
 
 
-def snapshot_diff(old: DataFrame, new: DataFrame, key: Sequence[str], compared: Sequence[str]) -> DataFrame:
+def snapshot_diff(
+    old: DataFrame, new: DataFrame, key: Sequence[str], compared: Sequence[str], null_safe: bool = False
+) -> DataFrame:
     """The change feed between two states that each hold one row per key.
 
     Gives the key, ``change_type`` (I, U or D), and ``old_<name>`` and ``new_<name>`` for each
-    compared column. Null equals null, and unchanged rows are left out.
+    compared column. Unchanged rows are left out. Null equals null, in the key only if ``null_safe``.
     """
     before, after = F.col("_old"), F.col("_new")
     change_type = (
@@ -87,10 +89,11 @@ def snapshot_diff(old: DataFrame, new: DataFrame, key: Sequence[str], compared:
         .when(any_of(~before[name].eqNullSafe(after[name]) for name in compared), "U")
     )
     values = [row[name].alias(f"{side}_{name}") for name in compared for side, row in (("old", before), ("new", after))]
-    paired = _packed(old.select(*key, *compared), key, "_old").join(
-        _packed(new.select(*key, *compared), key, "_new"), list(key), "full"
-    )
-    return paired.select(*key, change_type.alias("change_type"), *values).where(F.col("change_type").isNotNull())
+    is_same_key = [before[name].eqNullSafe(after[name]) if null_safe else before[name] == after[name] for name in key]
+    row = F.struct(*key, *compared)
+    paired = old.select(row.alias("_old")).join(new.select(row.alias("_new")), is_same_key, "full")
+    keys = [F.coalesce(after[name], before[name]).alias(name) for name in key]
+    return paired.select(*keys, change_type.alias("change_type"), *values).where(F.col("change_type").isNotNull())
 
 
 def _packed(rows: DataFrame, key: Sequence[str], name: str) -> DataFrame:

@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.catalog import job
-from martwright.functions.dates import YEAR, date_key, day_of, month_name, week_key, weekday_name
+from martwright.functions.dates import OPEN_END, YEAR, date_key, day_of, month_name, week_key, weekday_name
+from martwright.functions.text import UNKNOWN_LABEL
 from martwright.operators.joins import lookup
 from martwright.operators.keys import UNKNOWN_KEY, resolve_key
 from martwright.operators.quality import Rule
 from martwright.operators.star import union_all
 from martwright.runtime import run_together
 from martwright.sources.feeds import PRODUCT_MASTER, STORE_MASTER, TILL_LINES, source_version
+from martwright.sources.literals import literal_rows
 from martwright.warehouse import TableSpec, Warehouse
 from martwright.warehouse.dimensions import load_members
 
@@ -52,8 +54,9 @@ def product_dimension_load(spark: SparkSession, source_dir: str, warehouse_dir:
 
 @job
 def date_dimension_build(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Extend ``dim_date`` to every day from the first to the last year with sales, and return it."""
-    return load_dates(Warehouse(spark, warehouse_dir), TILL_LINES.read(spark, source_dir).select("sold_at"))
+    """Extend ``dim_date`` to every day from the first to the last year with sales, and return its days."""
+    dates = load_dates(Warehouse(spark, warehouse_dir), TILL_LINES.read(spark, source_dir).select("sold_at"))
+    return dates.where(F.col("date_key") != UNKNOWN_KEY)
 
 
 def calendar(*moments: DataFrame) -> DataFrame:
@@ -72,10 +75,17 @@ def calendar(*moments: DataFrame) -> DataFrame:
     )
 
 
+def with_unknown_date(days: DataFrame) -> DataFrame:
+    """Add to a :func:`calendar` the member for dates that are unknown or have not come yet."""
+    member = {"date_key": UNKNOWN_KEY, "full_date": OPEN_END, "quarter": 0, "year": 0, "week_key": UNKNOWN_KEY}
+    labels = {"day_of_week": UNKNOWN_LABEL, "month_name": UNKNOWN_LABEL}
+    return days.unionByName(literal_rows(days.sparkSession, [{**member, **labels}], DIM_DATE.schema))
+
+
 def load_dates(warehouse: Warehouse, *moments: DataFrame, load_id: str | None = None) -> DataFrame:
     """Add the missing days of :func:`calendar` to the stored date dimension and return it."""
     dates = warehouse.table(DIM_DATE)
-    dates.append_new(calendar(*moments), load_id)
+    dates.append_new(with_unknown_date(calendar(*moments)), load_id)
     return dates.read()
 
 

@@ -16,7 +16,7 @@ from martwright.plans.sales.daily_facts import load_sales_transactions
 from martwright.runtime import run_together
 from martwright.sources import feeds
 from martwright.warehouse import StoredTable, Warehouse
-from martwright.warehouse.tables import INSERT, MERGE
+from martwright.warehouse.history import INSERT, MERGE
 
 _FACT_FEEDS = (feeds.TILL_LINES, feeds.STOCK_MOVES, feeds.ORDER_EVENTS, feeds.ATTENDANCE_SCANS, feeds.PROMO_CALENDAR)
 

@@ -113,7 +113,7 @@ def _fact_spec(name: str, details: Mapping[str, str]) -> TableSpec:
         "order_status string NOT NULL",
         *[f"{milestone}_seq bigint" for milestone in ORDER_PROCESS.names],
     ]
-    return TableSpec(name, "one order, from placement to delivery", ", ".join(columns), key=("order_id",))
+    return TableSpec(name, "one order, from placement to delivery", ", ".join(columns), ("order_id",), verify_key=True)
 
 
 def _waiting_spec(name: str) -> TableSpec:

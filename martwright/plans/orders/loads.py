@@ -17,7 +17,7 @@ from martwright.plans.orders.process import DATE_KEYS, MESSAGE_RULES
 from martwright.sources.feeds import ORDER_EVENTS
 from martwright.warehouse import Load, StoredTable, TableSpec, Warehouse
 from martwright.warehouse.dimensions import overwrite_changed
-from martwright.warehouse.tables import INSERT, MERGE
+from martwright.warehouse.history import INSERT, MERGE
 
 STATE = ("order_status", *DATE_KEYS.values())
 

@@ -19,6 +19,7 @@ from martwright.plans.dimensions.shared import (
     calendar,
     load_products_and_stores,
     with_keys,
+    with_unknown_date,
 )
 from martwright.plans.sales.lines import MEASURES, sale_date_key
 from martwright.runtime import materialize, run_together
@@ -59,11 +60,10 @@ def star_schema_build(spark: SparkSession, source_dir: str, warehouse_dir: str |
     warehouse = Warehouse(spark, warehouse_dir)
     lines = TILL_LINES.read(spark, source_dir)
     dates, fact = warehouse.table(DIM_DATE), warehouse.table(FACT_SALES)
-    products, stores, _ = run_together(
+    products, stores = run_together(
         spark,
         lambda: replace_members(warehouse.table(DIM_PRODUCT), PRODUCT_MASTER.read(spark, source_dir)),
         lambda: replace_members(warehouse.table(DIM_STORE), STORE_MASTER.read(spark, source_dir)),
-        lambda: dates.replace(calendar(lines.select("sold_at"))),
     )
     keyed = with_keys(lines, products, stores)
 
@@ -71,7 +71,12 @@ def star_schema_build(spark: SparkSession, source_dir: str, warehouse_dir: str |
         fact.replace(daily_sales(keyed))
         overflows_of(fact).replace(fact.read().where(F.isnotnull("overflow")))
 
-    run_together(spark, write_fact, lambda: quarantine_of(fact).replace(_rejected_lines(keyed)))
+    run_together(
+        spark,
+        lambda: dates.replace(with_unknown_date(calendar(lines.select("sold_at")))),
+        write_fact,
+        lambda: quarantine_of(fact).replace(_rejected_lines(keyed)),
+    )
     return star_report(fact.read(), dates.read(), products, stores)
 
 

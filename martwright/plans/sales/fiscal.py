@@ -12,7 +12,7 @@ from martwright.functions.columns import total
 from martwright.functions.money import TOTAL, ratio, revenue
 from martwright.operators.ordering import band_number
 from martwright.operators.star import star_query
-from martwright.plans.dimensions.shared import load_dates
+from martwright.plans.dimensions.shared import date_dimension_build
 from martwright.plans.sales.lines import MEASURES, sale_date_key
 from martwright.runtime import materialize, run_together
 from martwright.sources.feeds import TILL_LINES
@@ -34,17 +34,16 @@ DIM_FISCAL_DATE = TableSpec(
 def fiscal_period_sales(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the 4-4-5 fiscal calendar, and report the sales of each period, also per week so that periods compare."""
     warehouse = Warehouse(spark, warehouse_dir)
-    lines = TILL_LINES.read(spark, source_dir)
     fiscal_dates = warehouse.table(DIM_FISCAL_DATE)
     per_day = (
-        TILL_LINES.once(lines, sale_date_key(), *MEASURES)
+        TILL_LINES.read_once(spark, source_dir, sale_date_key(), *MEASURES)
         .groupBy("date_key")
         .agg(total("quantity_sold").alias("units"), revenue().alias("revenue"))
     )
     days, _ = run_together(
         spark,
         lambda: materialize(per_day),
-        lambda: fiscal_dates.append_new(with_fiscal_calendar(load_dates(warehouse, lines.select("sold_at")))),
+        lambda: fiscal_dates.append_new(with_fiscal_calendar(date_dimension_build(spark, source_dir, warehouse.root))),
     )
     sums = {"units": "units", "revenue": "revenue"}
     periods = star_query(days, {"date_key": fiscal_dates.read()}, DIM_FISCAL_DATE.attributes, sums)

@@ -43,9 +43,10 @@ FACT_AUDITED_LINES = line_fact_spec("fact_sales_line_audited", "audit_key bigint
 
 @job
 def fact_key_resolution(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Swap the codes of every line for dense surrogate keys, with the unknown member for codes that match nothing.
+    """Swap the codes of every line for surrogate keys, with the unknown member for codes that match nothing.
 
-    No line is lost. The codes that need attention are stored in :data:`UNRESOLVED_CODES`.
+    Members that have no key yet are numbered without gaps in the order of their codes. No line is
+    lost. The codes that need attention are stored in :data:`UNRESOLVED_CODES`.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     products, stores = load_products_and_stores(warehouse, source_dir, dense=True)

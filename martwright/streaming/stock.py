@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.catalog import follows, job
-from martwright.functions.dates import month_key
+from martwright.functions.dates import date_key, month_key
 from martwright.plans.inventory.ledger import PAIR, balance_changes
 from martwright.sources.feeds import STOCK_MOVES
 from martwright.sources.landing import replay
@@ -22,12 +22,12 @@ STOCK_BALANCES = TableSpec(
 APPLIED_MOVES = TableSpec(
     name="stock_balances_moves",
     grain="one stock move that the balances include",
-    columns="""move_id bigint NOT NULL, move_date date NOT NULL, posted_date date NOT NULL,
+    columns="""move_id bigint NOT NULL, move_date date NOT NULL, posted_date_key int NOT NULL,
         product_code string NOT NULL, store_code string NOT NULL, move_type string NOT NULL, quantity int,
         posted_month_key int NOT NULL""",
     key=("move_id",),
     partition_by="posted_month_key",
-    search_by="posted_date",
+    search_by="posted_date_key",
 )
 
 
@@ -45,8 +45,9 @@ def keep_stock_balances(warehouse: Warehouse, moves: DataFrame, every: str | Non
     balances, ledger = warehouse.table(STOCK_BALANCES), warehouse.table(APPLIED_MOVES)
 
     def apply_batch(batch: DataFrame, load_id: str) -> None:
-        new_moves = first_sightings(ledger, batch.withColumn("posted_month_key", month_key("posted_date")), load_id)
+        new_moves = first_sightings(ledger, batch, load_id)
         changes = {**balance_changes(), "move_count": F.lit(1), "last_move_date": F.col("move_date")}
         add_to_totals(balances, new_moves.withColumns(changes), load_id, folds={"last_move_date": F.max})
 
-    return start_stream(moves, balances, apply_batch, every)
+    posted = {"posted_date_key": date_key("posted_date"), "posted_month_key": month_key("posted_date")}
+    return start_stream(moves.withColumns(posted).select(APPLIED_MOVES.names), balances, apply_batch, every)

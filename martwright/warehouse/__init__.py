@@ -1,6 +1,7 @@
 """Stored tables on plain Parquet, and the loaders that keep them up to date."""
 
+from martwright.warehouse.history import Load
 from martwright.warehouse.spec import TableSpec, quarantine_spec
-from martwright.warehouse.tables import DELETED, Load, StoredTable, Warehouse
+from martwright.warehouse.tables import DELETED, StoredTable, Warehouse
 
 __all__ = ["DELETED", "Load", "StoredTable", "TableSpec", "Warehouse", "quarantine_spec"]

@@ -22,8 +22,8 @@ class TableSpec:
         verify_key: Whether each load is tested for repeated keys, at the price of a shuffle of them.
         surrogate_key: The column whose highest value is remembered, so that no key is given twice.
         partition_by: The column that divides the table into folders, which filters on it can skip.
-        search_by: A day column on which two rows of one key always agree. A new batch is compared
-            only with the stored rows of its own days, and Parquet skips the files of all others.
+        search_by: A date key on which two rows of one key always agree. A new batch is compared
+            only with the stored rows of its own days, and the loads of other days are not opened.
         rebalance: Whether a partitioned load is regrouped first, which joins small partitions and
             splits large ones into evenly sized files. A load into one partition does not need it.
         rows_per_file: The most rows that one file may hold.

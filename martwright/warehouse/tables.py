@@ -11,11 +11,9 @@ names, a replay is recognised by its load id, and every earlier state stays read
 one writer at a time.
 """
 
-import json
 import re
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
 from datetime import datetime, timezone
 from functools import partial
 
@@ -24,45 +22,33 @@ from pyspark.sql import functions as F
 
 from martwright import files
 from martwright.functions.columns import is_among
-from martwright.operators.joins import fits_broadcast, join_on
+from martwright.operators.joins import fits_broadcast, join_on, lookup
 from martwright.operators.merge import latest_per_key, snapshot_diff
 from martwright.operators.quality import DataQualityError, repeated_keys, require_none
-from martwright.runtime import run_together, scratch_folder
+from martwright.runtime import materialize, run_together, scratch_folder
+from martwright.warehouse.history import (
+    INSERT,
+    MERGE,
+    REPLACE,
+    REWRITE,
+    Load,
+    LoadHistory,
+    read_histories,
+    split_at_first_merge,
+)
 from martwright.warehouse.spec import TableSpec
 
-REPLACE, REWRITE, INSERT, MERGE = "REPLACE", "REWRITE", "INSERT", "MERGE"
 DELETED = "_deleted"
 # A table is rewritten once it has had this many merges and they have written as many rows as it
 # had before them. Reading stays cheap, and rewrites never cost more than twice what the merges did.
 MERGES_BEFORE_REWRITE = 16
 _LOAD = "_load"
 _HISTORY = "load_history"
-_HISTORY_COLUMNS = """table_name string, version int, load_id string, operation string,
-    rows_written bigint, rows_deleted bigint, finished_at timestamp, grain string"""
 
 # Sees the rows of a load once they are written, and raises to keep them from being published.
 Audit = Callable[[DataFrame], None]
 
 
-@dataclass(frozen=True)
-class Load:
-    """One row of the load history. It repeats the table's declaration, so that a reader needs only the name."""
-
-    table_name: str
-    version: int
-    load_id: str
-    operation: str
-    rows_written: int
-    rows_deleted: int
-    highest_key: int
-    folder: str
-    finished_at: str
-    grain: str
-    columns: str
-    key: list[str]
-    partition_by: str | None
-
-
 class Warehouse:
     """A folder of tables. Without ``root`` it is a new one in the cluster's shared scratch space."""
 
@@ -84,7 +70,7 @@ class Warehouse:
 
     def open(self, name: str) -> "StoredTable":
         """A table to read or compact, as its last load declared it. Loaders use :meth:`table`."""
-        loads = self.table(TableSpec(name, grain="", columns="")).loads()
+        loads = LoadHistory(self.spark, self.path(_HISTORY, name)).loads()
         if not loads:
             raise LookupError(f"there is no table {name} in {self.root}")
         last = loads[-1]
@@ -98,9 +84,7 @@ class Warehouse:
 
     def history(self) -> DataFrame:
         """One row per published load of any table."""
-        if not files.exists(self.spark, self.path(_HISTORY)):
-            return self.spark.createDataFrame([], _HISTORY_COLUMNS)
-        return self.spark.read.json(self.path(_HISTORY), _HISTORY_COLUMNS, recursiveFileLookup=True)
+        return read_histories(self.spark, self.path(_HISTORY))
 
 
 class StoredTable:
@@ -113,19 +97,15 @@ class StoredTable:
         self.warehouse = warehouse
         self.spark = warehouse.spark
         self.spec = spec
-        self._known_loads: list[Load] = []
+        self._history = LoadHistory(self.spark, warehouse.path(_HISTORY, spec.name))
 
     def loads(self) -> list[Load]:
         """The table's published loads, oldest first."""
-        loads = list(self._known_loads)
-        while files.exists(self.spark, path := self._history_path(len(loads) + 1)):
-            loads.append(Load(**json.loads(files.read_text(self.spark, path))))
-        self._known_loads = loads
-        return loads
+        return self._history.loads()
 
     def find_load(self, load_id: str | None) -> Load | None:
         """The published load of that id, unless there is none or the table was replaced after it."""
-        return next((load for load in _from_last(self.loads(), REPLACE) if load.load_id == load_id), None)
+        return self._history.find(load_id)
 
     def load_of_version(self, version: int) -> Load:
         """The load that made a version of the table, counted from 1."""
@@ -140,17 +120,11 @@ class StoredTable:
 
     def empty(self) -> DataFrame:
         """The table's columns, without rows."""
-        return self.spark.read.schema(self.spec.columns).parquet().limit(0)
+        return self._current([])
 
     def read(self, as_of: Load | None = None) -> DataFrame:
         """The table as it is now, or as it was after an earlier load."""
-        bulk, merges = _split_at_first_merge(self._loads_in_force(as_of.version if as_of else None))
-        if not merges:
-            return self._visible(self._scan(bulk))
-        # The bulk of the table is only filtered by the merged keys; it is never aggregated.
-        merged = self._scan(merges)
-        untouched = self._join(self._scan(bulk), merged.select(*self.spec.key), "anti")
-        return self._visible(untouched.unionByName(self._settled(merged, merges)))
+        return self._current(self._history.in_force(as_of.version if as_of else None))
 
     def read_matching(self, keys: DataFrame, before: str | None = None) -> DataFrame:
         """The current rows that agree with a row of ``keys``, which holds some or all key columns.
@@ -159,35 +133,43 @@ class StoredTable:
         table, the rows are read as they were before it, so the restart sees what that run saw.
         """
         own = self.find_load(before)
-        return self._matching(keys, own.version - 1 if own else None)
+        return self._matching(keys, self._history.in_force(own.version - 1 if own else None))
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The current rows of the partitions and ``search_by`` days that ``rows`` fall into.
 
         Only the list of those days is collected, which the calendar bounds.
         """
-        stored = self.read()
-        if columns := [name for name in (self.spec.partition_by, self.spec.search_by) if name]:
-            touched = rows.select(*columns).distinct().collect()
-            for name in columns:
-                stored = stored.where(is_among(name, {row[name] for row in touched}))
+        spec, loads = self.spec, self._history.in_force()
+        columns = [name for name in (spec.partition_by, spec.search_by) if name]
+        touched = rows.select(*columns).distinct().collect() if columns else []
+        values = {name: {row[name] for row in touched} for name in columns}
+        if spec.search_by and all(load.operation != MERGE for load in loads):
+            loads = [load for load in loads if load.may_hold(values[spec.search_by])]
+        stored = self._current(loads)
+        for name in columns:
+            stored = stored.where(is_among(name, values[name]))
         return stored
 
     def read_load(self, load: Load) -> DataFrame:
         """The rows that one load wrote."""
-        return self._visible(self._scan([load]))
+        return self._current([load])
 
     def read_changes(self, load: Load, compared: Sequence[str] | None = None) -> DataFrame:
-        """What one load did to a table with a filled key, as a :func:`martwright.operators.merge.snapshot_diff`.
+        """What one load did to a table that has a key, as a :func:`martwright.operators.merge.snapshot_diff`.
 
         Unless the load replaced the table, only the keys that it wrote are looked at. By default
-        all attributes are ``compared``.
+        all other columns are ``compared``.
         """
-        keys = self._scan([load])
+        spec, earlier = self.spec, self._history.in_force(load.version - 1)
+        if not spec.key:
+            raise ValueError(f"{spec.name} has no key by which to pair its rows")
         if load.operation in (REPLACE, REWRITE):
-            keys = self._scan(self._loads_in_force(load.version - 1))
-        before = self._matching(keys.select(*self.spec.key), load.version - 1)
-        return snapshot_diff(before, self.read_load(load), self.spec.key, compared or self.spec.attributes)
+            before = self._current(earlier)
+        else:
+            before = self._matching(self._scan([load]).select(*spec.key), earlier)
+        compared = compared or [name for name in spec.names if name not in spec.key]
+        return snapshot_diff(before, self.read_load(load), spec.key, compared, spec.may_be_null(spec.key))
 
     def replace(self, rows: DataFrame, load_id: str | None = None, audit: Audit | None = None) -> Load:
         """Make ``rows`` the whole table."""
@@ -207,7 +189,7 @@ class StoredTable:
             incoming, stored = rows.select(*self.spec.key), self.read_near(rows).select(*self.spec.key)
             if not fits_broadcast(stored) and fits_broadcast(incoming):
                 # A small batch is sent to the stored keys, so only the few that it repeats are shuffled.
-                stored = self._join(stored, F.broadcast(incoming), "semi")
+                stored = self._join(stored, materialize(incoming), "semi")
             rows = self._join(rows, stored, "anti")
         return self.append(rows, load_id)
 
@@ -217,7 +199,7 @@ class StoredTable:
         A row that is true in the optional column :data:`DELETED` removes its key instead.
         """
         load = self._load(MERGE, rows, load_id)
-        bulk, merges = _split_at_first_merge(self._loads_in_force())
+        bulk, merges = split_at_first_merge(self._history.in_force())
         if len(merges) >= MERGES_BEFORE_REWRITE and _row_count(merges) >= _row_count(bulk):
             self.rewrite(self.read())
         return load
@@ -225,54 +207,56 @@ class StoredTable:
     def _load(self, operation: str, rows: DataFrame, load_id: str | None, audit: Audit | None = None) -> Load:
         if published := self.find_load(load_id):
             return published
-        version = len(self.loads()) + 1
+        spec, version = self.spec, len(self.loads()) + 1
         folder = f"{version:06d}-{uuid.uuid4().hex[:8]}"
-        counts = self._write(rows, folder)
         load = Load(
-            table_name=self.spec.name,
+            **self._write(rows, folder),
+            table_name=spec.name,
             version=version,
             load_id=load_id or folder,
             operation=operation,
-            rows_written=counts["rows_written"],
-            rows_deleted=counts["rows_deleted"],
-            highest_key=counts["highest_key"],
             folder=folder,
             finished_at=datetime.now(timezone.utc).isoformat(),
-            grain=self.spec.grain,
-            columns=self.spec.columns,
-            key=list(self.spec.key),
-            partition_by=self.spec.partition_by,
+            grain=spec.grain,
+            columns=spec.columns,
+            key=list(spec.key),
+            partition_by=spec.partition_by,
         )
-        self._audit(load, counts, audit)
-        files.create_text(self.spark, self._history_path(version), json.dumps(asdict(load)))
-        self._known_loads = [*self._known_loads[: version - 1], load]
+        self._audit(load, audit)
+        self._history.publish(load)
         return load
 
-    def _write(self, rows: DataFrame, folder: str) -> dict[str, int]:
-        """Write a load's folder, counting its rows and nulls on the way."""
+    def _write(self, rows: DataFrame, folder: str) -> dict[str, int | None]:
+        """Write a load's folder. Its figures for the history, and its nulls, are counted on the way."""
         spec = self.spec
         typed = [f"CAST(`{name}` AS {spec.schema[name].dataType.simpleString()}) AS `{name}`" for name in spec.names]
         flags, deleted = ([DELETED], f"({DELETED} IS TRUE)") if DELETED in rows.columns else ([], "FALSE")
-        counts = [
-            f"count_if(NOT {deleted}) AS rows_written",
-            f"count_if({deleted}) AS rows_deleted",
-            f"greatest(max({spec.surrogate_key or 0}), 0) AS highest_key",
-            *[f"count_if(NOT {deleted} AND `{name}` IS NULL) AS `null {name}`" for name in spec.required],
-        ]
+        figures = {
+            "rows_written": f"count_if(NOT {deleted})",
+            "rows_deleted": f"count_if({deleted})",
+            "highest_key": f"greatest(max({spec.surrogate_key or 0}), 0)",
+            "first_date_key": f"min({spec.search_by or 'NULL'})",
+            "last_date_key": f"max({spec.search_by or 'NULL'})",
+        }
+        null_counts = {f"null {name}": f"count_if(NOT {deleted} AND `{name}` IS NULL)" for name in spec.required}
+        measures = [F.expr(f"{measure} AS `{name}`") for name, measure in {**figures, **null_counts}.items()]
+
         rows = rows.selectExpr(*typed, *flags)
         if spec.partition_by and spec.rebalance:
             rows = rows.hint("rebalance", spec.partition_by)
         observation = Observation()
-        writer = rows.observe(observation, *map(F.expr, counts)).write
+        writer = rows.observe(observation, *measures).write
         if spec.rows_per_file:
             writer = writer.option("maxRecordsPerFile", spec.rows_per_file)
         writer.parquet(self._folder_path(folder), partitionBy=spec.partition_by)
-        return observation.get
 
-    def _audit(self, load: Load, counts: dict[str, int], audit: Audit | None) -> None:
-        spec = self.spec
-        if nulls := {name: counts[f"null {name}"] for name in spec.required if counts[f"null {name}"]}:
+        counts = observation.get
+        if nulls := {name: counts[name] for name in null_counts if counts[name]}:
             raise DataQualityError(f"{spec.name} has nulls in required columns: {nulls}")
+        return {name: counts[name] for name in figures}
+
+    def _audit(self, load: Load, audit: Audit | None) -> None:
+        spec = self.spec
         checks = dict(spec.checks)
         if spec.verify_key:
             checks[f"breaks its grain of {spec.grain}"] = partial(repeated_keys, key=spec.key)
@@ -284,25 +268,31 @@ class StoredTable:
             steps.append(partial(audit, self.read_load(load)))
         run_together(self.spark, *steps)
 
-    def _loads_in_force(self, version: int | None = None) -> list[Load]:
-        """The loads whose rows make up the table, now or at an earlier version."""
-        loads = _from_last(self.loads()[:version], REPLACE, REWRITE)
-        return [load for load in loads if _row_count([load])]
+    def _current(self, loads: list[Load]) -> DataFrame:
+        bulk, merges = split_at_first_merge(loads)
+        if not merges:
+            return self._visible(self._scan(bulk))
+        # The bulk of the table is only filtered by the merged keys; it is never aggregated.
+        merged = self._scan(merges)
+        untouched = self._join(self._scan(bulk), merged.select(*self.spec.key), "anti")
+        return self._visible(untouched.unionByName(self._settled(merged, merges)))
 
-    def _matching(self, keys: DataFrame, version: int | None) -> DataFrame:
-        loads = self._loads_in_force(version)
+    def _matching(self, keys: DataFrame, loads: list[Load]) -> DataFrame:
         if not loads:
             return self.empty()
-        return self._visible(self._settled(self._join(self._scan(loads), keys.distinct(), "semi"), loads))
-
-    def _scan(self, loads: Sequence[Load]) -> DataFrame:
-        columns = f"{self.spec.columns}, {DELETED} boolean, {_LOAD} string"
-        paths = [self._folder_path(load.folder) for load in loads if _row_count([load])]
+        # A part of the key, such as the customer of a change log, can be hot. The whole key cannot.
+        join = join_on if set(keys.columns) == set(self.spec.key) else lookup
+        found = join(self._scan(loads), keys.distinct(), keys.columns, "semi", self.spec.may_be_null(keys.columns))
+        return self._visible(self._settled(found, loads))
+
+    def _scan(self, loads: list[Load]) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.spec.columns}, {DELETED} boolean, {_LOAD} string")
+        paths = [self._folder_path(load.folder) for load in loads if load.row_count]
         if not paths:
-            return self.spark.read.schema(columns).parquet().limit(0)
-        return self.spark.read.schema(columns).option("basePath", self.warehouse.path(self.spec.name)).parquet(*paths)
+            return reader.parquet().limit(0)
+        return reader.option("basePath", self.warehouse.path(self.spec.name)).parquet(*paths)
 
-    def _settled(self, scanned: DataFrame, loads: Sequence[Load]) -> DataFrame:
+    def _settled(self, scanned: DataFrame, loads: list[Load]) -> DataFrame:
         """Of each key, the row of the latest load."""
         if not any(load.operation == MERGE for load in loads[1:]):
             return scanned
@@ -318,21 +308,6 @@ class StoredTable:
     def _folder_path(self, folder: str) -> str:
         return self.warehouse.path(self.spec.name, f"{_LOAD}={folder}")
 
-    def _history_path(self, version: int) -> str:
-        return self.warehouse.path(_HISTORY, self.spec.name, f"{version:06d}.json")
-
-
-def _from_last(loads: list[Load], *operations: str) -> list[Load]:
-    """The loads from the last one of the given kinds onwards, or all if there is none."""
-    start = max((index for index, load in enumerate(loads) if load.operation in operations), default=0)
-    return loads[start:]
-
-
-def _split_at_first_merge(loads: list[Load]) -> tuple[list[Load], list[Load]]:
-    """The loads that only added rows, and the rest from the first that may have superseded some."""
-    first = next((index for index, load in enumerate(loads) if index and load.operation == MERGE), len(loads))
-    return loads[:first], loads[first:]
-
 
-def _row_count(loads: Sequence[Load]) -> int:
-    return sum(load.rows_written + load.rows_deleted for load in loads)
+def _row_count(loads: list[Load]) -> int:
+    return sum(load.row_count for load in loads)

@@ -16,9 +16,9 @@ FACT_ROWS = 48_000
 TASKS = 8
 
 
-def facts_with_hot_key(spark, hot_key):
+def facts_with_hot_key(spark, hot_key, splits=48):
     key = f"IF(id % 3 = 0, {hot_key}, id % 5000) AS key"
-    return spark.range(0, FACT_ROWS, numPartitions=48).selectExpr("id", key, "CAST(id % 700 AS INT) AS day")
+    return spark.range(0, FACT_ROWS, numPartitions=splits).selectExpr("id", key, "CAST(id % 700 AS INT) AS day")
 
 
 def largest_task(rows):
@@ -26,9 +26,14 @@ def largest_task(rows):
     return max(Counter(row.task for row in rows.withColumn("task", F.spark_partition_id()).collect()).values())
 
 
-@pytest.mark.parametrize("hot_key", ["7", "NULL"])
-def test_a_lookup_spreads_a_hot_key_over_tasks(spark, as_if_large, hot_key):
-    facts, dimension = facts_with_hot_key(spark, hot_key), spark.range(4000).selectExpr("id AS key", "-id AS value")
+@pytest.mark.parametrize(
+    ("hot_key", "splits", "columns"),
+    [("7", 48, "*"), ("NULL", 48, "*"), ("7", 1, "*"), ("7", 48, "key")],
+    ids=["a value", "null", "all in one split", "exact copies"],
+)
+def test_a_lookup_spreads_a_hot_key_over_tasks(spark, as_if_large, hot_key, splits, columns):
+    facts = facts_with_hot_key(spark, hot_key, splits).select(columns)
+    dimension = spark.range(4000).selectExpr("id AS key", "-id AS value")
 
     assert largest_task(facts.join(dimension, "key", "left")) > FACT_ROWS / 3
     assert largest_task(lookup(facts, dimension, ["key"])) < 2 * FACT_ROWS / TASKS

@@ -98,6 +98,13 @@ def test_append_new_finds_stored_keys_at_any_size(spark, warehouse, configure, b
     assert rows_of(table.read_load(table.append_new(batch))) == [(9001, 1, 1)]
 
 
+def test_the_loads_of_other_days_are_not_opened(warehouse, rows):
+    table = warehouse.table(replace(THINGS, search_by="id"))
+    loads = [table.append(rows((day, "a"), (day + 1, "b"))) for day in (20260601, 20260611, 20260621)]
+
+    assert set(table.read_near(rows((20260612, "c"))).inputFiles()) == set(table.read_load(loads[1]).inputFiles())
+
+
 def test_the_second_of_two_writers_of_one_version_fails(warehouse, things, rows):
     def overtake(_written):
         warehouse.table(THINGS).append(rows((1, "faster")))
@@ -129,6 +136,7 @@ def test_the_key_of_a_removed_member_is_never_given_again(warehouse, stores):
 
     assert first["a"] == second["a"] == third["a"]
     assert "b" not in second and third["c"] not in first.values()
+    assert rows_of(dimension.read_changes(dimension.loads()[1]).select("store_code", "change_type")) == [("b", "D")]
 
 
 @pytest.mark.parametrize("codes", [["a", "a"], ["a", None]])
