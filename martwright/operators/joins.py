@@ -44,7 +44,7 @@ def lookup(
     if fits_broadcast(dimension):
         return join_on(facts, F.broadcast(dimension), on, how, null_safe)
     spread = _spread_of_key(facts, on)
-    salted = facts.withColumn(_SALT, F.pmod(_scatter(facts, on), spread))
+    salted = facts.withColumn(_SALT, F.pmod(_scatter(facts, on), spread).cast("int"))
     copied = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), spread - 1)))
     return join_on(salted, copied, [*on, _SALT], how, null_safe).drop(_SALT)
 
@@ -56,7 +56,8 @@ def _scatter(facts: DataFrame, on: Sequence[str]) -> Column:
     copies. Hashing all columns would force Spark to read them all.
     """
     ids = [field.name for field in facts.schema if isinstance(field.dataType, (IntegralType, StringType))]
-    return F.hash(F.spark_partition_id(), *[name for name in ids if name not in on][:1])
+    row_hash = next((F.hash(name) for name in ids if name not in on), F.lit(0))
+    return row_hash.cast("long") + F.spark_partition_id()
 
 
 def _spread_of_key(facts: DataFrame, on: Sequence[str]) -> Column:

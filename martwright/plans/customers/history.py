@@ -10,6 +10,7 @@ from martwright.catalog import job
 from martwright.functions.dates import MONTH
 from martwright.functions.money import ratio
 from martwright.operators import scd
+from martwright.operators.merge import latest_per_key
 from martwright.operators.periodic import periodic_snapshot
 from martwright.plans.customers.changes import customer_timeline, read_timeline, yearly_changes
 from martwright.sources.feeds import CUSTOMER_FEED
@@ -50,7 +51,7 @@ class CustomerHistory:
         self.change_log = warehouse.table(
             TableSpec(
                 name=f"{name}_changes",
-                grain="one change of one customer, as it was received",
+                grain="the last change of one customer and effective date in one load",
                 columns=f"""change_seq bigint NOT NULL, customer_key bigint NOT NULL, op string NOT NULL,
                     effective_date date NOT NULL, {_as_text_columns(tracked)}""",
             )
@@ -62,7 +63,9 @@ class CustomerHistory:
 
     def merge(self, changes: DataFrame, load_id: str) -> Load:
         """Merge one batch in. Late and backdated changes split or join the stored versions."""
-        return merge_history(self.dimension, self.change_log, changes, self._versions, load_id)
+        logged = changes.select(self.change_log.spec.names)
+        counted = latest_per_key(logged, ["customer_key", "effective_date"], "change_seq")
+        return merge_history(self.dimension, self.change_log, counted, self._versions, load_id)
 
     def _versions(self, changes: DataFrame) -> DataFrame:
         return scd.versions(customer_timeline(changes, *self._tracked), "customer_key", self._tracked)

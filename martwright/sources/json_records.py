@@ -18,6 +18,9 @@ def parse_json_records(rows: DataFrame, text: str, fields: Mapping[str, str]) ->
     state is ``missing`` for null text, ``malformed`` unless the text is exactly one JSON object,
     ``rescued`` if a field holds a value of another type (that field is null, the others are
     kept), and ``ok`` otherwise. A field that older records lack is simply null.
+
+    What Spark's parser refuses counts as malformed too: over 1,000 digits or levels, a name of
+    over 50,000 characters, or an object that repeats a name inside a declared field.
     """
     # Spark stops reading after the first value and would miss trailing junk. So the text goes into
     # a list that closes with a seal of its own hash: it is whole only if the seal comes second.

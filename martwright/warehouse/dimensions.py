@@ -80,7 +80,7 @@ def merge_history(
     """Merge a batch of changes into a type 2 dimension whose key is a durable key and ``valid_from``.
 
     The versions alone do not say enough to place a backdated change: one that altered nothing when
-    it came can start a version once an earlier change turns up. So all changes are kept in
+    it came can start a version once an earlier change turns up. So the changes are kept in
     ``change_log``, and the history of each touched key is derived afresh from there. Surviving
     versions keep their surrogate keys, vanished ones are deleted, and other keys are not written.
     """
