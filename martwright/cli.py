@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.catalog import Job, all_jobs, all_streams, summary
+from martwright.operators.quality import DataQualityError
 from martwright.session import build_session
 from martwright.sources.landing import watch
-from martwright.warehouse import Warehouse
+from martwright.warehouse import NotStoredError, Warehouse
 from martwright.warehouse.compaction import COMPACTIONS, compact
 
 # How the text of an option becomes the value of a job's parameter, by the type of its default.
@@ -25,7 +26,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.command == "list":
         _print_catalog()
         return
-    result = options.action(SparkSession.getActiveSession() or build_session(options.master), options)
+    try:
+        result = options.action(SparkSession.getActiveSession() or build_session(options.master), options)
+    except (DataQualityError, NotStoredError) as refusal:
+        raise SystemExit(f"martwright: {refusal}") from refusal
     if options.output:
         result.write.parquet(options.output)
     else:

@@ -13,7 +13,7 @@ from martwright.operators.ordering import running_totals, with_sorted_position
 from martwright.operators.star import union_all
 from martwright.runtime import materialize, run_together
 
-SAMPLE_ROWS = 20_000
+SAMPLE_ROWS_PER_RANK = 64
 MAX_RANK_BITS = 10
 
 
@@ -30,13 +30,11 @@ def cluster(
         raise ValueError("at least one partition and one column are needed")
     bits = min(math.ceil(math.log2(partitions) / len(by)) + 3, MAX_RANK_BITS, 63 // len(by))
     columns = [_zone_free(rows, name) for name in by]
-    sample = rows.select(*columns).sample(min(SAMPLE_ROWS / max(row_count, 1), 1.0), seed=0).collect()
+    sample = rows.sample(min(SAMPLE_ROWS_PER_RANK * 2**bits / max(row_count, 1), 1.0), seed=0)
     ranked, curve = rows, F.lit(0).cast("long")
-    for index, column in enumerate(columns):
-        values = sorted(row[index] for row in sample if row[index] is not None)
-        if not values:
+    for index, (column, quantiles) in enumerate(zip(columns, _quantiles(sample, columns, 2**bits))):
+        if not quantiles:
             continue
-        quantiles = [values[len(values) * rank >> bits] for rank in range(1, 2**bits)]
         prepared = ranked.withColumns({"_quantiles": F.lit(quantiles), "_value": column})
         ranked = with_sorted_position(prepared, f"_rank_{index}", "_quantiles", "_value", len(quantiles))
         for bit in range(bits):
@@ -76,6 +74,16 @@ def skipping_profile(layouts: Mapping[str, DataFrame], value: ColumnOrName) -> D
     )
 
 
+def _quantiles(sample: DataFrame, columns: Sequence[Column], ranks: int) -> Sequence[list]:
+    """For each column, the values that cut a small sample into ``ranks`` parts. Spark's own take no text."""
+    ordered = sample.agg(*[F.sort_array(F.collect_list(column)).alias(f"_{n}") for n, column in enumerate(columns)])
+    cuts = [
+        f"array_compact(transform(sequence(1, {ranks - 1}), cut -> get({name}, size({name}) * cut div {ranks})))"
+        for name in ordered.columns
+    ]
+    return ordered.selectExpr(*cuts).first()
+
+
 def _file_extents(stored: DataFrame, value: Column) -> DataFrame:
     cells = stored.select(F.input_file_name().alias("file"), value)
     return cells.groupBy("file").agg(

@@ -23,7 +23,7 @@ _log = logging.getLogger(__name__)
 
 @job
 def stock_on_hand_at_week(spark: SparkSession, source_dir: str, week: int = REPORT_WEEK) -> DataFrame:
-    """The stock on hand of every product name at the end of the ISO week ``week`` (yyyyww), over all stores."""
+    """The stock on hand of every product name at the end of one ISO ``week`` (yyyyww), over all stores."""
     _, sunday = week_days(week)
     moves = in_listed_stores(STOCK_MOVES.read(spark, source_dir).where(F.col("move_date") <= sunday), source_dir)
     closing = (

@@ -123,7 +123,7 @@ def load_inventory_snapshot(
 def inventory_week_append(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, week: int = REPORT_WEEK
 ) -> DataFrame:
-    """The Sunday job: append the ISO week ``week`` (yyyyww) for every product in every store, and return it.
+    """The Sunday job: append one ISO ``week`` (yyyyww) for every product in every store, and return it.
 
     Pairs that never moved show zeros. Other weeks are not touched, and a rerun adds no rows.
     """

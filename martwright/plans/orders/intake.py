@@ -74,7 +74,7 @@ ORDER_TABLES = (
 def dependent_tables_with_expectations(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Refresh the chain of :data:`ORDER_TABLES` and return how many rows each rule checked and failed."""
+    """Refresh three dependent order tables in turn, and return how many rows each rule checked and failed."""
     sources = {ORDER_EVENTS.name: ORDER_EVENTS.read(spark, source_dir)}
     return refresh_tables(Warehouse(spark, warehouse_dir), sources, ORDER_TABLES).drop("run_id")
 

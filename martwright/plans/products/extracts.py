@@ -141,7 +141,7 @@ def conformed_product_dimension(spark: SparkSession, source_dir: str, warehouse_
 
 @job
 def hot_swap_product_view(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Report the same sales by the categories of each of :data:`SYSTEMS`; the totals agree in all of them.
+    """Report the same sales by the product categories of each system; the totals agree in all of them.
 
     Products that a variant lacks are reported as not listed and stored in :data:`VARIANT_GAPS`.
     """

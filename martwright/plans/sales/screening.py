@@ -45,7 +45,7 @@ RULE_COUNTS = TableSpec(
 
 @job
 def sales_error_events(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Split the lines into passed and quarantined by :data:`SALES_RULES`, and return every failure.
+    """Split the till lines into passed and quarantined by the quality rules, and return every failure.
 
     Every rule is tried on every line, so a line that is wrong in two ways shows both.
     """

@@ -32,7 +32,7 @@ _FOLDS = {"event_count": F.sum, "purchase_count": F.sum}
 
 @job
 def stream_click_sessions(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Stream all click events through :func:`keep_sessions` and return the sessions, open ones included."""
+    """Form sessions from the stream of all click events, and return them, open ones included."""
     warehouse = Warehouse(spark, warehouse_dir)
     sessions = warehouse.table(FACT_SESSION)
     keep_sessions(warehouse, backfill(sessions, CLICK_EVENTS, source_dir)).awaitTermination()
@@ -41,7 +41,7 @@ def stream_click_sessions(spark: SparkSession, source_dir: str, warehouse_dir: s
 
 @follows(CLICK_EVENTS)
 def keep_sessions(warehouse: Warehouse, events: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Start keeping :data:`FACT_SESSION` current.
+    """Start keeping the users' sessions current as their events arrive, in any order.
 
     New events are joined with their users' stored sessions, not with the old events. One that
     bridges two sessions makes them one, and the row of the later is deleted.

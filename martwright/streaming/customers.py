@@ -15,7 +15,7 @@ from martwright.warehouse import Warehouse
 
 @job
 def stream_customer_changes(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Stream the whole feed through :func:`keep_customer_replica` and return the customers that remain."""
+    """Apply the stream of all captured changes to the customer replica, and return the customers that remain."""
     warehouse = Warehouse(spark, warehouse_dir)
     replica = warehouse.table(CUSTOMER_REPLICA)
     keep_customer_replica(warehouse, backfill(replica, CUSTOMER_FEED, source_dir)).awaitTermination()
@@ -31,7 +31,7 @@ def keep_customer_replica(warehouse: Warehouse, changes: DataFrame, every: str |
 
 @job
 def stream_customer_history(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Stream the whole feed through :func:`keep_customer_history` and return the versions."""
+    """Build the type 2 customer dimension from the stream of all changes, and return its versions."""
     warehouse = Warehouse(spark, warehouse_dir)
     dimension = CustomerHistory(warehouse).dimension
     keep_customer_history(warehouse, backfill(dimension, CUSTOMER_FEED, source_dir)).awaitTermination()

@@ -15,7 +15,7 @@ LIVE_ORDERS = "fact_order_live"
 
 @job
 def stream_order_fulfilment(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Stream all order messages through :func:`keep_order_snapshot` and return the orders."""
+    """Build the accumulating order snapshot from the stream of all messages, and return it."""
     warehouse = Warehouse(spark, warehouse_dir)
     fact = OrderSnapshot(warehouse, LIVE_ORDERS).fact
     keep_order_snapshot(warehouse, backfill(fact, ORDER_EVENTS, source_dir)).awaitTermination()

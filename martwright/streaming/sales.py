@@ -60,9 +60,10 @@ STAR_QUARANTINE = TableSpec(
 
 @job
 def stream_sales_file_ingest(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Land the till lines in two deliveries, run the ingest after each, and return the stored lines.
+    """Ingest the till lines from a landing folder, each exactly once, and return the stored lines.
 
-    The second run is a true restart: it knows from its saved progress which files are done.
+    They land in two deliveries and the ingest runs after each. The second run is a true restart:
+    it knows from its saved progress which files are done.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     table = warehouse.table(INGESTED_LINES)
@@ -78,7 +79,7 @@ def stream_sales_file_ingest(spark: SparkSession, source_dir: str, warehouse_dir
 
 @follows(TILL_LINES)
 def ingest_till_files(warehouse: Warehouse, lines: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Start appending a file stream to :data:`INGESTED_LINES`: each line once, with the file it first came in."""
+    """Start storing the lines of a file stream: each line once, with the file it first came in."""
     table = warehouse.table(INGESTED_LINES)
     content = [name for name in table.spec.names if name != "source_file"]
 
@@ -91,7 +92,7 @@ def ingest_till_files(warehouse: Warehouse, lines: DataFrame, every: str | None
 
 @job
 def stream_hourly_store_sales(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Stream the till files, where they lie, through :func:`keep_hourly_sales` and return the hourly totals."""
+    """Sum the stream of all till files into hourly sales per store, late lines apart, and return them."""
     warehouse = Warehouse(spark, warehouse_dir)
     keep_hourly_sales(warehouse, replay(spark, TILL_LINES, TILL_LINES.path(source_dir))).awaitTermination()
     return warehouse.table(AGG_HOURLY_STORE_SALES).read()
@@ -99,7 +100,7 @@ def stream_hourly_store_sales(spark: SparkSession, source_dir: str, warehouse_di
 
 @follows(TILL_LINES)
 def keep_hourly_sales(warehouse: Warehouse, lines: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Start keeping :data:`AGG_HOURLY_STORE_SALES` current.
+    """Start keeping the hourly sales of every store current.
 
     A late line does not change the figures that its hour has already shown. It is counted in that
     hour's ``late_lines`` and kept in :data:`LATE_LINES`.
@@ -127,7 +128,7 @@ def keep_hourly_sales(warehouse: Warehouse, lines: DataFrame, every: str | None
 
 @job
 def stream_star_aggregate(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Load the dimensions, stream the till files through :func:`keep_star_aggregate`, and return the aggregate."""
+    """Load the dimensions, sum the stream of all till files by month, category and region, and return that."""
     warehouse = Warehouse(spark, warehouse_dir)
     load_products_and_stores(warehouse, source_dir)
     keep_star_aggregate(warehouse, replay(spark, TILL_LINES, TILL_LINES.path(source_dir))).awaitTermination()
@@ -136,7 +137,7 @@ def stream_star_aggregate(spark: SparkSession, source_dir: str, warehouse_dir: s
 
 @follows(TILL_LINES)
 def keep_star_aggregate(warehouse: Warehouse, lines: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Start keeping :data:`AGG_MONTHLY_STAR` current, quarantining lines that the stored dimensions do not know.
+    """Start keeping sales by month, category and region current, quarantining lines with unknown codes.
 
     The dimensions are read for every batch, so new members count without a restart.
     """

@@ -33,7 +33,7 @@ APPLIED_MOVES = TableSpec(
 
 @job
 def stream_stock_balances(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Stream the whole ledger through :func:`keep_stock_balances` and return the balances."""
+    """Sum the stream of all stock moves into what each store has on hand and on order, and return that."""
     warehouse = Warehouse(spark, warehouse_dir)
     keep_stock_balances(warehouse, replay(spark, STOCK_MOVES, STOCK_MOVES.path(source_dir))).awaitTermination()
     return warehouse.table(STOCK_BALANCES).read()
@@ -41,7 +41,7 @@ def stream_stock_balances(spark: SparkSession, source_dir: str, warehouse_dir: s
 
 @follows(STOCK_MOVES)
 def keep_stock_balances(warehouse: Warehouse, moves: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Start keeping :data:`STOCK_BALANCES` current. A move counts once, however often and however late it comes."""
+    """Start keeping the stock balances current. A move counts once, however often and however late it comes."""
     balances, ledger = warehouse.table(STOCK_BALANCES), warehouse.table(APPLIED_MOVES)
 
     def apply_batch(batch: DataFrame, load_id: str) -> None:

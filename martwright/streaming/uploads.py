@@ -27,7 +27,7 @@ AGG_UPLOAD_WINDOWS = TableSpec(
 
 @job
 def stream_upload_monitor(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Stream the till files through :func:`keep_upload_windows` and return the windows.
+    """Count each store's uploads and their delays in sliding windows over the till files, and return those.
 
     Stored files are in no certain order, so they are taken as one batch, in which no window closes early.
     """

@@ -2,6 +2,6 @@
 
 from martwright.warehouse.history import Load
 from martwright.warehouse.spec import TableSpec, quarantine_spec
-from martwright.warehouse.tables import DELETED, StoredTable, Warehouse
+from martwright.warehouse.tables import DELETED, NotStoredError, StoredTable, Warehouse
 
-__all__ = ["DELETED", "Load", "StoredTable", "TableSpec", "Warehouse", "quarantine_spec"]
+__all__ = ["DELETED", "Load", "NotStoredError", "StoredTable", "TableSpec", "Warehouse", "quarantine_spec"]

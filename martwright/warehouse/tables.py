@@ -49,6 +49,10 @@ _HISTORY = "load_history"
 Audit = Callable[[DataFrame], None]
 
 
+class NotStoredError(LookupError):
+    """A table or version was asked for that the warehouse does not have."""
+
+
 class Warehouse:
     """A folder of tables. Without ``root`` it is a new one in the cluster's shared scratch space."""
 
@@ -72,7 +76,7 @@ class Warehouse:
         """A table to read or compact, as its last load declared it. Loaders use :meth:`table`."""
         loads = LoadHistory(self.spark, self.path(_HISTORY, name)).loads()
         if not loads:
-            raise LookupError(f"there is no table {name} in {self.root}")
+            raise NotStoredError(f"there is no table {name} in {self.root}")
         last = loads[-1]
         return self.table(TableSpec(name, last.grain, last.columns, last.key, partition_by=last.partition_by))
 
@@ -111,7 +115,7 @@ class StoredTable:
         """The load that made a version of the table, counted from 1."""
         loads = self.loads()
         if not 1 <= version <= len(loads):
-            raise LookupError(f"{self.spec.name} has no version {version}")
+            raise NotStoredError(f"{self.spec.name} has no version {version}")
         return loads[version - 1]
 
     def highest_key(self) -> int:

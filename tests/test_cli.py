@@ -1,5 +1,8 @@
 """The command line, from loading a table to looking after it."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from martwright.catalog import all_jobs, all_streams
@@ -26,6 +29,17 @@ def test_list_names_every_job_and_stream(capsys):
     assert [line.split()[1] for line in capsys.readouterr().out.splitlines()] == [*all_jobs(), *all_streams()]
 
 
+def test_the_job_index_names_every_job_and_stream():
+    index = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+
+    assert set(re.findall(r"^\| \[`(\w+)`\]", index, re.MULTILINE)) == {*all_jobs(), *all_streams()}
+
+
+def test_a_missing_table_ends_the_command_with_a_plain_message(warehouse, command):
+    with pytest.raises(SystemExit, match="there is no table nothing"):
+        command("show", "nothing", "--warehouse-dir", warehouse.root)
+
+
 def test_options_become_typed_parameters(spark, tmp_path, command):
     scan = {"date_key": 20250102, "student_key": 1, "class_key": 8, "teacher_key": 3}
     source = write_feeds(tmp_path, attendance_scans=[scan])
