@@ -80,6 +80,11 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return warehouse.table(COMPACTIONS).read().where(F.col("table_name") == options.table).orderBy(F.desc("version"))
 
 
+def _list_unused(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    folders = Warehouse(spark, options.warehouse_dir).open(options.table).unused_folders()
+    return spark.createDataFrame([(folder,) for folder in folders], "folder string")
+
+
 def _parser() -> argparse.ArgumentParser:
     results = argparse.ArgumentParser(add_help=False)
     results.add_argument("--master", help="the Spark master, unless spark-submit supplies it")
@@ -97,36 +102,39 @@ def _parser() -> argparse.ArgumentParser:
         description = _without_markup(inspect.getdoc(function))
         _add_job_options(jobs.add_parser(name, parents=[results], description=description), function)
 
-    def warehouse_command(name: str, action, purpose: str) -> argparse.ArgumentParser:
+    _add_warehouse_commands(commands, results)
+    return parser
+
+
+def _add_warehouse_commands(commands, results: argparse.ArgumentParser) -> None:
+    def add(name: str, action, purpose: str, *positionals: str) -> argparse.ArgumentParser:
         command = commands.add_parser(name, parents=[results], help=purpose)
         command.add_argument("--warehouse-dir", required=True, help="the folder of the stored tables")
+        for positional in positionals:
+            command.add_argument(positional)
         command.set_defaults(action=action)
         return command
 
-    follow = warehouse_command("follow", _follow, "keep tables current from the files that land in a folder")
+    follow = add("follow", _follow, "keep tables current from the files that land in a folder")
     follow.add_argument("stream", choices=all_streams())
     follow.add_argument("--landing-dir", required=True, help="the folder in which the feed's files appear")
     follow.add_argument("--every", help="an interval such as '1 minute'; without it, take the new files and stop")
     follow.add_argument("--files-per-batch", type=int, help="the most files to take at a time")
 
-    warehouse_command("sql", _run_sql, "query the stored tables by name").add_argument("statement")
-
-    history = warehouse_command("history", _show_history, "list the loads of all tables, or of one")
-    history.add_argument("table", nargs="?")
+    add("sql", _run_sql, "query the stored tables by name", "statement")
+    add("history", _show_history, "list the loads of all tables, or of one").add_argument("table", nargs="?")
 
-    show = warehouse_command("show", _show_table, "read a table as it is, or as it was")
-    show.add_argument("table")
+    show = add("show", _show_table, "read a table as it is, or as it was", "table")
     show.add_argument("--version", type=int, help="a version from the history")
 
-    changes = warehouse_command("changes", _show_changes, "list the rows that one load inserted, updated or deleted")
-    changes.add_argument("table")
+    changes = add("changes", _show_changes, "list the rows that one load inserted, updated or deleted", "table")
     changes.add_argument("--version", type=int, required=True, help="a version from the history")
 
-    compaction = warehouse_command("compact", _compact, "rewrite a table into fewer, clustered files")
-    compaction.add_argument("table")
+    compaction = add("compact", _compact, "rewrite a table into fewer, clustered files", "table")
     compaction.add_argument("--by", nargs="+", required=True, help="the columns to cluster on")
     compaction.add_argument("--files", type=int, required=True, help="how many files to write")
-    return parser
+
+    add("unused", _list_unused, "list the folders that only a table's earlier versions need", "table")
 
 
 def _add_job_options(parser: argparse.ArgumentParser, function: Job) -> None:

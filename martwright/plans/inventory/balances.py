@@ -77,7 +77,7 @@ def additivity_guard(spark: SparkSession, source_dir: str) -> DataFrame:
         flows={UNITS_SOLD.name: quantity_of("sale")},
     ).withColumn("week_key", week_key(WEEK.first_day("period")))
     groupings = {"week": "week_key", "product": "product_code"}
-    return union_all(_judged_sums(snapshot, label, by, [ON_HAND, UNITS_SOLD]) for label, by in groupings.items())
+    return union_all(_checked_sums(snapshot, label, by, [ON_HAND, UNITS_SOLD]) for label, by in groupings.items())
 
 
 @job
@@ -140,19 +140,19 @@ def _daily_spans(spark: SparkSession, source_dir: str, subject: Sequence[str]) -
     )
 
 
-def _judged_sums(snapshot: DataFrame, label: str, by: str, measures: Sequence[Measure]) -> DataFrame:
-    verdicts = []
+def _checked_sums(snapshot: DataFrame, label: str, by: str, measures: Sequence[Measure]) -> DataFrame:
+    outcomes = []
     for measure in measures:
         if refusal := measure.refusal([by]):
             _log.warning("Refusing the sum by %s: %s", label, refusal)
-        verdicts.append(
+        outcomes.append(
             F.struct(
                 F.lit(measure.name).alias("measure"),
                 F.lit(refusal is None).alias("allowed"),
                 F.sum(measure.name).alias("unguarded_total"),
             )
         )
-    sums = snapshot.groupBy(by).agg(F.array(*verdicts).alias("verdicts")).select(by, F.inline("verdicts"))
+    sums = snapshot.groupBy(by).agg(F.array(*outcomes).alias("outcomes")).select(by, F.inline("outcomes"))
     return sums.select(
         "measure",
         F.lit(label).alias("grouped_by"),

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.catalog import job
-from martwright.functions.columns import total
 from martwright.functions.dates import date_key, month_key
 from martwright.functions.money import TOTAL, line_amount, money_or_zero, money_total, to_money
 from martwright.operators.allocation import allocate

@@ -17,7 +17,7 @@ def store_volume_screen(spark: SparkSession, source_dir: str, weeks: int = 8) ->
     """The days on which a store sent far fewer or more lines than on the same weekday of the ``weeks`` before.
 
     ``finding`` is ``silent`` for a day without any line, else ``low`` or ``high``. A store is
-    judged once it has that many weeks behind it. Counts vary by at least their mean even when
+    screened once it has that many weeks behind it. Counts vary by at least their mean even when
     nothing is wrong, so the variance is never taken to be less, and never less than 1.
     """
     lines = TILL_LINES.read(spark, source_dir).withColumn("day", DAY.number("sold_at"))

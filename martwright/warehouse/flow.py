@@ -68,7 +68,7 @@ def _publish(
         *[F.count_if(rule.broken).alias(f"broke {rule.name}") for rule in table.rules],
     )
 
-    def judge(_written: DataFrame) -> None:
+    def report_and_enforce(_written: DataFrame) -> None:
         counts = observation.get
         failed = {rule: counts[f"broke {rule.name}"] for rule in table.rules}
         fatal = {rule.name: count for rule, count in failed.items() if count and rule.action == "fail"}
@@ -82,5 +82,5 @@ def _publish(
             raise DataQualityError(f"{table.spec.name} breaks rules that must hold: {fatal}")
 
     stored = warehouse.table(table.spec)
-    stored.replace(accepted(observed, table.rules), audit=judge)
+    stored.replace(accepted(observed, table.rules), audit=report_and_enforce)
     return stored.read()

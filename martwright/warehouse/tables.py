@@ -122,6 +122,18 @@ class StoredTable:
         """The highest surrogate key ever stored, or 0."""
         return max((load.highest_key for load in self.loads()), default=0)
 
+    def unused_folders(self) -> list[str]:
+        """The folders that the present table does not need: those of superseded loads and of failed attempts.
+
+        Nothing removes them, since they are what keeps earlier versions readable. A load that may
+        still be running is not listed.
+        """
+        version = len(self.loads())
+        needed = {load.folder for load in self._history.in_force(version)}
+        names = files.names_in(self.spark, self.warehouse.path(self.spec.name))
+        folders = {name.removeprefix(f"{_LOAD}=") for name in names if name.startswith(f"{_LOAD}=")}
+        return [self._folder_path(name) for name in sorted(folders - needed) if int(name.split("-")[0]) <= version]
+
     def empty(self) -> DataFrame:
         """The table's columns, without rows."""
         return self._current([])

@@ -60,3 +60,4 @@ def test_a_followed_table_can_be_queried_compacted_and_looked_back_on(spark, tmp
     assert rows_of(command("sql", f"SELECT line_id FROM {table}", *stored)) == [(1,), (2,)]
     assert rows_of(command("show", table, "--version", 1, *stored).select("line_id")) == [(1,)]
     assert rows_of(command("changes", table, "--version", 2, *stored).select("line_id", "change_type")) == [(2, "I")]
+    assert command("unused", table, *stored).count() == 2

@@ -105,6 +105,18 @@ def test_the_loads_of_other_days_are_not_opened(warehouse, rows):
     assert set(table.read_near(rows((20260612, "c"))).inputFiles()) == set(table.read_load(loads[1]).inputFiles())
 
 
+def test_superseded_and_failed_loads_are_unused_but_a_running_one_is_not(things, rows):
+    things.append(rows((1, "superseded")))
+    with pytest.raises(DataQualityError):
+        things.append(rows((None, "failed")))
+    seen_while_running = []
+    current = things.replace(rows((2, "b")), audit=lambda _: seen_while_running.extend(things.unused_folders()))
+
+    assert seen_while_running == []
+    assert len(things.unused_folders()) == 2
+    assert not any(folder.endswith(current.folder) for folder in things.unused_folders())
+
+
 def test_the_second_of_two_writers_of_one_version_fails(warehouse, things, rows):
     def overtake(_written):
         warehouse.table(THINGS).append(rows((1, "faster")))

@@ -8,6 +8,7 @@ import pytest
 from martwright.operators.additivity import AdditivityError, guarded_sum
 from martwright.plans.attendance.classes import attendance_fact_load, class_attendance_count
 from martwright.plans.dimensions.shared import load_products_and_stores, with_keys
+from martwright.plans.enterprise.refresh import all_facts_refresh
 from martwright.plans.inventory.snapshots import ON_HAND
 from martwright.plans.inventory.summaries import summarise_stock
 from martwright.plans.orders.merges import FACT_ORDER_DISPATCH, merge_milestones, store_placed_orders
@@ -141,3 +142,14 @@ def test_factless_facts(spark, tmp_path):
     assert rows_of(attendance_fact_load(spark, source)) == SCANS
     assert rows_of(class_attendance_count(spark, source, june(17))) == [(301, 2)]
     assert rows_of(promoted_zero_sellers(spark, source, june(17))) == [("P003", "Ceramic Mug", 0, False)]
+
+
+def test_the_refreshed_facts_share_their_keys_and_answer_plain_sql(spark, tmp_path, warehouse):
+    all_facts_refresh(spark, shop(tmp_path, TRANSACTIONS), warehouse.root)
+
+    unsold = """SELECT product_name, day_of_week
+        FROM fact_promotion_eligibility ANTI JOIN fact_sales_transaction USING (date_key, product_key)
+        NATURAL JOIN dim_product NATURAL JOIN dim_date"""
+    assert rows_of(warehouse.sql(unsold)) == [("Ceramic Mug", "Wednesday")]
+    visits = "SELECT day_of_week, count(*) FROM fact_student_attendance NATURAL JOIN dim_date GROUP BY ALL"
+    assert rows_of(warehouse.sql(visits)) == [("Thursday", 1), ("Wednesday", 2)]
