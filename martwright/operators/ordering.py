@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.columns import ColumnOrName, as_column, total
-from martwright.runtime import materialize
+from martwright.runtime import materialize, run_together
 
 _RANGE = "_range"
 
@@ -42,8 +42,9 @@ def exact_cut_points(rows: DataFrame, measures: Sequence[str], bands: int) -> di
     Equal values are counted before anything is sorted, so a very common value costs one row.
     """
     histogram = rows.unpivot([], list(measures), "measure", "value").groupBy("measure", "value").count()
-    ranked = running_totals(histogram, ["measure", "value"], {"through": "count"})
-    size = ranked.agg(total("count")).first()[0] // len(measures)
+    ranked, size = run_together(
+        rows.sparkSession, lambda: running_totals(histogram, ["measure", "value"], {"through": "count"}), rows.count
+    )
     # All measures share one ranking, in which each starts where the one before it ended.
     positions = {
         measure: [index * size + cut * (size - 1) // bands for cut in range(1, bands)]

@@ -33,15 +33,11 @@ def parse_json_records(rows: DataFrame, text: str, fields: Mapping[str, str]) ->
     record = F.get(items, 0)
     found_seal = F.try_variant_get(F.get(items, 1)[_END], "$", "bigint")
     whole = F.col(_PARSED)[_ERROR].isNull() & record.isNotNull() & found_seal.eqNullSafe(seal)
-    found_type = {name: F.lower(F.schema_of_variant(record[name])) for name in fields}
+    found_type = {name: F.schema_of_variant(record[name]) for name in fields}
+    is_mistyped = any_of(~found_type[name].isin(declared.upper(), "VOID") for name, declared in fields.items())
     values = {
-        name: F.when(whole & (found_type[name] == declared), F.try_variant_get(record[name], "$", declared))
+        name: F.when(whole & (found_type[name] == declared.upper()), F.try_variant_get(record[name], "$", declared))
         for name, declared in fields.items()
     }
-    state = (
-        F.when(F.col(text).isNull(), "missing")
-        .when(~whole, "malformed")
-        .when(any_of(~found_type[name].isin(declared, "void") for name, declared in fields.items()), "rescued")
-        .otherwise("ok")
-    )
+    state = F.when(F.isnull(text), "missing").when(~whole, "malformed").when(is_mistyped, "rescued").otherwise("ok")
     return rows.withColumn(_PARSED, parsed).withColumns({"parse_state": state, **values}).drop(_PARSED)

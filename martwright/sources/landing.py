@@ -18,10 +18,10 @@ def watch(spark: SparkSession, feed: Feed, folder: str, files_per_batch: int | N
     return reader.parquet(folder)
 
 
-def deliver(rows: DataFrame, folder: str, file_count: int) -> None:
-    """Copy ``rows`` unchanged into at least ``file_count`` files, unless that delivery is already complete."""
+def deliver(rows: DataFrame, folder: str, rows_per_file: int) -> None:
+    """Copy ``rows`` unchanged into files of bounded size, unless that delivery is already complete."""
     if not files.exists(rows.sparkSession, f"{folder}/_SUCCESS"):
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / file_count)).parquet(folder, mode="append")
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, mode="append")
 
 
 def replay(spark: SparkSession, feed: Feed, folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:

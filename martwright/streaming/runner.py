@@ -7,6 +7,7 @@ What must be remembered for good lives in those tables, not in Spark's state sto
 is then needed to bound the state, and no row is dropped for being late.
 """
 
+import math
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -52,8 +53,8 @@ def backfill(table: StoredTable, feed: Feed, source_dir: str) -> DataFrame:
     """
     spark, folder = table.spark, feed.path(source_dir)
     if not files.is_folder(spark, folder):
-        folder = landing_folder(table)
-        deliver(feed.read(spark, source_dir), f"{folder}/{source_version(spark, source_dir, feed)}", REPLAY_BATCHES)
+        folder, rows = landing_folder(table), feed.read(spark, source_dir)
+        deliver(rows, f"{folder}/{source_version(spark, source_dir, feed)}", math.ceil(rows.count() / REPLAY_BATCHES))
     return replay(spark, feed, folder)
 
 

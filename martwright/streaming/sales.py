@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.catalog import follows, job
-from martwright.functions.dates import date_key, epoch_second, hour_start
+from martwright.functions.dates import date_key, epoch_second, from_epoch_second, hour_start
 from martwright.functions.money import line_amount, money_or_zero
 from martwright.operators.quality import accepted, rejected
 from martwright.operators.star import star_join
@@ -19,6 +19,7 @@ from martwright.sources.landing import deliver, replay, watch
 from martwright.streaming.runner import add_to_totals, first_sightings, landing_folder, start_stream
 from martwright.warehouse import TableSpec, Warehouse
 
+LANDED_FILES = 4
 _CODES = "store_code string NOT NULL, product_code string"
 
 
@@ -69,10 +70,11 @@ def stream_sales_file_ingest(spark: SparkSession, source_dir: str, warehouse_dir
     table = warehouse.table(INGESTED_LINES)
     landing, version = landing_folder(table), source_version(spark, source_dir, TILL_LINES)
     lines = TILL_LINES.read(spark, source_dir)
-    (halfway,) = lines.agg((epoch_second(F.min("uploaded_at")) + epoch_second(F.max("uploaded_at"))) / 2).first()
-    is_earlier = epoch_second("uploaded_at") <= F.lit(halfway)
+    first, last = epoch_second(F.min("uploaded_at")), epoch_second(F.max("uploaded_at"))
+    halfway, line_count = lines.agg(F.floor((first + last) / 2), F.count("*")).first()
+    is_earlier = F.col("uploaded_at") <= from_epoch_second(F.lit(halfway))
     for name, rows in (("earlier", lines.where(is_earlier)), ("later", lines.where(~is_earlier))):
-        deliver(rows, f"{landing}/{version}-{name}", file_count=2)
+        deliver(rows, f"{landing}/{version}-{name}", rows_per_file=line_count // LANDED_FILES + 1)
         ingest_till_files(warehouse, watch(spark, TILL_LINES, landing)).awaitTermination()
     return table.read().select("line_id", "date_key", "receipt_no", "store_code", "product_code", *MEASURES)
 
