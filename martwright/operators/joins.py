@@ -7,12 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
-from martwright.runtime import shuffle_width
+from martwright.runtime import materialize_measuring, shuffle_width
 
 HOT_KEY_SAMPLE = 0.01
-# Any key beyond the hottest hundred holds under 1% of the rows and is joined without a salt.
-MAX_SALTED_KEYS = 100
-_SALT = "_salt"
+_HOT_HASH, _SPREAD, _SALT = "_hot_hash", "_spread", "_salt"
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -43,10 +41,16 @@ def lookup(
         raise ValueError(f"a lookup cannot be a {how} join")
     if fits_broadcast(dimension):
         return join_on(facts, F.broadcast(dimension), on, how, null_safe)
-    spread = _spread_of_key(facts, on)
-    salted = facts.withColumn(_SALT, F.pmod(_scatter(facts, on), spread).cast("int"))
-    copied = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), spread - 1)))
-    return join_on(salted, copied, [*on, _SALT], how, null_safe).drop(_SALT)
+    key_hash = F.xxhash64(*[F.col(name).try_cast(facts.schema[name].dataType) for name in on])
+    hot_keys = F.broadcast(_hot_keys(facts, key_hash))
+    spread = F.coalesce(_SPREAD, F.lit(1))
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        return rows.join(hot_keys, key_hash == F.col(_HOT_HASH), "left").select(*rows.columns, salt.alias(_SALT))
+
+    scattered = salted(facts, F.pmod(_scatter(facts, on), spread))
+    copied = salted(dimension, F.explode(F.sequence(F.lit(0), spread - 1)))
+    return join_on(scattered, copied, [*on, _SALT], how, null_safe).drop(_SALT)
 
 
 def _scatter(facts: DataFrame, on: Sequence[str]) -> Column:
@@ -60,15 +64,13 @@ def _scatter(facts: DataFrame, on: Sequence[str]) -> Column:
     return row_hash.cast("long") + F.spark_partition_id()
 
 
-def _spread_of_key(facts: DataFrame, on: Sequence[str]) -> Column:
-    """Over how many tasks to spread a row's key. The sample steers only the layout, never the result."""
-    tasks = shuffle_width(facts.sparkSession)
-    key_hash = F.xxhash64(*[F.col(name).try_cast(facts.schema[name].dataType) for name in on])
-    counts = facts.select(key_hash.alias("key_hash")).sample(HOT_KEY_SAMPLE, seed=0).rollup("key_hash").count()
-    sizes = dict(counts.orderBy(F.desc("count")).limit(MAX_SALTED_KEYS + 1).collect())
-    sampled = sizes.pop(None, 0)
-    hot = {key: math.ceil(2 * size * tasks / sampled) for key, size in sizes.items() if 2 * size * tasks > sampled}
-    if not hot:
-        return F.lit(1)
-    spreads = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
-    return F.coalesce(F.try_element_at(spreads, key_hash), F.lit(1))
+def _hot_keys(facts: DataFrame, key_hash: Column) -> DataFrame:
+    """The keys that would fill more than half a task, with the number of tasks to spread each over.
+
+    There cannot be more of them than twice the number of tasks, so they are safe to broadcast. The
+    sample steers only the layout, never the result, and is stored so that both sides see the same.
+    """
+    sample = facts.select(key_hash.alias(_HOT_HASH)).sample(HOT_KEY_SAMPLE, seed=0)
+    counts, sampled = materialize_measuring(sample.groupBy(_HOT_HASH).count(), size=F.sum("count"))
+    spread = F.ceil(F.col("count") * 2 * shuffle_width(facts.sparkSession) / (sampled["size"] or 1))
+    return counts.select(_HOT_HASH, spread.alias(_SPREAD)).where(F.col(_SPREAD) > 1)

@@ -27,7 +27,9 @@ def running_totals(rows: DataFrame, order: Sequence[str], totals: Mapping[str, C
 
     def start_of_range(name: str) -> Column:
         earlier = (sums[index][name] if index in sums else 0 for index in range(max(sums, default=0)))
-        return F.get(F.lit(list(accumulate(earlier, initial=0))), _RANGE)
+        # As one text, because a list would be handed to the JVM element by element.
+        starts = F.split(F.lit(",".join(map(str, accumulate(earlier, initial=0)))), ",")
+        return F.get(starts.cast("array<bigint>"), _RANGE)
 
     running = {
         name: start_of_range(name) + F.coalesce(F.sum(value).over(so_far), F.lit(0)) for name, value in totals.items()

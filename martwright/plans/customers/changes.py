@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from martwright.catalog import job
 from martwright.operators import scd
 from martwright.operators.merge import apply_changes
-from martwright.sources.batches import Batch, arrival_batches
+from martwright.sources.batches import Batch, yearly_batches
 from martwright.sources.feeds import CUSTOMER_FEED
 from martwright.warehouse import Load, StoredTable, TableSpec, Warehouse
 
@@ -45,7 +45,7 @@ def remaining_customers(replica: StoredTable) -> DataFrame:
 
 def yearly_changes(spark: SparkSession, source_dir: str) -> list[Batch]:
     """The feed in one batch per year of arrival."""
-    return arrival_batches(CUSTOMER_FEED.read(spark, source_dir), F.year("received_at"), "change_seq")
+    return yearly_batches(CUSTOMER_FEED.read(spark, source_dir), "received_at", "change_seq")
 
 
 def customer_timeline(changes: DataFrame, *attributes: str) -> DataFrame:

@@ -12,7 +12,7 @@ from martwright.operators.star import star_join, union_all
 from martwright.plans.dimensions.shared import UNKNOWN_PRODUCT, load_products, with_product_key
 from martwright.plans.orders.process import DATE_KEYS, LAGS, MESSAGE_RULES, ORDER_PROCESS, fact_columns
 from martwright.runtime import materialize, run_together
-from martwright.sources.batches import Batch, arrival_batches
+from martwright.sources.batches import Batch, yearly_batches
 from martwright.sources.feeds import ORDER_EVENTS, PRODUCT_MASTER, source_version
 from martwright.warehouse import DELETED, Load, TableSpec, Warehouse, quarantine_spec
 
@@ -102,7 +102,7 @@ def order_fulfilment_load(spark: SparkSession, source_dir: str, warehouse_dir: s
 
 def yearly_messages(spark: SparkSession, source_dir: str) -> list[Batch]:
     """The order messages in one batch per year of arrival."""
-    return arrival_batches(ORDER_EVENTS.read(spark, source_dir), F.year("received_at"), "event_id")
+    return yearly_batches(ORDER_EVENTS.read(spark, source_dir), "received_at", "event_id")
 
 
 def _fact_spec(name: str, details: Mapping[str, str]) -> TableSpec:

@@ -1,12 +1,13 @@
 """Cutting a feed into the batches in which it arrived."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.columns import ColumnOrName, as_column
+from martwright.functions.dates import day_of
 
 
 @dataclass(frozen=True)
@@ -30,3 +31,13 @@ def arrival_batches(rows: DataFrame, period: ColumnOrName, row_id: str) -> list[
         Batch(value, f"{value}:{size}-rows-to-{last_id}", rows.where(period == F.lit(value)))
         for value, size, last_id in sorted(periods)
     ]
+
+
+def yearly_batches(rows: DataFrame, arrived: str, row_id: str) -> list[Batch]:
+    """The :func:`arrival_batches` by year. Each selects a range of days, by which Parquet can skip the other years."""
+
+    def of_year(year: int) -> DataFrame:
+        first, last = (F.make_date(F.lit(year), F.lit(month), F.lit(day)) for month, day in ((1, 1), (12, 31)))
+        return rows.where(day_of(arrived).between(first, last))
+
+    return [replace(batch, rows=of_year(batch.period)) for batch in arrival_batches(rows, F.year(arrived), row_id)]

@@ -10,6 +10,7 @@ from martwright.catalog import all_jobs
 from martwright.operators.joins import lookup
 from martwright.operators.sessions import activity_spans
 from martwright.operators.temporal import join_as_of
+from martwright.plans.orders.fulfilment import yearly_messages
 from tests.support import FREE_KEYS, assert_matches_sql, plan_of, rows_of
 
 FACT_ROWS = 48_000
@@ -49,9 +50,10 @@ def test_a_salted_lookup_equals_the_plain_join(spark, as_if_large, how):
 
 def test_only_a_dimension_within_the_size_limit_is_broadcast(spark):
     facts = spark.range(10**7).withColumnRenamed("id", "key")
+    small, large = (plan_of(lookup(facts, spark.range(size).toDF("key"), ["key"], "inner")) for size in (100, 10**9))
 
-    assert "BroadcastExchange" in plan_of(lookup(facts, spark.range(100).toDF("key"), ["key"]))
-    assert "BroadcastExchange" not in plan_of(lookup(facts, spark.range(10**9).toDF("key"), ["key"]))
+    assert "BroadcastHashJoin Inner" in small and "hashpartitioning" not in small
+    assert "BroadcastHashJoin Inner" not in large and "SortMergeJoin Inner" in large
 
 
 def test_a_point_in_time_join_spreads_the_key_with_most_facts_and_states(spark, as_if_large):
@@ -91,3 +93,9 @@ def test_filters_and_column_choices_reach_the_scan(spark, usual_source, name, pu
     plan = plan_of(all_jobs()[name](spark, usual_source))
 
     assert pushed in plan and unread not in plan
+
+
+def test_a_yearly_batch_lets_the_scan_skip_other_years(spark, usual_source):
+    batch = yearly_messages(spark, usual_source)[0]
+
+    assert f"LessThan(received_at,{batch.period + 1}-01-01T00:00)" in plan_of(batch.rows)
