@@ -63,6 +63,18 @@ def pathstrings(chains: DataFrame) -> DataFrame:
     )
 
 
+def fixed_levels(chains: DataFrame, levels: int) -> DataFrame:
+    """Each rooted ``node`` of an :func:`ancestry` with its ancestors ``level_1`` (the root) to ``level_<levels>``.
+
+    A node stands for itself on the levels below its own, so every level divides all nodes.
+    """
+    ancestors = [
+        F.coalesce(F.try_element_at("chain", F.lit(-level)), "node").alias(f"level_{level}")
+        for level in range(1, levels + 1)
+    ]
+    return chains.where("is_rooted").select("node", (F.size("chain") - 1).alias("depth"), *ancestors)
+
+
 def subtree_totals(edges: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Per rooted ``node``, the sums of ``measures`` and the ``node_count``, ``leaf_count`` and ``levels_below``.
 

@@ -1,6 +1,5 @@
 """The fact-to-dimension join, safe for dimensions of any size and for hot keys."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame

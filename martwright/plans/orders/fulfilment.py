@@ -14,7 +14,7 @@ from martwright.plans.orders.process import DATE_KEYS, LAGS, MESSAGE_RULES, ORDE
 from martwright.runtime import materialize, run_together
 from martwright.sources.batches import Batch, yearly_batches
 from martwright.sources.feeds import ORDER_EVENTS, PRODUCT_MASTER, source_version
-from martwright.warehouse import DELETED, Load, TableSpec, Warehouse, quarantine_spec
+from martwright.warehouse import DELETED, Load, TableSpec, Warehouse, quarantine_spec, update_quarantine
 
 
 class OrderSnapshot:
@@ -32,11 +32,15 @@ class OrderSnapshot:
         warehouse: Warehouse,
         name: str,
         details: Mapping[str, str] | None = None,
-        rules: Sequence[Rule] = MESSAGE_RULES,
+        lookup_rules: Sequence[Rule] = (),
     ) -> None:
-        """``details`` maps the columns to keep from the ordered message to their types in DDL form."""
+        """``details`` maps the columns to keep from the ordered message to their types in DDL form.
+
+        ``lookup_rules`` are further rules on keys that the caller has looked up in a dimension.
+        """
         details = details or {}
-        self._details, self._rules = list(details), rules
+        self._details, self._lookup_rules = list(details), lookup_rules
+        self._rules = [*MESSAGE_RULES, *lookup_rules]
         self.fact = warehouse.table(_fact_spec(name, details))
         self.waiting = warehouse.table(_waiting_spec(f"{name}_waiting"))
         self.quarantine = warehouse.table(quarantine_spec(f"{name}_quarantine", ORDER_EVENTS, ["event_id"]))
@@ -49,10 +53,16 @@ class OrderSnapshot:
         run_together(
             self.fact.spark,
             lambda: self._merge_progress(accepted(messages, self._rules), load_id),
-            lambda: self.quarantine.append_new(rejected(messages, self._rules).distinct(), load_id),
+            lambda: self._set_aside(messages, load_id),
         )
         return self.fact.find_load(load_id)
 
+    def _set_aside(self, messages: DataFrame, load_id: str) -> None:
+        if self._lookup_rules:
+            update_quarantine(self.quarantine, messages, self._rules, load_id)
+        else:
+            self.quarantine.append_new(rejected(messages, self._rules).distinct(), load_id)
+
     def _merge_progress(self, messages: DataFrame, load_id: str) -> None:
         if self.fact.find_load(load_id) and self.waiting.find_load(load_id):
             return
@@ -77,7 +87,7 @@ def fulfilment_snapshot(warehouse: Warehouse) -> OrderSnapshot:
     """``fact_order_fulfilment``. Its messages must have been given a ``product_key``, null where unknown."""
     no_product = Rule(UNKNOWN_PRODUCT.name, f"status = 'ordered' AND {UNKNOWN_PRODUCT.broken_when}")
     details = {"customer_key": "bigint", "product_key": "bigint NOT NULL"}
-    return OrderSnapshot(warehouse, "fact_order_fulfilment", details, [*MESSAGE_RULES, no_product])
+    return OrderSnapshot(warehouse, "fact_order_fulfilment", details, [no_product])
 
 
 @job

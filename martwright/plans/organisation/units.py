@@ -47,6 +47,16 @@ def org_pathstrings(spark: SparkSession, source_dir: str) -> DataFrame:
     return paths.withColumnsRenamed({"node": "unit_id", "root": "root_id"})
 
 
+@job
+def org_fixed_levels(spark: SparkSession, source_dir: str, levels: int = 4) -> DataFrame:
+    """Flatten the top ``levels`` of the chart into columns, for reporting tools that cannot use a bridge.
+
+    Grouping by any one of the columns counts every unit under a root exactly once.
+    """
+    chains = hierarchy.ancestry(_edges(spark, source_dir))
+    return hierarchy.fixed_levels(chains, levels).withColumnRenamed("node", "unit_id")
+
+
 @job
 def org_cost_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Give every unit under a root the cost, size and depth of its whole subtree."""

@@ -9,14 +9,14 @@ from martwright.catalog import job
 from martwright.functions.dates import date_key, day_of, month_key
 from martwright.functions.money import line_amount, money_or_zero
 from martwright.operators.coverage import without_takings
-from martwright.operators.quality import Rule, accepted, rejected
+from martwright.operators.quality import Rule, accepted
 from martwright.operators.star import star_join
 from martwright.operators.temporal import merge_periods
 from martwright.plans.dimensions.shared import UNKNOWN_PRODUCT, in_listed_stores, load_products, with_product_key
 from martwright.plans.sales.lines import MEASURES
 from martwright.runtime import run_together
 from martwright.sources.feeds import PRODUCT_MASTER, PROMO_CALENDAR, TILL_LINES, source_version
-from martwright.warehouse import StoredTable, TableSpec, Warehouse, quarantine_spec
+from martwright.warehouse import StoredTable, TableSpec, Warehouse, quarantine_spec, update_quarantine
 
 REPORT_DAY = datetime.date(2026, 6, 17)
 PERIOD_RULES = (Rule("missing_end", "end_date IS NULL"), Rule("ends_before_start", "end_date < start_date"))
@@ -57,7 +57,7 @@ def load_eligibility(warehouse: Warehouse, periods: DataFrame, products: DataFra
     run_together(
         warehouse.spark,
         lambda: fact.append_new(covered, load_id),
-        lambda: warehouse.table(ELIGIBILITY_QUARANTINE).append_new(rejected(keyed, rules).distinct(), load_id),
+        lambda: update_quarantine(warehouse.table(ELIGIBILITY_QUARANTINE), keyed, rules, load_id),
     )
     return fact
 

@@ -24,7 +24,7 @@ from martwright.plans.dimensions.shared import (
 from martwright.plans.sales.lines import MEASURES, sale_date_key
 from martwright.runtime import materialize, run_together
 from martwright.sources.feeds import PRODUCT_MASTER, STORE_MASTER, TILL_LINES, source_version
-from martwright.warehouse import StoredTable, TableSpec, Warehouse, quarantine_spec
+from martwright.warehouse import StoredTable, TableSpec, Warehouse, quarantine_spec, update_quarantine
 from martwright.warehouse.dimensions import replace_members
 
 _KEYS = "date_key int NOT NULL, product_key bigint NOT NULL, store_key bigint NOT NULL"
@@ -75,7 +75,7 @@ def star_schema_build(spark: SparkSession, source_dir: str, warehouse_dir: str |
         spark,
         lambda: dates.replace(with_unknown_date(calendar(lines.select("sold_at")))),
         write_fact,
-        lambda: quarantine_of(fact).replace(_rejected_lines(keyed)),
+        lambda: quarantine_of(fact).replace(rejected(keyed, UNKNOWN_CODES).distinct()),
     )
     return star_report(fact.read(), dates.read(), products, stores)
 
@@ -124,7 +124,8 @@ def load_sales_transactions(
         load = fact.append_new(rows, load_id)
         overflows_of(fact).append(fact.read_load(load).where(F.isnotnull("overflow")), load_id)
 
-    run_together(warehouse.spark, write_fact, lambda: quarantine_of(fact).append_new(_rejected_lines(keyed), load_id))
+    quarantine = quarantine_of(fact)
+    run_together(warehouse.spark, write_fact, lambda: update_quarantine(quarantine, keyed, UNKNOWN_CODES, load_id))
     return fact
 
 
@@ -159,7 +160,3 @@ def overflows_of(fact: StoredTable) -> StoredTable:
     """The rows of a daily sales fact whose sums did not fit."""
     spec = TableSpec(f"{fact.spec.name}_overflows", fact.spec.grain, f"{_KEYS}, {_OVERFLOW}", fact.spec.key)
     return fact.warehouse.table(spec)
-
-
-def _rejected_lines(keyed_lines: DataFrame) -> DataFrame:
-    return rejected(keyed_lines, UNKNOWN_CODES).distinct()

@@ -1,7 +1,17 @@
 """Stored tables on plain Parquet, and the loaders that keep them up to date."""
 
 from martwright.warehouse.history import Load
-from martwright.warehouse.spec import TableSpec, quarantine_spec
+from martwright.warehouse.quarantine import quarantine_spec, update_quarantine
+from martwright.warehouse.spec import TableSpec
 from martwright.warehouse.tables import DELETED, NotStoredError, StoredTable, Warehouse
 
-__all__ = ["DELETED", "Load", "NotStoredError", "StoredTable", "TableSpec", "Warehouse", "quarantine_spec"]
+__all__ = [
+    "DELETED",
+    "Load",
+    "NotStoredError",
+    "StoredTable",
+    "TableSpec",
+    "Warehouse",
+    "quarantine_spec",
+    "update_quarantine",
+]

@@ -9,8 +9,9 @@ from martwright.operators.layout import cluster
 from martwright.operators.quality import DataQualityError, content_digest
 from martwright.runtime import run_together
 from martwright.sources.literals import literal_rows
+from martwright.warehouse.history import Load
 from martwright.warehouse.spec import TableSpec
-from martwright.warehouse.tables import Load, StoredTable
+from martwright.warehouse.tables import StoredTable
 
 COMPACTIONS = TableSpec(
     name="compactions",

@@ -15,7 +15,8 @@ from martwright.operators.quality import require_none
 from martwright.operators.star import union_all
 from martwright.runtime import materialize
 from martwright.sources.literals import literal_rows
-from martwright.warehouse.tables import DELETED, Load, StoredTable
+from martwright.warehouse.history import Load
+from martwright.warehouse.tables import DELETED, StoredTable
 
 
 def load_members(table: StoredTable, members: DataFrame, load_id: str | None = None, dense: bool = False) -> DataFrame:

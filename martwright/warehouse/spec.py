@@ -7,8 +7,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from martwright.sources.feeds import Feed
-
 
 @dataclass(frozen=True, eq=False)
 class TableSpec:
@@ -65,13 +63,3 @@ class TableSpec:
     def may_be_null(self, names: Sequence[str]) -> bool:
         """Whether a join on these columns has to let null match null."""
         return not set(names) <= set(self.required)
-
-
-def quarantine_spec(name: str, feed: Feed, key: Sequence[str]) -> TableSpec:
-    """The table that keeps a feed's rejected rows whole, with the rules they broke."""
-    return TableSpec(
-        name=name,
-        grain=f"one rejected row of {feed.name}",
-        columns=f"{feed.columns}, broken_rules array<string> NOT NULL",
-        key=key,
-    )

@@ -10,6 +10,7 @@ from martwright import files
 from martwright.catalog import all_jobs
 from martwright.plans.customers.history import CustomerHistory
 from martwright.plans.sales.daily_facts import HELD_BACK_SALES, sales_transaction_load
+from martwright.plans.sales.reconciliation import sales_load_reconciliation
 from tests.awkward import awkward_feeds
 from tests.support import FREE_KEYS, assert_matches_sql, frame, rows_of, till_line, write_feeds
 
@@ -108,6 +109,26 @@ def test_late_lines_never_change_a_stored_transaction(spark, tmp_path, warehouse
     assert rows_of(held_back) == [(20260617, Decimal("4.00"))]
     quarantine = warehouse.sql("SELECT line_id, broken_rules FROM fact_sales_transaction_quarantine")
     assert rows_of(quarantine) == [(2, ["unknown_product"])]
+    balance = sales_load_reconciliation(spark, str(tmp_path / "second"), warehouse.root)
+    assert rows_of(balance) == [(202606, 8, 4, 2, 2, False)]
+
+
+def test_rows_leave_the_quarantines_once_their_product_is_listed(spark, tmp_path, warehouse):
+    day, codes = dt.date(2026, 6, 17), ["new", "unlisted"]
+    order = {"status": "ordered", "event_date": day}
+    period = {"promotion_key": 1, "start_date": day, "end_date": day}
+    feeds = {
+        "store_master": [{"store_code": "S01"}],
+        "till_lines": [till_line(n, product_code=code) for n, code in enumerate(codes)],
+        "order_events": [dict(order, event_id=n, order_id=code, product_code=code) for n, code in enumerate(codes)],
+        "promo_calendar": [dict(period, product_code=code) for code in codes],
+    }
+    for name, master in (("before", []), ("after", [{"product_code": "new"}])):
+        JOBS["all_facts_refresh"](spark, write_feeds(tmp_path / name, product_master=master, **feeds), warehouse.root)
+
+    for fact in ("fact_sales_transaction", "fact_order_fulfilment", "fact_promotion_eligibility"):
+        assert rows_of(warehouse.sql(f"SELECT product_code FROM {fact} NATURAL JOIN dim_product")) == [("new",)]
+        assert rows_of(warehouse.sql(f"SELECT product_code FROM {fact}_quarantine")) == [("unlisted",)]
 
 
 def test_each_inventory_week_is_appended_once(spark, awkward_source, warehouse):

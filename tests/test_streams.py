@@ -9,6 +9,7 @@ import pytest
 from martwright.catalog import all_jobs, all_streams
 from martwright.sources import feeds
 from martwright.sources.landing import watch
+from martwright.streaming.sales import keep_hourly_sales
 from tests.awkward import awkward_feeds
 from tests.support import assert_matches_sql, rows_of, till_line, write_rows
 
@@ -57,6 +58,20 @@ def test_each_line_is_ingested_once_with_the_file_it_first_came_in(land, warehou
     assert rows_of(stored) == [(1, "0.parquet"), (2, "1.parquet")]
 
 
+def test_a_running_stream_takes_files_as_they_land(spark, tmp_path, warehouse):
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    query = keep_hourly_sales(warehouse, watch(spark, feeds.TILL_LINES, str(folder)), every="100 milliseconds")
+    try:
+        for line_id in (1, 2):
+            write_rows(tmp_path / "draft.parquet", feeds.TILL_LINES, [till_line(line_id)])
+            (tmp_path / "draft.parquet").rename(folder / f"{line_id}.parquet")
+            query.processAllAvailable()
+            assert rows_of(warehouse.sql("SELECT line_count FROM agg_hourly_store_sales")) == [(line_id,)]
+    finally:
+        query.stop()
+
+
 def test_a_late_line_is_set_aside_and_leaves_its_hour_as_it_was(land, warehouse):
     late = till_line(2, uploaded_at=dt.datetime(2026, 9, 1))
     land("keep_hourly_sales", [till_line(1)])
