@@ -39,8 +39,9 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def shuffle_width(spark: SparkSession) -> int:
-    """The number of partitions that the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of partitions that the session gives a shuffle, before small ones are joined."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def materialize(rows: DataFrame) -> DataFrame:

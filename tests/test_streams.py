@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from martwright.catalog import all_jobs, all_streams
+from martwright.runtime import shared_folder
 from martwright.sources import feeds
 from martwright.sources.landing import watch
 from martwright.streaming.sales import keep_hourly_sales
@@ -72,6 +73,27 @@ def test_a_running_stream_takes_files_as_they_land(spark, tmp_path, warehouse):
         query.stop()
 
 
+def test_a_stream_that_lost_its_progress_skips_nothing_and_doubles_nothing(land, warehouse, monkeypatch):
+    land("keep_hourly_sales", [till_line(1)])
+    path = warehouse.path
+    monkeypatch.setattr(warehouse, "path", lambda *parts: path(*parts).replace("stream_progress", "fresh_progress"))
+    land("keep_hourly_sales", [till_line(2)])
+
+    assert rows_of(warehouse.sql("SELECT line_count FROM agg_hourly_store_sales")) == [(2,)]
+    assert [load.load_id[-2:] for load in warehouse.open("agg_hourly_store_sales").loads()] == [":0", ":0"]
+
+
+def test_batches_leave_no_intermediate_files_behind(spark, land):
+    def stage_files():
+        return set(Path(shared_folder(spark), "martwright", "stages").rglob("*.parquet"))
+
+    before = stage_files()
+    for line_id in (1, 2):
+        land("keep_hourly_sales", [till_line(line_id)])
+
+    assert stage_files() == before
+
+
 def test_a_late_line_is_set_aside_and_leaves_its_hour_as_it_was(land, warehouse):
     late = till_line(2, uploaded_at=dt.datetime(2026, 9, 1))
     land("keep_hourly_sales", [till_line(1)])
