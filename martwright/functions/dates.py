@@ -60,12 +60,16 @@ def month_of_date_key(key: ColumnOrName) -> Column:
 
 
 def date_from_key(key: ColumnOrName) -> Column:
-    """The day that a yyyymmdd key stands for; null unless the key is a real date in eight digits."""
+    """The day that has this :func:`date_key`, or null if there is none."""
     key = as_column(key)
     zero = F.lit(0)
     year, month = (key / 10000).cast("int"), (key / 100).cast("int") % 100
-    midnight = F.try_make_timestamp_ntz(year, month, key % 100, zero, zero, zero)
-    return F.when(key.between(10000101, 99991231), day_of(midnight))
+    return day_of(F.try_make_timestamp_ntz(year, month, key % 100, zero, zero, zero))
+
+
+def parse_date_key(key: ColumnOrName) -> Column:
+    """Like :func:`date_from_key` for a key from outside, which must have eight digits: 260617 is not the year 26."""
+    return F.when(as_column(key).between(10000101, 99991231), date_from_key(key))
 
 
 def weekday_name(day: ColumnOrName) -> Column:

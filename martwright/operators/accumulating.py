@@ -56,6 +56,7 @@ class Milestones:
 
         ``valid_to`` is exclusive. The spans of an instance join up from its opening day onwards: a
         milestone dated before that counts from that day, and one that was overtaken has no span.
+        Nor has one dated at the open end, which never comes.
         """
         opened = F.col(f"{self.names[0]}_on")
         starts = [F.when(F.isnotnull(f"{name}_on"), F.greatest(f"{name}_on", opened)) for name in self.names]

@@ -59,6 +59,11 @@ def versions(changes: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
     )
 
 
+def open_ended(history: DataFrame) -> DataFrame:
+    """The :func:`versions` with a null ``valid_to`` on current ones, which so hold even on the calendar's last day."""
+    return history.withColumn("valid_to", F.when(~F.col("is_current"), F.col("valid_to"))).drop("is_current")
+
+
 def transitions(changes: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
     """The days (``valid_from``) on which a key appeared (I), altered its tracked attributes (U) or was deleted (D).
 

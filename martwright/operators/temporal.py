@@ -20,7 +20,7 @@ def join_as_of(
     """Add to every fact row the columns of its key's state on ``day``, or nulls if none held then.
 
     ``states`` has one row per key and ``since`` day. A state holds until the key's next one, or
-    until the day before ``until`` if that column is named.
+    until the day before ``until`` if that column is named and not null.
 
     A range join would compare each fact of a key with each of its states, and the busiest key has
     the most of both. Here a key's states become one sorted list, which a fact finds by an ordinary
@@ -34,7 +34,7 @@ def join_as_of(
     searched = with_sorted_position(joined, "_started", "_starts", day, found["longest"] or 0)
     held = F.get("_states", F.col("_started") - 1)
     if until:
-        held = F.when(F.col(day) < held[until], held)
+        held = F.when(held[until].isNull() | (F.col(day) < held[until]), held)
     return searched.withColumn("_held", held).select(*facts.columns, "_held.*")
 
 

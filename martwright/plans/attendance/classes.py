@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.catalog import job
-from martwright.functions.dates import OPEN_END, date_from_key, date_key, month_of_date_key
+from martwright.functions.dates import OPEN_END, date_key, month_of_date_key, parse_date_key
 from martwright.functions.money import ratio
 from martwright.operators.coverage import with_occurrence
 from martwright.operators.joins import lookup
@@ -48,7 +48,7 @@ def load_attendance(warehouse: Warehouse, scans: DataFrame, load_id: str) -> Sto
 
     Repeated scans are one visit, under the lowest teacher key among them.
     """
-    dated = scans.withColumn("day", date_from_key("date_key"))
+    dated = scans.withColumn("day", parse_date_key("date_key"))
     visits = (
         accepted(dated, SCAN_RULES)
         .groupBy(*FACT_STUDENT_ATTENDANCE.key)
@@ -106,7 +106,7 @@ def _roll_call(spark: SparkSession, source_dir: str) -> DataFrame:
 
     A class met on every day on which anybody's badge was scanned there.
     """
-    scans = ATTENDANCE_SCANS.read(spark, source_dir).withColumn("day", date_from_key("date_key"))
+    scans = ATTENDANCE_SCANS.read(spark, source_dir).withColumn("day", parse_date_key("date_key"))
     # A class has at most one entry per calendar day here, however many students it has.
     timetables = scans.groupBy("class_key").agg(F.collect_set("day").alias("meetings"))
     enrolments = CLASS_ENROLMENTS.read(spark, source_dir)

@@ -51,7 +51,7 @@ def sales_version_lookup(spark: SparkSession, source_dir: str, warehouse_dir: st
     the version is -1. The table is published only if it has every line exactly once.
     """
     lines = TILL_LINES.read(spark, source_dir).select("line_id", "customer_key", day_of("sold_at").alias("sale_day"))
-    versions = scd.versions(read_timeline(spark, source_dir, *TRACKED), "customer_key", TRACKED)
+    versions = scd.open_ended(scd.versions(read_timeline(spark, source_dir, *TRACKED), "customer_key", TRACKED))
     found = join_as_of(lines, versions, "customer_key", "sale_day", until="valid_to").fillna({"version": UNKNOWN_KEY})
 
     def require_each_line_once(stored: DataFrame) -> None:
@@ -72,8 +72,8 @@ def customer_scd7_dual_views(spark: SparkSession, source_dir: str, warehouse_dir
     history = CustomerHistory(warehouse, "dim_customer_dual_key", tracked=["segment"])
     history.rebuild(CUSTOMER_FEED.read(spark, source_dir))
     versions = history.dimension.read()
-    fact = warehouse.table(FACT_DUAL_KEY_LINES)
-    fact.replace(lines_keyed_as_of(TILL_LINES.read(spark, source_dir), versions, "version_key", until="valid_to"))
+    fact, lines = warehouse.table(FACT_DUAL_KEY_LINES), TILL_LINES.read(spark, source_dir)
+    fact.replace(lines_keyed_as_of(lines, scd.open_ended(versions), "version_key", until="valid_to"))
 
     keys = ["customer_key", "version_key"]
     both = (

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.catalog import job
-from martwright.functions.dates import date_from_key
+from martwright.functions.dates import parse_date_key
 from martwright.operators.quality import accepted
 from martwright.operators.star import union_all
 from martwright.plans.attendance.classes import load_attendance
@@ -36,7 +36,7 @@ def all_facts_refresh(spark: SparkSession, source_dir: str, warehouse_dir: str |
         lines.select("sold_at"),
         moves.select("move_date"),
         messages.select("event_date"),
-        scans.select("date_key").distinct().select(date_from_key("date_key").alias("day")),
+        scans.select("date_key").distinct().select(parse_date_key("date_key").alias("day")),
         accepted(periods, PERIOD_RULES).select(F.explode(F.array("start_date", "end_date"))),
     ]
     products, stores, _ = run_together(

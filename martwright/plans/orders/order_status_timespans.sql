@@ -14,4 +14,4 @@ reached AS (
 starts AS (SELECT order_id, stage, min(day) AS valid_from FROM reached GROUP BY order_id, stage)
 SELECT order_id, ['ordered', 'paid', 'shipped', 'delivered'][stage] AS order_status, valid_from,
     coalesce(lead(valid_from) OVER w, DATE '9999-12-31') AS valid_to, lead(valid_from) OVER w IS NULL AS is_current
-FROM starts WINDOW w AS (PARTITION BY order_id ORDER BY valid_from)
+FROM starts WHERE valid_from < DATE '9999-12-31' WINDOW w AS (PARTITION BY order_id ORDER BY valid_from)

@@ -44,7 +44,7 @@ def surrogate_key_assignment(spark: SparkSession, source_dir: str, warehouse_dir
     """
     key_map = Warehouse(spark, warehouse_dir).table(PRODUCT_KEY_MAP)
     extracts = PRODUCT_EXTRACTS.read(spark, source_dir)
-    dates = [batch.period for batch in arrival_batches(extracts, "extract_date", "record_id")]
+    dates = [str(batch.period) for batch in arrival_batches(extracts, "extract_date", "record_id")]
     extract_no = F.array_position(F.lit(dates).cast("array<date>"), F.col("extract_date"))
     sightings = (
         PRODUCT_MASTER.read(spark, source_dir)

@@ -26,10 +26,12 @@ class Batch:
 def arrival_batches(rows: DataFrame, period: ColumnOrName, row_id: str) -> list[Batch]:
     """One batch per calendar period that holds rows, in time order. Only the list of periods is collected."""
     period = as_column(period)
-    periods = rows.groupBy(period).agg(F.count("*"), F.max(row_id)).collect()
+    periods = rows.groupBy(period).agg(F.count("*"), F.max(row_id))
+    # Periods go back as text, because dates before the Gregorian calendar do not survive as literals.
+    kind = periods.schema[0].dataType
     return [
-        Batch(value, f"{value}:{size}-rows-to-{last_id}", rows.where(period == F.lit(value)))
-        for value, size, last_id in sorted(periods)
+        Batch(value, f"{value}:{size}-rows-to-{last_id}", rows.where(period == F.lit(str(value)).cast(kind)))
+        for value, size, last_id in sorted(periods.collect())
     ]
 
 

@@ -41,8 +41,9 @@ def keep_upload_windows(warehouse: Warehouse, lines: DataFrame, every: str | Non
     """Start counting each store's uploaded rows, copies included, and their delays in sliding windows.
 
     This is a monitor and not a fact, so it trades completeness for bounded state: a window closes
-    :data:`WINDOWS_STAY_OPEN` behind the newest upload. What comes for it after that shows only as
-    ``numRowsDroppedByWatermark`` in the query's progress.
+    :data:`WINDOWS_STAY_OPEN` behind the newest upload, and those before 1970 are closed from the
+    start. What comes for a closed window shows only as ``numRowsDroppedByWatermark`` in the
+    query's progress.
     """
     windows = (
         lines.withColumn("uploaded", F.timestamp_seconds(epoch_second("uploaded_at")))

@@ -39,7 +39,7 @@ def test_keys_and_periods_follow_the_calendar(spark):
 def test_a_key_that_is_no_date_gives_null(spark):
     keys = [0, -20260617, 260617, 20260229, 20261301, 120260617, None]
 
-    assert evaluate(spark, "int", keys, dates.date_from_key("x")) == [(None,)] * len(keys)
+    assert evaluate(spark, "int", keys, dates.parse_date_key("x")) == [(None,)] * len(keys)
 
 
 def test_clock_arithmetic_ignores_the_session_zone(spark):
