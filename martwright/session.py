@@ -4,8 +4,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# No result depends on these settings; they only make large runs even out their tasks.
+# No result depends on these settings; they only help large runs along.
 RECOMMENDED_SETTINGS = {
+    # The counts of a load come back through this queue, which drops events when it is full.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
