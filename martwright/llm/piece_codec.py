@@ -59,12 +59,12 @@ def decoded(ids: Column, model_path: str) -> Column:
     This restores the normalised text, except that the format reads U+2581 as a blank. Bytes that
     are not UTF-8 become replacement characters.
     """
-    surfaces, first_surfaces = read_surfaces(model_path)
+    surfaces = read_surfaces(model_path)
 
     @F.arrow_udf("binary")
     def join_pieces(batch: pa.Array) -> pa.Array:
         parts = slices(pa.record_batch({"ids": batch}), batch.value_lengths().fill_null(0).to_numpy(), CHUNK_BYTES)
-        return pa.concat_arrays([_join_pieces(part["ids"], surfaces, first_surfaces) for part in parts])
+        return pa.concat_arrays([_join_pieces(part["ids"], *surfaces) for part in parts])
 
     return F.make_valid_utf8(join_pieces(ids).cast("string"))
 
@@ -101,11 +101,18 @@ def _overlong(model: PieceModel, words: pa.Array) -> pa.Table:
     return pa.table({"word": overlong, "ids": pa.array(ids, _IDS)})
 
 
-def _join_pieces(texts: pa.ListArray, surfaces: pa.Array, first_surfaces: pa.Array) -> pa.Array:
+def _join_pieces(texts: pa.ListArray, surfaces: pa.Array, first_surfaces: pa.Array, squeezes: bool) -> pa.Array:
     ids = texts.flatten().fill_null(-1).to_numpy()
     shown = (ids >= 0) & (ids < len(surfaces))
     shown[shown] = surfaces.is_valid().to_numpy(False)[ids[shown]]
     ids, bounds = ids[shown], bounds_of(shown)[bounds_of(texts.value_lengths().fill_null(0).to_numpy())]
-    ids[bounds[bounds < len(ids)]] += len(surfaces)
+    # A text starts anew after each piece whose blank is dropped, if the model squeezes blanks.
+    is_dropped = squeezes & (pc.binary_length(first_surfaces).fill_null(0).to_numpy() == 0)
+    first, ends = bounds[:-1], bounds[1:]
+    while (inside := first < ends).any():
+        first, ends = first[inside], ends[inside]
+        goes_on = is_dropped[ids[first]]
+        ids[first] += len(surfaces)
+        first, ends = first[goes_on] + 1, ends[goes_on]
     joined = pc.binary_join(lists(bounds, pa.concat_arrays([surfaces, first_surfaces]).take(ids)), b"")
     return pc.if_else(texts.is_valid(), joined, None)

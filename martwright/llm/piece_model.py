@@ -64,10 +64,11 @@ def read_piece_model(path: str) -> tuple[PieceModel, pa.Table]:
     trainer, normalizer = proto.trainer_spec, proto.normalizer_spec
     if (
         trainer.model_type not in (trainer.UNIGRAM, trainer.BPE)
+        or trainer.treat_whitespace_as_suffix
         or len(proto.pieces) > MAX_PIECES
         or any(piece.type in (piece.USER_DEFINED, piece.UNUSED) for piece in proto.pieces)
     ):
-        raise ValueError(f"{path} must be a unigram or BPE model without user-defined or unused pieces")
+        raise ValueError(f"{path} must be a unigram or BPE model with leading blanks and no user-defined pieces")
     rows = [
         {"piece": piece.piece.replace(_BLANK_MARK, " "), "id": number, "score": piece.score}
         for number, piece in enumerate(proto.pieces)
@@ -79,7 +80,7 @@ def read_piece_model(path: str) -> tuple[PieceModel, pa.Table]:
         ranks = {row["piece"]: rank_of[row["score"]] for row in rows}
         rows = [row | _merge_history(row["piece"], ranks) for row in rows]
 
-    rewrites = normalizer.precompiled_charsmap or normalizer.remove_extra_whitespaces or trainer.treat_whitespace_as_suffix
+    rewrites = normalizer.precompiled_charsmap or normalizer.remove_extra_whitespaces
     plain_prefix = None if rewrites else " " * normalizer.add_dummy_prefix
     normalizer.precompiled_charsmap = b""
     normalizer.add_dummy_prefix = normalizer.remove_extra_whitespaces = False
@@ -98,8 +99,8 @@ def read_piece_model(path: str) -> tuple[PieceModel, pa.Table]:
     return model, pa.Table.from_pylist(rows)
 
 
-def read_surfaces(path: str) -> tuple[pa.Array, pa.Array]:
-    """The bytes that each id stands for within a text and at its start; null for a control piece."""
+def read_surfaces(path: str) -> tuple[pa.Array, pa.Array, bool]:
+    """The bytes of each id within a text and at its start (null for controls), and whether blanks are squeezed."""
     library = SentencePieceProcessor(model_file=path)
 
     def surface(number: int, is_first: bool) -> bytes | None:
@@ -113,7 +114,8 @@ def read_surfaces(path: str) -> tuple[pa.Array, pa.Array]:
         return piece.replace(_BLANK_MARK, " ").encode()
 
     within, first = ([surface(number, is_first) for number in range(len(library))] for is_first in (False, True))
-    return pa.array(within, pa.binary()), pa.array(first, pa.binary())
+    normalizer = ModelProto.FromString(library.serialized_model_proto()).normalizer_spec
+    return pa.array(within, pa.binary()), pa.array(first, pa.binary()), normalizer.remove_extra_whitespaces
 
 
 def _merge_history(piece: str, ranks: dict[str, int]) -> dict:

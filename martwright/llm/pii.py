@@ -88,12 +88,14 @@ def find_personal_data(
 
 def _pattern_graph(texts: DataFrame, mentions: DataFrame, min_support: int) -> DataFrame:
     """An edge for each pattern and each string it introduces, with how often, and the pattern's ``uses``."""
-    edges = store(mentions.select(F.explode("patterns").alias("pattern"), "instance").groupBy("pattern", "instance").count())
+    introduced = mentions.select(F.explode("patterns").alias("pattern"), "instance")
+    edges = store(introduced.groupBy("pattern", "instance").count())
     supported, count = store_counting(
         edges.groupBy("pattern").count().where(F.col("count") >= min_support).select("pattern")
     )
     words = texts.select(_words(F.col("text")).alias("word"))
-    pairs = words.select(F.inline(F.arrays_zip("word", F.array_prepend("word", F.lit(None)).alias("previous"))))
+    previous = F.concat(F.array(F.lit(None).cast("string")), "word").alias("previous")
+    pairs = words.select(F.inline(F.arrays_zip("word", previous)))
     phrases = pairs.select(F.explode(F.array("word", F.concat("previous", F.lit(" "), "word"))).alias("pattern"))
     if count <= BROADCAST_ROWS:
         uses = phrases.join(F.broadcast(supported), "pattern", "semi").groupBy("pattern").count()
