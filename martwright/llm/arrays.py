@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 _ROW_BYTES = 64
 
 
@@ -59,18 +59,40 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def scramble(values: np.ndarray, seed: int = 0) -> np.ndarray:
     """A one-to-one hash of 64-bit values, different for each seed. The constants are those of SplitMix64."""
     mixed = values.view(np.uint64) + np.uint64((seed + 1) * 0x9E3779B97F4A7C15 % 2**64)
-    mixed = (mixed ^ (mixed >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    mixed = (mixed ^ (mixed >> 27)) * np.uint64(0x94D049BB133111EB)
-    return mixed ^ (mixed >> 31)
+    mixed ^= mixed >> 30
+    mixed *= np.uint64(0xBF58476D1CE4E5B9)
+    mixed ^= mixed >> 27
+    mixed *= np.uint64(0x94D049BB133111EB)
+    mixed ^= mixed >> 31
+    return mixed
+
+
+def word_spans(data: np.ndarray, text_bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each word between ASCII white space starts and ends in :func:`text_bytes`, and each text's words."""
+    in_word = (data != ord(" ")) & (data - ord("\t") > ord("\r") - ord("\t"))
+    continues = np.zeros(len(data) + 1, bool)
+    continues[1:-1] = in_word[1:] & in_word[:-1]
+    continues[text_bounds] = False
+    starts = np.flatnonzero(in_word & ~continues[:-1])
+    return starts, np.flatnonzero(in_word & ~continues[1:]) + 1, np.searchsorted(starts, text_bounds)
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of each word between ASCII white space, and the bounds of each text's words."""
-    parts = pc.ascii_split_whitespace(texts)
-    is_word = pc.binary_length(parts.values).to_numpy() > 0
-    words = parts.values.filter(is_word).cast(pa.binary()).dictionary_encode()
-    distinct = np.fromiter(map(xxhash.xxh3_64_intdigest, words.dictionary.to_numpy(False)), np.uint64)
-    return distinct[words.indices.to_numpy()], bounds_of(is_word)[parts.offsets.to_numpy()]
+    """A 64-bit hash of each word, and the bounds of each text's words.
+
+    A word of up to 16 bytes is read as two numbers, so only the few longer ones are hashed one by one.
+    """
+    data, text_bounds = text_bytes(texts)
+    starts, ends, bounds = word_spans(data, text_bounds)
+    padded = data.tobytes() + bytes(8)
+    eight_from = np.ndarray(len(data), "<u8", padded, strides=(1,))
+    lengths = (ends - starts).view(np.uint64)
+    hashes = scramble(eight_from[starts] << (64 - 8 * np.minimum(lengths, 8))) + lengths
+    medium = np.flatnonzero(lengths > 8)
+    hashes[medium] = scramble(scramble(hashes[medium]) ^ eight_from[ends[medium] - 8])
+    long = medium[lengths[medium] > 16]
+    hashes[long] = [xxhash.xxh3_64_intdigest(padded[a:b]) for a, b in zip(starts[long].tolist(), ends[long].tolist())]
+    return hashes, bounds
 
 
 def gram_hashes(hashes: np.ndarray, length: int) -> np.ndarray:

@@ -1,36 +1,55 @@
-"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
+"""Connected components by contracting each partition and jumping to the roots' roots."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.frames import store, store_measuring
-from martwright.operators.joins import lookup
+from martwright.llm.frames import Counted, store_measuring
+
+_STAR_COLUMNS = "node long, root long, at_home boolean, moved boolean"
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame) -> Counted:
     """Each ``node`` of a two-column table of links with the smallest node it can reach, its ``root``.
 
-    The roots themselves have no row. Each step is an aggregate and a join, so no node's neighbours
-    are ever gathered, and the number of steps grows only with the logarithm of a component's size.
+    The roots themselves have no row. Edges are contracted before they are shuffled, and go by their
+    larger end, so neither a hub nor the root of a huge component gathers its edges in one task. The
+    number of steps grows with the logarithm of the longest chain.
     """
-    links = links.toDF("a", "b").where("a != b")
-    edges = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
+    ends = links.toDF("a", "b")
+    edges = ends.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"), F.lit(True).alias("moved"))
+    edges = edges.mapInArrow(_contract, _STAR_COLUMNS)
     while True:
-        arcs = edges.union(edges.select("root", "node")).toDF("node", "neighbour")
-        is_down = F.col("neighbour") < F.col("node")
-        lowest, found = store_measuring(
-            arcs.groupBy("node").agg(
-                F.least("node", F.min("neighbour")).alias("lowest"),
-                (F.bool_or(is_down) & (F.count("*") > 1)).alias("unsettled"),
-            ),
-            unsettled=F.count_if("unsettled"),
-        )
-        if not found["unsettled"]:
-            return lowest.where("lowest < node").select("node", F.col("lowest").alias("root"))
-        # Large star: every node hands its larger neighbours to the lowest node it knows.
-        handed = lookup(arcs.where(~is_down), lowest.drop("unsettled"), ["node"])
-        edges = store(handed.select(F.col("neighbour").alias("node"), F.col("lowest").alias("root")).distinct())
-        # Small star: every node hands itself and its smaller neighbours to the lowest of those.
-        handed = lookup(edges, edges.groupBy("node").agg(F.min("root").alias("lowest")), ["node"])
-        moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-        edges = store(handed.select(moved.alias("node"), F.col("lowest").alias("root")).distinct())
+        contracted = edges.repartition("node").mapInArrow(_contract, _STAR_COLUMNS)
+        stars, found = store_measuring(contracted, edges=F.count("*"), moved=F.count_if("moved"))
+        if not found["moved"]:
+            return Counted(stars.select("node", "root"), found["edges"])
+        parents = stars.where("at_home").select(F.col("node").alias("root"), F.col("root").alias("further"))
+        jumped = Counted(parents, found["edges"]).attach_to(stars, ["root"])
+        moves = F.isnotnull("further") | ~F.col("at_home")
+        edges = jumped.select("node", F.coalesce("further", "root").alias("root"), moves.alias("moved"))
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace a partition's edges by one star for each component that they form.
+
+    A node is ``at_home`` where it came as the larger end, and has ``moved`` unless it leaves with
+    the one edge that it already had a step ago.
+    """
+    if not (batches := list(batches)):
+        return
+    edges = pa.Table.from_batches(batches)
+    nodes, ends = np.unique([edges["node"].to_numpy(), edges["root"].to_numpy()], return_inverse=True)
+    ends, root = ends.reshape(2, -1), np.arange(len(nodes))
+    while (root[ends[0]] != root[ends[1]]).any():
+        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+        while (root[root] != root).any():
+            root = root[root]
+    arrivals = np.bincount(ends[0], minlength=len(nodes))
+    moved = arrivals != 1
+    moved[ends[0][edges["moved"].to_numpy() | (root[ends[0]] != ends[1])]] = True
+    stars = pa.table({"node": nodes, "root": nodes[root], "at_home": arrivals > 0, "moved": moved})
+    yield from stars.filter(nodes != nodes[root]).to_batches(100_000)

@@ -15,18 +15,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.frames import (
-    broadcast_if_few,
-    document_key,
-    keep_documents,
-    numbered,
-    store,
-    store_measuring,
-    union_all,
-    whole_text,
-)
+from martwright.llm.frames import Counted, document_key, keep_documents, numbered, store, store_measuring, whole_text
 from martwright.llm.fuse_filter import FuseFilter
 from martwright.operators.joins import lookup
+from martwright.operators.star import union_all
 from martwright.runtime import shuffle_width
 
 DIGESTS_PER_FILTER = 1_000_000
@@ -91,16 +83,16 @@ def find_copies(batches: Sequence[Snapshot], archive: Sequence[Snapshot] = ()) -
     for arrived, batch in enumerate(batches):
         for earlier in (*archive, *batches[:arrived]):
             in_doubt.append(screen(batch, earlier).join(earlier.buckets, "digest", "semi"))
-    shared = store(union_all(in_doubt).distinct()).withColumn("shared", F.lit(True))
+    shared = Counted.of(union_all(in_doubt).distinct().withColumn("shared", F.lit(True)))
 
-    new = [lookup(union_all(batch.members for batch in batches), shared, ["digest"])]
-    old = [lookup(earlier.members, shared, ["digest"], "inner") for earlier in archive]
+    new = [shared.attach_to(union_all(batch.members for batch in batches), ["digest"])]
+    old = [shared.attach_to(earlier.members, ["digest"], "inner") for earlier in archive]
     members, found = store_measuring(union_all([*new, *old]), suspects=F.count("shared"))
-    suspects = broadcast_if_few(members.where("shared").select("document"), found["suspects"])
+    suspects = Counted(members.where("shared").select("document"), found["suspects"])
     texts = union_all(_with_digest(snapshot.documents) for snapshot in (*archive, *batches))
 
     alone = _verdicts(members.where("shared IS NULL"), F.col("document.doc_id"), F.lit(1), F.lit(True))
-    return alone.union(_compare_bytes(texts.join(suspects, "document", "semi")))
+    return alone.union(_compare_bytes(suspects.attach_to(texts, ["document"], "semi")))
 
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:

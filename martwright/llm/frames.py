@@ -1,13 +1,14 @@
 """DataFrame steps that several corpus operators share."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import reduce
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.operators.joins import lookup
 from martwright.runtime import materialize, materialize_measuring
 
 # The most rows of a few short fields that are sent to every executor: about 10 MB.
@@ -41,11 +42,6 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def union_all(parts: Iterable[DataFrame]) -> DataFrame:
-    """All rows of one or more tables with the same column names."""
-    return reduce(DataFrame.unionByName, parts)
-
-
 def store(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder, free the shuffle files behind them, and return a scan."""
     with _freeing_shuffles(rows.sparkSession):
@@ -58,10 +54,27 @@ def store_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dic
         return materialize_measuring(rows, **measures)
 
 
-def store_counting(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Like :func:`store`, also returning the number of rows."""
-    stored, measured = store_measuring(rows, count=F.count("*"))
-    return stored, measured["count"]
+@dataclass(frozen=True)
+class Counted:
+    """Stored rows of a few short fields with a bound on their number, which decides how they are joined."""
+
+    rows: DataFrame
+    count: int
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "Counted":
+        """Store and count ``rows``."""
+        stored, measured = store_measuring(rows, count=F.count("*"))
+        return cls(stored, measured["count"])
+
+    @property
+    def are_few(self) -> bool:
+        """Whether the rows may be sent to every executor."""
+        return self.count <= BROADCAST_ROWS
+
+    def attach_to(self, many: DataFrame, on: list[str], how: str = "left") -> DataFrame:
+        """Join ``many`` to these rows: by broadcast if they are few, else by a shuffle that salts hot keys."""
+        return many.join(F.broadcast(self.rows), on, how) if self.are_few else lookup(many, self.rows, on, how)
 
 
 def numbered(rows: DataFrame, name: str = "row") -> DataFrame:
@@ -69,11 +82,6 @@ def numbered(rows: DataFrame, name: str = "row") -> DataFrame:
     return rows.select(F.monotonically_increasing_id().alias(name), "*")
 
 
-def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
-    """Mark ``count`` narrow rows for broadcast if they are few; a join shuffles them otherwise."""
-    return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
-
-
 def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``verdicts`` keeps, with all their columns.
 
@@ -85,7 +93,7 @@ def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
         outcome.where(~F.col("all")).drop("all"), count=F.count("*"), repeats=F.count_if("one")
     )
     rows = docs.select(document_key(), F.struct("*").alias("fields"))
-    judged = rows.join(broadcast_if_few(thinned, found["count"]), "document", "left")
+    judged = Counted(thinned, found["count"]).attach_to(rows, ["document"])
     kept = judged.where(F.col("one").isNull()).select("fields")
     if found["repeats"]:
         kept = kept.union(judged.where("one").groupBy("document").agg(F.first("fields")).drop("document"))

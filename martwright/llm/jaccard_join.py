@@ -8,6 +8,7 @@ A group of near copies never costs all its pairs. Each bucket's members are firs
 leader alone, and of the remaining pairs only those between different components are looked at.
 """
 
+import math
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import count
@@ -16,18 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.components import connected_components
-from martwright.llm.frames import (
-    broadcast_if_few,
-    document_key,
-    keep_documents,
-    numbered,
-    store,
-    store_counting,
-    store_measuring,
-    whole_text,
-)
+from martwright.llm.frames import Counted, document_key, keep_documents, numbered, store, store_measuring, whole_text
 from martwright.llm.shingles import PARITY_WORDS, profile_documents, with_shingles
-from martwright.operators.joins import lookup
 
 # Buckets get new leaders until this few pairs per member are open, or until that stops helping.
 OPEN_PAIRS_PER_MEMBER = 1000
@@ -54,24 +45,29 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8, ord
     profiles = store(numbered(profile_documents(texts, width, exact, orders)))
 
     rows = profiles.select("row", "document", "size", "digest")
-    nodes = rows.where("size > 0").groupBy("digest").agg(F.min("row").alias("node"))
+    same_sets = rows.where("size > 0").groupBy("digest").agg(F.min("row").alias("node"), F.count("*").alias("count"))
+    merged = Counted.of(same_sets.where("count > 1").drop("count")).attach_to(rows, ["digest"]).drop("digest")
     members, found = store_measuring(
-        lookup(rows, nodes, ["digest"]).withColumn("node", F.coalesce("node", "row")).drop("digest"),
-        copies=F.count_if(F.col("node") != F.col("row")),
+        merged.withColumn("node", F.coalesce("node", "row")), copies=F.count_if(F.col("node") != F.col("row"))
     )
-    copies = broadcast_if_few(members.where("node != row").select("row"), found["copies"])
-    distinct = profiles.join(copies, "row", "anti").withColumnRenamed("row", "node")
-    grouped = store(_with_root(members, _Join(texts, distinct, width, exact).components()))
+    copies = Counted(members.where("node != row").select("row"), found["copies"])
+    nodes = copies.attach_to(profiles, ["row"], "anti").withColumnRenamed("row", "node")
+    grouped = _with_root(members, _Join(texts, nodes if copies.are_few else store(nodes), width, exact).components())
 
-    precedence = F.struct(F.col("document.doc_id").isNull(), "document.doc_id", "row")
+    precedence = F.struct(F.isnull("document.doc_id").alias("unnamed"), "document.doc_id", "row")
     groups = grouped.groupBy("root").agg(F.min(precedence).alias("first"), F.count("*").alias("group_size"))
-    return lookup(grouped, groups, ["root"]).select(
-        "document.doc_id",
-        F.col("size").alias("n_shingles"),
-        F.col("first.doc_id").alias("component_id"),
-        "group_size",
-        (F.col("row") == F.col("first.row")).alias("kept"),
-        "document",
+    first = F.coalesce("first", precedence)
+    return (
+        Counted.of(groups.where("group_size > 1"))
+        .attach_to(grouped, ["root"])
+        .select(
+            "document.doc_id",
+            F.col("size").alias("n_shingles"),
+            first["doc_id"].alias("component_id"),
+            F.coalesce("group_size", F.lit(1)).alias("group_size"),
+            (F.col("row") == first["row"]).alias("kept"),
+            "document",
+        )
     )
 
 
@@ -93,24 +89,26 @@ class _Join:
     width: int
     threshold: Fraction
 
-    def components(self) -> DataFrame:
+    def components(self) -> Counted:
         """The ``root`` of each linked ``node``."""
         postings = self.profiles.select("node", "size", F.posexplode("tokens").alias("place", "token"))
         postings = postings.select("node", "token", "size", (F.col("size") - F.col("place")).alias("rest"))
-        roots = postings.select("node", F.col("node").alias("root")).limit(0)
-        open_before = float("inf")
+        roots = Counted(postings.select("node", F.col("node").alias("root")).limit(0), 0)
+        open_before = math.inf
         for attempt in count():
-            led = store(lookup(postings, _leaders(postings, attempt), ["token"], "inner").where("node != other"))
+            leaders = Counted.of(_leaders(postings, attempt))
+            led = store(leaders.attach_to(postings, ["token"], "inner").where("node != other"))
             roots = self._linked(roots, led.where(self._rests_suffice()))
-            followers = store(_with_root(led.select(*postings.columns), roots))
+            followers = _with_root(led.select(*postings.columns), roots)
             buckets, left = store_measuring(
                 _open_buckets(followers),
+                buckets=F.count("*"),
                 members=F.sum("members"),
                 pairs=F.sum(F.col("outsiders").cast("double") * F.col("members")),
             )
-            if not left["pairs"]:
+            if not left["buckets"]:
                 return roots
-            contested = store(lookup(followers, buckets, ["token"], "inner"))
+            contested = store(Counted(buckets, left["buckets"]).attach_to(followers, ["token"], "inner"))
             if left["pairs"] <= OPEN_PAIRS_PER_MEMBER * left["members"] or left["pairs"] > 0.9 * open_before:
                 return self._linked(roots, self._pairs_across_components(contested))
             postings, open_before = contested.select(*postings.columns), left["pairs"]
@@ -127,7 +125,12 @@ class _Join:
             return F.explode(F.sequence(F.lit(0), F.ceil(F.col(total) / TILE_MEMBERS) - 1))
 
         outsiders = postings.where("root != main").select(
-            "token", own_tile("outsiders").alias("across"), every_tile("members").alias("down"), "main", "node", *compared
+            "token",
+            own_tile("outsiders").alias("across"),
+            every_tile("members").alias("down"),
+            "main",
+            "node",
+            *compared,
         )
         everyone = postings.select(
             "token",
@@ -140,25 +143,25 @@ class _Join:
         pairs = outsiders.join(everyone, ["token", "across", "down"])
         return pairs.where(once & self._rests_suffice() & self._parities_agree())
 
-    def _linked(self, roots: DataFrame, pairs: DataFrame) -> DataFrame:
-        """``roots`` once the links among ``pairs`` of ``node`` and ``other`` are added."""
-        pairs, size = store_counting(pairs.select("node", "other").distinct())
-        if not size:
-            return roots
-        filters = store(_involved(self.profiles.select("node", "size", "prefixes", "parity"), pairs, size))
+    def _linked(self, roots: Counted, proposed: DataFrame) -> Counted:
+        """``roots`` once the links among the ``proposed`` pairs of ``node`` and ``other`` are added."""
+        pairs = Counted.of(proposed.select("node", "other").distinct())
+        for sieve in (self._pass_all_orders, self._verify):
+            if pairs.count:
+                pairs = Counted.of(sieve(pairs).select("node", "other"))
+        return connected_components(roots.rows.union(pairs.rows)) if pairs.count else roots
+
+    def _pass_all_orders(self, pairs: Counted) -> DataFrame:
+        filters = _involved(self.profiles.select("node", "size", "prefixes", "parity"), pairs)
         shared = F.zip_with("prefixes", "other_prefixes", F.arrays_overlap)
-        passing = _with_both(pairs, filters).where(self._parities_agree() & F.forall(shared, lambda found: found))
-        candidates, size = store_counting(passing.select("node", "other"))
-        if not size:
-            return roots
-
-        wanted = store(_involved(self.profiles.select("node", "document"), candidates, size))
-        texts = self.texts.join(broadcast_if_few(wanted, 2 * size), "document").dropDuplicates(["node"])
-        sets = _with_both(candidates, store(with_shingles(texts, self.width)))
+        return _with_both(pairs.rows, filters).where(self._parities_agree() & F.forall(shared, lambda found: found))
+
+    def _verify(self, pairs: Counted) -> DataFrame:
+        wanted = Counted(_involved(self.profiles.select("node", "document"), pairs), 2 * pairs.count)
+        texts = wanted.attach_to(self.texts, ["document"], "inner").select("node", "text").distinct()
+        sets = _with_both(pairs.rows, store(with_shingles(texts, self.width)))
         overlap = F.size(F.array_intersect("shingles", "other_shingles"))
-        links = sets.where(self._reaches(overlap, F.size("shingles") + F.size("other_shingles"))).select("node", "other")
-        links, size = store_counting(links)
-        return connected_components(roots.union(links)) if size else roots
+        return sets.where(self._reaches(overlap, F.size("shingles") + F.size("other_shingles")))
 
     def _reaches(self, overlap: Column, sizes: Column) -> Column:
         """Whether sets whose sizes add up to ``sizes`` are similar enough if they share ``overlap`` shingles."""
@@ -183,7 +186,7 @@ def _leaders(postings: DataFrame, attempt: int) -> DataFrame:
     buckets = postings.groupBy("token").agg(
         F.count("*").alias("members"), *[F.max_by(name, merit).alias(other) for name, other in names.items()]
     )
-    return buckets.where("members > 1").drop("members").hint("shuffle_hash")
+    return buckets.where("members > 1").drop("members")
 
 
 def _open_buckets(postings: DataFrame) -> DataFrame:
@@ -195,16 +198,19 @@ def _open_buckets(postings: DataFrame) -> DataFrame:
     ).where("outsiders > 0")
 
 
-def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    return lookup(rows, roots, ["node"]).withColumn("root", F.coalesce("root", "node"))
+def _with_root(rows: DataFrame, roots: Counted) -> DataFrame:
+    return roots.attach_to(rows, ["node"]).withColumn("root", F.coalesce("root", "node"))
 
 
-def _involved(nodes: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
-    ends = pairs.select(F.explode(F.array("node", "other")).alias("node")).distinct()
-    return nodes.join(broadcast_if_few(ends, 2 * size), "node", "semi")
+def _involved(nodes: DataFrame, pairs: Counted) -> DataFrame:
+    ends = pairs.rows.select(F.explode(F.array("node", "other")).alias("node"))
+    return store(nodes.join(F.broadcast(ends) if pairs.are_few else ends.distinct(), "node", "semi"))
 
 
 def _with_both(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Add the columns of ``nodes`` for ``node``, and again with the prefix ``other_`` for ``other``."""
+    """Add the columns of ``nodes`` for ``node``, and again with the prefix ``other_`` for ``other``.
+
+    Both are plain shuffle joins, in which adaptive execution splits the pairs of a much-used node.
+    """
     others = nodes.toDF("other", *[f"other_{name}" for name in nodes.columns[1:]])
-    return lookup(store(lookup(pairs, others, ["other"])), nodes, ["node"])
+    return pairs.join(others, "other").join(nodes, "node")

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.llm.arrays import Characters, chunks
+from martwright.llm.arrays import CHUNK_BYTES, Characters, chunks
 from martwright.llm.frames import store, valid_text
 
 UNDETERMINED = "und"
@@ -57,7 +57,7 @@ def train_language_model(labelled: DataFrame, smoothing: float = 0.1) -> Languag
         smoothed = row[known].astype(np.float64) + smoothing
         row[known] = np.log(smoothed / smoothed.sum())
     shares = np.array([texts[language] for language in languages]) / max(sum(texts.values()), 1)
-    return LanguageModel(languages, np.log(shares), matrix)
+    return LanguageModel(languages, np.log(shares), np.asfortranarray(matrix))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -87,7 +87,7 @@ def _guess(spark: SparkSession, model: LanguageModel) -> Column:
     def guess(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         received, hasher = LanguageModel(**shared.value), _GramHasher()
         for texts in batches:
-            parts = chunks([pa.record_batch({"text": texts})])
+            parts = chunks([pa.record_batch({"text": texts})], CHUNK_BYTES // max(len(received.languages), 4))
             yield pa.concat_arrays([_score(received, *hasher.features(part["text"])) for part in parts])
 
     return guess(valid_text())
@@ -138,12 +138,9 @@ def _score(model: LanguageModel, features: list[np.ndarray], starts: np.ndarray,
     """Multiply the sparse text-by-feature matrix with the model's, and pick each text's best language."""
     best, score = np.full(len(starts), len(model.languages)), np.zeros(len(starts))
     if model.languages:
-        evidence = np.array(
-            [
-                np.add.reduceat(sum(row.take(indices) for indices in features), starts, dtype=np.float64)
-                for row in model.log_probabilities
-            ]
-        )
+        by_feature = model.log_probabilities.T
+        by_character = sum(by_feature.take(indices, axis=0) for indices in features)
+        evidence = np.add.reduceat(by_character.T.astype(np.float64, order="C"), starts, axis=1)
         belief = (evidence / len(features) + model.log_priors[:, None])[:, has_letter]
         best[has_letter] = belief.argmax(axis=0)
         score[has_letter] = 1 / np.exp(belief - belief.max(axis=0)).sum(axis=0)

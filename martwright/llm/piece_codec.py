@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from martwright.llm.arrays import CHUNK_BYTES, bounds_of, chunks, lists, owners, run_starts, slices
-from martwright.llm.frames import document_id, document_key, store, store_counting, valid_text
+from martwright.llm.frames import Counted, document_id, document_key, store, valid_text
 from martwright.llm.piece_lattice import segment_words
 from martwright.llm.piece_model import PieceModel, read_piece_model, read_surfaces
 from martwright.llm.vocabulary import LOOKUP_BYTES, broadcast_commonest, distinct_words
@@ -41,8 +41,8 @@ def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
     model, pieces = read_piece_model(model_path)
     texts = docs.select(document_id(), valid_text(), F.xxhash64(document_key()).alias("key"))
 
-    words, count = store_counting(distinct_words(texts, model.split).where(F.length("word") <= LONGEST_LATTICE_WORD))
-    spread = words.repartition(max(shuffle_width(spark), math.ceil(count / _WORDS_PER_TASK)), "word")
+    words = Counted.of(distinct_words(texts, model.split).where(F.length("word") <= LONGEST_LATTICE_WORD))
+    spread = words.rows.repartition(max(shuffle_width(spark), math.ceil(words.count / _WORDS_PER_TASK)), "word")
     segmented = store(segment_words(spread, store(spark.createDataFrame(pieces)), model))
 
     common = broadcast_commonest(segmented)

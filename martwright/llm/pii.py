@@ -12,8 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.frames import BROADCAST_ROWS, let, numbered, store, store_counting, whole_text
-from martwright.operators.joins import lookup
+from martwright.llm.frames import Counted, let, numbered, store, whole_text
 
 # The formats never back up or restart inside a run, so they take linear time and constant stack.
 SEED_FORMATS = {
@@ -68,49 +67,46 @@ def find_personal_data(
 
     seeds = mentions.where(is_seed).select("instance", F.lit(1.0).alias("confidence")).distinct()
     graph = _pattern_graph(texts, mentions, min_support)
-    known, count = store_counting(seeds)
-    patterns = graph.select("pattern", F.lit(0.0).alias("confidence")).limit(0)
-    for _ in range(iterations):
-        patterns = store(_score_patterns(graph, known, min_support).where(F.col("confidence") >= min_confidence))
-        vouched = lookup(graph, patterns, ["pattern"], "inner").select("instance", "confidence")
-        best = known.union(vouched).groupBy("instance").agg(F.max("confidence").alias("confidence"))
-        known, grown = store_counting(best)
-        if grown == count:
+    known = Counted.of(seeds)
+    for _ in range(max(iterations, 1)):
+        patterns = Counted.of(_score_patterns(graph, known, min_support).where(F.col("confidence") >= min_confidence))
+        if not patterns.count:
+            break
+        vouched = patterns.attach_to(graph, ["pattern"], "inner").select("instance", "confidence")
+        best = known.rows.union(vouched).groupBy("instance").agg(F.max("confidence").alias("confidence"))
+        before, known = known, Counted.of(best)
+        if known.count == before.count:
             break
-        count = grown
 
-    discovered = lookup(mentions.where(~is_seed), known.select("instance"), ["instance"], "semi")
+    discovered = known.attach_to(mentions.where(~is_seed), ["instance"], "semi")
     ranked = F.struct(F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("rank"), "kind", "start", "end")
     found = mentions.where(is_seed).unionByName(discovered).groupBy("row").agg(F.collect_list(ranked).alias("found"))
     spans = F.transform(F.sort_array(F.coalesce("found", F.array())), lambda span: span.dropFields("rank"))
-    return Findings(scanned.join(found, "row", "left").select("doc_id", spans.alias("spans")), patterns)
+    return Findings(scanned.join(found, "row", "left").select("doc_id", spans.alias("spans")), patterns.rows)
 
 
 def _pattern_graph(texts: DataFrame, mentions: DataFrame, min_support: int) -> DataFrame:
     """An edge for each pattern and each string it introduces, with how often, and the pattern's ``uses``."""
     introduced = mentions.select(F.explode("patterns").alias("pattern"), "instance")
     edges = store(introduced.groupBy("pattern", "instance").count())
-    supported, count = store_counting(
-        edges.groupBy("pattern").count().where(F.col("count") >= min_support).select("pattern")
-    )
+    supported = Counted.of(edges.groupBy("pattern").count().where(F.col("count") >= min_support).select("pattern"))
     words = texts.select(_words(F.col("text")).alias("word"))
     previous = F.concat(F.array(F.lit(None).cast("string")), "word").alias("previous")
     pairs = words.select(F.inline(F.arrays_zip("word", previous)))
     phrases = pairs.select(F.explode(F.array("word", F.concat("previous", F.lit(" "), "word"))).alias("pattern"))
-    if count <= BROADCAST_ROWS:
-        uses = phrases.join(F.broadcast(supported), "pattern", "semi").groupBy("pattern").count()
+    if supported.are_few:
+        uses = supported.attach_to(phrases, ["pattern"], "semi").groupBy("pattern").count()
     else:
-        uses = phrases.groupBy("pattern").count().join(supported, "pattern")
-    return store(lookup(edges, uses.withColumnRenamed("count", "uses"), ["pattern"], "inner"))
+        uses = phrases.groupBy("pattern").count().join(supported.rows, "pattern")
+    return store(Counted.of(uses.withColumnRenamed("count", "uses")).attach_to(edges, ["pattern"], "inner"))
 
 
-def _score_patterns(graph: DataFrame, known: DataFrame, min_support: int) -> DataFrame:
+def _score_patterns(graph: DataFrame, known: Counted, min_support: int) -> DataFrame:
     evidence, support = F.sum("confidence"), F.count("confidence")
     selectivity = F.least(F.sum("count") / F.max("uses"), F.lit(1.0))
     reliability = evidence / (evidence + _DOUBT_PER_UNKNOWN * (F.count("*") - support) + 1)
-    scored = lookup(graph, known, ["instance"]).groupBy("pattern").agg(
-        (selectivity * reliability).alias("confidence"), support.alias("support")
-    )
+    by_pattern = known.attach_to(graph, ["instance"]).groupBy("pattern")
+    scored = by_pattern.agg((selectivity * reliability).alias("confidence"), support.alias("support"))
     return scored.where(F.col("support") >= min_support).drop("support")
 
 

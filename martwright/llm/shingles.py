@@ -111,8 +111,8 @@ def _profiles(
         shingles, bounds = np.concatenate(sets), bounds_of(sizes)
         lengths = [size - math.ceil(threshold * size) + 1 for size in sizes]
         prefix, *others = (
-            [np.sort(tokens)[:length] for tokens, length in zip(np.split(_tokens(shingles, *order), bounds[1:-1]), lengths)]
-            for order in enumerate(ranks.value)
+            _smallest(np.split(_tokens(shingles, order, slot_ranks), bounds[1:-1]), lengths)
+            for order, slot_ranks in enumerate(ranks.value)
         )
         shortened = _as_lists([tokens for text in zip(*others) for tokens in text], np.int32)
         yield pa.record_batch(
@@ -133,6 +133,10 @@ def _tokens(shingles: np.ndarray, order: int, slot_ranks: np.ndarray) -> np.ndar
     return slot_ranks.take(_slots(hashes)).astype(np.uint64) << (64 - SLOT_BITS) | hashes << SLOT_BITS >> SLOT_BITS
 
 
+def _smallest(token_sets: list[np.ndarray], lengths: list[int]) -> list[np.ndarray]:
+    return [np.sort(tokens)[:length] for tokens, length in zip(token_sets, lengths)]
+
+
 def _parities(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     bits = 64 * PARITY_WORDS
     hits = np.bincount(owners(bounds) * bits + (shingles % bits).view(np.int64), minlength=(len(bounds) - 1) * bits)

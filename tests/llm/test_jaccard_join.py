@@ -55,8 +55,8 @@ def test_components_are_those_of_all_pairs(spark, monkeypatch, width, threshold,
     assert_same_rows(found, brute_force(rows, width, Fraction(threshold)))
 
 
-def test_components_follow_long_chains(spark):
+def test_components_follow_long_chains(spark, as_if_large):
     chain = random.Random(0).sample(range(10, 40), 30)
     links = frame(spark, "a long, b long", [*zip(chain, chain[1:]), (2, 1), (1, 2), (3, 3)])
 
-    assert dict(connected_components(links).collect()) == {2: 1} | dict.fromkeys(range(11, 40), 10)
+    assert dict(connected_components(links.repartition(7)).rows.collect()) == {2: 1} | dict.fromkeys(range(11, 40), 10)
