@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from martwright.catalog import Job, all_jobs, all_streams, summary
 from martwright.operators.quality import DataQualityError
 from martwright.session import build_session
-from martwright.sources.landing import watch
+from martwright.sources.landing import BATCH_BYTES, watch
 from martwright.warehouse import NotStoredError, Warehouse
 from martwright.warehouse.compaction import COMPACTIONS, compact
 
@@ -50,7 +50,7 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _follow(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     stream, warehouse = all_streams()[options.stream], Warehouse(spark, options.warehouse_dir)
-    rows = watch(spark, stream.feed, options.landing_dir, options.files_per_batch)
+    rows = watch(spark, stream.feed, options.landing_dir, options.batch_bytes)
     stream.start(warehouse, rows, options.every).awaitTermination()
     return warehouse.history().orderBy(F.desc("finished_at"))
 
@@ -119,7 +119,7 @@ def _add_warehouse_commands(commands, results: argparse.ArgumentParser) -> None:
     follow.add_argument("stream", choices=all_streams())
     follow.add_argument("--landing-dir", required=True, help="the folder in which the feed's files appear")
     follow.add_argument("--every", help="an interval such as '1 minute'; without it, take the new files and stop")
-    follow.add_argument("--files-per-batch", type=int, help="the most files to take at a time")
+    follow.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="the most bytes to take at a time")
 
     add("sql", _run_sql, "query the stored tables by name", "statement")
     add("history", _show_history, "list the loads of all tables, or of one").add_argument("table", nargs="?")

@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def _locate(spark: SparkSession, path: str):
@@ -56,12 +57,21 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
-    """A text that changes when files under ``path`` are added, removed or resized. No data is read."""
+    """A text that changes with the name, length or time of any file under ``path``. No data is read."""
     file_system, location = _locate(spark, path)
-    summary = file_system.getContentSummary(location)
-    modified = file_system.getFileStatus(location).getModificationTime()
-    return f"{summary.getFileCount()}:{summary.getLength()}:{modified}"
+    status = file_system.getFileStatus(location)
+    if status.isFile():
+        return f"{status.getLen()}:{status.getModificationTime()}"
+    listing = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    digest = F.xxhash64("path", "length", "modificationTime")
+    return "{}:{}".format(*listing.agg(F.count("*"), F.bit_xor(digest)).first())
 
 
 @contextmanager

@@ -48,17 +48,19 @@ def merge_changes(
     """The rows that a MERGE of ``incoming`` into ``stored`` adds or really alters, as they are afterwards.
 
     The first clause whose condition holds decides a matched row. Unmatched incoming rows are
-    dropped, or with ``insert`` added with null in the columns they lack. Both sides must hold one
-    row per key; :func:`latest_per_key` gets a batch there. Because untouched rows are left out, the
-    result is as large as the batch and not as the target, and a replay gives no rows.
+    dropped, or with ``insert`` added with null in the columns they lack. Several incoming rows for
+    one row of the result fail the job; :func:`latest_per_key` settles such a batch. Because untouched
+    rows are left out, the result is as large as the batch and not as the target, and a replay gives no rows.
     """
-    after = F.when(F.col("_target").isNull(), _row_of(stored, _inserted_values(stored, incoming)))
+    after = F.when(F.col("_sources") > 1, _refusal("several source rows for", key))
+    after = after.when(F.col("_target").isNull(), _row_of(stored, _inserted_values(stored, incoming)))
     for clause in clauses:
         values = {name: clause.assignments.get(name, target(name)) for name in stored.columns}
         after = after.when(F.lit(True) if clause.condition is None else clause.condition, _row_of(stored, values))
-    paired = _packed(incoming, key, "_source").join(
-        _packed(stored, key, "_target"), list(key), "left" if insert else "inner"
+    sources = incoming.groupBy(*key).agg(
+        F.first(F.struct(*incoming.columns)).alias("_source"), F.count("*").alias("_sources")
     )
+    paired = sources.join(_packed(stored, key, "_target"), list(key), "left" if insert else "inner")
     merged = paired.withColumn("_after", after.otherwise(F.col("_target")))
     return merged.where(~F.col("_after").eqNullSafe(F.col("_target"))).select("_after.*")
 
@@ -67,10 +69,20 @@ def apply_changes(stored: DataFrame, changes: DataFrame, key: Sequence[str], seq
     """The captured changes that supersede what is stored: per key the latest, if it is newer.
 
     Store deletes like any other change and filter them when reading. Their sequence number is
-    what stops a late, older update from reviving the row.
+    what stops a late, older update from reviving the row. The job fails if two changes that differ
+    share the latest sequence number of a key.
     """
-    is_newer = source(sequence) > target(sequence)
-    latest = latest_per_key(changes.select(*stored.columns), key, sequence)
+    content = F.xxhash64(*stored.columns, *map(F.isnull, stored.columns))
+    # Among the changes with the highest sequence, the highest and the lowest hash agree only if all do.
+    highest, lowest = (F.max_by(content, F.struct(sequence, order)) for order in (content, F.bitwise_not(content)))
+    contradiction = _refusal(f"different changes with the same {sequence} for", key)
+    others = F.max_by(F.struct(*[name for name in stored.columns if name not in key]), sequence)
+    settled = changes.groupBy(*key).agg(F.when(highest != lowest, contradiction).otherwise(others).alias("_latest"))
+    latest = settled.select(*key, "_latest.*")
+
+    differs = any_of(~source(name).eqNullSafe(target(name)) for name in stored.columns)
+    is_newer = F.when((source(sequence) == target(sequence)) & differs, contradiction)
+    is_newer = is_newer.otherwise(source(sequence) > target(sequence))
     return merge_changes(stored, latest, key, [overwrite(stored.columns, is_newer)], insert=True)
 
 
@@ -96,6 +108,10 @@ def snapshot_diff(
     return paired.select(*keys, change_type.alias("change_type"), *values).where(F.col("change_type").isNotNull())
 
 
+def _refusal(complaint: str, key: Sequence[str]) -> Column:
+    return F.raise_error(F.concat(F.lit(f"{complaint} "), F.to_json(F.struct(*key))))
+
+
 def _packed(rows: DataFrame, key: Sequence[str], name: str) -> DataFrame:
     """The key beside the whole row as one struct, which is null after a join exactly if the row is absent."""
     return rows.select(*key, F.struct(*rows.columns).alias(name))

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.columns import ColumnOrName, named
-from martwright.operators.joins import lookup
+from martwright.operators.joins import fits_broadcast, lookup
+from martwright.runtime import materialize
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -35,9 +36,19 @@ def star_query(
     sums: Mapping[str, ColumnOrName],
     how: str = "inner",
 ) -> DataFrame:
-    """Sum additive measures of a fact by attributes of its dimensions."""
-    totals = {name: F.sum(measure) for name, measure in sums.items()}
-    return star_join(fact, dimensions, by, how).groupBy(*by).agg(*named(totals))
+    """Sum additive measures of a fact by attributes of its dimensions.
+
+    Dimensions that can be broadcast are joined to the fact. The others meet only its partial sums.
+    """
+    small = {key: rows for key, rows in dimensions.items() if fits_broadcast(rows.select(*{key, *by} & {*rows.columns}))}
+    large = {key: rows for key, rows in dimensions.items() if key not in small}
+    described, totals = star_join(fact, small, by, how), named({name: F.sum(value) for name, value in sums.items()})
+    if not large:
+        return described.groupBy(*by).agg(*totals)
+    known = [name for name in by if name in described.columns and name not in large]
+    partial_sums = materialize(described.groupBy(*known, *large).agg(*totals))
+    totals = [F.sum(name).cast(partial_sums.schema[name].dataType).alias(name) for name in sums]
+    return star_join(partial_sums, large, by, how).groupBy(*by).agg(*totals)
 
 
 def in_role(dimension: DataFrame, role: str) -> DataFrame:

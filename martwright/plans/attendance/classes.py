@@ -10,9 +10,10 @@ from martwright.functions.dates import OPEN_END, date_key, month_of_date_key, pa
 from martwright.functions.money import ratio
 from martwright.operators.coverage import with_occurrence
 from martwright.operators.joins import lookup
+from martwright.operators.merge import merge_changes, overwrite, source, target
 from martwright.operators.quality import Rule, accepted, rejected
 from martwright.operators.temporal import merge_periods
-from martwright.runtime import run_together
+from martwright.runtime import materialize, run_together
 from martwright.sources.feeds import ATTENDANCE_SCANS, CLASS_ENROLMENTS, source_version
 from martwright.warehouse import StoredTable, TableSpec, Warehouse, quarantine_spec
 
@@ -46,7 +47,7 @@ def attendance_fact_load(spark: SparkSession, source_dir: str, warehouse_dir: st
 def load_attendance(warehouse: Warehouse, scans: DataFrame, load_id: str) -> StoredTable:
     """Append the visits that are not stored yet, quarantine the unusable scans, and return the fact.
 
-    Repeated scans are one visit, under the lowest teacher key among them.
+    Repeated scans are one visit, under the lowest teacher key among them, in whichever load it comes.
     """
     dated = scans.withColumn("day", parse_date_key("date_key"))
     visits = (
@@ -56,9 +57,18 @@ def load_attendance(warehouse: Warehouse, scans: DataFrame, load_id: str) -> Sto
         .withColumn("month_key", month_of_date_key("date_key"))
     )
     fact = warehouse.table(FACT_STUDENT_ATTENDANCE)
+
+    def write_visits() -> None:
+        if fact.version() and not fact.find_load(load_id):
+            lower = overwrite(["teacher_key"], source("teacher_key") < target("teacher_key"))
+            corrected = materialize(merge_changes(fact.read_near(visits), visits, fact.spec.key, [lower]))
+            if not corrected.isEmpty():
+                fact.upsert(corrected)
+        fact.append_new(visits, load_id)
+
     run_together(
         warehouse.spark,
-        lambda: fact.append_new(visits, load_id),
+        write_visits,
         lambda: warehouse.table(ATTENDANCE_QUARANTINE).append_new(rejected(dated, SCAN_RULES).distinct(), load_id),
     )
     return fact

@@ -18,6 +18,7 @@ CUSTOMER_REPLICA = TableSpec(
     columns="""customer_key bigint NOT NULL, change_seq bigint NOT NULL, op string NOT NULL,
         customer_name string, segment string, city string, income int, credit_score int""",
     key=("customer_key",),
+    sort_by_key=True,
 )
 
 
@@ -35,7 +36,7 @@ def customer_apply_changes(spark: SparkSession, source_dir: str, warehouse_dir:
 
 def merge_into_replica(replica: StoredTable, changes: DataFrame, load_id: str) -> Load:
     """Store the changes that are newer than what the replica holds. Deletes are stored too."""
-    return replica.upsert(apply_changes(replica.read(), changes, replica.spec.key, "change_seq"), load_id)
+    return replica.upsert(apply_changes(replica.read_near(changes), changes, replica.spec.key, "change_seq"), load_id)
 
 
 def remaining_customers(replica: StoredTable) -> DataFrame:

@@ -1,19 +1,22 @@
 """Customer dimensions with one row per version: changing dimension types 2 and 6."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.catalog import job
-from martwright.functions.dates import MONTH
+from martwright.functions.dates import MONTH, OPEN_END
 from martwright.functions.money import ratio
 from martwright.operators import scd
+from martwright.operators.keys import UNKNOWN_KEY
 from martwright.operators.merge import latest_per_key
 from martwright.operators.periodic import periodic_snapshot
 from martwright.plans.customers.changes import customer_timeline, read_timeline, yearly_changes
 from martwright.sources.feeds import CUSTOMER_FEED
+from martwright.sources.literals import literal_rows
 from martwright.warehouse import Load, TableSpec, Warehouse
 from martwright.warehouse.dimensions import merge_history, replace_keeping_keys
 
@@ -30,6 +33,7 @@ def versioned_spec(name: str, attributes: Sequence[str]) -> TableSpec:
             is_current boolean NOT NULL""",
         key=("customer_key", "valid_from"),
         surrogate_key="version_key",
+        sort_by_key=True,
         checks={"has overlapping versions": partial(scd.overlapping_versions, key="customer_key")},
     )
 
@@ -54,9 +58,20 @@ class CustomerHistory:
                 grain="the last change of one customer and effective date in one load",
                 columns=f"""change_seq bigint NOT NULL, customer_key bigint NOT NULL, op string NOT NULL,
                     effective_date date NOT NULL, {_as_text_columns(tracked)}""",
+                key=("customer_key", "change_seq"),
+                sort_by_key=True,
             )
         )
 
+    def add_unknown_member(self, load_id: str) -> Load:
+        """Store the version for facts without a known customer. It alone has no customer key, so nothing matches it."""
+        spec = self.dimension.spec
+        keyless = replace(spec, columns=spec.columns.replace("customer_key bigint NOT NULL", "customer_key bigint"))
+        never = {"valid_from": OPEN_END, "valid_to": OPEN_END, "is_current": False}
+        member = {"version": UNKNOWN_KEY, "version_key": UNKNOWN_KEY, **never}
+        table = self.dimension.warehouse.table(keyless)
+        return table.append(literal_rows(table.spark, [member], keyless.schema), load_id)
+
     def rebuild(self, all_changes: DataFrame) -> Load:
         """Replace the dimension by the history that the whole feed describes."""
         return replace_keeping_keys(self.dimension, self._versions(all_changes))

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from martwright.catalog import job
 from martwright.functions.dates import OPEN_END, YEAR, date_key, day_of, month_name, week_key, weekday_name
 from martwright.functions.text import UNKNOWN_LABEL
-from martwright.operators.joins import lookup
-from martwright.operators.keys import UNKNOWN_KEY, resolve_key
+from martwright.operators.joins import fits_broadcast, lookup
+from martwright.operators.keys import UNKNOWN_KEY, missing_members, resolve_key
 from martwright.operators.quality import Rule
-from martwright.operators.star import union_all
+from martwright.operators.star import star_join, union_all
 from martwright.runtime import run_together
-from martwright.sources.feeds import PRODUCT_MASTER, STORE_MASTER, TILL_LINES, source_version
+from martwright.sources.feeds import PRODUCT_MASTER, STORE_MASTER, TILL_LINES, Feed, source_version
 from martwright.sources.literals import literal_rows
 from martwright.warehouse import TableSpec, Warehouse
 from martwright.warehouse.dimensions import load_members
@@ -38,6 +38,7 @@ DIM_DATE = TableSpec(
     key=("date_key",),
 )
 
+CODES = ("product_code", "store_code")
 UNKNOWN_PRODUCT = Rule("unknown_product", "product_key IS NULL")
 UNKNOWN_STORE = Rule("unknown_store", "store_key IS NULL")
 UNKNOWN_CODES = (UNKNOWN_PRODUCT, UNKNOWN_STORE)
@@ -89,29 +90,39 @@ def load_dates(warehouse: Warehouse, *moments: DataFrame, load_id: str | None =
     return dates.read()
 
 
-def load_products(warehouse: Warehouse, source_dir: str, dense: bool = False) -> DataFrame:
+def load_products(warehouse: Warehouse, source_dir: str) -> DataFrame:
     """Bring the stored product dimension in line with its master and return it."""
-    spark = warehouse.spark
-    version = source_version(spark, source_dir, PRODUCT_MASTER)
-    return load_members(warehouse.table(DIM_PRODUCT), PRODUCT_MASTER.read(spark, source_dir), version, dense)
+    return _load_master(warehouse, source_dir, DIM_PRODUCT, PRODUCT_MASTER)
 
 
-def load_stores(warehouse: Warehouse, source_dir: str, dense: bool = False) -> DataFrame:
+def load_stores(warehouse: Warehouse, source_dir: str) -> DataFrame:
     """Bring the stored store dimension in line with its master and return it."""
-    spark = warehouse.spark
-    version = source_version(spark, source_dir, STORE_MASTER)
-    return load_members(warehouse.table(DIM_STORE), STORE_MASTER.read(spark, source_dir), version, dense)
+    return _load_master(warehouse, source_dir, DIM_STORE, STORE_MASTER)
 
 
-def load_products_and_stores(warehouse: Warehouse, source_dir: str, dense: bool = False) -> list[DataFrame]:
+def load_products_and_stores(warehouse: Warehouse, source_dir: str) -> list[DataFrame]:
     """Run :func:`load_products` and :func:`load_stores` side by side."""
     return run_together(
-        warehouse.spark,
-        lambda: load_products(warehouse, source_dir, dense),
-        lambda: load_stores(warehouse, source_dir, dense),
+        warehouse.spark, lambda: load_products(warehouse, source_dir), lambda: load_stores(warehouse, source_dir)
     )
 
 
+def load_listed_members(warehouse: Warehouse, source_dir: str) -> list[DataFrame]:
+    """Like :func:`load_products_and_stores`, but return only the members that the masters list now.
+
+    The others stay stored for the facts that use them, and have their old keys if they return.
+    """
+    load_products_and_stores(warehouse, source_dir)
+
+    def listed(spec: TableSpec, master: Feed) -> DataFrame:
+        table = warehouse.table(spec)
+        if table.version() == 1:
+            return table.read().where(F.col(spec.surrogate_key) != UNKNOWN_KEY)
+        return table.read().join(master.read(warehouse.spark, source_dir), list(spec.key), "semi")
+
+    return [listed(DIM_PRODUCT, PRODUCT_MASTER), listed(DIM_STORE, STORE_MASTER)]
+
+
 def with_product_key(rows: DataFrame, products: DataFrame, on_missing: str = "null") -> DataFrame:
     """Add ``product_key`` for ``product_code``."""
     return resolve_key(rows, products, ["product_code"], "product_key", on_missing)
@@ -122,6 +133,34 @@ def with_keys(rows: DataFrame, products: DataFrame, stores: DataFrame, on_missin
     return resolve_key(with_product_key(rows, products, on_missing), stores, ["store_code"], "store_key", on_missing)
 
 
+def keyed_sums(sums: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
+    """Swap the codes of sums per product, store and period for keys, leaving out those with unknown codes.
+
+    Even the busiest product has only one row per store and period, so its join needs no salt.
+    """
+    keyed = sums.join(products.select("product_code", "product_key"), "product_code")
+    return lookup(keyed, stores.select("store_code", "store_key"), ["store_code"], "inner").drop(*CODES)
+
+
+def screened_for_codes(rows: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
+    """``rows`` ready for the rules :data:`UNKNOWN_CODES`, without moving them to a large product dimension.
+
+    Only their distinct codes meet it, and the unknown ones come back. The keys say no more than
+    whether a code is known.
+    """
+    if fits_broadcast(products.select("product_code", "product_key")):
+        return with_keys(rows, products, stores)
+    unknown = materialize(missing_members(rows, products, ["product_code"]).withColumn("_unknown", F.lit(True)))
+    stand_in = F.when(F.isnotnull("product_code") & F.isnull("_unknown"), 0)
+    screened = lookup(rows, unknown, ["product_code"]).withColumn("product_key", stand_in).drop("_unknown")
+    return resolve_key(screened, stores, ["store_code"], "store_key", "null")
+
+
+def with_codes(facts: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
+    """Add the two codes that a fact's keys stand for."""
+    return star_join(facts, {"store_key": stores, "product_key": products}, CODES)
+
+
 def in_listed_stores(rows: DataFrame, source_dir: str, *attributes: str) -> DataFrame:
     """The rows whose store is in its master, with the given attributes of the store."""
     stores = STORE_MASTER.read(rows.sparkSession, source_dir).select("store_code", *attributes)
@@ -132,3 +171,8 @@ def of_listed_products(rows: DataFrame, source_dir: str, *attributes: str) -> Da
     """The rows whose product is in its master, with the given attributes of the product."""
     products = PRODUCT_MASTER.read(rows.sparkSession, source_dir).select("product_code", *attributes)
     return lookup(rows, products, ["product_code"], "inner")
+
+
+def _load_master(warehouse: Warehouse, source_dir: str, spec: TableSpec, master: Feed) -> DataFrame:
+    spark = warehouse.spark
+    return load_members(warehouse.table(spec), master.read(spark, source_dir), source_version(spark, source_dir, master))

@@ -8,7 +8,13 @@ from martwright.functions.dates import parse_date_key
 from martwright.operators.quality import accepted
 from martwright.operators.star import union_all
 from martwright.plans.attendance.classes import load_attendance
-from martwright.plans.dimensions.shared import load_dates, load_products, load_stores, with_product_key
+from martwright.plans.dimensions.shared import (
+    load_dates,
+    load_listed_members,
+    load_products,
+    load_stores,
+    with_product_key,
+)
 from martwright.plans.inventory.snapshots import load_inventory_snapshot
 from martwright.plans.orders.fulfilment import fulfilment_snapshot
 from martwright.plans.promotions.coverage import PERIOD_RULES, load_eligibility
@@ -46,23 +52,23 @@ def all_facts_refresh(spark: SparkSession, source_dir: str, warehouse_dir: str |
         lambda: load_dates(warehouse, *days, load_id=load_id),
     )
 
+    orders = fulfilment_snapshot(warehouse)
+
     def load_orders() -> StoredTable:
-        orders = fulfilment_snapshot(warehouse)
         orders.merge(with_product_key(messages, products), load_id)
         return orders.fact
 
     facts = run_together(
         spark,
         lambda: load_sales_transactions(warehouse, lines, products, stores, load_id),
-        lambda: load_inventory_snapshot(warehouse, moves, products, stores, load_id),
+        lambda: load_inventory_snapshot(warehouse, moves, *load_listed_members(warehouse, source_dir), load_id),
         load_orders,
         lambda: load_attendance(warehouse, scans, load_id),
         lambda: load_eligibility(warehouse, periods, products, load_id),
     )
-    return union_all(_summary(fact) for fact in facts)
+    return union_all(_summary(fact, MERGE if fact is orders.fact else INSERT) for fact in facts)
 
 
-def _summary(fact: StoredTable) -> DataFrame:
-    pattern = MERGE if any(load.operation == MERGE for load in fact.loads()) else INSERT
+def _summary(fact: StoredTable, pattern: str) -> DataFrame:
     labels = [F.lit(fact.spec.name).alias("table_name"), F.lit(pattern).alias("write_pattern")]
     return fact.read().agg(*labels, F.count("*").alias("row_count"))

@@ -1,7 +1,6 @@
 """Loading the inventory facts: the weekly periodic snapshot and the purchase order snapshot."""
 
 import datetime
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,21 +10,18 @@ from martwright.functions.columns import total
 from martwright.functions.dates import WEEK, month_key, week_key
 from martwright.functions.money import PRICE, cast_state, to_money
 from martwright.operators.additivity import Additivity, Measure
-from martwright.operators.joins import lookup
-from martwright.operators.keys import UNKNOWN_KEY, assign_keys
 from martwright.operators.periodic import periodic_snapshot
 from martwright.operators.quality import accepted, rejected
-from martwright.operators.star import star_join
-from martwright.plans.dimensions.shared import UNKNOWN_CODES, load_products_and_stores, with_keys
-from martwright.plans.inventory.ledger import (
-    MOVE_COLUMNS,
-    PAIR,
-    balance_changes,
-    last_period,
-    quantity_of,
-    weekly_flows,
+from martwright.plans.dimensions.shared import (
+    CODES,
+    UNKNOWN_CODES,
+    keyed_sums,
+    load_listed_members,
+    screened_for_codes,
+    with_codes,
 )
-from martwright.runtime import materialize, materialize_measuring, run_together, shuffle_width
+from martwright.plans.inventory.ledger import MOVE_COLUMNS, balance_changes, last_period, quantity_of, weekly_flows
+from martwright.runtime import run_together
 from martwright.sources.feeds import PRODUCT_MASTER, STOCK_MOVES, STORE_MASTER, source_version
 from martwright.warehouse import StoredTable, TableSpec, Warehouse, quarantine_spec
 
@@ -36,14 +32,23 @@ ON_ORDER = Measure("quantity_on_order", Additivity.SEMI_ADDITIVE, period="week_k
 UNITS_SOLD = Measure("quantity_sold_wtd", Additivity.ADDITIVE)
 REVENUE = Measure("revenue_wtd", Additivity.ADDITIVE)
 _MEASURE_TYPES = {ON_HAND.name: "int", ON_ORDER.name: "int", UNITS_SOLD.name: "int", REVENUE.name: PRICE}
-_PAIR_KEYS = ("product_key", "store_key")
+PAIR_KEYS = ("product_key", "store_key")
 
 
-def pairs_with_missing_weeks(snapshot: DataFrame) -> DataFrame:
-    """The products and stores that lack a week between their first and the snapshot's last."""
-    week = WEEK.number("week_start")
-    pairs = snapshot.groupBy(*_PAIR_KEYS).agg(F.min(week).alias("first_week"), F.count("*").alias("weeks"))
-    return pairs.where(F.col("first_week") + F.col("weeks") - 1 != snapshot.agg(F.max(week)).scalar())
+def pairs_with_uneven_weeks(snapshot: DataFrame) -> DataFrame:
+    """The products and stores that lack or repeat a week between their first and the snapshot's last.
+
+    Both are found in one pass, which shuffles a bit mask for each 64 weeks of a pair.
+    """
+    weeks = snapshot.select(*PAIR_KEYS, WEEK.number("week_start").alias("week"))
+    masks = weeks.groupBy(*PAIR_KEYS, F.shiftright("week", 6)).agg(
+        F.min("week").alias("first"), F.count("*").alias("rows"), F.expr("bit_or(shiftleft(1L, week & 63)) AS mask")
+    )
+    pairs = masks.groupBy(*PAIR_KEYS).agg(
+        F.min("first").alias("first"), F.sum("rows").alias("rows"), F.sum(F.bit_count("mask")).alias("weeks")
+    )
+    expected = weeks.agg(F.max("week")).scalar() - F.col("first") + 1
+    return pairs.where((F.col("weeks") != expected) | (F.col("rows") != F.col("weeks")))
 
 
 FACT_INVENTORY_SNAPSHOT = TableSpec(
@@ -52,13 +57,10 @@ FACT_INVENTORY_SNAPSHOT = TableSpec(
     columns="""week_key int NOT NULL, week_start date NOT NULL, product_key bigint NOT NULL, store_key bigint NOT NULL,
         quantity_on_hand int, quantity_on_order int, quantity_sold_wtd int, revenue_wtd decimal(10,2),
         month_key int NOT NULL""",
-    key=("week_key", *_PAIR_KEYS),
-    verify_key=True,
+    key=("week_key", *PAIR_KEYS),
     partition_by="month_key",
-    checks={"has missing weeks": pairs_with_missing_weeks},
+    checks={"has missing weeks or breaks its grain": pairs_with_uneven_weeks},
 )
-# A single week falls into one partition, and is built from the dimensions' keys, each pair once.
-_ONE_WEEK_OF_SNAPSHOT = replace(FACT_INVENTORY_SNAPSHOT, rebalance=False, verify_key=False, checks={})
 INVENTORY_QUARANTINE = quarantine_spec("fact_inventory_snapshot_quarantine", STOCK_MOVES, ["move_id"])
 UNUSABLE_SALE_VALUES = TableSpec(
     name="fact_inventory_snapshot_unusable_values",
@@ -83,13 +85,13 @@ def inventory_snapshot_load(spark: SparkSession, source_dir: str, warehouse_dir:
     A product in a store has a row for every week from its first move to the end of the ledger,
     whether or not anything moved.
     """
-    return _with_codes(*load_inventory_star(Warehouse(spark, warehouse_dir), source_dir))
+    return coded_snapshot(*load_inventory_star(Warehouse(spark, warehouse_dir), source_dir))
 
 
 def load_inventory_star(warehouse: Warehouse, source_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Bring the snapshot, the products and the stores in line with the source, and return the three tables."""
     spark = warehouse.spark
-    products, stores = load_products_and_stores(warehouse, source_dir)
+    products, stores = load_listed_members(warehouse, source_dir)
     load_id = source_version(spark, source_dir, STOCK_MOVES, PRODUCT_MASTER, STORE_MASTER)
     fact = load_inventory_snapshot(warehouse, STOCK_MOVES.read(spark, source_dir), products, stores, load_id)
     return fact.read(), products, stores
@@ -99,55 +101,26 @@ def load_inventory_snapshot(
     warehouse: Warehouse, moves: DataFrame, products: DataFrame, stores: DataFrame, load_id: str
 ) -> StoredTable:
     """Rebuild the snapshot and its side tables of rejected moves and unusable values, and return it."""
-    keyed = with_keys(moves, products, stores)
+    keyed = screened_for_codes(moves, products, stores)
     weeks = periodic_snapshot(
-        _usable_moves(keyed),
-        subject=_PAIR_KEYS,
-        period=WEEK.number("move_date"),
+        weekly_sums(moves, WEEK.number("move_date"), products, stores),
+        subject=PAIR_KEYS,
+        period=F.col("week"),
         last_period=last_period(moves, WEEK),
-        balances=balance_changes(),
-        flows=weekly_flows(),
+        balances={name: name for name in balance_changes()},
+        flows={name: name for name in weekly_flows()},
     )
     unusable = _sale_amounts(moves).where(F.col("cast_state") != "ok")
     fact = warehouse.table(FACT_INVENTORY_SNAPSHOT)
     run_together(
         warehouse.spark,
-        lambda: fact.replace(_snapshot_rows(weeks, WEEK.first_day("period")), load_id),
+        lambda: fact.replace(snapshot_rows(weeks, WEEK.first_day("period")), load_id),
         lambda: warehouse.table(INVENTORY_QUARANTINE).replace(rejected(keyed, UNKNOWN_CODES).distinct(), load_id),
         lambda: warehouse.table(UNUSABLE_SALE_VALUES).replace(unusable, load_id),
     )
     return fact
 
 
-@job
-def inventory_week_append(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, week: int = REPORT_WEEK
-) -> DataFrame:
-    """The Sunday job: append one ISO ``week`` (yyyyww) for every product in every store, and return it.
-
-    Pairs that never moved show zeros. Other weeks are not touched, and a rerun adds no rows.
-    """
-    monday, sunday = week_days(week)
-    warehouse = Warehouse(spark, warehouse_dir)
-    products, stores = load_products_and_stores(warehouse, source_dir)
-    moves = STOCK_MOVES.read(spark, source_dir).where(F.col("move_date") <= sunday)
-    in_week = F.col("move_date") >= monday
-    moved = (
-        _usable_moves(with_keys(moves, products, stores))
-        .groupBy(*_PAIR_KEYS)
-        .agg(
-            *[F.sum(change).alias(name) for name, change in balance_changes().items()],
-            *[F.sum(F.when(in_week, flow)).alias(name) for name, flow in weekly_flows().items()],
-        )
-    )
-    pairs, positions = run_together(spark, lambda: _whole_range(products, stores), lambda: materialize(moved))
-    rows = _snapshot_rows(pairs.join(positions, list(_PAIR_KEYS), "left"), F.lit(monday))
-    fact = warehouse.table(_ONE_WEEK_OF_SNAPSHOT)
-    fact.append_new(rows, f"week-{week}:{source_version(spark, source_dir, PRODUCT_MASTER, STORE_MASTER)}")
-    this_week = (F.col("month_key") == month_key(F.lit(monday))) & (F.col("week_key") == week)
-    return _with_codes(fact.read().where(this_week), products, stores)
-
-
 @job
 def purchase_order_snapshot(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store and return the accumulating snapshot of purchase orders, which may arrive in several deliveries."""
@@ -188,39 +161,26 @@ def week_days(week: int) -> tuple[datetime.date, datetime.date]:
     return datetime.date.fromisocalendar(year, number, 1), datetime.date.fromisocalendar(year, number, 7)
 
 
-def _usable_moves(keyed_moves: DataFrame) -> DataFrame:
-    return STOCK_MOVES.once(accepted(keyed_moves, UNKNOWN_CODES), *_PAIR_KEYS, *MOVE_COLUMNS, "sale_value")
+def weekly_sums(moves: DataFrame, week: Column, products: DataFrame, stores: DataFrame) -> DataFrame:
+    """What the moves add to each measure per ``week`` and pair of keys. Keys are resolved on the sums."""
+    once = STOCK_MOVES.once(moves, *CODES, *MOVE_COLUMNS, "sale_value")
+    sums = [F.sum(change).alias(name) for name, change in (balance_changes() | weekly_flows()).items()]
+    return keyed_sums(once.groupBy(*CODES, week.alias("week")).agg(*sums), products, stores)
 
 
-def _sale_amounts(moves: DataFrame) -> DataFrame:
-    sales = STOCK_MOVES.once(moves.where(F.col("move_type") == "sale"), "sale_value")
-    return sales.withColumns({"amount": to_money("sale_value"), "cast_state": cast_state("sale_value")})
-
-
-def _whole_range(products: DataFrame, stores: DataFrame) -> DataFrame:
-    """The keys of every product in every store, which is the declared size of a weekly load.
-
-    Stores are numbered, and each product unrolls those numbers and looks them up by equality. The
-    work is so divided by product, and neither dimension has to fit in memory.
-    """
-    real_stores = stores.where(F.col("store_key") != UNKNOWN_KEY).select("store_key")
-    numbered, counts = materialize_measuring(
-        assign_keys(real_stores, ["store_key"], "store_no", dense=True), stores=F.count("*")
-    )
-    real_products = products.where(F.col("product_key") != UNKNOWN_KEY).select("product_key")
-    spread = real_products.repartition(shuffle_width(products.sparkSession), "product_key")
-    slots = spread.withColumn("store_no", F.explode(F.sequence(F.lit(1), F.lit(max(counts["stores"], 1)))))
-    return lookup(slots, numbered, ["store_no"], "inner").drop("store_no")
-
-
-def _snapshot_rows(positions: DataFrame, week_start: Column) -> DataFrame:
+def snapshot_rows(positions: DataFrame, week_start: Column) -> DataFrame:
     """Fit exact sums into the fact's columns: 0 where nothing moved, null where a sum overflows."""
     measures = [F.coalesce(name, F.lit(0)).try_cast(kind).alias(name) for name, kind in _MEASURE_TYPES.items()]
     dated = positions.withColumn("week_start", week_start)
     keys = [week_key("week_start").alias("week_key"), month_key("week_start").alias("month_key")]
-    return dated.select(*keys, "week_start", *_PAIR_KEYS, *measures)
+    return dated.select(*keys, "week_start", *PAIR_KEYS, *measures)
+
+
+def coded_snapshot(snapshot: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
+    """Snapshot rows as they are reported: with codes in place of keys."""
+    return with_codes(snapshot, products, stores).select("week_key", *CODES, *_MEASURE_TYPES)
 
 
-def _with_codes(snapshot: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
-    coded = star_join(snapshot, {"store_key": stores, "product_key": products}, PAIR)
-    return coded.select("week_key", *PAIR, *_MEASURE_TYPES)
+def _sale_amounts(moves: DataFrame) -> DataFrame:
+    sales = STOCK_MOVES.once(moves.where(F.col("move_type") == "sale"), "sale_value")
+    return sales.withColumns({"amount": to_money("sale_value"), "cast_state": cast_state("sale_value")})

@@ -57,6 +57,12 @@ class OrderSnapshot:
         )
         return self.fact.find_load(load_id)
 
+    def merge_after(self, previous_id: str | None, batch: Batch) -> Load:
+        """Merge a batch into the state that the load ``previous_id`` left, undoing any load made since."""
+        for table in (self.fact, self.waiting):
+            table.continue_from(previous_id, batch.load_id)
+        return self.merge(batch.rows, batch.load_id)
+
     def _set_aside(self, messages: DataFrame, load_id: str) -> None:
         if self._lookup_rules:
             update_quarantine(self.quarantine, messages, self._rules, load_id)
@@ -123,7 +129,8 @@ def _fact_spec(name: str, details: Mapping[str, str]) -> TableSpec:
         "order_status string NOT NULL",
         *[f"{milestone}_seq bigint" for milestone in ORDER_PROCESS.names],
     ]
-    return TableSpec(name, "one order, from placement to delivery", ", ".join(columns), ("order_id",), verify_key=True)
+    grain = "one order, from placement to delivery"
+    return TableSpec(name, grain, ", ".join(columns), ("order_id",), verify_key=True, sort_by_key=True)
 
 
 def _waiting_spec(name: str) -> TableSpec:

@@ -2,21 +2,20 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.catalog import job
 from martwright.functions.columns import total
 from martwright.functions.dates import QUARTER
 from martwright.operators.merge import snapshot_diff
-from martwright.operators.ordering import running_totals
 from martwright.operators.quality import is_rejected
-from martwright.operators.star import union_all
+from martwright.operators.star import drill_across, union_all
 from martwright.plans.orders.fulfilment import OrderSnapshot, yearly_messages
 from martwright.plans.orders.process import DATE_KEYS, MESSAGE_RULES
+from martwright.sources.batches import Batch, calendar_batches, chained
 from martwright.sources.feeds import ORDER_EVENTS
 from martwright.warehouse import Load, StoredTable, TableSpec, Warehouse
-from martwright.warehouse.dimensions import overwrite_changed
 from martwright.warehouse.history import INSERT, MERGE
 
 STATE = ("order_status", *DATE_KEYS.values())
@@ -52,42 +51,53 @@ def order_change_feed(spark: SparkSession, source_dir: str, warehouse_dir: str |
 
 @job
 def order_load_history(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Store and return the audit trail of the order fact: what each quarter's load read, inserted and updated.
+    """Merge the order messages quarter by quarter, and return the audit row that each load stores.
 
-    What a load does to an order follows from the quarter in which that order was first placed. All
-    loads are therefore accounted for in one pass over the messages, however many there have been.
+    If a quarter has changed since it was loaded, it and all later ones are loaded again.
     """
+    warehouse = Warehouse(spark, warehouse_dir)
+    orders, audit = OrderSnapshot(warehouse, "fact_order_quarterly"), warehouse.table(ORDER_LOAD_AUDIT)
+    quarters = calendar_batches(ORDER_EVENTS.read(spark, source_dir), "received_at", "event_id", QUARTER)
+    previous_id = None
+    for version, batch in enumerate(chained(quarters), 1):
+        if not audit.find_load(batch.load_id):
+            load = orders.merge_after(previous_id, batch)
+            audit.continue_from(previous_id, batch.load_id)
+            audit.append(_audit_row(orders.fact, load, batch, version, audit.read()), batch.load_id)
+        previous_id = batch.load_id
+    return audit.read(audit.find_load(previous_id)) if quarters else audit.empty()
+
+
+def _audit_row(fact: StoredTable, load: Load, batch: Batch, version: int, earlier_rows: DataFrame) -> DataFrame:
+    """Count a batch's messages against what its load wrote to the fact, and what was there before."""
     is_usable = ~is_rejected(MESSAGE_RULES)
-    first_placing_load = F.min(F.when(F.col("places"), F.col("load_start")))
-    per_order = (
-        ORDER_EVENTS.read(spark, source_dir)
-        .groupBy("order_id", QUARTER.start("received_at").alias("load_start"))
-        .agg(
-            F.count("*").alias("read"),
-            F.count_if(is_usable).alias("usable"),
-            F.bool_or(is_usable & (F.col("status") == "ordered")).alias("places"),
-        )
-        .withColumn("inserted_by", first_placing_load.over(Window.partitionBy("order_id")))
+    messages = batch.rows.select("order_id", F.lit(1).alias("read"), is_usable.cast("int").alias("usable"))
+    written = fact.read_load(load).select("order_id", F.lit(1).alias("written"))
+    existed = fact.read_matching(written.select("order_id"), before=load.load_id)
+    orders = drill_across(["order_id"], messages, written, existed.select("order_id", F.lit(1).alias("existed")))
+    counts = orders.agg(
+        total("read").alias("rows_read"),
+        (total("read") - total("usable")).alias("rows_rejected"),
+        (total("written") - total("existed")).alias("orders_inserted"),
+        total("existed").alias("orders_updated"),
+        total(F.when(F.isnull("written"), F.col("usable"))).alias("rows_unmatched"),
     )
-    this_load, inserted_by = F.col("load_start"), F.col("inserted_by")
-    per_load = per_order.groupBy("load_start").agg(
-        F.sum("read").alias("rows_read"),
-        F.sum(F.col("read") - F.col("usable")).alias("rows_rejected"),
-        F.count_if(inserted_by == this_load).alias("orders_inserted"),
-        F.count_if((inserted_by < this_load) & (F.col("usable") > 0)).alias("orders_updated"),
-        total(F.when(inserted_by <= this_load, 0).otherwise(F.col("usable"))).alias("rows_unmatched"),
+    return counts.withColumns(
+        {
+            "version": F.lit(version),
+            "load_start": QUARTER.first_day(F.lit(batch.period)),
+            "operation": F.lit(INSERT if version == 1 else MERGE),
+            "table_rows": F.col("orders_inserted") + earlier_rows.agg(total("orders_inserted")).scalar(),
+        }
     )
-    numbered = running_totals(per_load, ["load_start"], {"version": F.lit(1), "table_rows": "orders_inserted"})
-    audit = Warehouse(spark, warehouse_dir).table(ORDER_LOAD_AUDIT)
-    operation = F.when(F.col("version") == 1, INSERT).otherwise(MERGE)
-    overwrite_changed(audit, numbered.withColumn("operation", operation))
-    return audit.read()
 
 
 def _load_by_year(warehouse: Warehouse, source_dir: str) -> tuple[StoredTable, dict[int, Load]]:
-    orders = OrderSnapshot(warehouse, "fact_order_milestones")
-    batches = yearly_messages(warehouse.spark, source_dir)
-    return orders.fact, {batch.period: orders.merge(batch.rows, batch.load_id) for batch in batches}
+    """Each year's load. A year that has changed starts again from the year before it, and later ones follow."""
+    orders, loads, previous_id = OrderSnapshot(warehouse, "fact_order_milestones"), {}, None
+    for batch in chained(yearly_messages(warehouse.spark, source_dir)):
+        loads[batch.period], previous_id = orders.merge_after(previous_id, batch), batch.load_id
+    return orders.fact, loads
 
 
 def _per_load(loads: dict[int, Load], read: Callable[[Load], DataFrame], no_rows: DataFrame) -> DataFrame:

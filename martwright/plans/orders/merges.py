@@ -1,16 +1,21 @@
 """Updating stored orders from one batch of messages, in the manner of SQL's ``MERGE ... WHEN MATCHED``."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.catalog import job
 from martwright.functions.dates import date_from_key, date_key
+from martwright.operators.joins import lookup
 from martwright.operators.merge import WhenMatched, latest_per_key, merge_changes, source, target
 from martwright.plans.orders.process import DATE_KEYS, LAGS, order_headers
+from martwright.runtime import materialize
+from martwright.sources.batches import yearly_batches
 from martwright.sources.feeds import ORDER_EVENTS, source_version
 from martwright.warehouse import Load, StoredTable, TableSpec, Warehouse
+from martwright.warehouse.merging import AmbiguousMergeError, contested_keys, merge_into
 
 _ORDER = "order_id string NOT NULL, order_status string NOT NULL, date_ordered_key int NOT NULL"
 FACT_ORDER_PAYMENT = TableSpec(
@@ -18,12 +23,21 @@ FACT_ORDER_PAYMENT = TableSpec(
     grain="one order, from placement to payment",
     columns=f"{_ORDER}, date_payment_key int, days_to_payment int",
     key=("order_id",),
+    sort_by_key=True,
 )
 FACT_ORDER_DISPATCH = TableSpec(
     name="fact_order_dispatch",
     grain="one order, from placement to shipping",
     columns=f"{_ORDER}, date_payment_key int, date_shipped_key int, days_to_payment int, days_to_ship int",
     key=("order_id",),
+    sort_by_key=True,
+)
+FACT_ORDER_SCREENED_PAYMENT = replace(FACT_ORDER_PAYMENT, name="fact_order_screened_payment")
+CONFLICTING_PAYMENTS = TableSpec(
+    name="fact_order_screened_payment_conflicts",
+    grain="one payment that shared its batch with another for the same order",
+    columns=f"{ORDER_EVENTS.columns}, batch_year int NOT NULL",
+    key=("event_id",),
 )
 
 
@@ -51,6 +65,34 @@ def milestone_merge_conditional(spark: SparkSession, source_dir: str, warehouse_
     return orders.read()
 
 
+@job
+def merge_conflict_refusal(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Merge each year's payments into the stored orders, setting aside those that compete for one order.
+
+    The merge refuses such a batch whole rather than pick a winner. Its conflicting rows then go to
+    :data:`CONFLICTING_PAYMENTS` and the rest is merged. Returns the orders with what was refused of each.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    orders, conflicts = warehouse.table(FACT_ORDER_SCREENED_PAYMENT), warehouse.table(CONFLICTING_PAYMENTS)
+    messages, version = ORDER_EVENTS.read(spark, source_dir), source_version(spark, source_dir, ORDER_EVENTS)
+    store_placed_orders(orders, messages, version)
+    conflicts.replace(conflicts.empty(), version)
+
+    payments = messages.where((F.col("status") == "paid") & F.isnotnull("event_date"))
+    for batch in yearly_batches(payments, "received_at", "event_id"):
+        try:
+            merge_into(orders, batch.rows, [_reach("paid")], batch.load_id)
+        except AmbiguousMergeError:
+            competing = lookup(batch.rows, materialize(contested_keys(orders, batch.rows)), ["order_id"], "semi")
+            held = conflicts.append(competing.withColumn("batch_year", F.lit(batch.period)), batch.load_id)
+            rest = batch.rows.join(conflicts.read_load(held), "event_id", "anti")
+            merge_into(orders, rest, [_reach("paid")], batch.load_id)
+
+    refusals = [F.count("*").alias("refused_rows"), F.min("batch_year").alias("first_refused_year")]
+    described = orders.read().join(conflicts.read().groupBy("order_id").agg(*refusals), "order_id", "left")
+    return described.drop(DATE_KEYS["ordered"]).fillna({"refused_rows": 0})
+
+
 def store_placed_orders(orders: StoredTable, messages: DataFrame, load_id: str | None = None) -> Load:
     """Fill the table with one row per dated ordered message, with all later milestones empty."""
     placed = order_headers(messages.where(F.isnotnull("event_date")), "event_date").select(
@@ -64,7 +106,8 @@ def merge_milestones(orders: StoredTable, updates: DataFrame, milestones: Sequen
     """Apply each stored order's last dated update, if it reports one of ``milestones``. A replay writes no row."""
     dated = updates.where(F.isnotnull("event_date")).select("order_id", "event_id", "status", "event_date")
     batch = latest_per_key(dated, ["order_id"], "event_id")
-    return orders.upsert(merge_changes(orders.read(), batch, ["order_id"], [_reach(name) for name in milestones]))
+    clauses = [_reach(name) for name in milestones]
+    return orders.upsert(merge_changes(orders.read_near(dated), batch, ["order_id"], clauses))
 
 
 def _reach(milestone: str) -> WhenMatched:

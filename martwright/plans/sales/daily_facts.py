@@ -9,23 +9,22 @@ from martwright.catalog import job
 from martwright.functions.dates import month_of_date_key
 from martwright.functions.money import PRICE, TOTAL, line_amount
 from martwright.operators.merge import merge_changes, overwrite
-from martwright.operators.quality import accepted, rejected
-from martwright.operators.star import star_join, star_query
+from martwright.operators.quality import rejected
+from martwright.operators.star import star_query
 from martwright.plans.dimensions.shared import (
-    DIM_DATE,
-    DIM_PRODUCT,
-    DIM_STORE,
+    CODES,
     UNKNOWN_CODES,
-    calendar,
+    keyed_sums,
+    load_dates,
+    load_listed_members,
     load_products_and_stores,
-    with_keys,
-    with_unknown_date,
+    screened_for_codes,
+    with_codes,
 )
 from martwright.plans.sales.lines import MEASURES, sale_date_key
 from martwright.runtime import materialize, run_together
 from martwright.sources.feeds import PRODUCT_MASTER, STORE_MASTER, TILL_LINES, source_version
 from martwright.warehouse import StoredTable, TableSpec, Warehouse, quarantine_spec, update_quarantine
-from martwright.warehouse.dimensions import replace_members
 
 _KEYS = "date_key int NOT NULL, product_key bigint NOT NULL, store_key bigint NOT NULL"
 # Null on nearly every row. Where a sum does not fit its column, this keeps the true sums.
@@ -46,6 +45,7 @@ HELD_BACK_SALES = TableSpec(
     name="fact_sales_transaction_held_back",
     grain="one product, store and day that a later load saw with other figures than those stored",
     columns=FACT_SALES_TRANSACTION.columns,
+    key=FACT_SALES.key,
 )
 
 
@@ -54,30 +54,25 @@ def star_schema_build(spark: SparkSession, source_dir: str, warehouse_dir: str |
     """Build the sales star from raw data and report units and revenue by month, category and region.
 
     Writes the three dimensions, ``fact_sales``, and side tables for the lines with unknown codes
-    and the sums that overflow. A rerun replaces them all, and members that are still in their
-    masters keep their keys. The report is read from the stored star, highest revenue first.
+    and the sums that overflow. A rerun replaces the fact and its side tables. The dimensions are
+    shared with other facts, so they are brought up to date and lose no member, key or day. The
+    report is read from the stored star, highest revenue first.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    lines = TILL_LINES.read(spark, source_dir)
-    dates, fact = warehouse.table(DIM_DATE), warehouse.table(FACT_SALES)
-    products, stores = run_together(
-        spark,
-        lambda: replace_members(warehouse.table(DIM_PRODUCT), PRODUCT_MASTER.read(spark, source_dir)),
-        lambda: replace_members(warehouse.table(DIM_STORE), STORE_MASTER.read(spark, source_dir)),
-    )
-    keyed = with_keys(lines, products, stores)
+    lines, fact = TILL_LINES.read(spark, source_dir), warehouse.table(FACT_SALES)
 
-    def write_fact() -> None:
-        fact.replace(daily_sales(keyed))
+    def write_fact(products: DataFrame, stores: DataFrame) -> None:
+        fact.replace(daily_sales(lines, products, stores))
         overflows_of(fact).replace(fact.read().where(F.isnotnull("overflow")))
 
-    run_together(
-        spark,
-        lambda: dates.replace(with_unknown_date(calendar(lines.select("sold_at")))),
-        write_fact,
-        lambda: quarantine_of(fact).replace(rejected(keyed, UNKNOWN_CODES).distinct()),
+    def write_quarantine(products: DataFrame, stores: DataFrame) -> None:
+        quarantine_of(fact).replace(rejected(screened_for_codes(lines, products, stores), UNKNOWN_CODES).distinct())
+
+    members, dates = run_together(
+        spark, lambda: load_listed_members(warehouse, source_dir), lambda: load_dates(warehouse, lines.select("sold_at"))
     )
-    return star_report(fact.read(), dates.read(), products, stores)
+    run_together(spark, lambda: write_fact(*members), lambda: write_quarantine(*members))
+    return star_report(fact.read(), dates, *members)
 
 
 def star_report(fact: DataFrame, dates: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
@@ -98,9 +93,8 @@ def sales_transaction_load(spark: SparkSession, source_dir: str, warehouse_dir:
     products, stores = load_products_and_stores(warehouse, source_dir)
     load_id = source_version(spark, source_dir, TILL_LINES, PRODUCT_MASTER, STORE_MASTER)
     fact = load_sales_transactions(warehouse, TILL_LINES.read(spark, source_dir), products, stores, load_id)
-    codes = ["product_code", "store_code"]
-    return star_join(fact.read(), {"store_key": stores, "product_key": products}, codes).select(
-        "date_key", *codes, "product_key", "store_key", "quantity_sold", "unit_price", "sales_amount"
+    return with_codes(fact.read(), products, stores).select(
+        "date_key", *CODES, "product_key", "store_key", "quantity_sold", "unit_price", "sales_amount"
     )
 
 
@@ -110,17 +104,19 @@ def load_sales_transactions(
     """Append the rows of ``fact_sales_transaction`` that are not stored yet, and return the table.
 
     Stored rows never change. If a load would have given one of them other figures, as late lines
-    do, its version of the row goes to :data:`HELD_BACK_SALES` instead of vanishing.
+    do, its version of the row goes to :data:`HELD_BACK_SALES` instead of vanishing, and
+    :func:`current_sales` shows it.
     """
     fact = warehouse.table(FACT_SALES_TRANSACTION)
-    keyed = with_keys(lines, products, stores)
+    keyed = screened_for_codes(lines, products, stores)
 
     def write_fact() -> None:
-        rows = daily_sales(keyed)
-        if fact.loads() and not fact.find_load(load_id):
+        rows = daily_sales(lines, products, stores)
+        if fact.version() and not fact.find_load(load_id):
             rows = materialize(rows)
-            differing = merge_changes(fact.read_near(rows), rows, fact.spec.key, [overwrite(rows.columns)])
-            warehouse.table(HELD_BACK_SALES).append(differing, load_id)
+            known = current_sales(warehouse, fact.read_near(rows))
+            differing = merge_changes(known, rows, fact.spec.key, [overwrite(rows.columns)])
+            warehouse.table(HELD_BACK_SALES).upsert(differing, load_id)
         load = fact.append_new(rows, load_id)
         overflows_of(fact).append(fact.read_load(load).where(F.isnotnull("overflow")), load_id)
 
@@ -129,19 +125,25 @@ def load_sales_transactions(
     return fact
 
 
-def daily_sales(keyed_lines: DataFrame) -> DataFrame:
-    """Sum the lines whose keys resolved to one row per day, product and store.
+def current_sales(warehouse: Warehouse, transactions: DataFrame) -> DataFrame:
+    """Rows of ``fact_sales_transaction`` with the latest figures that any load has seen for them."""
+    held_back, key = warehouse.table(HELD_BACK_SALES).read(), list(FACT_SALES.key)
+    return transactions.join(held_back, key, "anti").unionByName(held_back.join(transactions, key, "semi"))
+
+
+def daily_sales(lines: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
+    """Sum raw lines to one row per day, product and store, and only then resolve their keys.
 
     A sum that does not fit its column is null there. ``unit_price`` is the day's average price.
     """
     sums = (
-        TILL_LINES.once(accepted(keyed_lines, UNKNOWN_CODES), sale_date_key(), "product_key", "store_key", *MEASURES)
-        .groupBy(*FACT_SALES.key)
+        TILL_LINES.once(lines, sale_date_key(), *CODES, *MEASURES)
+        .groupBy("date_key", *CODES)
         .agg(F.sum("quantity_sold").alias("units"), F.sum(line_amount()).alias("amount"))
     )
     quantity, amount = F.col("units").try_cast("int"), F.col("amount").try_cast(PRICE)
     fits = quantity.eqNullSafe(F.col("units")) & amount.eqNullSafe(F.col("amount"))
-    return sums.select(
+    return keyed_sums(sums, products, stores).select(
         *FACT_SALES.key,
         quantity.alias("quantity_sold"),
         F.try_divide(amount, quantity).cast(PRICE).alias("unit_price"),

@@ -32,7 +32,11 @@ DIM_FISCAL_DATE = TableSpec(
 
 @job
 def fiscal_period_sales(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Store the 4-4-5 fiscal calendar, and report the sales of each period, also per week so that periods compare."""
+    """Store the 4-4-5 fiscal calendar, and report the sales of each period, also per week so that periods compare.
+
+    The weekly rate is over ``days_covered``: the period's days from the first to the last day with
+    any sales. ``is_part_period`` marks a period that those cut short.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     fiscal_dates = warehouse.table(DIM_FISCAL_DATE)
     per_day = (
@@ -47,8 +51,14 @@ def fiscal_period_sales(spark: SparkSession, source_dir: str, warehouse_dir: str
     )
     sums = {"units": "units", "revenue": "revenue"}
     periods = star_query(days, {"date_key": fiscal_dates.read()}, DIM_FISCAL_DATE.attributes, sums)
-    return periods.withColumns(
-        {"revenue": F.col("revenue").cast(TOTAL), "revenue_per_week": ratio("revenue", "weeks_in_period")}
+    first, last = (days.agg(end("date_key")).scalar() for end in (F.min, F.max))
+    covered = fiscal_dates.read().where(F.col("date_key").between(first, last)).groupBy(*DIM_FISCAL_DATE.attributes)
+    return periods.join(covered.agg(F.count("*").alias("days_covered")), DIM_FISCAL_DATE.attributes).withColumns(
+        {
+            "revenue": F.col("revenue").cast(TOTAL),
+            "revenue_per_week": 7 * ratio("revenue", "days_covered"),
+            "is_part_period": F.col("days_covered") < 7 * F.col("weeks_in_period"),
+        }
     )
 
 

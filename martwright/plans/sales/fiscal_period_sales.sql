@@ -11,5 +11,15 @@ periods AS (
         coalesce(sum(quantity_sold), 0)::BIGINT AS units,
         coalesce(sum(quantity_sold::DECIMAL(20, 0) * unit_price), 0)::DECIMAL(20, 2) AS revenue
     FROM lines GROUP BY ALL
+),
+covered AS (
+    SELECT *,
+        date_trunc('week', make_date(fiscal_year, 1, 4))::DATE
+            + 7 * (13 * (fiscal_quarter - 1) + 4 * ((fiscal_period - 1) % 3)) AS first_day,
+        least(first_day + 7 * weeks_in_period - 1, (SELECT max(sold_at)::DATE FROM lines))
+            - greatest(first_day, (SELECT min(sold_at)::DATE FROM lines)) + 1 AS days_covered
+    FROM periods
 )
-SELECT *, revenue::DOUBLE / weeks_in_period AS revenue_per_week FROM periods
+SELECT * EXCLUDE (first_day), 7 * revenue::DOUBLE / days_covered AS revenue_per_week,
+    days_covered < 7 * weeks_in_period AS is_part_period
+FROM covered

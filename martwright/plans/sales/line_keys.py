@@ -1,5 +1,7 @@
 """Giving every till line its dimension keys: product and store, flags, audit trail, and time of day."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,12 +11,13 @@ from martwright.functions.zones import iana_zone, localize
 from martwright.operators.joins import lookup
 from martwright.operators.keys import UNKNOWN_KEY, resolve_key
 from martwright.operators.star import union_all
-from martwright.plans.dimensions.shared import load_products_and_stores, with_keys
+from martwright.plans.dimensions.shared import DIM_PRODUCT, DIM_STORE, with_keys
 from martwright.plans.sales.lines import is_late, line_fact_spec, line_facts, line_totals, sale_date_key
 from martwright.plans.sales.screening import with_listing_flags
-from martwright.sources.feeds import STORE_MASTER, TILL_LINES
+from martwright.runtime import run_together
+from martwright.sources.feeds import PRODUCT_MASTER, STORE_MASTER, TILL_LINES, Feed, source_version
 from martwright.warehouse import TableSpec, Warehouse
-from martwright.warehouse.dimensions import add_combinations
+from martwright.warehouse.dimensions import add_combinations, renumber_members
 
 UNRESOLVED_CODES = TableSpec(
     name="unresolved_sales_codes",
@@ -45,11 +48,19 @@ FACT_AUDITED_LINES = line_fact_spec("fact_sales_line_audited", "audit_key bigint
 def fact_key_resolution(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Swap the codes of every line for surrogate keys, with the unknown member for codes that match nothing.
 
-    Members that have no key yet are numbered without gaps in the order of their codes. No line is
-    lost. The codes that need attention are stored in :data:`UNRESOLVED_CODES`.
+    Members are numbered 1 to n in the order of their codes, in dimensions of this job's own, since
+    the shared ones may never renumber. No line is lost. The codes that need attention are stored in
+    :data:`UNRESOLVED_CODES`.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    products, stores = load_products_and_stores(warehouse, source_dir, dense=True)
+
+    def numbered(spec: TableSpec, master: Feed) -> DataFrame:
+        table = warehouse.table(replace(spec, name=f"{spec.name}_numbered"))
+        return renumber_members(table, master.read(spark, source_dir), source_version(spark, source_dir, master))
+
+    products, stores = run_together(
+        spark, lambda: numbered(DIM_PRODUCT, PRODUCT_MASTER), lambda: numbered(DIM_STORE, STORE_MASTER)
+    )
     keyed = with_keys(TILL_LINES.read(spark, source_dir), products, stores, on_missing="unknown")
     no_product, no_store = F.col("product_key") == UNKNOWN_KEY, F.col("store_key") == UNKNOWN_KEY
 

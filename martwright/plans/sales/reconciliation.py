@@ -6,7 +6,12 @@ from pyspark.sql import functions as F
 from martwright.catalog import job
 from martwright.functions.money import TOTAL, line_amount, money_or_zero
 from martwright.operators.star import drill_across
-from martwright.plans.sales.daily_facts import FACT_SALES_TRANSACTION, quarantine_of, sales_transaction_load
+from martwright.plans.sales.daily_facts import (
+    FACT_SALES_TRANSACTION,
+    current_sales,
+    quarantine_of,
+    sales_transaction_load,
+)
 from martwright.plans.sales.lines import MEASURES, sale_month_key
 from martwright.sources.feeds import TILL_LINES
 from martwright.warehouse import StoredTable, Warehouse
@@ -16,8 +21,8 @@ from martwright.warehouse import StoredTable, Warehouse
 def sales_load_reconciliation(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Bring the sales transaction fact up to date, and balance each month of it against the till lines.
 
-    A month is out of balance when late lines have met rows that were already stored, since the
-    fact is insert-only. ``unaccounted_revenue`` is then what reports on that month are missing.
+    Late lines count with the figures that were held back for their rows. A month is out of balance
+    if lines have left the source, or a load has lost some; ``unaccounted_revenue`` is the gap.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     sales_transaction_load(spark, source_dir, warehouse.root)
@@ -25,13 +30,13 @@ def sales_load_reconciliation(spark: SparkSession, source_dir: str, warehouse_di
 
 
 def balance_by_month(lines: DataFrame, fact: StoredTable) -> DataFrame:
-    """Set the revenue of raw lines beside that of a daily sales fact and its quarantine."""
+    """Set the revenue of raw lines beside that of the transaction fact and its quarantine."""
     true_amount = F.coalesce("overflow.sales_amount", "sales_amount")
     source = TILL_LINES.once(lines, sale_month_key(), *MEASURES)
     months = drill_across(
         ["month_key"],
         source.select("month_key", line_amount().alias("source_revenue")),
-        fact.read().select("month_key", true_amount.alias("loaded_revenue")),
+        current_sales(fact.warehouse, fact.read()).select("month_key", true_amount.alias("loaded_revenue")),
         quarantine_of(fact).read().select(sale_month_key(), line_amount().alias("quarantined_revenue")),
     )
     filled = months.withColumns({name: money_or_zero(name) for name in months.columns[1:]})

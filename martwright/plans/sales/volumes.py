@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from martwright.catalog import job
 from martwright.functions.dates import DAY
+from martwright.functions.money import ratio
 from martwright.operators.periodic import periodic_snapshot
 from martwright.sources.feeds import TILL_LINES
 
@@ -19,14 +20,17 @@ def store_volume_screen(spark: SparkSession, source_dir: str, weeks: int = 8) ->
     ``finding`` is ``silent`` for a day without any line, else ``low`` or ``high``. A store is
     screened once it has that many weeks behind it. Counts vary by at least their mean even when
     nothing is wrong, so the variance is never taken to be less, and never less than 1.
+
+    Copies do not count as lines. Any other day is ``resent`` if its ``rows_received`` hold as many
+    copies as it has lines, or half as many and at least :data:`TOLERANCE`.
     """
     lines = TILL_LINES.read(spark, source_dir).withColumn("day", DAY.number("sold_at"))
     days = periodic_snapshot(
-        TILL_LINES.once(lines, "store_code", "day"),
+        lines.groupBy("line_id", "store_code", "day").count(),
         subject=["store_code"],
         period=F.col("day"),
         last_period=lines.agg(DAY.number(F.max("sold_at"))).scalar(),
-        flows={"line_count": F.lit(1)},
+        flows={"line_count": F.lit(1), "rows_received": "count"},
     )
     earlier = Window.partitionBy("store_code", F.pmod("period", 7)).orderBy("period").rowsBetween(-weeks, -1)
     count = F.col("line_count").cast("decimal(15,0)")
@@ -36,11 +40,15 @@ def store_volume_screen(spark: SparkSession, source_dir: str, weeks: int = 8) ->
     # Both sides are scaled by the square of ``weeks``, which keeps the comparison in whole numbers.
     deviation = count * weeks - F.col("sum")
     variance = F.greatest(F.col("squares") * weeks - F.col("sum") * F.col("sum"), F.col("sum") * weeks, F.lit(weeks**2))
-    finding = F.when(count == 0, "silent").when(deviation < 0, "low").otherwise("high")
-    return compared.where((F.col("seen") == weeks) & (deviation * deviation > variance * TOLERANCE**2)).select(
+    is_unusual = (F.col("seen") == weeks) & (deviation * deviation > variance * TOLERANCE**2)
+    copies = F.col("rows_received") - count
+    is_resent = (count > 0) & ((copies >= count) | ((2 * copies >= count) & (copies >= TOLERANCE)))
+    finding = F.when(~is_unusual, "resent").when(count == 0, "silent").when(deviation < 0, "low").otherwise("high")
+    return compared.where(is_unusual | is_resent).select(
         "store_code",
         DAY.first_day("period").alias("sale_date"),
         "line_count",
-        (F.col("sum").cast("double") / weeks).alias("usual_lines"),
+        "rows_received",
+        ratio("sum", "seen").alias("usual_lines"),
         finding.alias("finding"),
     )

@@ -1,5 +1,7 @@
 """Cutting a feed into the batches in which it arrived."""
 
+import hashlib
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -7,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.columns import ColumnOrName, as_column
-from martwright.functions.dates import day_of
+from martwright.functions.dates import Period, day_of
 
 
 @dataclass(frozen=True)
@@ -15,7 +17,7 @@ class Batch:
     """The rows that arrived in one period.
 
     ``load_id`` covers the period and its content. A replay therefore has the same id and is
-    skipped, while a period that has gained rows since it was loaded is applied again.
+    skipped, while a period whose rows have changed since it was loaded is applied again.
     """
 
     period: Any
@@ -26,15 +28,40 @@ class Batch:
 def arrival_batches(rows: DataFrame, period: ColumnOrName, row_id: str) -> list[Batch]:
     """One batch per calendar period that holds rows, in time order. Only the list of periods is collected."""
     period = as_column(period)
-    periods = rows.groupBy(period).agg(F.count("*"), F.max(row_id))
+    checksum = F.sum(F.xxhash64(*rows.columns).cast("decimal(20,0)"))
+    periods = rows.groupBy(period).agg(F.count("*"), F.max(row_id), checksum)
     # Periods go back as text, because dates before the Gregorian calendar do not survive as literals.
     kind = periods.schema[0].dataType
     return [
-        Batch(value, f"{value}:{size}-rows-to-{last_id}", rows.where(period == F.lit(str(value)).cast(kind)))
-        for value, size, last_id in sorted(periods.collect())
+        Batch(value, f"{value}:{size}-rows-to-{last_id}:{digest}", rows.where(period == F.lit(str(value)).cast(kind)))
+        for value, size, last_id, digest in sorted(periods.collect())
     ]
 
 
+def chained(batches: Iterable[Batch], start: str = "") -> Iterator[Batch]:
+    """The batches under ids that also cover all before them, for loads that count only in that order.
+
+    When one batch changes, it and all later ones are then applied again.
+    """
+    for batch in batches:
+        start = chained_id(start, batch.period, batch.load_id)
+        yield replace(batch, load_id=start)
+
+
+def chained_id(previous_id: str, period: Any, *contents: object) -> str:
+    """A short load id for a period that stands for its ``contents`` and for the load before it."""
+    return f"{period}:{hashlib.sha256(repr((previous_id, contents)).encode()).hexdigest()[:16]}"
+
+
+def calendar_batches(rows: DataFrame, arrived: str, row_id: str, unit: Period) -> list[Batch]:
+    """The :func:`arrival_batches` by period number. Each selects a range of days, by which Parquet can skip the rest."""
+
+    def within(number: int) -> DataFrame:
+        return rows.where(day_of(arrived).between(unit.first_day(F.lit(number)), unit.last_day(F.lit(number))))
+
+    return [replace(batch, rows=within(batch.period)) for batch in arrival_batches(rows, unit.number(arrived), row_id)]
+
+
 def yearly_batches(rows: DataFrame, arrived: str, row_id: str) -> list[Batch]:
     """The :func:`arrival_batches` by year. Each selects a range of days, by which Parquet can skip the other years."""
 

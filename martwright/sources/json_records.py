@@ -2,12 +2,14 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.columns import any_of
+from martwright.sources.outsized_json import plain_fields
 
-_ITEMS, _END, _ERROR, _PARSED = "_items", "_end", "_error", "_parsed"
+_ITEMS, _END, _ERROR = "_items", "_end", "_error"
+_RECORD, _PLAIN, _RETRIED = "_record", "_plain", "_retried"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _ERROR}
 
 
@@ -19,25 +21,33 @@ def parse_json_records(rows: DataFrame, text: str, fields: Mapping[str, str]) ->
     ``rescued`` if a field holds a value of another type (that field is null, the others are
     kept), and ``ok`` otherwise. A field that older records lack is simply null.
 
-    What Spark's parser refuses counts as malformed too: over 1,000 digits or levels, a name of
-    over 50,000 characters, or an object that repeats a name inside a declared field.
+    Spark's parser has limits on digits, depth and the length of names, and refuses repeated names in
+    nested objects. The texts that it refuses are therefore read a second time, without limits.
     """
-    # Spark stops reading after the first value and would miss trailing junk. So the text goes into
-    # a list that closes with a seal of its own hash: it is whole only if the seal comes second.
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit(f'{{"{_ITEMS}":['), text, F.lit(f',{{"{_END}":'), seal.cast("string"), F.lit("}]}"))
-    untyped = ", ".join(f"`{name}` variant" for name in [*fields, _END])
-    parsed = F.from_json(sealed, f"{_ITEMS} array<struct<{untyped}>>, {_ERROR} string", _STRICT)
+    first = _with_record(rows, F.col(text), fields, _RECORD)
+    refused = F.when(F.isnull(_RECORD), F.col(text))
+    second = _with_record(first.withColumn(_PLAIN, plain_fields(refused, list(fields))), F.col(_PLAIN), fields, _RETRIED)
 
-    items = F.col(_PARSED)[_ITEMS]
-    record = F.get(items, 0)
-    found_seal = F.try_variant_get(F.get(items, 1)[_END], "$", "bigint")
-    whole = F.col(_PARSED)[_ERROR].isNull() & record.isNotNull() & found_seal.eqNullSafe(seal)
+    record = F.coalesce(_RECORD, _RETRIED)
     found_type = {name: F.schema_of_variant(record[name]) for name in fields}
     is_mistyped = any_of(~found_type[name].isin(declared.upper(), "VOID") for name, declared in fields.items())
     values = {
-        name: F.when(whole & (found_type[name] == declared.upper()), F.try_variant_get(record[name], "$", declared))
+        name: F.when(found_type[name] == declared.upper(), F.try_variant_get(record[name], "$", declared))
         for name, declared in fields.items()
     }
-    state = F.when(F.isnull(text), "missing").when(~whole, "malformed").when(is_mistyped, "rescued").otherwise("ok")
-    return rows.withColumn(_PARSED, parsed).withColumns({"parse_state": state, **values}).drop(_PARSED)
+    state = F.when(F.isnull(text), "missing").when(record.isNull(), "malformed").when(is_mistyped, "rescued")
+    return second.withColumns({"parse_state": state.otherwise("ok"), **values}).drop(_RECORD, _PLAIN, _RETRIED)
+
+
+def _with_record(rows: DataFrame, text: Column, fields: Mapping[str, str], name: str) -> DataFrame:
+    """Add the declared fields as a struct of variants, which is null unless ``text`` is one whole object."""
+    # Spark stops reading after the first value and would miss trailing junk. So the text goes into
+    # a list that closes with a seal of its own hash: it is whole only if the seal comes second.
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit(f'{{"{_ITEMS}":['), text, F.lit(f',{{"{_END}":'), seal.cast("string"), F.lit("}]}"))
+    untyped = ", ".join(f"`{field}` variant" for field in [*fields, _END])
+    parsed = F.from_json(sealed, f"{_ITEMS} array<struct<{untyped}>>, {_ERROR} string", _STRICT)
+
+    items = F.col(name)[_ITEMS]
+    whole = F.col(name)[_ERROR].isNull() & (F.try_variant_get(F.get(items, 1)[_END], "$", "bigint") == seal)
+    return rows.withColumn(name, parsed).withColumn(name, F.when(whole, F.get(items, 0)))

@@ -1,21 +1,24 @@
 """Landing folders: reading a feed as a stream of files."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright import files
 from martwright.sources.feeds import Feed
 
+BATCH_BYTES = 64 << 30
+# A feed that would fill fewer batches still gets this many, so that a stop never costs all the work.
 REPLAY_BATCHES = 3
+# By default Spark ignores files a week older than the newest, and a moved or copied file keeps its time.
+_ANY_AGE = "3650000d"
+
 
+def watch(spark: SparkSession, feed: Feed, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The stream of a feed's Parquet files, however old, as they appear anywhere under ``folder``.
 
-def watch(spark: SparkSession, feed: Feed, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The stream of a feed's Parquet files as they appear anywhere under ``folder``, with its declared schema."""
-    reader = spark.readStream.schema(feed.columns).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    A batch holds whole files of at most ``batch_bytes`` together, or one larger file.
+    """
+    reader = spark.readStream.schema(feed.columns)
+    return reader.options(recursiveFileLookup=True, maxFileAge=_ANY_AGE, maxBytesPerTrigger=batch_bytes).parquet(folder)
 
 
 def deliver(rows: DataFrame, folder: str, rows_per_file: int) -> None:
@@ -24,7 +27,6 @@ def deliver(rows: DataFrame, folder: str, rows_per_file: int) -> None:
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, mode="append")
 
 
-def replay(spark: SparkSession, feed: Feed, folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """The files that are already under ``folder`` as a stream of up to ``batches`` batches of whole files."""
-    file_count = len(spark.read.schema(feed.columns).parquet(folder, recursiveFileLookup=True).inputFiles())
-    return watch(spark, feed, folder, math.ceil(file_count / batches))
+def replay(spark: SparkSession, feed: Feed, folder: str) -> DataFrame:
+    """The files that are already under ``folder``, as a stream of several batches of bounded size."""
+    return watch(spark, feed, folder, min(BATCH_BYTES, files.size_of(spark, folder) // REPLAY_BATCHES + 1))

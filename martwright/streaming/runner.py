@@ -8,25 +8,21 @@ is then needed to bound the state, and no row is dropped for being late.
 """
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright import files
-from martwright.runtime import materialize, passing_stages
+from martwright.runtime import passing_stages
 from martwright.sources.feeds import Feed, source_version
 from martwright.sources.landing import REPLAY_BATCHES, deliver, replay
-from martwright.warehouse import Load, StoredTable
+from martwright.warehouse import StoredTable
+from martwright.warehouse.history import stream_load_id
 
 
 def start_stream(
-    stream: DataFrame,
-    table: StoredTable,
-    apply_batch: Callable[[DataFrame, str], object],
-    every: str | None = None,
-    output_mode: str = "append",
+    stream: DataFrame, table: StoredTable, apply_batch: Callable[[DataFrame, str], object], every: str | None = None
 ) -> StreamingQuery:
     """Call ``apply_batch(rows, load_id)`` for each batch, keeping the progress beside the main ``table``.
 
@@ -38,9 +34,9 @@ def start_stream(
         # The query's id lasts as long as its saved progress, so a reset does not reuse old load ids.
         query_id = table.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with passing_stages(table.spark):
-            apply_batch(rows, f"stream-{query_id}:{number}")
+            apply_batch(rows, stream_load_id(query_id, number))
 
-    writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode)
+    writer = stream.writeStream.foreachBatch(on_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", table.warehouse.path("stream_progress", table.spec.name)).start()
 
@@ -48,13 +44,16 @@ def start_stream(
 def backfill(table: StoredTable, feed: Feed, source_dir: str) -> DataFrame:
     """A whole stored feed, in several batches, as the input of the job that keeps ``table``.
 
-    A feed that is a folder is read where it lies. One that is a single file is first split into
-    several in the table's landing folder, since a batch cannot be less than a file.
+    A feed that is a folder is read where it lies. Of one that is a single file, the rows that have
+    not landed yet are first copied to the table's landing folder, since a stream reads no file twice.
     """
     spark, folder = table.spark, feed.path(source_dir)
     if not files.is_folder(spark, folder):
         folder, rows = landing_folder(table), feed.read(spark, source_dir)
-        deliver(rows, f"{folder}/{source_version(spark, source_dir, feed)}", math.ceil(rows.count() / REPLAY_BATCHES))
+        rows_per_file = math.ceil(rows.count() / REPLAY_BATCHES)
+        if files.exists(spark, folder):
+            rows = rows.exceptAll(spark.read.schema(feed.columns).parquet(folder, recursiveFileLookup=True))
+        deliver(rows, f"{folder}/{source_version(spark, source_dir, feed)}", rows_per_file)
     return replay(spark, feed, folder)
 
 
@@ -69,19 +68,3 @@ def first_sightings(ledger: StoredTable, rows: DataFrame, load_id: str) -> DataF
     Copies agree on the ledger's ``search_by`` day, so a batch is compared only with its own days.
     """
     return ledger.read_load(ledger.append_new(rows.select(ledger.spec.names).distinct(), load_id))
-
-
-def add_to_totals(
-    totals: StoredTable, rows: DataFrame, load_id: str, folds: Mapping[str, Callable[[str], Column]] | None = None
-) -> Load:
-    """Fold ``rows`` into a stored aggregate, writing only the keys they touch.
-
-    Every column outside the key is summed, unless ``folds`` names another function for it.
-    """
-    spec = totals.spec
-    folded = [(folds or {}).get(name, F.sum)(name).alias(name) for name in spec.attributes]
-    added = rows.groupBy(*spec.key).agg(*folded)
-    if totals.loads() and not totals.find_load(load_id):
-        added = materialize(added)
-        added = added.unionByName(totals.read_matching(added.select(*spec.key))).groupBy(*spec.key).agg(*folded)
-    return totals.upsert(added, load_id)

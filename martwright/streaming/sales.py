@@ -1,11 +1,13 @@
 """Streams of till lines."""
 
+from collections.abc import Iterator
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from martwright import files
 from martwright.catalog import follows, job
 from martwright.functions.dates import date_key, epoch_second, from_epoch_second, hour_start
 from martwright.functions.money import line_amount, money_or_zero
@@ -15,9 +17,10 @@ from martwright.plans.dimensions.shared import DIM_PRODUCT, DIM_STORE, UNKNOWN_C
 from martwright.plans.sales.lines import MEASURES, is_late, line_fact_spec, sale_date_key, sale_month_key
 from martwright.runtime import run_together
 from martwright.sources.feeds import TILL_LINES, source_version
-from martwright.sources.landing import deliver, replay, watch
-from martwright.streaming.runner import add_to_totals, first_sightings, landing_folder, start_stream
+from martwright.sources.landing import deliver, replay
+from martwright.streaming.runner import backfill, first_sightings, landing_folder, start_stream
 from martwright.warehouse import TableSpec, Warehouse
+from martwright.warehouse.merging import add_to_totals
 
 LANDED_FILES = 4
 _CODES = "store_code string NOT NULL, product_code string"
@@ -63,19 +66,13 @@ STAR_QUARANTINE = TableSpec(
 def stream_sales_file_ingest(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Ingest the till lines from a landing folder, each exactly once, and return the stored lines.
 
-    They land in two deliveries and the ingest runs after each. The second run is a true restart:
-    it knows from its saved progress which files are done.
+    A feed that is a folder is that landing folder. A single file lands in two deliveries, and the
+    ingest runs after each. Every run knows from the saved progress which files are done.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     table = warehouse.table(INGESTED_LINES)
-    landing, version = landing_folder(table), source_version(spark, source_dir, TILL_LINES)
-    lines = TILL_LINES.read(spark, source_dir)
-    first, last = epoch_second(F.min("uploaded_at")), epoch_second(F.max("uploaded_at"))
-    halfway, line_count = lines.agg(F.floor((first + last) / 2), F.count("*")).first()
-    is_earlier = F.col("uploaded_at") <= from_epoch_second(F.lit(halfway))
-    for name, rows in (("earlier", lines.where(is_earlier)), ("later", lines.where(~is_earlier))):
-        deliver(rows, f"{landing}/{version}-{name}", rows_per_file=line_count // LANDED_FILES + 1)
-        ingest_till_files(warehouse, watch(spark, TILL_LINES, landing)).awaitTermination()
+    for folder in _deliveries(spark, source_dir, landing_folder(table)):
+        ingest_till_files(warehouse, replay(spark, TILL_LINES, folder)).awaitTermination()
     return table.read().select("line_id", "date_key", "receipt_no", "store_code", "product_code", *MEASURES)
 
 
@@ -96,8 +93,9 @@ def ingest_till_files(warehouse: Warehouse, lines: DataFrame, every: str | None
 def stream_hourly_store_sales(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Sum the stream of all till files into hourly sales per store, late lines apart, and return them."""
     warehouse = Warehouse(spark, warehouse_dir)
-    keep_hourly_sales(warehouse, replay(spark, TILL_LINES, TILL_LINES.path(source_dir))).awaitTermination()
-    return warehouse.table(AGG_HOURLY_STORE_SALES).read()
+    totals = warehouse.table(AGG_HOURLY_STORE_SALES)
+    keep_hourly_sales(warehouse, backfill(totals, TILL_LINES, source_dir)).awaitTermination()
+    return totals.read()
 
 
 @follows(TILL_LINES)
@@ -133,8 +131,9 @@ def stream_star_aggregate(spark: SparkSession, source_dir: str, warehouse_dir: s
     """Load the dimensions, sum the stream of all till files by month, category and region, and return that."""
     warehouse = Warehouse(spark, warehouse_dir)
     load_products_and_stores(warehouse, source_dir)
-    keep_star_aggregate(warehouse, replay(spark, TILL_LINES, TILL_LINES.path(source_dir))).awaitTermination()
-    return warehouse.table(AGG_MONTHLY_STAR).read()
+    totals = warehouse.table(AGG_MONTHLY_STAR)
+    keep_star_aggregate(warehouse, backfill(totals, TILL_LINES, source_dir)).awaitTermination()
+    return totals.read()
 
 
 @follows(TILL_LINES)
@@ -167,6 +166,20 @@ def keep_star_aggregate(warehouse: Warehouse, lines: DataFrame, every: str | Non
     return start_stream(_as_ledger_rows(lines, STAR_LEDGER), totals, apply_batch, every)
 
 
+def _deliveries(spark: SparkSession, source_dir: str, landing: str) -> Iterator[str]:
+    """The folder to ingest from, each time that more of the feed has landed in it."""
+    if files.is_folder(spark, TILL_LINES.path(source_dir)):
+        yield TILL_LINES.path(source_dir)
+        return
+    lines, version = TILL_LINES.read(spark, source_dir), source_version(spark, source_dir, TILL_LINES)
+    first, last = epoch_second(F.min("uploaded_at")), epoch_second(F.max("uploaded_at"))
+    halfway, line_count = lines.agg(F.floor((first + last) / 2), F.count("*")).first()
+    is_earlier = F.col("uploaded_at") <= from_epoch_second(F.lit(halfway))
+    for name, rows in (("earlier", lines.where(is_earlier)), ("later", lines.where(~is_earlier))):
+        deliver(rows, f"{landing}/{version}-{name}", rows_per_file=line_count // LANDED_FILES + 1)
+        yield landing
+
+
 def _as_ledger_rows(lines: DataFrame, ledger: TableSpec) -> DataFrame:
     """Cut the stream down to a ledger's columns. Spark prunes no columns from inside ``foreachBatch``."""
     upload_date_key = date_key("uploaded_at").alias("upload_date_key")

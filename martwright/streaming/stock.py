@@ -8,9 +8,9 @@ from martwright.catalog import follows, job
 from martwright.functions.dates import date_key, month_key
 from martwright.plans.inventory.ledger import PAIR, balance_changes
 from martwright.sources.feeds import STOCK_MOVES
-from martwright.sources.landing import replay
-from martwright.streaming.runner import add_to_totals, first_sightings, start_stream
+from martwright.streaming.runner import backfill, first_sightings, start_stream
 from martwright.warehouse import TableSpec, Warehouse
+from martwright.warehouse.merging import add_to_totals
 
 STOCK_BALANCES = TableSpec(
     name="stock_balances",
@@ -35,8 +35,9 @@ APPLIED_MOVES = TableSpec(
 def stream_stock_balances(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Sum the stream of all stock moves into what each store has on hand and on order, and return that."""
     warehouse = Warehouse(spark, warehouse_dir)
-    keep_stock_balances(warehouse, replay(spark, STOCK_MOVES, STOCK_MOVES.path(source_dir))).awaitTermination()
-    return warehouse.table(STOCK_BALANCES).read()
+    balances = warehouse.table(STOCK_BALANCES)
+    keep_stock_balances(warehouse, backfill(balances, STOCK_MOVES, source_dir)).awaitTermination()
+    return balances.read()
 
 
 @follows(STOCK_MOVES)

@@ -1,20 +1,21 @@
-"""Watching how the tills' uploads keep up, with event-time windows in Spark's own state store."""
+"""Watching how the tills' uploads keep up, in sliding event-time windows."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.catalog import follows, job
-from martwright.functions.dates import epoch_second, from_epoch_second
+from martwright.functions.dates import epoch_second
 from martwright.plans.sales.lines import is_late
 from martwright.sources.feeds import TILL_LINES
-from martwright.sources.landing import replay
-from martwright.streaming.runner import start_stream
+from martwright.streaming.runner import backfill, start_stream
 from martwright.warehouse import TableSpec, Warehouse
+from martwright.warehouse.merging import add_to_totals
 
 WINDOW = "24 hours"
 SLIDE = "12 hours"
-WINDOWS_STAY_OPEN = "7 days"
 
 AGG_UPLOAD_WINDOWS = TableSpec(
     name="agg_upload_windows",
@@ -27,35 +28,25 @@ AGG_UPLOAD_WINDOWS = TableSpec(
 
 @job
 def stream_upload_monitor(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Count each store's uploads and their delays in sliding windows over the till files, and return those.
-
-    Stored files are in no certain order, so they are taken as one batch, in which no window closes early.
-    """
+    """Count each store's uploads and their delays in sliding windows over the till files, and return those."""
     warehouse = Warehouse(spark, warehouse_dir)
-    keep_upload_windows(warehouse, replay(spark, TILL_LINES, TILL_LINES.path(source_dir), batches=1)).awaitTermination()
-    return warehouse.table(AGG_UPLOAD_WINDOWS).read()
+    windows = warehouse.table(AGG_UPLOAD_WINDOWS)
+    keep_upload_windows(warehouse, backfill(windows, TILL_LINES, source_dir)).awaitTermination()
+    return windows.read()
 
 
 @follows(TILL_LINES)
 def keep_upload_windows(warehouse: Warehouse, lines: DataFrame, every: str | None = None) -> StreamingQuery:
     """Start counting each store's uploaded rows, copies included, and their delays in sliding windows.
 
-    This is a monitor and not a fact, so it trades completeness for bounded state: a window closes
-    :data:`WINDOWS_STAY_OPEN` behind the newest upload, and those before 1970 are closed from the
-    start. What comes for a closed window shows only as ``numRowsDroppedByWatermark`` in the
-    query's progress.
+    No window ever closes, since the stragglers are what the monitor is there to count.
     """
-    windows = (
-        lines.withColumn("uploaded", F.timestamp_seconds(epoch_second("uploaded_at")))
-        .withWatermark("uploaded", WINDOWS_STAY_OPEN)
-        .groupBy("store_code", F.window("uploaded", WINDOW, SLIDE))
-        .agg(
-            F.count("*").alias("rows_received"),
-            F.count_if(is_late()).alias("late_rows"),
-            F.max(epoch_second("uploaded_at") - epoch_second("sold_at")).alias("longest_delay_seconds"),
-        )
-        .withColumn("window_start", from_epoch_second(F.unix_seconds("window.start")))
-    )
     table = warehouse.table(AGG_UPLOAD_WINDOWS)
-    # No load id: Spark saves its state only if a repeated batch is read again, and totals can be set twice.
-    return start_stream(windows, table, lambda changed, _: table.upsert(changed), every, output_mode="update")
+    windowed = lines.select(
+        "store_code",
+        F.window("uploaded_at", WINDOW, SLIDE)["start"].alias("window_start"),
+        F.lit(1).alias("rows_received"),
+        is_late().cast("long").alias("late_rows"),
+        (epoch_second("uploaded_at") - epoch_second("sold_at")).alias("longest_delay_seconds"),
+    )
+    return start_stream(windowed, table, partial(add_to_totals, table, folds={"longest_delay_seconds": F.max}), every)

@@ -26,11 +26,11 @@ def load_members(table: StoredTable, members: DataFrame, load_id: str | None = N
     use them. The first load adds the unknown member. A source with a null or repeated natural key
     is refused as a whole.
     """
-    spec, loads = table.spec, table.loads()
-    if loads and loads[-1].load_id == load_id:
+    spec, latest = table.spec, table.latest_load()
+    if latest and latest.load_id == load_id:
         return table.read()
     members = _checked_members(table, members)
-    if loads:
+    if latest:
         changes = merge_changes(table.read(), members, spec.key, [overwrite(spec.attributes)], insert=True)
         table.upsert(_fill_keys(table, changes, dense), load_id)
     else:
@@ -39,15 +39,21 @@ def load_members(table: StoredTable, members: DataFrame, load_id: str | None = N
     return table.read()
 
 
-def replace_members(table: StoredTable, members: DataFrame) -> DataFrame:
-    """Like :func:`load_members`, but the source becomes the whole dimension: vanished members go."""
-    table.replace(_with_stable_keys(table, _checked_members(table, members)).unionByName(_unknown_member(table)))
+def renumber_members(table: StoredTable, members: DataFrame, load_id: str | None = None) -> DataFrame:
+    """Make the source the whole dimension, numbered 1 to n by natural key, and return it.
+
+    This alone does change keys, so it is only for a dimension that no stored fact refers to.
+    """
+    spec = table.spec
+    if not table.find_load(load_id):
+        keyed = assign_keys(_checked_members(table, members), spec.key, spec.surrogate_key, dense=True)
+        table.replace(keyed.unionByName(_unknown_member(table)), load_id)
     return table.read()
 
 
-def replace_keeping_keys(table: StoredTable, rows: DataFrame) -> Load:
+def replace_keeping_keys(table: StoredTable, rows: DataFrame, load_id: str | None = None) -> Load:
     """Make ``rows`` the whole dimension. Those that were there before keep their surrogate keys."""
-    return table.replace(_with_stable_keys(table, rows))
+    return table.find_load(load_id) or table.replace(_with_stable_keys(table, rows), load_id)
 
 
 def add_combinations(table: StoredTable, rows: DataFrame) -> DataFrame:
@@ -66,7 +72,7 @@ def add_combinations(table: StoredTable, rows: DataFrame) -> DataFrame:
 def overwrite_changed(table: StoredTable, rows: DataFrame, load_id: str | None = None) -> Load:
     """Insert the rows of new keys and overwrite the stored rows that differ. A replay writes no row."""
     spec = table.spec
-    if table.loads():
+    if table.version():
         rows = merge_changes(table.read(), rows, spec.key, [overwrite(spec.attributes)], insert=True)
     return table.upsert(rows, load_id)
 
@@ -89,7 +95,7 @@ def merge_history(
         return published
     spec = dimension.spec
     logged = change_log.read_load(change_log.append(changes, load_id))
-    if len(change_log.loads()) == 1:
+    if change_log.version() == 1:
         versions = derive_versions(logged)
         return dimension.upsert(assign_keys(versions, spec.key, spec.surrogate_key, dimension.highest_key()), load_id)
     touched = logged.select(spec.key[0])
@@ -109,7 +115,7 @@ def _checked_members(table: StoredTable, members: DataFrame) -> DataFrame:
 
 def _with_stable_keys(table: StoredTable, rows: DataFrame) -> DataFrame:
     spec = table.spec
-    if not table.loads():
+    if not table.version():
         return assign_keys(rows, spec.key, spec.surrogate_key)
     return _fill_keys(table, rows.join(table.read().select(*spec.key, spec.surrogate_key), list(spec.key), "left"))
 

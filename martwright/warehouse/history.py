@@ -1,7 +1,7 @@
 """The load history: one small JSON row per finished load. Only the loads that it lists count."""
 
 import json
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright import files
 
 REPLACE, REWRITE, INSERT, MERGE = "REPLACE", "REWRITE", "INSERT", "MERGE"
+_STREAM = "stream-"
 _REPORTED_COLUMNS = """table_name string, version int, load_id string, operation string,
     rows_written bigint, rows_deleted bigint, finished_at timestamp, grain string"""
 
@@ -45,33 +46,65 @@ class Load:
         return any(self.first_date_key <= key <= self.last_date_key for key in date_keys)
 
 
+def stream_load_id(query_id: str, batch: int) -> str:
+    """The id under which a streaming query loads one of its numbered batches."""
+    return f"{_STREAM}{query_id}:{batch}"
+
+
 class LoadHistory:
-    """The loads of one table, as numbered files in ``folder``."""
+    """The loads of one table, as numbered files in ``folder``. Only those that a question needs are read."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark, self._folder = spark, folder
-        self._known: list[Load] = []
-
-    def loads(self) -> list[Load]:
-        """All loads, oldest first. Only those that are new since the last call are read."""
-        loads = list(self._known)
-        while files.exists(self._spark, path := self._path(len(loads) + 1)):
-            loads.append(Load(**json.loads(files.read_text(self._spark, path))))
-        self._known = loads
-        return loads
+        self._known: dict[int, Load] = {}
+
+    def version(self) -> int:
+        """The number of loads, found in strides that double and then halve."""
+        found, stride = max(self._known, default=0), 1
+        while stride:
+            if files.exists(self._spark, self._path(found + stride)):
+                found, stride = found + stride, stride * 2
+            else:
+                stride //= 2
+        return found
+
+    def load(self, version: int) -> Load:
+        """The load that made a version, counted from 1."""
+        if version not in self._known:
+            self._known[version] = Load(**json.loads(files.read_text(self._spark, self._path(version))))
+        return self._known[version]
 
     def find(self, load_id: str | None) -> Load | None:
-        """The load of that id, unless there is none or the table was replaced after it."""
-        return next((load for load in _from_last(self.loads(), REPLACE) if load.load_id == load_id), None)
+        """The load of that id, unless there is none or the table was replaced after it.
+
+        A stream only ever repeats its latest batch, so the search for a batch ends at that one.
+        """
+        if load_id is None:
+            return None
+        stream = load_id.rpartition(":")[0] if load_id.startswith(_STREAM) else None
+        for load in self._back_to(self.version(), REPLACE):
+            if load.load_id == load_id:
+                return load
+            if stream and load.load_id.startswith(stream):
+                break
+        return None
 
     def in_force(self, version: int | None = None) -> list[Load]:
-        """The loads whose rows make up the table, now or at an earlier version."""
-        return [load for load in _from_last(self.loads()[:version], REPLACE, REWRITE) if load.row_count]
+        """The loads whose rows make up the table, now or at an earlier version, oldest first."""
+        newest_first = self._back_to(self.version() if version is None else version, REPLACE, REWRITE)
+        return [load for load in newest_first if load.row_count][::-1]
 
     def publish(self, load: Load) -> None:
         """Make a load count. This raises ``FileExistsError`` if another writer has taken its version."""
         files.create_text(self._spark, self._path(load.version), json.dumps(asdict(load)))
-        self._known = [*self._known[: load.version - 1], load]
+        self._known[load.version] = load
+
+    def _back_to(self, version: int, *operations: str) -> Iterator[Load]:
+        """The loads from ``version`` back to the last one of the given kinds, or to the first."""
+        for number in range(version, 0, -1):
+            yield (load := self.load(number))
+            if load.operation in operations:
+                return
 
     def _path(self, version: int) -> str:
         return f"{self._folder}/{version:06d}.json"
@@ -87,9 +120,3 @@ def split_at_first_merge(loads: list[Load]) -> tuple[list[Load], list[Load]]:
     """The loads that only added rows, and the rest from the first that may have superseded some."""
     first = next((index for index, load in enumerate(loads) if index and load.operation == MERGE), len(loads))
     return loads[:first], loads[first:]
-
-
-def _from_last(loads: list[Load], *operations: str) -> list[Load]:
-    """The loads from the last one of the given kinds onwards, or all if there is none."""
-    start = max((index for index, load in enumerate(loads) if load.operation in operations), default=0)
-    return loads[start:]

@@ -31,7 +31,7 @@ def update_quarantine(quarantine: StoredTable, rows: DataFrame, rules: Sequence[
     the row itself never change their mind, and ``append_new`` is enough for them.
     """
     changes = rejected(rows, rules).distinct()
-    if quarantine.loads() and not quarantine.find_load(load_id):
+    if quarantine.version() and not quarantine.find_load(load_id):
         key = quarantine.spec.key
         held = quarantine.read().select(*key)
         added = join_on(changes, held, key, "anti", null_safe=True)

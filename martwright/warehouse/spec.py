@@ -24,6 +24,8 @@ class TableSpec:
             only with the stored rows of its own days, and the loads of other days are not opened.
         rebalance: Whether a partitioned load is regrouped first, which joins small partitions and
             splits large ones into evenly sized files. A load into one partition does not need it.
+        sort_by_key: Whether files are sorted by the key. A batch is then compared only with the stored
+            rows between its lowest and highest key, and Parquet skips the pages of all others.
         rows_per_file: The most rows that one file may hold.
         checks: Further rules for a load, as complaints with a function that finds the offending rows.
     """
@@ -37,6 +39,7 @@ class TableSpec:
     partition_by: str | None = None
     search_by: str | None = None
     rebalance: bool = True
+    sort_by_key: bool = False
     rows_per_file: int | None = None
     checks: Mapping[str, Callable[[DataFrame], DataFrame]] = field(default_factory=dict)
 

@@ -39,9 +39,6 @@ from martwright.warehouse.history import (
 from martwright.warehouse.spec import TableSpec
 
 DELETED = "_deleted"
-# A table is rewritten once it has had this many merges and they have written as many rows as it
-# had before them. Reading stays cheap, and rewrites never cost more than twice what the merges did.
-MERGES_BEFORE_REWRITE = 16
 _LOAD = "_load"
 _HISTORY = "load_history"
 
@@ -74,10 +71,10 @@ class Warehouse:
 
     def open(self, name: str) -> "StoredTable":
         """A table to read or compact, as its last load declared it. Loaders use :meth:`table`."""
-        loads = LoadHistory(self.spark, self.path(_HISTORY, name)).loads()
-        if not loads:
+        history = LoadHistory(self.spark, self.path(_HISTORY, name))
+        if not (version := history.version()):
             raise NotStoredError(f"there is no table {name} in {self.root}")
-        last = loads[-1]
+        last = history.load(version)
         return self.table(TableSpec(name, last.grain, last.columns, last.key, partition_by=last.partition_by))
 
     def sql(self, statement: str) -> DataFrame:
@@ -103,9 +100,13 @@ class StoredTable:
         self.spec = spec
         self._history = LoadHistory(self.spark, warehouse.path(_HISTORY, spec.name))
 
+    def version(self) -> int:
+        """How many loads have been published."""
+        return self._history.version()
+
     def loads(self) -> list[Load]:
         """The table's published loads, oldest first."""
-        return self._history.loads()
+        return [self._history.load(version + 1) for version in range(self.version())]
 
     def find_load(self, load_id: str | None) -> Load | None:
         """The published load of that id, unless there is none or the table was replaced after it."""
@@ -113,14 +114,17 @@ class StoredTable:
 
     def load_of_version(self, version: int) -> Load:
         """The load that made a version of the table, counted from 1."""
-        loads = self.loads()
-        if not 1 <= version <= len(loads):
+        if not 1 <= version <= self.version():
             raise NotStoredError(f"{self.spec.name} has no version {version}")
-        return loads[version - 1]
+        return self._history.load(version)
+
+    def latest_load(self) -> Load | None:
+        """The load that made the present version, if there is one."""
+        return self._history.load(version) if (version := self.version()) else None
 
     def highest_key(self) -> int:
         """The highest surrogate key ever stored, or 0."""
-        return max((load.highest_key for load in self.loads()), default=0)
+        return max((load.highest_key for load in (*self._history.in_force(), self.latest_load()) if load), default=0)
 
     def unused_folders(self) -> list[str]:
         """The folders that the present table does not need: those of superseded loads and of failed attempts.
@@ -128,7 +132,7 @@ class StoredTable:
         Nothing removes them, since they are what keeps earlier versions readable. A load that may
         still be running is not listed.
         """
-        version = len(self.loads())
+        version = self.version()
         needed = {load.folder for load in self._history.in_force(version)}
         names = files.names_in(self.spark, self.warehouse.path(self.spec.name))
         folders = {name.removeprefix(f"{_LOAD}=") for name in names if name.startswith(f"{_LOAD}=")}
@@ -152,7 +156,7 @@ class StoredTable:
         return self._matching(keys, self._history.in_force(own.version - 1 if own else None))
 
     def read_near(self, rows: DataFrame) -> DataFrame:
-        """The current rows of the partitions and ``search_by`` days that ``rows`` fall into.
+        """The current rows of the partitions, ``search_by`` days and span of sorted keys that ``rows`` fall into.
 
         Only the list of those days is collected, which the calendar bounds.
         """
@@ -162,7 +166,7 @@ class StoredTable:
         values = {name: {row[name] for row in touched} for name in columns}
         if spec.search_by and all(load.operation != MERGE for load in loads):
             loads = [load for load in loads if load.may_hold(values[spec.search_by])]
-        stored = self._current(loads)
+        stored = self._within_span(self._current(loads), rows) if loads else self.empty()
         for name in columns:
             stored = stored.where(is_among(name, values[name]))
         return stored
@@ -201,7 +205,7 @@ class StoredTable:
 
     def append_new(self, rows: DataFrame, load_id: str | None = None) -> Load:
         """Add the rows whose key is not stored yet. Only the rows of :meth:`read_near` are searched."""
-        if self.loads() and not self.find_load(load_id):
+        if self.version() and not self.find_load(load_id):
             incoming, stored = rows.select(*self.spec.key), self.read_near(rows).select(*self.spec.key)
             if not fits_broadcast(stored) and fits_broadcast(incoming):
                 # A small batch is sent to the stored keys, so only the few that it repeats are shuffled.
@@ -212,18 +216,24 @@ class StoredTable:
     def upsert(self, rows: DataFrame, load_id: str | None = None) -> Load:
         """Let each row take the place of the stored row of its key, if any. Only ``rows`` are written.
 
-        A row that is true in the optional column :data:`DELETED` removes its key instead.
+        A row that is true in the optional column :data:`DELETED` removes its key instead. Every merge
+        makes reading a little dearer, until :func:`martwright.warehouse.compaction.compact` folds them in.
         """
-        load = self._load(MERGE, rows, load_id)
-        bulk, merges = split_at_first_merge(self._history.in_force())
-        if len(merges) >= MERGES_BEFORE_REWRITE and _row_count(merges) >= _row_count(bulk):
-            self.rewrite(self.read())
-        return load
+        return self._load(MERGE, rows, load_id)
+
+    def continue_from(self, previous_id: str | None, load_id: str) -> None:
+        """Before a load that must follow directly on another, undo whatever has been loaded since that one.
+
+        Without such a load the table starts empty. If ``load_id`` is already published, nothing happens.
+        """
+        previous = self.find_load(previous_id)
+        if self.latest_load() != previous and not self.find_load(load_id):
+            self.rewrite(self.read(previous) if previous else self.empty())
 
     def _load(self, operation: str, rows: DataFrame, load_id: str | None, audit: Audit | None = None) -> Load:
         if published := self.find_load(load_id):
             return published
-        spec, version = self.spec, len(self.loads()) + 1
+        spec, version = self.spec, self.version() + 1
         folder = f"{version:06d}-{uuid.uuid4().hex[:8]}"
         load = Load(
             **self._write(rows, folder),
@@ -250,7 +260,7 @@ class StoredTable:
         figures = {
             "rows_written": f"count_if(NOT {deleted})",
             "rows_deleted": f"count_if({deleted})",
-            "highest_key": f"greatest(max({spec.surrogate_key or 0}), 0)",
+            "highest_key": f"greatest(max({spec.surrogate_key or 0}), {self.highest_key()})",
             "first_date_key": f"min({spec.search_by or 'NULL'})",
             "last_date_key": f"max({spec.search_by or 'NULL'})",
         }
@@ -260,6 +270,8 @@ class StoredTable:
         rows = rows.selectExpr(*typed, *flags)
         if spec.partition_by and spec.rebalance:
             rows = rows.hint("rebalance", spec.partition_by)
+        if spec.sort_by_key:
+            rows = rows.sortWithinPartitions(*spec.key)
         observation = Observation()
         writer = rows.observe(observation, *measures).write
         if spec.rows_per_file:
@@ -298,9 +310,17 @@ class StoredTable:
             return self.empty()
         # A part of the key, such as the customer of a change log, can be hot. The whole key cannot.
         join = join_on if set(keys.columns) == set(self.spec.key) else lookup
-        found = join(self._scan(loads), keys.distinct(), keys.columns, "semi", self.spec.may_be_null(keys.columns))
+        near = self._within_span(self._scan(loads), keys)
+        found = join(near, keys.distinct(), keys.columns, "semi", self.spec.may_be_null(keys.columns))
         return self._visible(self._settled(found, loads))
 
+    def _within_span(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
+        if not self.spec.sort_by_key:
+            return stored
+        leading = F.col(self.spec.key[0])
+        lowest, highest = batch.agg(F.min(leading), F.max(leading)).first()
+        return stored.where(leading.between(F.lit(lowest), F.lit(highest)) | leading.isNull())
+
     def _scan(self, loads: list[Load]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.spec.columns}, {DELETED} boolean, {_LOAD} string")
         paths = [self._folder_path(load.folder) for load in loads if load.row_count]
@@ -323,7 +343,3 @@ class StoredTable:
 
     def _folder_path(self, folder: str) -> str:
         return self.warehouse.path(self.spec.name, f"{_LOAD}={folder}")
-
-
-def _row_count(loads: list[Load]) -> int:
-    return sum(load.row_count for load in loads)

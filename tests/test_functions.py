@@ -100,7 +100,17 @@ def test_json_must_be_exactly_one_object(spark):
         '{"n": 1}, {"_end": 0}]}': "malformed",
         "{'n': 1}": "malformed",
         None: "missing",
+        "": "malformed",
+        '{"n": NaN}': "malformed",
+        '{"n": 1, "other": [[1,]]}': "malformed",
+        '{"n": {"a": 1, "a": 2}}': "rescued",
+        '{"n": ' + "9" * 5000 + "}": "rescued",
+        '{"n": 1, "other": ' + "9" * 1001 + "}": "ok",
+        '{"n": 1, "other": ' + "[" * 30_000 + '"]"' + "]" * 30_000 + "}": "ok",
+        '{"n": 1, "other": ' + "[" * 30_000 + "}": "malformed",
+        '{"n": 1, "' + "x" * 50_001 + '": 2}': "ok",
     }
     parsed = parse_json_records(frame(spark, "text string", zip(states)), "text", {"n": "bigint"})
 
     assert dict(parsed.select("text", "parse_state").collect()) == states
+    assert all(row.n == (1 if row.parse_state == "ok" else None) for row in parsed.collect())

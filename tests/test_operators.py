@@ -17,11 +17,11 @@ from martwright.operators.affinity import frequent_pairs
 from martwright.operators.allocation import allocate
 from martwright.operators.bridges import unbalanced_groups
 from martwright.operators.keys import assign_keys, resolve_key
-from martwright.operators.merge import WhenMatched, merge_changes, source, target
+from martwright.operators.merge import WhenMatched, apply_changes, merge_changes, source, target
 from martwright.operators.ordering import exact_cut_points, running_totals
 from martwright.operators.quality import content_digest, lost_or_doubled_ids
 from martwright.operators.temporal import join_as_of, merge_periods
-from martwright.plans.inventory.snapshots import pairs_with_missing_weeks
+from martwright.plans.inventory.snapshots import pairs_with_uneven_weeks
 from tests.support import frame, rows_of
 
 
@@ -156,12 +156,35 @@ def test_groups_whose_weights_miss_one_are_found(spark):
     assert rows_of(unbalanced_groups(bridge, "key").select("key")) == [(2,)]
 
 
-def test_gaps_and_early_ends_in_a_snapshot_are_found(spark):
-    weeks = {1: [0, 1, 2], 2: [0, 2], 3: [0, 1], 4: [2]}
+def test_gaps_repeats_and_early_ends_in_a_snapshot_are_found(spark):
+    weeks = {1: [0, 1, 2], 2: [0, 2], 3: [0, 1], 4: [2], 5: [0, 0, 2], 6: [1, 2, 2]}
     rows = [(key, 1, dt.date(2025, 12, 22) + dt.timedelta(weeks=week)) for key in weeks for week in weeks[key]]
     snapshot = frame(spark, "product_key int, store_key int, week_start date", rows)
 
-    assert rows_of(pairs_with_missing_weeks(snapshot).select("product_key")) == [(2,), (3,)]
+    assert rows_of(pairs_with_uneven_weeks(snapshot).select("product_key")) == [(2,), (3,), (5,), (6,)]
+
+
+def test_a_merge_refuses_two_source_rows_for_one_stored_row(spark):
+    stored, take = frame(spark, "id int, n int", [(1, 0)]), [WhenMatched({"n": source("n")})]
+
+    def merged(*rows):
+        return rows_of(merge_changes(stored, frame(spark, "id int, n int", rows), ["id"], take))
+
+    assert merged((1, 5), (2, 6), (2, 7)) == [(1, 5)]
+    with pytest.raises(SparkRuntimeException, match='several source rows for {"id":1}'):
+        merged((1, 5), (1, 5))
+
+
+def test_changes_that_share_a_sequence_number_must_agree(spark):
+    columns = "id int, seq int, n int"
+
+    def applied(*rows):
+        return rows_of(apply_changes(frame(spark, columns, [(1, 1, 0)]), frame(spark, columns, rows), ["id"], "seq"))
+
+    assert applied((1, 1, 0), (1, 2, 5), (1, 2, 5)) == [(1, 2, 5)]
+    for rows in ([(1, 2, 5), (1, 2, None)], [(1, 1, 9)]):
+        with pytest.raises(SparkRuntimeException, match="different changes with the same seq"):
+            applied(*rows)
 
 
 def test_lost_and_doubled_ids_are_found(spark):

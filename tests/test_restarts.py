@@ -2,6 +2,7 @@
 
 import datetime as dt
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,20 +12,26 @@ from martwright.catalog import all_jobs
 from martwright.plans.customers.history import CustomerHistory
 from martwright.plans.sales.daily_facts import HELD_BACK_SALES, sales_transaction_load
 from martwright.plans.sales.reconciliation import sales_load_reconciliation
+from martwright.sources.feeds import TILL_LINES
 from tests.awkward import awkward_feeds
-from tests.support import FREE_KEYS, assert_matches_sql, frame, rows_of, till_line, write_feeds
+from tests.support import FREE_KEYS, assert_matches_sql, frame, rows_of, till_line, write_feeds, write_rows
 
 JOBS = all_jobs()
 # For each job, the table and version at which it is stopped: written, but not yet published.
 STOPS = {
     "all_facts_refresh": ("fact_inventory_snapshot", 1),
     "conformed_warehouse_build": ("mart_orders", 1),
+    "consolidated_sales_run": ("agg_consolidated_sales", 2),
     "customer_apply_changes": ("customer_replica", 2),
     "customer_scd2_incremental": ("dim_customer", 2),
+    "inventory_roll_forward": ("fact_inventory_roll_forward", 2),
+    "late_sales_adjustments": ("fact_sales_entries", 2),
     "late_sales_restatement": ("agg_daily_store_sales", 2),
     "medallion_sales_layers": ("silver_till_lines", 1),
+    "merge_conflict_refusal": ("fact_order_screened_payment", 2),
     "order_fulfilment_load": ("fact_order_fulfilment", 2),
     "product_upsert": ("product_catalogue", 3),
+    "sales_quarantine_release": ("agg_monthly_category_sales", 2),
     "sales_transaction_load": ("fact_sales_transaction_overflows", 1),
     "surrogate_key_assignment": ("product_key_map", 2),
     "stream_click_sessions": ("fact_session", 2),
@@ -78,18 +85,26 @@ def earlier_source(spark, tmp_path_factory):
 @pytest.mark.parametrize(
     "name",
     [
+        "consolidated_sales_run",
         "customer_scd1_overwrite",
         "customer_scd2_incremental",
         "customer_scd2_rebuild",
+        "fact_key_resolution",
         "inferred_product_members",
         "interest_group_bridge",
         "junk_dimension_build",
+        "late_sales_adjustments",
+        "order_change_feed",
         "order_fulfilment_load",
         "order_load_history",
+        "order_time_travel",
         "payment_merge",
         "promotion_eligibility_load",
+        "sales_quarantine_release",
         "star_schema_build",
         "stream_click_sessions",
+        "stream_hourly_store_sales",
+        "stream_upload_monitor",
     ],
 )
 def test_a_run_after_the_source_has_grown_equals_a_first_run(spark, earlier_source, awkward_source, warehouse, name):
@@ -110,7 +125,7 @@ def test_late_lines_never_change_a_stored_transaction(spark, tmp_path, warehouse
     quarantine = warehouse.sql("SELECT line_id, broken_rules FROM fact_sales_transaction_quarantine")
     assert rows_of(quarantine) == [(2, ["unknown_product"])]
     balance = sales_load_reconciliation(spark, str(tmp_path / "second"), warehouse.root)
-    assert rows_of(balance) == [(202606, 8, 4, 2, 2, False)]
+    assert rows_of(balance) == [(202606, 8, 6, 2, 0, True)]
 
 
 def test_rows_leave_the_quarantines_once_their_product_is_listed(spark, tmp_path, warehouse):
@@ -135,10 +150,19 @@ def test_each_inventory_week_is_appended_once(spark, awkward_source, warehouse):
     weeks = [202625, 202626, 202625]
     [size] = {JOBS["inventory_week_append"](spark, awkward_source, warehouse.root, week).count() for week in weeks}
 
-    stored = warehouse.sql("SELECT week_key, count(*) FROM fact_inventory_snapshot GROUP BY week_key")
+    stored = warehouse.sql("SELECT week_key, count(*) FROM fact_inventory_full_range GROUP BY week_key")
     assert rows_of(stored) == [(202625, size), (202626, size)]
 
 
+def test_a_part_file_corrected_to_the_same_size_is_loaded(spark, tmp_path, warehouse):
+    part = Path(TILL_LINES.path(tmp_path)) / "part.parquet"
+    for quantity in (1, 7):
+        write_rows(part, TILL_LINES, [till_line(1, quantity_sold=quantity)])
+        days = JOBS["late_sales_restatement"](spark, str(tmp_path), warehouse.root)
+
+        assert rows_of(days.select("final_revenue")) == [(2 * quantity,)]
+
+
 def test_backdated_changes_split_and_join_versions_and_survivors_keep_their_keys(spark, warehouse):
     columns = "change_seq bigint, customer_key bigint, op string, effective_date date, segment string"
     history = CustomerHistory(warehouse, tracked=["segment"])

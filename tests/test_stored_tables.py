@@ -4,12 +4,14 @@ from dataclasses import replace
 
 import pytest
 
+from martwright import files
 from martwright.operators.quality import DataQualityError, Rule
 from martwright.plans.dimensions.shared import DIM_STORE
-from martwright.warehouse import DELETED, TableSpec, tables
-from martwright.warehouse.dimensions import add_combinations, load_members, replace_members
+from martwright.warehouse import DELETED, TableSpec
+from martwright.warehouse.dimensions import add_combinations, load_members, replace_keeping_keys
 from martwright.warehouse.flow import RULE_OUTCOMES, DerivedTable, refresh_tables
-from tests.support import frame, rows_of
+from martwright.warehouse.history import stream_load_id
+from tests.support import frame, plan_of, rows_of
 
 COLUMNS = "id int, label string"
 THINGS = TableSpec("things", "one thing", "id int NOT NULL, label string", key=("id",), verify_key=True)
@@ -75,14 +77,32 @@ def test_every_version_and_its_changes_stay_readable(spark, things, rows):
     ]
 
 
-def test_a_table_is_rewritten_only_when_merges_have_outgrown_it(things, rows, monkeypatch):
-    monkeypatch.setattr(tables, "MERGES_BEFORE_REWRITE", 2)
-    things.append(rows((1, "a"), (2, "b"), (3, "c")))
-    for label in "xyzx":
-        things.upsert(rows((1, label)), load_id=label)
+def test_each_upsert_is_one_version_and_a_stream_reads_little_of_the_history(warehouse, rows, monkeypatch):
+    things = warehouse.table(replace(THINGS, verify_key=False))
+    for batch in range(18):
+        things.upsert(rows((1, str(batch))), stream_load_id("query", batch))
+    assert things.version() == 18
+    things.rewrite(things.read())
+    opened, read_text = [], files.read_text
+    monkeypatch.setattr(files, "read_text", lambda spark, path: opened.append(path) or read_text(spark, path))
+
+    reopened = warehouse.table(THINGS)
+
+    assert reopened.find_load(stream_load_id("query", 17)) and not reopened.find_load(stream_load_id("query", 18))
+    assert rows_of(reopened.read()) == [(1, "17")]
+    assert len(opened) == 2
+
+
+def test_a_batch_meets_only_the_stored_rows_in_its_span_of_keys(spark, warehouse, rows):
+    things = warehouse.table(replace(THINGS, sort_by_key=True))
+    things.append(spark.range(1000).selectExpr("id * 7 % 1000 AS id", "'old' AS label"))
+    things.upsert(rows((501, "new"), (900, "new")))
+    batch = rows((500, None), (502, None))
 
-    assert [load.operation for load in things.loads()] == ["INSERT", "MERGE", "MERGE", "MERGE", "REWRITE"]
-    assert rows_of(things.read()) == [(1, "z"), (2, "b"), (3, "c")]
+    assert rows_of(things.read_near(batch)) == [(500, "old"), (501, "new"), (502, "old")]
+    for stored in (things.read_near(batch), things.read_matching(batch.select("id"))):
+        pushed = [line for line in plan_of(stored).splitlines() if line.startswith("PushedFilters")]
+        assert pushed and all("GreaterThanOrEqual(id,500),LessThanOrEqual(id,502)" in line for line in pushed)
 
 
 @pytest.mark.parametrize("broadcast_limit", ["10m", "1k", "-1"])
@@ -141,10 +161,8 @@ def test_members_keep_their_keys_and_vanished_ones_stay(warehouse, stores):
 
 def test_the_key_of_a_removed_member_is_never_given_again(warehouse, stores):
     dimension = warehouse.table(DIM_STORE)
-    first, second, third = (
-        dict(replace_members(dimension, stores(*zip(codes, codes))).select("store_code", "store_key").collect())
-        for codes in ("ab", "a", "ac")
-    )
+    loads = [replace_keeping_keys(dimension, stores(*zip(codes, codes))) for codes in ("ab", "a", "ac")]
+    first, second, third = (dict(dimension.read(load).select("store_code", "store_key").collect()) for load in loads)
 
     assert first["a"] == second["a"] == third["a"]
     assert "b" not in second and third["c"] not in first.values()

@@ -1,6 +1,7 @@
 """Streams whose files land one after another, with copies and stragglers, and a restart after each."""
 
 import datetime as dt
+import os
 from decimal import Decimal
 from pathlib import Path
 
@@ -132,14 +133,24 @@ def test_a_milestone_waits_for_its_order_and_an_older_message_undoes_nothing(lan
     assert rows_of(warehouse.sql("SELECT broken_rules FROM fact_order_live_quarantine")) == [(["known_status"],)]
 
 
-def test_upload_windows_take_stragglers_until_the_watermark_has_passed(land, warehouse):
-    def on(day):
-        return till_line(day, sold_at=dt.datetime(2026, 6, day, 13))
+def test_upload_windows_take_stragglers_of_any_age(land, warehouse):
+    def on(day, year=2026):
+        return till_line(day, sold_at=dt.datetime(year, 6, day, 13))
 
     land("keep_upload_windows", [on(1), on(18), on(20)])
     land("keep_upload_windows", [on(20)])
-    query = land("keep_upload_windows", [on(1), on(18)])
+    land("keep_upload_windows", [on(1), on(18), on(5, year=1960)])
 
     days = warehouse.sql("SELECT DISTINCT day(window_start), rows_received FROM agg_upload_windows")
-    assert sorted(days.collect()) == [(1, 1), (18, 2), (20, 2)]
-    assert any(batch.stateOperators[0].numRowsDroppedByWatermark for batch in query.recentProgress)
+    assert sorted(days.collect()) == [(1, 2), (5, 1), (18, 2), (20, 2)]
+
+
+def test_a_file_that_kept_an_old_time_is_taken_after_a_restart(land, tmp_path, warehouse):
+    land("ingest_till_files", [till_line(1)])
+    moved_in = tmp_path / "landing" / "old.parquet"
+    write_rows(moved_in, feeds.TILL_LINES, [till_line(2)])
+    long_ago = (dt.datetime.now() - dt.timedelta(days=100)).timestamp()
+    os.utime(moved_in, (long_ago, long_ago))
+    land("ingest_till_files", [])
+
+    assert rows_of(warehouse.sql("SELECT line_id FROM ingested_sales_lines")) == [(1,), (2,)]
