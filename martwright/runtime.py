@@ -51,10 +51,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     on recomputation, and gives later joins a true size to plan with. The files last as long as
     the application, or as the surrounding :func:`passing_stages` block.
     """
-    spark = rows.sparkSession
-    folder = f"{_stage_folder(spark)}/{uuid.uuid4().hex}"
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _write_stage(rows, _stage_folder(rows.sparkSession))
+
+
+def materialize_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and free everything that it materialized on the way."""
+    parent = _stage_folder(spark)
+    with passing_stages(spark):
+        return _write_stage(compute(), parent)
 
 
 def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -89,6 +93,12 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     return [step.result() for step in running]
 
 
+def _write_stage(rows: DataFrame, parent: str) -> DataFrame:
+    folder = f"{parent}/{uuid.uuid4().hex}"
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def _all_stages(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/martwright/stages"
 
