@@ -35,6 +35,7 @@ class Snapshot:
     members: DataFrame
     buckets: DataFrame
     filters: DataFrame
+    shards: int
 
 
 def seal(docs: DataFrame, folder: str | None = None) -> Snapshot:
@@ -50,23 +51,29 @@ def seal(docs: DataFrame, folder: str | None = None) -> Snapshot:
     members = keep(_with_digest(docs).drop("text"), "members")
     buckets = keep(members.groupBy("digest").agg(F.count("*").alias("size")), "buckets")
     shards = max(shuffle_width(spark), math.ceil(buckets.count() / DIGESTS_PER_FILTER))
-    filters = _by_shard(buckets, shards).applyInArrow(_build_filter, _FILTER_COLUMNS)
-    return Snapshot(docs, members, buckets, keep(filters.withColumn("shards", F.lit(shards)), "filters"))
+    filters = _with_shard(buckets, shards).groupBy("shard").applyInArrow(_build_filter, _FILTER_COLUMNS)
+    return Snapshot(docs, members, buckets, keep(filters.withColumn("shards", F.lit(shards)), "filters"), shards)
 
 
 def open_snapshot(docs: DataFrame, folder: str) -> Snapshot:
     """The snapshot that :func:`seal` made of the same ``docs`` in ``folder``."""
-    tables = (docs.sparkSession.read.parquet(f"{folder}/{name}") for name in ("members", "buckets", "filters"))
-    return Snapshot(docs, *tables)
+    members, buckets, filters = (
+        docs.sparkSession.read.parquet(f"{folder}/{name}") for name in ("members", "buckets", "filters")
+    )
+    return Snapshot(docs, members, buckets, filters, filters.agg(F.max("shards")).first()[0] or 1)
 
 
 def screen(batch: Snapshot, earlier: Snapshot) -> DataFrame:
-    """The digests of ``batch`` that ``earlier`` may hold: all that it does hold, and 0.4% of the others."""
-    layout = earlier.filters.select("shards").first()
-    if layout is None:
-        return batch.buckets.select("digest").limit(0)
-    shards = _by_shard(batch.buckets, layout["shards"]).cogroup(earlier.filters.groupBy("shard"))
-    return shards.applyInArrow(_probe_filter, "digest long")
+    """The digests of ``batch`` that ``earlier`` may hold: all that it does hold, and 0.4% of the others.
+
+    For a batch that is larger than the snapshot each filter is copied, so that no task gets more
+    digests than fit one filter.
+    """
+    copies = math.ceil(batch.shards / earlier.shards)
+    digests = _with_shard(batch.buckets, earlier.shards).withColumn("copy", F.pmod(F.hash("digest"), F.lit(copies)))
+    filters = earlier.filters.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    paired = digests.groupBy("shard", "copy").cogroup(filters.groupBy("shard", "copy"))
+    return paired.applyInArrow(_probe_filter, "digest long")
 
 
 def find_copies(batches: Sequence[Snapshot], archive: Sequence[Snapshot] = ()) -> DataFrame:
@@ -104,7 +111,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The rows that :func:`exact_duplicates` keeps, with all their columns."""
-    return keep_documents(docs, exact_duplicates(docs))
+    return keep_documents(docs, exact_duplicates)
 
 
 def _with_digest(docs: DataFrame) -> DataFrame:
@@ -112,8 +119,8 @@ def _with_digest(docs: DataFrame) -> DataFrame:
     return hashed.withColumn("digest", F.conv(F.substring("text_sha256", 1, DIGEST_DIGITS), 16, 10).cast("long"))
 
 
-def _by_shard(buckets: DataFrame, shards: int):
-    return buckets.select((F.col("digest") % shards).cast("int").alias("shard"), "digest").groupBy("shard")
+def _with_shard(buckets: DataFrame, shards: int) -> DataFrame:
+    return buckets.select((F.col("digest") % shards).cast("int").alias("shard"), "digest")
 
 
 def _build_filter(digests: pa.Table) -> pa.Table:

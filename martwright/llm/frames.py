@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.operators.joins import lookup
-from martwright.runtime import materialize, materialize_measuring
+from martwright.runtime import materialize, materialize_measuring, materialize_outcome
 
 # The most rows of a few short fields that are sent to every executor: about 10 MB.
 BROADCAST_ROWS = 100_000
@@ -82,20 +82,24 @@ def numbered(rows: DataFrame, name: str = "row") -> DataFrame:
     return rows.select(F.monotonically_increasing_id().alias(name), "*")
 
 
-def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that ``verdicts`` keeps, with all their columns.
+def keep_documents(docs: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of ``docs`` that ``judge`` keeps, with all their columns. Its scratch files are freed.
 
-    ``verdicts`` has ``document`` (see :func:`document_key`) and ``kept`` for every row. Of rows with
+    ``judge`` returns ``document`` (see :func:`document_key`) and ``kept`` for every row. Of rows with
     the same key, all stay if all are kept, and one stays if only some are.
     """
-    outcome = verdicts.groupBy("document").agg(F.bool_and("kept").alias("all"), F.bool_or("kept").alias("one"))
-    thinned, found = store_measuring(
-        outcome.where(~F.col("all")).drop("all"), count=F.count("*"), repeats=F.count_if("one")
-    )
+
+    def not_all_kept() -> DataFrame:
+        outcome = judge(docs).groupBy("document").agg(F.bool_and("kept").alias("all"), F.bool_or("kept").alias("one"))
+        return outcome.where(~F.col("all")).drop("all")
+
+    with _freeing_shuffles(docs.sparkSession):
+        thinned = materialize_outcome(docs.sparkSession, not_all_kept)
+    count, repeats = thinned.agg(F.count("*"), F.count_if("one")).first()
     rows = docs.select(document_key(), F.struct("*").alias("fields"))
-    judged = Counted(thinned, found["count"]).attach_to(rows, ["document"])
+    judged = Counted(thinned, count).attach_to(rows, ["document"])
     kept = judged.where(F.col("one").isNull()).select("fields")
-    if found["repeats"]:
+    if repeats:
         kept = kept.union(judged.where("one").groupBy("document").agg(F.first("fields")).drop("document"))
     return kept.select("fields.*")
 

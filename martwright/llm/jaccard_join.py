@@ -11,6 +11,7 @@ leader alone, and of the remaining pairs only those between different components
 import math
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -73,7 +74,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8, ord
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """One row of each group of :func:`near_duplicates`, with all its columns."""
-    return keep_documents(docs, near_duplicates(docs, width, threshold))
+    return keep_documents(docs, partial(near_duplicates, width=width, threshold=threshold))
 
 
 @dataclass(frozen=True)
