@@ -63,16 +63,22 @@ def pathstrings(chains: DataFrame) -> DataFrame:
     )
 
 
-def fixed_levels(chains: DataFrame, levels: int) -> DataFrame:
-    """Each rooted ``node`` of an :func:`ancestry` with its ancestors ``level_1`` (the root) to ``level_<levels>``.
+def fixed_levels(edges: DataFrame, levels: int) -> DataFrame:
+    """Each rooted ``node`` with its ``depth`` and its ancestors ``level_1`` (the root) to ``level_<levels>``.
 
-    A node stands for itself on the levels below its own, so every level divides all nodes.
+    A node stands for itself on the levels below its own, so every level divides all nodes. Only the
+    highest nodes passed are carried along, so a row stays small at any depth.
     """
-    ancestors = [
-        F.coalesce(F.try_element_at("chain", F.lit(-level)), "node").alias(f"level_{level}")
-        for level in range(1, levels + 1)
-    ]
-    return chains.where("is_rooted").select("node", (F.size("chain") - 1).alias("depth"), *ancestors)
+
+    def trail(length: Column, highest: Column) -> Column:
+        return F.struct(length.alias("length"), F.slice(highest, 1, levels).alias("highest"))
+
+    def extend(below: Column, above: Column) -> Column:
+        return trail(below["length"] + above["length"], F.concat(above["highest"], below["highest"]))
+
+    rooted = _climb(edges, trail(F.lit(1), F.array("node")), extend).nodes.where(F.col("fate") == ROOTED)
+    ancestors = [F.coalesce(F.get("trail.highest", at), "node").alias(f"level_{at + 1}") for at in range(levels)]
+    return rooted.select("node", (F.col("trail.length") - 1).alias("depth"), *ancestors)
 
 
 def subtree_totals(edges: DataFrame, measures: Sequence[str]) -> DataFrame:

@@ -40,8 +40,9 @@ def star_query(
 
     Dimensions that can be broadcast are joined to the fact. The others meet only its partial sums.
     """
-    small = {key: rows for key, rows in dimensions.items() if fits_broadcast(rows.select(*{key, *by} & {*rows.columns}))}
-    large = {key: rows for key, rows in dimensions.items() if key not in small}
+    needed = {key: rows.drop(*{*rows.columns} - {key, *by}) for key, rows in dimensions.items()}
+    small = {key: rows for key, rows in needed.items() if fits_broadcast(rows)}
+    large = {key: rows for key, rows in needed.items() if key not in small}
     described, totals = star_join(fact, small, by, how), named({name: F.sum(value) for name, value in sums.items()})
     if not large:
         return described.groupBy(*by).agg(*totals)

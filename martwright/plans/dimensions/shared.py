@@ -175,4 +175,5 @@ def of_listed_products(rows: DataFrame, source_dir: str, *attributes: str) -> Da
 
 def _load_master(warehouse: Warehouse, source_dir: str, spec: TableSpec, master: Feed) -> DataFrame:
     spark = warehouse.spark
-    return load_members(warehouse.table(spec), master.read(spark, source_dir), source_version(spark, source_dir, master))
+    version = source_version(spark, source_dir, master)
+    return load_members(warehouse.table(spec), master.read(spark, source_dir), version)

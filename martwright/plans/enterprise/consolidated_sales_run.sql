@@ -15,7 +15,8 @@ rates AS (
     QUALIFY row_number() OVER (PARTITION BY currency, rate_date ORDER BY rate_id DESC) = 1
 ),
 states AS (
-    FROM customer_feed QUALIFY row_number() OVER (PARTITION BY customer_key, effective_date ORDER BY change_seq DESC) = 1
+    FROM customer_feed
+    QUALIFY row_number() OVER (PARTITION BY customer_key, effective_date ORDER BY change_seq DESC) = 1
 ),
 rated AS (
     SELECT l.*, CASE WHEN l.currency = 'USD' THEN 1 ELSE usd_rate END::DECIMAL(12, 6) AS rate,
@@ -25,5 +26,6 @@ rated AS (
     ASOF LEFT JOIN states s ON s.customer_key = l.customer_key AND day >= effective_date
 )
 SELECT strftime(day, '%Y%m')::INT AS month_key, sales_source, segment, count(*) AS line_count,
-    count(*) - count(rate) AS unconverted_lines, coalesce(sum(round(amount * rate, 2)), 0)::DECIMAL(28, 2) AS usd_revenue
+    count(*) - count(rate) AS unconverted_lines,
+    coalesce(sum(round(amount * rate, 2)), 0)::DECIMAL(28, 2) AS usd_revenue
 FROM rated GROUP BY ALL

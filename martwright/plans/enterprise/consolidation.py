@@ -81,7 +81,8 @@ def consolidated_sales_run(spark: SparkSession, source_dir: str, warehouse_dir:
         batches = [next((batch for batch in feed if batch.period == year), None) for feed in feeds]
         rows = [batch.rows if batch else whole.limit(0) for batch, whole in zip(batches, (lines, orders, changes))]
         used_rates = rates.where(F.col("rate_date") <= rows[1].agg(F.max("event_date")).scalar())
-        load_id = chained_id(previous_id, year, content_digest(used_rates), [batch and batch.load_id for batch in batches])
+        contents = [batch and batch.load_id for batch in batches]
+        load_id = chained_id(previous_id, year, content_digest(used_rates), *contents)
         sales.load(*rows, rates, previous_id, load_id)
         previous_id = load_id
     last = sales.totals.find_load(previous_id)
@@ -124,7 +125,7 @@ class ConsolidatedSales:
         """The new lines, the stored ones whose customer version has changed, and those that corrections remove."""
         key, stored = list(self.fact.spec.key), self.fact.read()
         web_lines = materialize(_web_lines(orders, rates))
-        corrected = materialize(orders.select(F.lit("web").alias("sales_source"), F.col("order_id").alias("document_id")))
+        corrected = materialize(orders.selectExpr("'web' AS sales_source", "order_id AS document_id"))
         removed = stored.join(corrected, corrected.columns, "semi").join(web_lines, key, "anti")
 
         # A change cannot affect the sales before the day from which it holds.
@@ -136,7 +137,8 @@ class ConsolidatedSales:
 
         versions = scd.open_ended(self.history.dimension.read()).drop("version")
         dated = unkeyed.withColumns({"day": date_from_key("date_key"), "month_key": month_of_date_key("date_key")})
-        keyed = join_as_of(dated, versions, "customer_key", "day", until="valid_to").fillna({"version_key": UNKNOWN_KEY})
+        found = join_as_of(dated, versions, "customer_key", "day", until="valid_to")
+        keyed = found.fillna({"version_key": UNKNOWN_KEY})
         return union_all([keyed.where(~version.eqNullSafe(F.col("was"))), removed.withColumn(DELETED, F.lit(True))])
 
     def _unknown_versions(self, lines: DataFrame) -> DataFrame:

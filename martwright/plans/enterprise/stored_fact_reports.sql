@@ -1,14 +1,16 @@
 WITH sales AS (
     SELECT sold_at::DATE AS day, product_code, store_code, category,
         coalesce(try_cast(sum(quantity_sold::DECIMAL(20, 0) * unit_price) AS DECIMAL(10, 2)), 0) AS amount
-    FROM (SELECT DISTINCT * FROM till_lines) JOIN product_master USING (product_code) JOIN store_master USING (store_code)
+    FROM (SELECT DISTINCT * FROM till_lines)
+    JOIN product_master USING (product_code) JOIN store_master USING (store_code)
     GROUP BY ALL
 ),
 stock AS (
     SELECT product_code, store_code, product_name, coalesce(try_cast(sum(
         quantity::BIGINT * CASE move_type WHEN 'receipt' THEN 1 WHEN 'adjust' THEN 1 WHEN 'sale' THEN -1 END
     ) AS INT), 0) AS balance
-    FROM (SELECT DISTINCT * FROM stock_moves) JOIN product_master USING (product_code) JOIN store_master USING (store_code)
+    FROM (SELECT DISTINCT * FROM stock_moves)
+    JOIN product_master USING (product_code) JOIN store_master USING (store_code)
     WHERE move_date <= DATE '2026-06-28' GROUP BY ALL
 ),
 orders AS (

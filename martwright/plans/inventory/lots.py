@@ -63,7 +63,8 @@ def follow_lots(moves: DataFrame) -> DataFrame:
 def _lot_measures() -> dict[str, Column]:
     zero, days = F.lit(0).cast("long"), F.col("departures")["day"]
     gone = F.coalesce(F.aggregate("departures", zero, lambda units, left: units + left["units"]), zero)
-    held = F.aggregate("departures", zero, lambda total, left: total + left["units"] * F.datediff(left["day"], "move_date"))
+    unit_days = F.transform("departures", lambda left: left["units"] * F.datediff(left["day"], "move_date"))
+    held = F.aggregate(unit_days, zero, lambda total, more: total + more)
     return {
         "arrived_on": F.col("move_date"),
         "quantity_in": F.col("effect"),

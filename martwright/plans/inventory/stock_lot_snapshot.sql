@@ -4,7 +4,8 @@ WITH moves AS (
     FROM stock_moves
 ),
 ranges AS (
-    SELECT *, sum(abs(effect)) OVER (PARTITION BY product_code, store_code, effect > 0 ORDER BY move_date, move_id) AS high
+    SELECT *,
+        sum(abs(effect)) OVER (PARTITION BY product_code, store_code, effect > 0 ORDER BY move_date, move_id) AS high
     FROM moves WHERE effect <> 0
 ),
 matches AS (

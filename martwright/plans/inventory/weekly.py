@@ -88,7 +88,8 @@ def inventory_week_append(
             closing_positions,
             moves.agg(DAY.number(F.max("posted_date")), _checksum(moves)).first,
         )
-        included = {"posted_through": DAY.first_day(F.lit(last_posting).cast("int")), "ledger_checksum": F.lit(checksum)}
+        posted_through = DAY.first_day(F.lit(last_posting).cast("int"))
+        included = {"posted_through": posted_through, "ledger_checksum": F.lit(checksum)}
         rows = snapshot_rows(pairs.join(positions, list(PAIR_KEYS), "left"), F.lit(monday))
         fact.append_new(rows.withColumns(included), load_id)
     return coded_snapshot(fact.read().where(is_week_of(F.lit(monday))), products, stores)

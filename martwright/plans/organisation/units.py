@@ -53,8 +53,7 @@ def org_fixed_levels(spark: SparkSession, source_dir: str, levels: int = 4) -> D
 
     Grouping by any one of the columns counts every unit under a root exactly once.
     """
-    chains = hierarchy.ancestry(_edges(spark, source_dir))
-    return hierarchy.fixed_levels(chains, levels).withColumnRenamed("node", "unit_id")
+    return hierarchy.fixed_levels(_edges(spark, source_dir), levels).withColumnRenamed("node", "unit_id")
 
 
 @job

@@ -68,10 +68,13 @@ def star_schema_build(spark: SparkSession, source_dir: str, warehouse_dir: str |
     def write_quarantine(products: DataFrame, stores: DataFrame) -> None:
         quarantine_of(fact).replace(rejected(screened_for_codes(lines, products, stores), UNKNOWN_CODES).distinct())
 
-    members, dates = run_together(
-        spark, lambda: load_listed_members(warehouse, source_dir), lambda: load_dates(warehouse, lines.select("sold_at"))
+    members = load_listed_members(warehouse, source_dir)
+    dates, *_ = run_together(
+        spark,
+        lambda: load_dates(warehouse, lines.select("sold_at")),
+        lambda: write_fact(*members),
+        lambda: write_quarantine(*members),
     )
-    run_together(spark, lambda: write_fact(*members), lambda: write_quarantine(*members))
     return star_report(fact.read(), dates, *members)
 
 

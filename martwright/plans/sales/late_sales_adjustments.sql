@@ -2,7 +2,8 @@ WITH entries AS (
     SELECT strftime(sold_at, '%Y%m%d')::INT AS date_key, product_code, store_code, uploaded_at::DATE AS posted_on,
         count(*) AS line_count, coalesce(sum(quantity_sold), 0)::BIGINT AS quantity_sold,
         coalesce(sum(quantity_sold::DECIMAL(20, 0) * unit_price), 0)::DECIMAL(20, 2) AS sales_amount
-    FROM (SELECT DISTINCT * FROM till_lines) JOIN product_master USING (product_code) JOIN store_master USING (store_code)
+    FROM (SELECT DISTINCT * FROM till_lines)
+    JOIN product_master USING (product_code) JOIN store_master USING (store_code)
     GROUP BY ALL
 )
 SELECT date_key, product_code, store_code, posted_on,

@@ -84,7 +84,8 @@ class ReleasingSales:
         stores, lines = load_stores(self._warehouse, source_dir), TILL_LINES.read(spark, source_dir)
 
         per_code = TILL_LINES.once(lines, sale_month_key(), *CODES, *MEASURES).groupBy("month_key", *CODES)
-        dimensions, sums = {"store_code": stores, "product_code": products}, {"line_count": "line_count", "revenue": "revenue"}
+        dimensions = {"store_code": stores, "product_code": products}
+        sums = {"line_count": "line_count", "revenue": "revenue"}
         loaded = star_query(per_code.agg(*line_totals()), dimensions, ["month_key", "category"], sums)
         held = rejected(screened_for_codes(lines, products, stores), UNKNOWN_CODES).distinct()
         unreleased = {"released_on": F.lit(None)}
@@ -103,7 +104,8 @@ class ReleasingSales:
         for table in (self.products, self.quarantine, self.totals):
             table.continue_from(previous_id, load_id)
         offered = latest_per_key(extract.rows.dropna(subset=code), code, "record_id")
-        keyed = assign_keys(offered.join(self.products.read(), code, "anti"), code, "product_key", self.products.highest_key())
+        unseen = offered.join(self.products.read(), code, "anti")
+        keyed = assign_keys(unseen, code, "product_key", self.products.highest_key())
         added = self.products.read_load(self.products.append(keyed, load_id))
 
         waiting = self.quarantine.read().where(F.isnull("released_on") & ~_lacks_store()).drop("category")

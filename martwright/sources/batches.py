@@ -54,7 +54,7 @@ def chained_id(previous_id: str, period: Any, *contents: object) -> str:
 
 
 def calendar_batches(rows: DataFrame, arrived: str, row_id: str, unit: Period) -> list[Batch]:
-    """The :func:`arrival_batches` by period number. Each selects a range of days, by which Parquet can skip the rest."""
+    """The :func:`arrival_batches` by period number. Each selects a range of days, so Parquet can skip the rest."""
 
     def within(number: int) -> DataFrame:
         return rows.where(day_of(arrived).between(unit.first_day(F.lit(number)), unit.last_day(F.lit(number))))

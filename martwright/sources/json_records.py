@@ -25,8 +25,8 @@ def parse_json_records(rows: DataFrame, text: str, fields: Mapping[str, str]) ->
     nested objects. The texts that it refuses are therefore read a second time, without limits.
     """
     first = _with_record(rows, F.col(text), fields, _RECORD)
-    refused = F.when(F.isnull(_RECORD), F.col(text))
-    second = _with_record(first.withColumn(_PLAIN, plain_fields(refused, list(fields))), F.col(_PLAIN), fields, _RETRIED)
+    plain = plain_fields(F.when(F.isnull(_RECORD), F.col(text)), list(fields))
+    second = _with_record(first.withColumn(_PLAIN, plain), F.col(_PLAIN), fields, _RETRIED)
 
     record = F.coalesce(_RECORD, _RETRIED)
     found_type = {name: F.schema_of_variant(record[name]) for name in fields}

@@ -18,7 +18,8 @@ REBUILDING = ("star_schema_build", "inventory_snapshot_load", "inventory_week_ap
 
 def receipt(move_id, quantity, day, posted=None, product_code="P001"):
     days = {"move_date": dt.date(2026, 6, day), "posted_date": dt.date(2026, 6, posted or day)}
-    return dict(days, move_id=move_id, product_code=product_code, store_code="S01", move_type="receipt", quantity=quantity)
+    codes = {"product_code": product_code, "store_code": "S01"}
+    return dict(days | codes, move_id=move_id, move_type="receipt", quantity=quantity)
 
 
 def write_moves(folder, moves):
@@ -31,7 +32,8 @@ def source(tmp_path):
     numbers = count()
 
     def write(products=("P001",), **feeds):
-        masters = {"product_master": [{"product_code": code} for code in products], "store_master": [{"store_code": "S01"}]}
+        listed = [{"product_code": code} for code in products]
+        masters = {"product_master": listed, "store_master": [{"store_code": "S01"}]}
         return write_feeds(tmp_path / f"source-{next(numbers)}", **masters, **feeds)
 
     return write
@@ -50,8 +52,8 @@ def test_a_product_that_leaves_and_returns_breaks_no_other_job(spark, source, wa
             if name in REBUILDING:
                 assert_matches_sql(result, JOBS[name], folder)
 
-        sales = warehouse.sql("SELECT product_code, sales_amount FROM fact_sales_transaction NATURAL LEFT JOIN dim_product")
-        assert rows_of(sales) == [("P001", 2), ("P002", 2)]
+        sales = warehouse.sql("FROM fact_sales_transaction NATURAL LEFT JOIN dim_product")
+        assert rows_of(sales.select("product_code", "sales_amount")) == [("P001", 2), ("P002", 2)]
 
 
 def test_a_later_scan_with_a_lower_teacher_corrects_the_visit(spark, source, warehouse):
@@ -64,10 +66,19 @@ def test_a_later_scan_with_a_lower_teacher_corrects_the_visit(spark, source, war
 
 def test_a_week_adds_only_the_moves_that_the_week_before_lacks(spark, source, warehouse, monkeypatch):
     summed, weekly_sums = [], weekly.weekly_sums
-    monkeypatch.setattr(weekly, "weekly_sums", lambda moves, *rest: summed.append(moves.count()) or weekly_sums(moves, *rest))
+
+    def counting(moves, *rest):
+        summed.append(moves.count())
+        return weekly_sums(moves, *rest)
+
+    monkeypatch.setattr(weekly, "weekly_sums", counting)
     folder, moves = source(), []
     # First a late posting, and then a move that claims to have been posted long ago.
-    deliveries = {202624: [receipt(1, 1, 2), receipt(2, 2, 10)], 202625: [receipt(3, 4, 3, 16)], 202626: [receipt(4, 8, 1)]}
+    deliveries = {
+        202624: [receipt(1, 1, 2), receipt(2, 2, 10)],
+        202625: [receipt(3, 4, 3, posted=16)],
+        202626: [receipt(4, 8, 1)],
+    }
     on_hand = []
     for week, arrived in deliveries.items():
         write_moves(folder, moves := [*moves, *arrived])
