@@ -17,6 +17,8 @@ def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterat
     """Slices of whole rows with about ``size`` bytes of ``text``, so that working arrays stay small."""
     for batch in batches:
         yield from slices(batch, pc.binary_length(batch["text"]).to_numpy(), size)
+    # The worker outlives its task.
+    pa.default_memory_pool().release_unused()
 
 
 def slices(batch: pa.RecordBatch, weights: np.ndarray, size: int) -> Iterator[pa.RecordBatch]:
@@ -48,6 +50,11 @@ def lists(bounds: np.ndarray, values: pa.Array | np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def strings(offsets: np.ndarray, data: np.ndarray) -> pa.StringArray:
+    """The UTF-8 bytes ``data`` cut at ``offsets``, without a copy."""
+    return pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data))
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts end to end, and the bounds of each text in them."""
     texts = texts.cast(pa.large_binary())
@@ -78,12 +85,20 @@ def word_spans(data: np.ndarray, text_bounds: np.ndarray) -> tuple[np.ndarray, n
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of each word, and the bounds of each text's words.
-
-    A word of up to 16 bytes is read as two numbers, so only the few longer ones are hashed one by one.
-    """
+    """A 64-bit hash of each word, and the bounds of each text's words."""
     data, text_bounds = text_bytes(texts)
     starts, ends, bounds = word_spans(data, text_bounds)
+    return _span_hashes(data, starts, ends), bounds
+
+
+def text_hashes(texts: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each text. None may be empty."""
+    data, bounds = text_bytes(texts)
+    return _span_hashes(data, bounds[:-1], bounds[1:])
+
+
+def _span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Up to 16 bytes are read as two numbers, so only the few longer spans are hashed one by one."""
     padded = data.tobytes() + bytes(8)
     eight_from = np.ndarray(len(data), "<u8", padded, strides=(1,))
     lengths = (ends - starts).view(np.uint64)
@@ -92,7 +107,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     hashes[medium] = scramble(scramble(hashes[medium]) ^ eight_from[ends[medium] - 8])
     long = medium[lengths[medium] > 16]
     hashes[long] = [xxhash.xxh3_64_intdigest(padded[a:b]) for a, b in zip(starts[long].tolist(), ends[long].tolist())]
-    return hashes, bounds
+    return hashes
 
 
 def gram_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
@@ -134,6 +149,5 @@ class Characters:
     def cut(self, starts: np.ndarray) -> pa.ListArray:
         """Each text as the list of its parts, when a new part begins wherever ``starts`` is true."""
         first = np.flatnonzero(starts | self.text_starts())
-        offsets = np.append(self.byte_offsets[first], len(self.data)).astype(np.int32)
-        parts = pa.StringArray.from_buffers(len(first), pa.py_buffer(offsets), pa.py_buffer(self.data))
+        parts = strings(np.append(self.byte_offsets[first], len(self.data)), self.data)
         return lists(np.searchsorted(first, self.bounds), parts)

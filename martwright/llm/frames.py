@@ -13,6 +13,7 @@ from martwright.runtime import materialize, materialize_measuring, materialize_o
 
 # The most rows of a few short fields that are sent to every executor: about 10 MB.
 BROADCAST_ROWS = 100_000
+BATCH_BYTES = 4 << 20
 DOCUMENT_KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -37,6 +38,16 @@ def document_key() -> Column:
     return F.struct(document_id(), F.xxhash64(whole_text()).alias("text_hash")).alias("document")
 
 
+def in_small_batches(texts: DataFrame) -> DataFrame:
+    """Return ``texts``, having lowered the session's limit on what is handed to Python at once.
+
+    Each batch is held several times outside the heap, so the default of 64 MB would cost a task
+    several hundred. The setting lasts, because a result is computed after its operator has returned.
+    """
+    texts.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return texts
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, where a lambda would compute it for every element."""
     return F.transform(F.array(value), body)[0]

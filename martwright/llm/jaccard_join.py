@@ -18,7 +18,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.components import connected_components
-from martwright.llm.frames import Counted, document_key, keep_documents, numbered, store, store_measuring, whole_text
+from martwright.llm.frames import (
+    Counted,
+    document_key,
+    in_small_batches,
+    keep_documents,
+    numbered,
+    store,
+    store_measuring,
+    whole_text,
+)
 from martwright.llm.shingles import PARITY_WORDS, profile_documents, with_shingles
 
 # Buckets get new leaders until this few pairs per member are open, or until that stops helping.
@@ -42,7 +51,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8, ord
     if width < 1 or orders < 2 or not 0 < threshold <= 1:
         raise ValueError("width must be at least 1, orders at least 2, and threshold in (0, 1]")
     exact = Fraction(threshold).limit_denominator(1_000_000)
-    texts = docs.select(document_key(), whole_text())
+    texts = in_small_batches(docs.select(document_key(), whole_text()))
     profiles = store(numbered(profile_documents(texts, width, exact, orders)))
 
     rows = profiles.select("row", "document", "size", "digest")

@@ -8,11 +8,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.arrays import CHUNK_BYTES, Characters, chunks
-from martwright.llm.frames import store, valid_text
+from martwright.llm.frames import in_small_batches, store, valid_text
 
 UNDETERMINED = "und"
 FEATURE_BITS = 17
@@ -39,7 +39,7 @@ def train_language_model(labelled: DataFrame, smoothing: float = 0.1) -> Languag
     a letter teach nothing; if there are no others, the model knows no language.
     """
     examples = labelled.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), valid_text())
-    partial_counts = examples.mapInArrow(_count_features, "lang string, feature int, count long")
+    partial_counts = in_small_batches(examples).mapInArrow(_count_features, "lang string, feature int, count long")
     counts = store(partial_counts.groupBy("lang", "feature").agg(F.sum("count").alias("count")))
     texts = dict(counts.where("feature = 0").select("lang", "count").take(MAX_LANGUAGES + 1))
     if len(texts) > MAX_LANGUAGES:
@@ -68,20 +68,20 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     languages, is ``und`` with score 0. Ties go to the language that sorts first. Ids play no part,
     so null and repeated ones pass through. No rows give no rows.
     """
-    return docs.select("doc_id", _guess(docs.sparkSession, model).alias("guess")).select("doc_id", "guess.*")
+    return _with_guess(docs, F.col("doc_id"), model).select("doc_id", "guess.*")
 
 
 def keep_identified(
     docs: DataFrame, model: LanguageModel, min_score: float = 0.65, languages: list[str] | None = None
 ) -> DataFrame:
     """The rows, with all their columns, that reach ``min_score`` in one of ``languages`` (default: any known)."""
-    guessed = docs.select(F.struct("*").alias("fields"), _guess(docs.sparkSession, model).alias("guess"))
+    guessed = _with_guess(docs, F.struct("*").alias("fields"), model)
     wanted = F.col("guess.lang_pred").isin(model.languages if languages is None else languages)
     return guessed.where(wanted & (F.col("guess.score") >= min_score)).select("fields.*")
 
 
-def _guess(spark: SparkSession, model: LanguageModel) -> Column:
-    shared = spark.sparkContext.broadcast(vars(model))
+def _with_guess(docs: DataFrame, carried: Column, model: LanguageModel) -> DataFrame:
+    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
     @F.arrow_udf("lang_pred string, score double")
     def guess(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -90,7 +90,7 @@ def _guess(spark: SparkSession, model: LanguageModel) -> Column:
             parts = chunks([pa.record_batch({"text": texts})], CHUNK_BYTES // max(len(received.languages), 4))
             yield pa.concat_arrays([_score(received, *hasher.features(part["text"])) for part in parts])
 
-    return guess(valid_text())
+    return in_small_batches(docs).select(carried, guess(valid_text()).alias("guess"))
 
 
 class _GramHasher:

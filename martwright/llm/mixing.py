@@ -96,10 +96,11 @@ def _targets(cells: DataFrame, schedules: DataFrame, volume: float, max_epochs:
     def area_until(knot: Column, index: Column) -> Column:
         return F.aggregate(F.slice(knots, 1, index + 1), F.lit(0.0), lambda a, b: a + b) - (knots[0] + knot) / 2
 
+    by_origin = schedules.groupBy(F.struct("source").alias("origin")).agg(F.max(knots).alias("weights"))
     sources, corpus = store_measuring(
         cells.groupBy("origin")
         .agg(F.sum("cell_size").alias("source_size"))
-        .join(schedules.groupBy(F.struct("source").alias("origin")).agg(F.max(knots).alias("weights")), "origin", "left")
+        .join(by_origin, "origin", "left")
         .withColumn("weights", F.when(F.size(given) > 1, given).otherwise(constant))
         .withColumn("areas", F.transform(knots, area_until))
         .withColumn("weight", F.element_at("areas", -1) / (F.size(knots) - 1))

@@ -43,8 +43,8 @@ def suspect_passages(texts: DataFrame, width: int) -> DataFrame:
     Returns ``passage``, which rises in corpus order, ``document``, the ``first`` word's place, and ``text``.
     """
     keyed = texts.withColumn("key", F.xxhash64("document"))
-    anchored = keyed.select("key", "text").mapInArrow(partial(_anchors, width), "key long, anchor long, start int, end int")
-    anchors = store(anchored)
+    stretch_columns = "key long, anchor long, start int, end int"
+    anchors = store(keyed.select("key", "text").mapInArrow(partial(_anchors, width), stretch_columns))
     repeated = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
     suspects = lookup(anchors, repeated.hint("shuffle_hash"), ["anchor"], "semi")
     windows = store(suspects.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("windows")))

@@ -81,9 +81,9 @@ class ByteLevelTokenizer:
 
     def _classify(self, codes: np.ndarray) -> np.ndarray:
         """The library itself is asked about each new character, since Unicode versions disagree on some."""
-        splitter = ByteLevel(add_prefix_space=False)
+        split = ByteLevel(add_prefix_space=False).pre_tokenize_str
         for code in np.unique(codes[self._classes.take(codes) == _UNSEEN]):
-            alike = (kind for kind, sample in _SAMPLES.items() if len(splitter.pre_tokenize_str(sample + chr(code))) == 1)
+            alike = (kind for kind, sample in _SAMPLES.items() if len(split(sample + chr(code))) == 1)
             self._classes[code] = next(alike, _SPACE)
         return self._classes.take(codes)
 

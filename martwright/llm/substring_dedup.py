@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.arrays import chunks
-from martwright.llm.frames import DOCUMENT_KEY_TYPE, document_key, store, store_measuring, whole_text
+from martwright.llm.frames import DOCUMENT_KEY_TYPE, document_key, in_small_batches, store, store_measuring, whole_text
 from martwright.llm.passages import first_holders, merge_spans, spans_in, suspect_passages
 from martwright.llm.suffix_automaton import SuffixAutomaton
 from martwright.operators.joins import lookup
@@ -49,7 +49,7 @@ def remove_repeated_spans(docs: DataFrame, min_words: int = 20) -> DataFrame:
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
-    texts = docs.select(document_key(), whole_text())
+    texts = in_small_batches(docs.select(document_key(), whole_text()))
     matches = _match(suspect_passages(texts, min_words), min_words)
     spans = store(matches.groupBy("document").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
     marked = texts.join(spans.hint("shuffle_hash"), "document", "left").select("document.doc_id", "text", "spans")

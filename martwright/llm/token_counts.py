@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.arrays import chunks, lists, owners
-from martwright.llm.frames import document_id, numbered, store, valid_text
+from martwright.llm.frames import document_id, in_small_batches, numbered, store, valid_text
 from martwright.llm.pretokens import ByteLevelTokenizer
-from martwright.llm.vocabulary import LOOKUP_BYTES, broadcast_commonest, distinct_words
+from martwright.llm.vocabulary import LOOKUP_BYTES, broadcast_commonest, distinct_words, look_up
 from martwright.operators.joins import lookup
 
 _SUBTOTAL_COLUMNS = "doc_id long, n_bytes long, common_tokens long, rare array<struct<word: string, uses: long>>"
@@ -32,7 +32,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     repeated id. No rows give no rows.
     """
     tokenizer = ByteLevelTokenizer.from_file(tokenizer_path)
-    texts = docs.select(document_id(), valid_text())
+    texts = in_small_batches(docs.select(document_id(), valid_text()))
     words = distinct_words(texts, tokenizer.split)
     counted = store(words.mapInArrow(partial(_count_pieces, tokenizer), "word string, frequency long, pieces long"))
 
@@ -60,9 +60,8 @@ def _subtotals(
         coded = words.values.dictionary_encode()
         pairs, uses = np.unique(owners(words.offsets.to_numpy()) << 32 | coded.indices.to_numpy(), return_counts=True)
         text, word = pairs >> 32, pairs & 0xFFFFFFFF
-        place = pc.index_in(coded.dictionary, common.value["word"])
-        pieces = common.value["pieces"].take(place).fill_null(0).to_numpy()[word]
-        is_rare = place.is_null().to_numpy(False)[word]
+        known = look_up(coded.dictionary, common, "pieces")
+        pieces, is_rare = known.fill_null(0).to_numpy()[word], known.is_null().to_numpy(False)[word]
         rare = pa.StructArray.from_arrays([coded.dictionary.take(word[is_rare]), uses[is_rare]], ["word", "uses"])
         yield pa.record_batch(
             {

@@ -47,7 +47,9 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int) -> DataFram
         F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"), is_query.alias("is_query")
     )
     square = F.aggregate("vector", F.lit(0.0), lambda total, value: total + F.pow(value, 2))
-    rows, size = store_measuring(numbered(usable), all=F.count("*"), queries=F.count_if("is_query"), square=F.max(square))
+    rows, size = store_measuring(
+        numbered(usable), all=F.count("*"), queries=F.count_if("is_query"), square=F.max(square)
+    )
     # No score lies further from 0 than the largest squared length; the margin covers its rounding.
     reach = min(math.ceil((size["square"] or 0) * 1.000001) + 1, _LARGEST_SCORE)
     blocks = [max(1, math.ceil((size[side] or 0) / BLOCK_ROWS)) for side in ("queries", "all")]

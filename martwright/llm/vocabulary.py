@@ -7,19 +7,20 @@ nearly all of a text, go to every task as a table of bounded size. The rare ones
 from collections.abc import Callable, Iterator
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.arrays import chunks
+from martwright.llm.arrays import chunks, text_hashes
 
 COMMON_WORDS = 500_000
 COMMON_WORD_BYTES = 32
-# Each look-up hashes the table of common words anew, which a larger chunk of text pays off.
-LOOKUP_BYTES = 3 << 20
-_TALLY_ROWS = 1_000_000
+# A word is looked up or tallied once per chunk of this size.
+LOOKUP_BYTES = 1 << 20
+_TALLY_ROWS = 1_500_000
 
 Splitter = Callable[[pa.Array], pa.ListArray]
 
@@ -31,7 +32,7 @@ def distinct_words(texts: DataFrame, split: Splitter) -> DataFrame:
 
 
 def broadcast_commonest(words: DataFrame) -> Broadcast:
-    """At most ``COMMON_WORDS`` short and frequent words with their other columns, as an Arrow table.
+    """At most ``COMMON_WORDS`` short and frequent words with their other columns, for :func:`look_up`.
 
     The cut comes from a histogram of the frequencies' logarithms, so nothing is sorted.
     """
@@ -43,8 +44,17 @@ def broadcast_commonest(words: DataFrame) -> Broadcast:
         if room < 0:
             too_rare = number
             break
-    common = short.where(band > too_rare).drop("frequency").toArrow().combine_chunks()
-    return words.sparkSession.sparkContext.broadcast(common)
+    common = short.where(band > too_rare).drop("frequency").toArrow()
+    hashed = common.append_column("hash", pa.array(text_hashes(common["word"].combine_chunks())))
+    return words.sparkSession.sparkContext.broadcast(hashed.sort_by("hash").combine_chunks())
+
+
+def look_up(words: pa.Array, common: Broadcast, column: str) -> pa.Array:
+    """What :func:`broadcast_commonest` holds in ``column`` for each word; null for a rare one."""
+    table = common.value
+    places = np.searchsorted(table["hash"].to_numpy(), text_hashes(words))
+    is_same = pc.equal(table["word"].take(pa.array(places, mask=places == len(table))), words)
+    return table[column].take(pc.if_else(is_same, places, None)).combine_chunks()
 
 
 def _tally(split: Splitter, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -34,7 +34,7 @@ def test_the_whole_text_decides_and_texts_without_letters_are_undetermined(spark
 
 
 def test_an_unknown_script_ties_and_is_rejected(spark, model):
-    docs = documents(spark, [(1, "the other things"), (1, "the other things"), (2, "漢字"), (3, None), (4, "die Mädchen")])
+    docs = documents(spark, [*[(1, "the other things")] * 2, (2, "漢字"), (3, None), (4, "die Mädchen")])
 
     kept = keep_identified(docs, model)
 

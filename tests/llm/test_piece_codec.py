@@ -54,8 +54,9 @@ def test_bpe_ids_are_the_librarys_and_decode_to_the_text(spark, monkeypatch):
 def test_unigram_ids_are_the_librarys(spark, tmp_path):
     generator = random.Random(1)
     texts = ["".join(generator.choices("aaabbbccc  xy▁", k=generator.randrange(40))) for _ in range(300)]
+    rows = [*enumerate(texts), (-1, "abc" * 200)]
 
-    assert_like_the_library(spark, [*enumerate(texts), (-1, "abc" * 200)], write_unigram_model(tmp_path / "small.model"))
+    assert_like_the_library(spark, rows, write_unigram_model(tmp_path / "small.model"))
 
 
 def test_decoding_skips_what_is_no_text(spark):

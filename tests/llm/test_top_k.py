@@ -15,7 +15,8 @@ def brute_force(rows, k):
     rows = [(vec_id, vector) for vec_id, vector in rows if vector is not None and None not in vector]
     for own, (query_id, query) in enumerate(rows):
         if query_id is not None and query_id % 5 == 0:
-            products = [(sum(a * b for a, b in zip(query, vector)), vec_id) for vec_id, vector in rows[:own] + rows[own + 1 :]]
+            others = rows[:own] + rows[own + 1 :]
+            products = [(sum(a * b for a, b in zip(query, vector)), vec_id) for vec_id, vector in others]
             scores = [(max(1 - 2**63, min(score, 2**63 - 1)), vec_id) for score, vec_id in products]
             best = sorted(scores, key=lambda pair: (-pair[0], pair[1] is None, pair[1] or 0))[:k]
             yield from ((query_id, rank, vec_id, score) for rank, (score, vec_id) in enumerate(best, 1))
