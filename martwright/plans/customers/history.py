@@ -63,15 +63,6 @@ class CustomerHistory:
             )
         )
 
-    def add_unknown_member(self, load_id: str) -> Load:
-        """Store the version for facts without a known customer. It alone has no customer key, so nothing matches it."""
-        spec = self.dimension.spec
-        keyless = replace(spec, columns=spec.columns.replace("customer_key bigint NOT NULL", "customer_key bigint"))
-        never = {"valid_from": OPEN_END, "valid_to": OPEN_END, "is_current": False}
-        member = {"version": UNKNOWN_KEY, "version_key": UNKNOWN_KEY, **never}
-        table = self.dimension.warehouse.table(keyless)
-        return table.append(literal_rows(table.spark, [member], keyless.schema), load_id)
-
     def rebuild(self, all_changes: DataFrame) -> Load:
         """Replace the dimension by the history that the whole feed describes."""
         return replace_keeping_keys(self.dimension, self._versions(all_changes))
@@ -86,6 +77,21 @@ class CustomerHistory:
         return scd.versions(customer_timeline(changes, *self._tracked), "customer_key", self._tracked)
 
 
+class HistoryWithUnknownMember(CustomerHistory):
+    """A history that also stores a version for facts without a known customer. It alone has no customer key."""
+
+    OPENING = "unknown-member"
+
+    def __init__(self, warehouse: Warehouse, name: str, tracked: Sequence[str] = TRACKED) -> None:
+        """Declare the tables, and store that version under the load id ``OPENING`` unless that is done."""
+        super().__init__(warehouse, name, tracked)
+        columns = self.dimension.spec.columns.replace("customer_key bigint NOT NULL", "customer_key bigint")
+        self.dimension = warehouse.table(replace(self.dimension.spec, columns=columns))
+        never = {"valid_from": OPEN_END, "valid_to": OPEN_END, "is_current": False}
+        member = {"version": UNKNOWN_KEY, "version_key": UNKNOWN_KEY, **never}
+        self.dimension.append(literal_rows(warehouse.spark, [member], self.dimension.spec.schema), self.OPENING)
+
+
 DIM_CUSTOMER_HYBRID = versioned_spec("dim_customer_hybrid", ["historic_segment", "prior_segment", "current_segment"])
 
 

@@ -16,7 +16,7 @@ from martwright.operators.quality import content_digest
 from martwright.operators.star import union_all
 from martwright.operators.temporal import join_as_of
 from martwright.plans.customers.changes import yearly_changes
-from martwright.plans.customers.history import CustomerHistory
+from martwright.plans.customers.history import HistoryWithUnknownMember
 from martwright.plans.dimensions.shared import load_dates
 from martwright.plans.orders.amounts import STANDARD_CURRENCY
 from martwright.plans.sales.lines import MEASURES, sale_date_key
@@ -27,7 +27,6 @@ from martwright.warehouse import DELETED, Load, TableSpec, Warehouse
 from martwright.warehouse.merging import add_to_totals
 
 _USD = "decimal(28,2)"
-_OPENING = "opening"
 
 FACT_CONSOLIDATED_SALES = TableSpec(
     name="fact_consolidated_sales",
@@ -76,7 +75,7 @@ def consolidated_sales_run(spark: SparkSession, source_dir: str, warehouse_dir:
         lambda: yearly_batches(orders, "received_at", "event_id"),
         lambda: yearly_changes(spark, source_dir),
     )
-    previous_id = _OPENING
+    previous_id = sales.history.OPENING
     for year in sorted({batch.period for feed in feeds for batch in feed}):
         batches = [next((batch for batch in feed if batch.period == year), None) for feed in feeds]
         rows = [batch.rows if batch else whole.limit(0) for batch, whole in zip(batches, (lines, orders, changes))]
@@ -93,12 +92,10 @@ class ConsolidatedSales:
     """The consolidated fact with its customer history, the orders that it counts, and its aggregate."""
 
     def __init__(self, warehouse: Warehouse) -> None:
-        """Declare the tables, and store the unknown customer unless that is done."""
-        self.history = CustomerHistory(warehouse, "dim_customer_consolidated", tracked=["segment"])
+        self.history = HistoryWithUnknownMember(warehouse, "dim_customer_consolidated", tracked=["segment"])
         checks = {"has version keys that its dimension lacks": self._unknown_versions}
         self.fact = warehouse.table(replace(FACT_CONSOLIDATED_SALES, checks=checks))
         self.orders, self.totals = warehouse.table(COUNTED_ORDERS), warehouse.table(AGG_CONSOLIDATED_SALES)
-        self.history.add_unknown_member(_OPENING)
 
     def load(
         self, lines: DataFrame, orders: DataFrame, changes: DataFrame, rates: DataFrame, previous_id: str, load_id: str
