@@ -8,7 +8,6 @@ import math
 from collections.abc import Iterator
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -17,10 +16,10 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from martwright.llm.arrays import CHUNK_BYTES, bounds_of, chunks, lists, owners, run_starts, slices
-from martwright.llm.frames import Counted, document_id, document_key, store, valid_text
+from martwright.llm.frames import Counted, document_id, document_key, in_small_batches, store, valid_text
 from martwright.llm.piece_lattice import segment_words
-from martwright.llm.piece_model import PieceModel, read_piece_model, read_surfaces
-from martwright.llm.vocabulary import LOOKUP_BYTES, broadcast_commonest, distinct_words
+from martwright.llm.piece_model import PieceModel, Surfaces, read_piece_model, read_surfaces
+from martwright.llm.vocabulary import LOOKUP_BYTES, broadcast_commonest, distinct_words, look_up
 from martwright.operators.joins import lookup
 from martwright.runtime import shuffle_width
 
@@ -30,8 +29,11 @@ _WORDS_PER_TASK = 20_000
 _IDS = pa.list_(pa.int32())
 
 
-def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
-    """For each row ``doc_id``, its ``text`` and the ``ids`` that the ``sentencepiece`` library gives it.
+def encode_documents(docs: DataFrame, model_path: str, verify: bool = False) -> DataFrame:
+    """For each row ``doc_id`` and the ``ids`` that the ``sentencepiece`` library gives its text.
+
+    With ``verify`` the ids are decoded again in the same pass, as :func:`decoded` does. That adds the
+    ``decoded`` text, and as ``round_trip`` whether it is the original.
 
     No begin or end piece is added. A null text is empty and has no ids, and long texts are encoded
     whole. Of equally good pieces a unigram model takes the longer, and BPE merges the leftmost.
@@ -39,18 +41,20 @@ def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
     """
     spark = docs.sparkSession
     model, pieces = read_piece_model(model_path)
-    texts = docs.select(document_id(), valid_text(), F.xxhash64(document_key()).alias("key"))
+    texts = in_small_batches(docs.select(document_id(), valid_text(), F.xxhash64(document_key()).alias("key")))
 
     words = Counted.of(distinct_words(texts, model.split).where(F.length("word") <= LONGEST_LATTICE_WORD))
     spread = words.rows.repartition(max(shuffle_width(spark), math.ceil(words.count / _WORDS_PER_TASK)), "word")
     segmented = store(segment_words(spread, store(spark.createDataFrame(pieces)), model))
 
     common = broadcast_commonest(segmented)
-    wanted = store(texts.mapInArrow(partial(_rare_words, model, common), "key long, word string"))
-    found = lookup(wanted, segmented.select("word", "ids"), ["word"], "inner").dropDuplicates(["key", "word"])
+    wanted = store(texts.mapInArrow(partial(_rare_words, model, common), "key long, word string").distinct())
+    found = lookup(wanted, segmented.select("word", "ids"), ["word"], "inner")
     rare = store(found.groupBy("key").agg(F.collect_list(F.struct("word", "ids")).alias("rare")))
     supplied = texts.join(rare.hint("shuffle_hash"), "key", "left")
-    return supplied.mapInArrow(partial(_assemble, model, common), "doc_id long, text string, ids array<int>")
+    columns = "doc_id long, ids array<int>" + (", decoded string, round_trip boolean" if verify else "")
+    surfaces = read_surfaces(model_path) if verify else None
+    return supplied.mapInArrow(partial(_assemble, model, common, surfaces), columns)
 
 
 def decoded(ids: Column, model_path: str) -> Column:
@@ -72,33 +76,41 @@ def decoded(ids: Column, model_path: str) -> Column:
 def _rare_words(model: PieceModel, common: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, LOOKUP_BYTES):
         words = model.split(chunk["text"])
-        is_rare = ~pc.is_in(words.values, common.value["word"]).to_numpy(False)
+        coded = words.values.dictionary_encode()
+        is_rare = look_up(coded.dictionary, common, "hash").is_null().to_numpy(False)[coded.indices]
         keys = chunk["key"].take(owners(words.offsets.to_numpy())[is_rare])
         yield pa.record_batch({"key": keys, "word": words.values.filter(is_rare)})
 
 
-def _assemble(model: PieceModel, common: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _assemble(
+    model: PieceModel, common: Broadcast, surfaces: Surfaces | None, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, LOOKUP_BYTES):
         words = model.split(chunk["text"])
         coded = words.values.dictionary_encode()
-        tables = [common.value, pa.Table.from_struct_array(chunk["rare"].flatten()), _overlong(model, coded.dictionary)]
-        segmented = pc.coalesce(*[_ids_of(coded.dictionary, table) for table in tables]).take(coded.indices)
+        rare = pa.concat_tables([_word_ids(*chunk["rare"].flatten().flatten()), _overlong(model, coded.dictionary)])
+        of_rare = rare["ids"].take(pc.index_in(coded.dictionary, rare["word"])).combine_chunks()
+        segmented = pc.coalesce(look_up(coded.dictionary, common, "ids").cast(_IDS), of_rare).take(coded.indices)
         ids, bounds = segmented.values.to_numpy(), segmented.offsets.to_numpy()[words.offsets.to_numpy()]
         if model.first_byte_id is None:
             # Without byte pieces, a run of unknown characters is one unknown piece.
             stays = (ids != model.unknown_id) | run_starts(ids) | run_starts(owners(bounds))
             ids, bounds = ids[stays], bounds_of(stays)[bounds]
-        yield pa.record_batch({"doc_id": chunk["doc_id"], "text": chunk["text"], "ids": lists(bounds, ids)})
+        columns = {"doc_id": chunk["doc_id"], "ids": lists(bounds, ids)}
+        if surfaces:
+            restored = _join_pieces(columns["ids"], *surfaces).cast(pa.string())
+            columns |= {"decoded": restored, "round_trip": pc.equal(restored, chunk["text"])}
+        yield pa.record_batch(columns)
 
 
-def _ids_of(words: pa.Array, table: pa.Table) -> pa.Array:
-    return table["ids"].take(pc.index_in(words, table["word"])).combine_chunks().cast(_IDS)
+def _word_ids(words: pa.Array, ids: pa.Array) -> pa.Table:
+    return pa.table({"word": words.cast(pa.string()), "ids": ids.cast(_IDS)})
 
 
 def _overlong(model: PieceModel, words: pa.Array) -> pa.Table:
     overlong = words.filter(pc.greater(pc.utf8_length(words), LONGEST_LATTICE_WORD))
     ids = SentencePieceProcessor(model_proto=model.bare).encode(overlong.to_pylist(), num_threads=1) if overlong else []
-    return pa.table({"word": overlong, "ids": pa.array(ids, _IDS)})
+    return _word_ids(overlong, pa.array(ids, _IDS))
 
 
 def _join_pieces(texts: pa.ListArray, surfaces: pa.Array, first_surfaces: pa.Array, squeezes: bool) -> pa.Array:

@@ -6,13 +6,16 @@ merge ranks, and their sum would pick other pieces than the merges do. There an
 merge would cross from the piece before it, and minus infinity if one would; exactly one path is free.
 """
 
-import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.frames import let
-from martwright.llm.piece_model import NEVER, PieceModel
+from martwright.llm.piece_model import PieceModel
+
+# The edges of a word that end after one position and up to another.
+EdgeRange = Callable[[Column, Column], Column]
 
 
 def segment_words(words: DataFrame, pieces: DataFrame, model: PieceModel) -> DataFrame:
@@ -20,7 +23,8 @@ def segment_words(words: DataFrame, pieces: DataFrame, model: PieceModel) -> Dat
 
     Words that are partitioned by ``word`` stay where they are: the pieces come to them.
     """
-    ends = words.withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
+    # The edges of sorted words come out in the order in which they are grouped again.
+    ends = words.sortWithinPartitions("word").withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
     earliest = F.greatest(F.col("end") - model.longest_piece, F.lit(0))
     spans = ends.withColumn("start", F.explode(F.sequence(earliest, F.col("end") - 1)))
     length = F.col("end") - F.col("start")
@@ -29,59 +33,78 @@ def segment_words(words: DataFrame, pieces: DataFrame, model: PieceModel) -> Dat
     edges = substrings.join(F.broadcast(pieces), "piece", "left").where(F.col("id").isNotNull() | (length == 1))
 
     if model.is_bpe:
-        sides = [F.coalesce(side, F.array(F.lit(NEVER))).cast("array<int>").alias(side) for side in ("head", "tail")]
-        weights = [F.col("rank"), *sides]
+        weights = [(F.col("start") + F.col("seam")).alias("seam"), "rank", "head", "tail"]
     else:
         weights = [F.coalesce("score", F.lit(model.unknown_score)).alias("score")]
-    edge = F.struct("end", "start", F.col("id").cast("int").alias("id"), *weights)
-    lattices = edges.groupBy(*words.columns).agg(F.sort_array(F.collect_list(edge)).alias("edges"))
+    # The generator has each edge built by generated code, so that the aggregate only copies its bytes.
+    edge = F.explode(F.array(F.struct("end", "start", "id", *weights))).alias("edge")
+    grouped = edges.select(*words.columns, edge).groupBy(*words.columns)
+    lattices = grouped.agg(F.sort_array(F.collect_list("edge")).alias("edges"))
     path = let(F.col("edges"), lambda lattice: _best_path(lattice, model))
     return lattices.select(*words.columns, F.flatten(F.transform(path, lambda step: _ids(step, model))).alias("ids"))
 
 
 def _best_path(edges: Column, model: PieceModel) -> Column:
     """The edges of the best path through ``edges``, which are sorted by end and then by start."""
-    # The edges that end at a position close with the one for its single character.
-    closing = F.transform(edges, lambda edge, index: F.when(edge["end"] - edge["start"] == 1, index + 1))
-    ended_by = F.array_prepend(F.array_compact(closing), 0)
-    return let(let(ended_by, lambda counts: _forward(edges, counts, model)), _trace_back)
+    forward = _last_free_edges if model.is_bpe else _last_likeliest_edges
+    positions = F.sequence(F.lit(1), F.length("word"))
 
+    def first_after_each_position(ends: Column) -> Column:
+        firsts = F.transform(positions, lambda position: F.array_position(ends, position).cast("int"))
+        return F.array_append(firsts, F.size(ends) + 1)
 
-def _forward(edges: Column, ended_by: Column, model: PieceModel) -> Column:
-    """For each position, the ``total`` of the best path up to it and that path's last ``edge``."""
+    def search(first_after: Column) -> Column:
+        def ending_within(after: Column, until: Column) -> Column:
+            return F.slice(edges, first_after[after], first_after[until] - first_after[after])
 
-    def ending_within(after: Column, until: Column) -> Column:
-        return F.slice(edges, ended_by[after] + 1, ended_by[until] - ended_by[after])
+        return forward(ending_within, positions, edges[0])
 
-    def weight(before: Column, edge: Column) -> Column:
-        if not model.is_bpe:
-            return edge["score"]
+    return let(let(let(edges["end"], first_after_each_position), search), _trace_back)
 
-        def merges_first(other: Column) -> Column:
-            left, right = edge["start"] - other["start"], other["end"] - edge["start"]
-            return (left > 0) & (other["rank"] <= edge["head"][right - 1]) & (other["rank"] < F.get(before["tail"], left - 1))
 
-        return F.when(F.exists(ending_within(edge["start"], edge["end"]), merges_first), -math.inf).otherwise(0.0)
+def _last_likeliest_edges(ending_within: EdgeRange, positions: Column, filler: Column) -> Column:
+    """For each position, the last edge of the path with the highest total up to it."""
 
     def cell(total: Column, edge: Column) -> Column:
         return F.struct(total.alias("total"), (-edge["start"]).alias("longer_wins_ties"), edge.alias("edge"))
 
     def advance(best: Column, position: Column) -> Column:
-        def extended(edge: Column) -> Column:
-            before = best[edge["start"]]
-            return cell(before["total"] + weight(before["edge"], edge), edge)
+        arriving = ending_within(position - 1, position)
+        extended = F.transform(arriving, lambda edge: cell(best[edge["start"]]["total"] + edge["score"], edge))
+        return F.array_append(best, F.array_max(extended))
+
+    return F.aggregate(positions, F.array(cell(F.lit(0.0), filler)), advance)["edge"]
+
+
+def _last_free_edges(ending_within: EdgeRange, positions: Column, filler: Column) -> Column:
+    """For each position, the last edge of the free path up to it. Once that is found, shorter ones are skipped."""
+
+    def is_crossed(before: Column, edge: Column) -> Column:
+        border = edge["start"]
+
+        def merges_first(merge: Column) -> Column:
+            right_lasts = F.get(edge["head"], merge["end"] - border)
+            left_lasts = F.get(before["tail"], border - merge["start"])
+            return merge["seam"].eqNullSafe(border) & (merge["rank"] <= right_lasts) & (merge["rank"] < left_lasts)
+
+        # A single character comes last, when no other edge is left to be free.
+        return edge["seam"].isNotNull() & (border > 0) & F.exists(ending_within(border, edge["end"]), merges_first)
+
+    def advance(best: Column, position: Column) -> Column:
+        def choose(chosen: Column, edge: Column) -> Column:
+            stays = (chosen["end"] == position) | is_crossed(best[edge["start"]], edge)
+            return F.when(stays, chosen).otherwise(edge)
 
-        return F.concat(best, F.array(F.array_max(F.transform(ending_within(position - 1, position), extended))))
+        return F.array_append(best, F.aggregate(ending_within(position - 1, position), filler, choose))
 
-    return F.aggregate(F.sequence(F.lit(1), F.size(ended_by) - 1), F.array(cell(F.lit(0.0), edges[0])), advance)
+    return F.aggregate(positions, F.array(filler), advance)
 
 
-def _trace_back(best: Column) -> Column:
-    def step(path: Column, cell: Column) -> Column:
-        leads_in = cell["edge"]["end"] == path[0]["start"]
-        return F.when(leads_in, F.concat(F.array(cell["edge"]), path)).otherwise(path)
+def _trace_back(last_edges: Column) -> Column:
+    def step(path: Column, edge: Column) -> Column:
+        return F.when(edge["end"] == path[0]["start"], F.array_prepend(path, edge)).otherwise(path)
 
-    return F.aggregate(F.reverse(best), F.array(F.element_at(best, -1)["edge"]), step)
+    return F.aggregate(F.reverse(last_edges), F.slice(last_edges, -1, 1), step)
 
 
 def _ids(edge: Column, model: PieceModel) -> Column:

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
-from martwright.llm.arrays import Characters
+from martwright.llm.arrays import lists, strings, text_bytes
 
 # The piece table goes to every executor.
 MAX_PIECES = 1_000_000
@@ -18,16 +18,21 @@ NEVER = 2**31 - 1
 # How the format writes a blank, and what it subtracts from the lowest score for an unknown character.
 _BLANK_MARK = "▁"
 _UNKNOWN_PENALTY = 10.0
-# Beyond so many, characters share a row of ``joins``. That only makes some words longer than they need be.
-_JOIN_ROWS = 2047
+_PIECE_TABLE = pa.schema(
+    {"piece": pa.string(), "score": pa.float64()}
+    | dict.fromkeys(("id", "rank", "seam"), pa.int32())
+    | dict.fromkeys(("head", "tail"), pa.list_(pa.int32()))
+)
+
+Surfaces = tuple[pa.Array, pa.Array, bool]
 
 
 @dataclass(frozen=True)
 class PieceModel:
     """What encoding needs of a unigram or BPE model. Blanks are written as blanks throughout.
 
-    ``joins`` says which characters some piece may hold side by side; its rows and columns are numbered
-    by ``letters``. ``bare`` is the model without its normaliser, for text that is already normalised.
+    ``joins`` says which two bytes may lie side by side within a character or a piece. ``bare`` is the
+    model without its normaliser, for text that is already normalised.
     """
 
     whole: bytes
@@ -38,23 +43,24 @@ class PieceModel:
     unknown_id: int
     unknown_score: float
     first_byte_id: int | None
-    letters: np.ndarray
     joins: np.ndarray
 
     def split(self, texts: pa.Array) -> pa.ListArray:
         """Normalise each text and cut it into words: wherever no piece could span two characters."""
-        characters = Characters.of(self._normalize(texts.cast(pa.string())))
-        letters = self.letters.take(characters.codes, mode="clip")
-        starts = np.ones(len(letters), bool)
-        starts[1:] = ~self.joins[letters[:-1], letters[1:]]
-        return characters.cut(starts)
+        data, bounds = text_bytes(self._normalize(texts.cast(pa.string())))
+        starts = np.ones(len(data) + 1, bool)
+        starts[1:-1] = ~self.joins.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        starts[bounds] = True
+        offsets = np.flatnonzero(starts)
+        return lists(np.searchsorted(offsets, bounds), strings(offsets, data))
 
     def _normalize(self, texts: pa.Array) -> pa.Array:
         if self.plain_prefix is None:
             texts = pa.array(SentencePieceProcessor(model_proto=self.whole).normalize(texts.to_pylist()), pa.string())
         else:
             texts = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(self.plain_prefix, texts, ""))
-        return pc.replace_substring(texts, _BLANK_MARK, " ")
+        has_marks = _BLANK_MARK.encode() in text_bytes(texts)[0].tobytes()
+        return pc.replace_substring(texts, _BLANK_MARK, " ") if has_marks else texts
 
 
 def read_piece_model(path: str) -> tuple[PieceModel, pa.Table]:
@@ -94,12 +100,12 @@ def read_piece_model(path: str) -> tuple[PieceModel, pa.Table]:
         library.unk_id(),
         min(row["score"] for row in rows) - _UNKNOWN_PENALTY,
         library.piece_to_id("<0x00>") if trainer.byte_fallback else None,
-        *_join_table([row["piece"] for row in rows]),
+        _join_table([row["piece"] for row in rows]),
     )
-    return model, pa.Table.from_pylist(rows)
+    return model, pa.Table.from_pylist(rows, _PIECE_TABLE)
 
 
-def read_surfaces(path: str) -> tuple[pa.Array, pa.Array, bool]:
+def read_surfaces(path: str) -> Surfaces:
     """The bytes of each id within a text and at its start (null for controls), and whether blanks are squeezed."""
     library = SentencePieceProcessor(model_file=path)
 
@@ -119,30 +125,29 @@ def read_surfaces(path: str) -> tuple[pa.Array, pa.Array, bool]:
 
 
 def _merge_history(piece: str, ranks: dict[str, int]) -> dict:
-    """The ``rank`` of a BPE piece, and how long its two ends stay open to a neighbour.
+    """The ``rank`` of a BPE piece, the ``seam`` of its last merge, and how long its ends stay open.
 
-    ``head[n - 1]`` is the rank of the merge that ends the life of its first ``n`` characters as one
+    ``head[n]`` is the rank of the merge that ends the life of its first ``n`` characters as one
     symbol, or -1 if they never are one. ``tail`` is the same for its last characters.
     """
-    symbols, latest = list(piece), -1
-    head, tail = ([-1] * (len(piece) - 1) + [NEVER] for _ in range(2))
+    symbols, latest, seam = list(piece), -1, None
+    head, tail = ([-1] * len(piece) + [NEVER] for _ in range(2))
     while len(symbols) > 1:
         rank, at = min((ranks.get(left + right, NEVER), at) for at, (left, right) in enumerate(pairwise(symbols)))
         if not latest <= rank < NEVER:
             raise ValueError(f"the piece {piece!r} is not made of pieces that rank before it")
         if at == 0:
-            head[len(symbols[0]) - 1] = rank
+            seam = len(symbols[0])
+            head[seam] = rank
         if at == len(symbols) - 2:
-            tail[len(symbols[-1]) - 1] = rank
+            tail[len(symbols[-1])] = rank
         symbols[at : at + 2], latest = [symbols[at] + symbols[at + 1]], rank
-    return {"rank": ranks[piece], "head": head, "tail": tail}
+    return {"rank": ranks[piece], "seam": seam, "head": head, "tail": tail}
 
 
-def _join_table(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.array([[*map(ord, pair)] for piece in pieces for pair in pairwise(piece)], np.int64).reshape(-1, 2)
-    codes = np.unique(pairs)
-    letters = np.zeros(codes.max(initial=0) + 2, np.int16)
-    letters[codes] = np.arange(len(codes)) % _JOIN_ROWS + 1
-    joins = np.zeros((letters.max() + 1,) * 2, bool)
-    joins[letters[pairs[:, 0]], letters[pairs[:, 1]]] = True
-    return letters, joins
+def _join_table(pieces: list[str]) -> np.ndarray:
+    joins = np.zeros((256, 256), bool)
+    joins[:, 0x80:0xC0] = True
+    for pair in {pair for piece in pieces for pair in pairwise(piece.encode())}:
+        joins[pair] = True
+    return joins

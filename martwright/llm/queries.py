@@ -10,7 +10,7 @@ from martwright.llm.frames import store
 from martwright.llm.jaccard_join import near_duplicates
 from martwright.llm.language_id import identify_languages, train_language_model
 from martwright.llm.mixing import plan_mix, repeating_schedules, word_count
-from martwright.llm.piece_codec import decoded, encode_documents
+from martwright.llm.piece_codec import encode_documents
 from martwright.llm.pii import SEED_FORMATS, find_personal_data
 from martwright.llm.substring_dedup import remove_repeated_spans
 from martwright.llm.token_counts import count_tokens
@@ -86,14 +86,8 @@ def piece_encoding(spark: SparkSession, source_dir: str, tokenizer_dir: str | No
 
 def encode_and_verify(docs: DataFrame, model_path: str) -> DataFrame:
     """``doc_id``, ``ids`` and ``n_tokens``, with the digest of the decoded text and whether it is the original."""
-    both = encode_documents(docs, model_path).withColumn("decoded", decoded(F.col("ids"), model_path))
-    return both.select(
-        "doc_id",
-        "ids",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-        (F.col("decoded") == F.col("text")).alias("round_trip"),
-    )
+    count, digest = F.size("ids").cast("long").alias("n_tokens"), F.sha2("decoded", 256).alias("decoded_sha256")
+    return encode_documents(docs, model_path, verify=True).select("doc_id", "ids", count, digest, "round_trip")
 
 
 def jaccard_join(spark: SparkSession, source_dir: str) -> DataFrame:
