@@ -43,7 +43,8 @@ def frequent_pairs(contents: DataFrame, min_baskets: int, block_size: int = BLOC
 def _with_items(pairs: DataFrame, support: DataFrame) -> DataFrame:
     """Trade the numbers of each pair for its items, in order, and their basket counts."""
     items = support.select("number", F.struct("item", "baskets"))
-    joined = pairs.join(items.toDF("item_a", "one"), "item_a").join(items.toDF("item_b", "other"), "item_b")
+    with_one = lookup(materialize(pairs), items.toDF("item_a", "one"), ["item_a"])
+    joined = lookup(with_one, items.toDF("item_b", "other"), ["item_b"])
     sides = {"a": F.least("one", "other"), "b": F.greatest("one", "other")}
     columns = [sides[side][name].alias(f"{name}_{side}") for name in ("item", "baskets") for side in sides]
     return joined.select(*columns, "baskets_both")

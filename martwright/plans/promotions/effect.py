@@ -11,6 +11,7 @@ from martwright.catalog import job
 from martwright.functions.columns import ColumnOrName, as_column, total
 from martwright.functions.dates import DAY
 from martwright.functions.money import ratio
+from martwright.operators.joins import lookup
 from martwright.operators.quality import accepted
 from martwright.operators.star import union_all
 from martwright.operators.temporal import flag_in_period, merge_periods
@@ -126,4 +127,4 @@ def _read_off_timeline(edges: DataFrame, sales: DataFrame) -> DataFrame:
         before(F.when(F.col("is_plain"), F.col("units"))).alias("plain_units_before"),
         before(F.when(F.col("is_plain"), F.col("length"))).alias("plain_days_before"),
     )
-    return edges.join(timeline, point)
+    return lookup(edges, timeline, point, "inner")
