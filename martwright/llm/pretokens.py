@@ -3,6 +3,7 @@
 import json
 import re
 from dataclasses import dataclass, field
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -88,6 +89,9 @@ class ByteLevelTokenizer:
         return self._classes.take(codes)
 
     def _special_spans(self, characters: Characters) -> np.ndarray:
-        pattern = b"|".join(re.escape(special.encode()) for special in self.special_strings)
-        spans = [found.span() for found in re.finditer(pattern, characters.data.tobytes())] if pattern else []
+        special = re.compile(b"|".join(re.escape(string.encode()) for string in self.special_strings))
+        data, spans = characters.data.tobytes(), []
+        if self.special_strings and special.search(data):
+            bounds = np.append(characters.byte_offsets, len(data))[characters.bounds]
+            spans = [found.span() for text in pairwise(bounds) for found in special.finditer(data, *text)]
         return np.searchsorted(characters.byte_offsets, np.array(spans, np.int64))

@@ -52,7 +52,9 @@ def broadcast_commonest(words: DataFrame) -> Broadcast:
 def look_up(words: pa.Array, common: Broadcast, column: str) -> pa.Array:
     """What :func:`broadcast_commonest` holds in ``column`` for each word; null for a rare one."""
     table = common.value
-    places = np.searchsorted(table["hash"].to_numpy(), text_hashes(words))
+    # Searching in rising order stays within the processor's cache.
+    hashes, of_word = np.unique(text_hashes(words), return_inverse=True)
+    places = np.searchsorted(table["hash"].to_numpy(), hashes)[of_word]
     is_same = pc.equal(table["word"].take(pa.array(places, mask=places == len(table))), words)
     return table[column].take(pc.if_else(is_same, places, None)).combine_chunks()
 

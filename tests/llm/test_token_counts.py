@@ -13,7 +13,7 @@ from tests.support import assert_same_rows
 
 
 def test_pre_tokens_encode_to_the_ids_of_the_whole_text():
-    path, texts = tokenizer_file(BYTE_LEVEL_TOKENIZER), [*tricky_texts(5000), "<|endof", "text|>", "it'", "s"]
+    path, texts = tokenizer_file(BYTE_LEVEL_TOKENIZER), [*tricky_texts(5000), " <|endof", "text|>", "it'", "s"]
     library, tokenizer = Tokenizer.from_file(path), ByteLevelTokenizer.from_file(path)
     counter = tokenizer.piece_counter()
 
