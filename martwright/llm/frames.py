@@ -65,6 +65,12 @@ def store_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dic
         return materialize_measuring(rows, **measures)
 
 
+def store_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``compute`` returns, and free everything that it stored on the way."""
+    with _freeing_shuffles(spark):
+        return materialize_outcome(spark, compute)
+
+
 @dataclass(frozen=True)
 class Counted:
     """Stored rows of a few short fields with a bound on their number, which decides how they are joined."""
@@ -104,8 +110,7 @@ def keep_documents(docs: DataFrame, judge: Callable[[DataFrame], DataFrame]) ->
         outcome = judge(docs).groupBy("document").agg(F.bool_and("kept").alias("all"), F.bool_or("kept").alias("one"))
         return outcome.where(~F.col("all")).drop("all")
 
-    with _freeing_shuffles(docs.sparkSession):
-        thinned = materialize_outcome(docs.sparkSession, not_all_kept)
+    thinned = store_outcome(docs.sparkSession, not_all_kept)
     count, repeats = thinned.agg(F.count("*"), F.count_if("one")).first()
     rows = docs.select(document_key(), F.struct("*").alias("fields"))
     judged = Counted(thinned, count).attach_to(rows, ["document"])

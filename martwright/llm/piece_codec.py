@@ -14,9 +14,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from martwright.llm.arrays import CHUNK_BYTES, bounds_of, chunks, lists, owners, run_starts, slices
-from martwright.llm.frames import Counted, document_id, document_key, in_small_batches, store, valid_text
+from martwright.llm.frames import Counted, document_id, document_key, in_small_batches, store, store_outcome, valid_text
 from martwright.llm.piece_lattice import segment_words
 from martwright.llm.piece_model import PieceModel, Surfaces, read_piece_model, read_surfaces
 from martwright.llm.vocabulary import LOOKUP_BYTES, broadcast_commonest, distinct_words, look_up
@@ -43,15 +44,13 @@ def encode_documents(docs: DataFrame, model_path: str, verify: bool = False) ->
     model, pieces = read_piece_model(model_path)
     texts = in_small_batches(docs.select(document_id(), valid_text(), F.xxhash64(document_key()).alias("key")))
 
-    words = Counted.of(distinct_words(texts, model.split).where(F.length("word") <= LONGEST_LATTICE_WORD))
-    spread = words.rows.repartition(max(shuffle_width(spark), math.ceil(words.count / _WORDS_PER_TASK)), "word")
-    segmented = store(segment_words(spread, store(spark.createDataFrame(pieces)), model))
-
+    segmented = store_outcome(spark, partial(_segmented_words, texts, model, pieces))
     common = broadcast_commonest(segmented)
-    wanted = store(texts.mapInArrow(partial(_rare_words, model, common), "key long, word string").distinct())
-    found = lookup(wanted, segmented.select("word", "ids"), ["word"], "inner")
-    rare = store(found.groupBy("key").agg(F.collect_list(F.struct("word", "ids")).alias("rare")))
-    supplied = texts.join(rare.hint("shuffle_hash"), "key", "left")
+    rare = store_outcome(spark, partial(_rare_words_by_text, texts, segmented, model, common))
+
+    # Nearly every text has some rare word to meet, and zstd makes that shuffle a third smaller than Spark's codec.
+    packed = texts.mapInArrow(_compress, "doc_id long, key long, size int, text binary")
+    supplied = packed.join(rare.hint("shuffle_hash"), "key", "left")
     columns = "doc_id long, ids array<int>" + (", decoded string, round_trip boolean" if verify else "")
     surfaces = read_surfaces(model_path) if verify else None
     return supplied.mapInArrow(partial(_assemble, model, common, surfaces), columns)
@@ -73,6 +72,35 @@ def decoded(ids: Column, model_path: str) -> Column:
     return F.make_valid_utf8(join_pieces(ids).cast("string"))
 
 
+def _segmented_words(texts: DataFrame, model: PieceModel, pieces: pa.Table) -> DataFrame:
+    spark = texts.sparkSession
+    words = Counted.of(distinct_words(texts, model.split).where(F.length("word") <= LONGEST_LATTICE_WORD))
+    spread = words.rows.repartition(max(shuffle_width(spark), math.ceil(words.count / _WORDS_PER_TASK)), "word")
+    return segment_words(spread, store(spark.createDataFrame(pieces)), model)
+
+
+def _rare_words_by_text(texts: DataFrame, segmented: DataFrame, model: PieceModel, common: Broadcast) -> DataFrame:
+    wanted = store(texts.mapInArrow(partial(_rare_words, model, common), "key long, word string"))
+    found = lookup(wanted, segmented.select("word", "ids"), ["word"], "inner")
+    return found.groupBy("key").agg(F.collect_set(F.struct("word", "ids")).alias("rare"))
+
+
+def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    compress = ZstdCompressor(level=1).compress
+    for batch in batches:
+        packed = pa.array(map(compress, batch["text"].cast(pa.binary()).to_pylist()), pa.binary())
+        size = pc.binary_length(batch["text"]).cast(pa.int32())
+        yield pa.record_batch({"doc_id": batch["doc_id"], "key": batch["key"], "size": size, "text": packed})
+
+
+def _decompressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    decompress = ZstdDecompressor().decompress
+    for batch in batches:
+        for part in slices(batch, batch["size"].to_numpy(), LOOKUP_BYTES):
+            texts = pa.array(map(decompress, part["text"].to_pylist()), pa.binary()).view(pa.string())
+            yield part.drop_columns("text").append_column("text", texts)
+
+
 def _rare_words(model: PieceModel, common: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, LOOKUP_BYTES):
         words = model.split(chunk["text"])
@@ -85,7 +113,7 @@ def _rare_words(model: PieceModel, common: Broadcast, batches: Iterator[pa.Recor
 def _assemble(
     model: PieceModel, common: Broadcast, surfaces: Surfaces | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches, LOOKUP_BYTES):
+    for chunk in _decompressed(batches):
         words = model.split(chunk["text"])
         coded = words.values.dictionary_encode()
         rare = pa.concat_tables([_word_ids(*chunk["rare"].flatten().flatten()), _overlong(model, coded.dictionary)])
