@@ -20,7 +20,9 @@ from martwright.sources.feeds import TILL_LINES, source_version
 from martwright.sources.landing import deliver, replay
 from martwright.streaming.runner import backfill, first_sightings, landing_folder, start_stream
 from martwright.warehouse import TableSpec, Warehouse
+from martwright.warehouse.history import Load
 from martwright.warehouse.merging import add_to_totals
+from martwright.warehouse.tables import DELETED
 
 LANDED_FILES = 4
 _CODES = "store_code string NOT NULL, product_code string"
@@ -60,6 +62,12 @@ STAR_QUARANTINE = TableSpec(
     columns=f"{STAR_LEDGER.columns}, broken_rules array<string> NOT NULL",
     key=("line_id",),
 )
+STAR_RELEASES = TableSpec(
+    name="agg_monthly_star_releases",
+    grain="one quarantined till line whose product and store have become known",
+    columns=f"{STAR_LEDGER.columns}, category string, region string",
+    key=("line_id",),
+)
 
 
 @job
@@ -131,39 +139,72 @@ def stream_star_aggregate(spark: SparkSession, source_dir: str, warehouse_dir: s
     """Load the dimensions, sum the stream of all till files by month, category and region, and return that."""
     warehouse = Warehouse(spark, warehouse_dir)
     load_products_and_stores(warehouse, source_dir)
-    totals = warehouse.table(AGG_MONTHLY_STAR)
-    keep_star_aggregate(warehouse, backfill(totals, TILL_LINES, source_dir)).awaitTermination()
-    return totals.read()
+    star = _StarAggregate(warehouse)
+    keep_star_aggregate(warehouse, backfill(star.totals, TILL_LINES, source_dir)).awaitTermination()
+    # The masters may have grown although no new file has come.
+    star.release()
+    return star.totals.read()
 
 
 @follows(TILL_LINES)
 def keep_star_aggregate(warehouse: Warehouse, lines: DataFrame, every: str | None = None) -> StreamingQuery:
     """Start keeping sales by month, category and region current, quarantining lines with unknown codes.
 
-    The dimensions are read for every batch, so new members count without a restart.
+    The dimensions are read for every batch, so new members count without a restart. The first batch
+    after a dimension has changed also adds the quarantined lines whose codes are now known.
     """
-    totals, ledger, quarantine = (warehouse.table(spec) for spec in (AGG_MONTHLY_STAR, STAR_LEDGER, STAR_QUARANTINE))
-    dimensions = {"store_code": warehouse.table(DIM_STORE), "product_code": warehouse.table(DIM_PRODUCT)}
-    measures = {
-        "line_count": F.lit(1),
-        "total_units": F.coalesce("quantity_sold", F.lit(0)),
-        "total_revenue": money_or_zero(line_amount()),
-    }
+    star = _StarAggregate(warehouse)
+    return start_stream(_as_ledger_rows(lines, STAR_LEDGER), star.totals, star.apply_batch, every)
 
-    def apply_batch(batch: DataFrame, load_id: str) -> None:
-        resolved = star_join(
-            first_sightings(ledger, batch, load_id),
-            {code: dimension.read() for code, dimension in dimensions.items()},
-            ["store_key", "product_key", "category", "region"],
-            how="left",
-        )
-        run_together(
-            warehouse.spark,
-            lambda: add_to_totals(totals, accepted(resolved, UNKNOWN_CODES).withColumns(measures), load_id),
-            lambda: quarantine.append(rejected(resolved, UNKNOWN_CODES), load_id),
-        )
 
-    return start_stream(_as_ledger_rows(lines, STAR_LEDGER), totals, apply_batch, every)
+class _StarAggregate:
+    """The monthly aggregate with its quarantine.
+
+    Which lines are held or released is stored before the totals change. A step that is repeated after
+    a stop thus ends as it began, even if a dimension has grown meanwhile.
+    """
+
+    def __init__(self, warehouse: Warehouse) -> None:
+        self.totals = warehouse.table(AGG_MONTHLY_STAR)
+        self._ledger = warehouse.table(STAR_LEDGER)
+        self._quarantine = warehouse.table(STAR_QUARANTINE)
+        self._releases = warehouse.table(STAR_RELEASES)
+        self._dimensions = {"store_code": warehouse.table(DIM_STORE), "product_code": warehouse.table(DIM_PRODUCT)}
+
+    def apply_batch(self, batch: DataFrame, load_id: str) -> None:
+        """Put each new line of a batch either into the quarantine or into the totals."""
+        resolved = self._resolve(first_sightings(self._ledger, batch, load_id))
+        held = self._quarantine.read_load(self._quarantine.append(rejected(resolved, UNKNOWN_CODES), load_id))
+        self._add(resolved.join(held.select("line_id"), "line_id", "anti"), load_id)
+        self.release()
+
+    def release(self) -> None:
+        """Move the lines whose codes are now known into the totals. Each state of the dimensions is tried once."""
+        if latest := self._releases.latest_load():
+            self._post(latest)
+        load_id = "release-" + "-".join(str(dimension.version()) for dimension in self._dimensions.values())
+        if not self._releases.find_load(load_id):
+            known = accepted(self._resolve(self._quarantine.read()), UNKNOWN_CODES)
+            self._post(self._releases.append(known, load_id))
+
+    def _post(self, release: Load) -> None:
+        if release.row_count and not self._quarantine.find_load(release.load_id):
+            lines = self._releases.read_load(release)
+            self._add(lines, release.load_id)
+            removals = lines.withColumns({"broken_rules": F.array(), DELETED: F.lit(True)})
+            self._quarantine.upsert(removals, release.load_id)
+
+    def _resolve(self, lines: DataFrame) -> DataFrame:
+        members = {code: dimension.read() for code, dimension in self._dimensions.items()}
+        return star_join(lines, members, ["store_key", "product_key", "category", "region"], how="left")
+
+    def _add(self, lines: DataFrame, load_id: str) -> None:
+        measures = {
+            "line_count": F.lit(1),
+            "total_units": F.coalesce("quantity_sold", F.lit(0)),
+            "total_revenue": money_or_zero(line_amount()),
+        }
+        add_to_totals(self.totals, lines.withColumns(measures), load_id)
 
 
 def _deliveries(spark: SparkSession, source_dir: str, landing: str) -> Iterator[str]:

@@ -6,14 +6,16 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from martwright import files
 from martwright.catalog import all_jobs, all_streams
 from martwright.runtime import shared_folder
 from martwright.sources import feeds
 from martwright.sources.landing import watch
 from martwright.streaming.sales import keep_hourly_sales
 from tests.awkward import awkward_feeds
-from tests.support import assert_matches_sql, rows_of, till_line, write_rows
+from tests.support import assert_matches_sql, rows_of, till_line, write_feeds, write_rows
 
 
 @pytest.fixture
@@ -105,6 +107,46 @@ def test_a_late_line_is_set_aside_and_leaves_its_hour_as_it_was(land, warehouse)
     assert rows_of(warehouse.sql("SELECT line_id FROM agg_hourly_store_sales_late_lines")) == [(2,)]
 
 
+@pytest.fixture
+def sum_star_sales(spark, tmp_path, warehouse):
+    """A function that sums 1, 2, 4 and 8 units of the products A to D while the master lists only some of them."""
+    lines = [till_line(line, product_code=code, quantity_sold=2**line) for line, code in enumerate("ABCD")]
+
+    def run(listed):
+        products = [{"product_code": code, "category": "food"} for code in listed]
+        masters = {"product_master": products, "store_master": [{"store_code": "S01"}]}
+        source = write_feeds(tmp_path / listed, till_lines=lines, **masters)
+        totals = all_jobs()["stream_star_aggregate"](spark, source, warehouse.root)
+        held = warehouse.open("agg_monthly_star_quarantine").read().select("product_code")
+        return rows_of(totals.select("category", "total_units")), "".join(code for (code,) in rows_of(held))
+
+    return run
+
+
+def test_quarantined_lines_are_summed_once_their_product_is_listed(sum_star_sales):
+    assert sum_star_sales("A") == ([("food", 1)], "BCD")
+    assert sum_star_sales("AB") == ([("food", 3)], "CD")
+
+
+@pytest.mark.parametrize(
+    "stop", ["agg_monthly_star/000001", "agg_monthly_star/000003", "agg_monthly_star_quarantine/000003"]
+)
+def test_a_master_that_grows_while_the_stream_is_stopped_loses_and_doubles_nothing(sum_star_sales, monkeypatch, stop):
+    publish = files.create_text
+
+    def publish_or_stop(session, path, text):
+        if path.endswith(f"/{stop}.json"):
+            raise InterruptedError("stopped by the test")
+        publish(session, path, text)
+
+    with monkeypatch.context() as patch, pytest.raises((InterruptedError, StreamingQueryException), match="stopped by"):
+        patch.setattr(files, "create_text", publish_or_stop)
+        sum_star_sales("A")
+        sum_star_sales("AB")
+
+    assert sum_star_sales("ABC") == ([("food", 7)], "D")
+
+
 def test_an_event_between_two_sessions_makes_them_one(land, warehouse):
     def at(hour):
         return dt.datetime(2026, 1, 1) + dt.timedelta(hours=hour)
