@@ -88,6 +88,15 @@ FEEDS = {
         (3, june(30), "A", "new"),
         source_system="depot",
     ),
+    "events": table(
+        "event_id ts event_type",
+        (1, MORNING, "view"),
+        *[(2, MORNING + dt.timedelta(hours=6), "purchase")] * 2,
+        (3, EVENING, "view"),
+        (4, EVENING, "purchase"),
+        (5, None, "click"),
+        user_id=7,
+    ),
     "orders": table("o_orderkey o_totalprice", (1, 1.005), (2, 3.0)),
     "lineitem": table("l_orderkey l_extendedprice", (1, 1.01), (3, 2.0)),
 }
@@ -99,7 +108,24 @@ EXPECTED = {
         ("quantity_sold_wtd", "product", "A", True, 5, 5),
     ],
     "attendance_rates": [(1, 8, 3, 1, 1 / 3, 2), (2, 8, 0, 0, None, 0)],
+    "bus_matrix: process IN ('inventory', 'orders')": [
+        ("inventory", "product", True, 1, 0, 1, True),
+        ("inventory", "store", True, 1, 0, 0, True),
+        ("inventory", "customer", False, None, None, None, None),
+        ("orders", "product", True, 0, 0, 2, True),
+        ("orders", "store", False, None, None, None, None),
+        ("orders", "customer", True, 1, 0, 1, True),
+    ],
     "category_stock_summary": [("food", 2, 3, 0.5, 5, 0)],
+    "click_sessions": [
+        (7, 1, MORNING, MORNING + dt.timedelta(hours=6), 2, 1, 0, 1, True),
+        (7, 2, EVENING, EVENING, 2, 1, 0, 1, False),
+    ],
+    "constraint_check: column_name LIKE 'till%'": [
+        ("till_lines.product_code", 5, 0, 0, 0, True),
+        ("till_lines.store_code", 5, 0, 0, 0, True),
+        ("till_lines.customer_key", 5, 1, 0, 0, False),
+    ],
     "consolidated_sales_run: month_key = 202606": [
         (202606, "store", "basic", 1, 0, 4),
         (202606, "store", "gold", 1, 0, 6),
@@ -107,6 +133,7 @@ EXPECTED = {
         (202606, "web", "gold", 1, 0, 6.26),
     ],
     "customer_aggregated_attributes": [(1, "gold", LAST_YEAR.date(), june(17), 3, 12, "S01")],
+    "customer_cohort_retention": [(202506, 0, 1, 1, 2), (202506, 12, 1, 1, 10)],
     "customer_scd0_original": [(1, may(1), "basic", "Oslo", 500), (2, may(10), "basic", "Rome", 600)],
     "customer_scd3_prior_value": [(1, "gold", "basic", june(15)), (2, "basic", None, None)],
     "customer_scd6_hybrid": [
@@ -120,12 +147,30 @@ EXPECTED = {
         ("gold", "gold", 1, 6),
         ("Unknown", "Unknown", 1, -5),
     ],
+    "customer_segment_moves": [
+        (dt.date(2026, 4, 1), "I", None, "basic", 2),
+        (dt.date(2026, 4, 1), "U", "basic", "gold", 1),
+        (dt.date(2026, 4, 1), "D", "basic", None, 1),
+    ],
     "daily_order_backlog": [(june(15), 1, 0, 1, 0), (june(16), 1, 0, 2, 0.5), (june(17), 0, 1, 1, 1)],
+    "date_dimension_build: date_key IN (20241231, 20250101, 20251229, 20261231, 20270101)": [
+        (20250101, dt.date(2025, 1, 1), "Wednesday", "January", 1, 2025, 202501),
+        (20251229, dt.date(2025, 12, 29), "Monday", "December", 4, 2025, 202601),
+        (20261231, dt.date(2026, 12, 31), "Thursday", "December", 4, 2026, 202653),
+    ],
     "dated_bridge_revenue: sale_year = 2026": [
         (2026, "golf", 2, 7, 10),
         (2026, "tea", 1, 3, 6),
         (2026, None, 1, -5, -5),
     ],
+    "dependent_tables_with_expectations": [
+        ("messages", "has_order_id", "fail", 5, 0, 5),
+        ("messages", "has_date", "drop", 5, 0, 5),
+        ("messages", "known_status", "drop", 5, 0, 5),
+        ("order_dates", "was_placed", "drop", 2, 0, 2),
+        ("order_dates", "ships_after_order", "warn", 2, 0, 2),
+        ("daily_orders", "all_delivered", "warn", 2, 2, 2),
+    ],
     "drill_across_sales_receipts: week_key >= 202625": [
         ("A", 202625, 3, None, 4),
         ("A", 202626, None, None, 3),
@@ -149,6 +194,12 @@ EXPECTED = {
     "month_end_customer_counts": [(may(31), "basic", 2, 550), (june(30), "gold", 1, 700)],
     "order_currency_conversion": [("O1", "EUR", 6, june(12), 1.251, 7.51), ("O2", "EUR", 0, june(12), 1.251, 0)],
     "order_header_line_facts": [(202606, "EUR", "express", 2, 1, 1, 1, 2, 5)],
+    "order_status_timespans": [
+        ("O1", "ordered", june(15), june(16), False),
+        ("O1", "paid", june(16), june(17), False),
+        ("O1", "shipped", june(17), OPEN_END, True),
+        ("O2", "ordered", june(16), OPEN_END, True),
+    ],
     "org_closure_bridge: descendant_id = 3": [(1, 3, 2, True, True), (2, 3, 1, False, True), (3, 3, 0, False, True)],
     "org_cost_rollup": [(1, 3, 1, 2, 14), (2, 2, 1, 1, 5), (3, 1, 1, 0, 0)],
     "org_fixed_levels": [(1, 0, 1, 1, 1, 1), (2, 1, 1, 2, 2, 2), (3, 2, 1, 2, 3, 3)],
@@ -223,6 +274,16 @@ def test_steady_sales_have_the_same_weekly_rate_in_a_part_period(spark, tmp_path
     assert rows_of(rates) == [(6, 14, False), (7, 14, True)]
 
 
+def test_a_pair_needs_three_baskets_and_a_return_makes_none(spark, tmp_path):
+    bought = [(receipt, code) for receipt, codes in enumerate(["AB", "ABB", "ABC", "AC", "C"]) for code in codes]
+    lines = [till_line(line, receipt_no=f"R{no}", product_code=code) for line, (no, code) in enumerate(bought)]
+    returned = till_line(99, product_code="B", quantity_sold=-1)
+
+    pairs = JOBS["basket_affinity"](spark, write_feeds(tmp_path, till_lines=[*lines, returned]))
+
+    assert rows_of(pairs) == [("A", "B", 3, 4, 3, 1.25)]
+
+
 def test_a_day_that_was_sent_twice_is_reported(spark, tmp_path):
     lines = [till_line(line, sold_at=dt.datetime(2026, 6, 1 + line // 10)) for line in range(30)]
 
