@@ -5,6 +5,7 @@ hosts against the links, to those who point at them. A host is blocked when its
 threshold and exceeds its trust.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
@@ -69,10 +70,10 @@ def judge_pages(
     sources = _ruled_hosts(ruled)
     if seeds is not None:
         sources = sources.union(seeds.select(_ascii_lower(F.col("host")), "verdict"))
-    scores = propagate(host_links(located), sources, damping, tolerance)
+    scores = propagate(host_links(located), sources, damping, tolerance, threshold)
 
     scored = lookup(ruled, scores, ["host"]).fillna(0.0, ["trust", "distrust"])
-    is_suspect = (F.col("distrust") >= threshold) & (F.col("distrust") > F.col("trust"))
+    is_suspect = _is_suspect(F.col("trust"), F.col("distrust"), threshold)
     verdict = F.coalesce("fit.verdict", F.when(is_suspect, BLOCK).otherwise(ALLOW))
     return scored.select("page_id", "host", "path", "fit.rule", verdict.alias("verdict"), "trust", "distrust")
 
@@ -84,12 +85,19 @@ def host_links(pages: DataFrame) -> DataFrame:
     return links.where("host != '' AND target != '' AND host != target").distinct()
 
 
-def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
+def propagate(
+    links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-3, threshold: float | None = None
+) -> DataFrame:
     """The ``trust`` and ``distrust`` of each ``host`` that a seed of ``(host, verdict)`` reaches.
 
     Each seed starts with 1, so a score means the same in a graph of any size. In each step a host
-    passes on ``damping`` times what it has just received, in equal shares. The steps end when what
-    still moves is at most ``tolerance`` per seed.
+    passes on ``damping`` times what it has just received, in equal shares. All later steps together
+    thus add at most ``damping / (1 - damping)`` times what still moves. The steps end when that is at
+    most ``tolerance`` for trust and for distrust, so no score falls short by more, however many
+    seeds there are.
+
+    With a ``threshold`` they go on for as long as what is left could change a host's verdict. Only a
+    tie lasts until the rest is lost in the rounding of a score.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must lie in [0, 1) and tolerance above 0")
@@ -99,18 +107,43 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, toleran
     sender = ["verdict", "host"]
     shares = store(lookup(arcs, arcs.groupBy(*sender).agg((damping / F.count("*")).alias("share")), sender))
 
+    def yet_to_come(verdict: str) -> Column:
+        moving = F.sum(F.when(F.col("verdict") == verdict, F.col("fresh")))
+        return F.coalesce(moving, F.lit(0.0)) * (damping / (1 - damping))
+
+    bounds = {"trust": yet_to_come(ALLOW), "distrust": yet_to_come(BLOCK)}
     start = seeds.select(*sender).distinct().withColumns({"score": F.lit(1.0), "fresh": F.lit(1.0)})
-    ranks, moving = store_measuring(start, mass=F.sum("fresh"))
-    settled = tolerance * (moving["mass"] or 0)
-    while (moving["mass"] or 0) > settled:
+    ranks, left = store_measuring(start, **bounds)
+    while max(left.values()) > tolerance or (threshold is not None and _any_undecided(ranks, left, threshold)):
         passed = F.col("fresh") * F.col("share")
         sent = lookup(shares, ranks.where("fresh > 0"), sender, "inner").select("verdict", "target", passed, passed)
         summed = ranks.withColumn("fresh", F.lit(0.0)).union(sent).groupBy(*sender)
-        ranks, moving = store_measuring(
-            summed.agg(F.sum("score").alias("score"), F.sum("fresh").alias("fresh")), mass=F.sum("fresh")
+        ranks, left = store_measuring(
+            summed.agg(F.sum("score").alias("score"), F.sum("fresh").alias("fresh")), **bounds
         )
+    return store(_scores(ranks))
+
+
+def _scores(ranks: DataFrame) -> DataFrame:
     by_host = ranks.groupBy("host").pivot("verdict", [ALLOW, BLOCK]).sum("score")
-    return store(by_host.withColumnsRenamed({ALLOW: "trust", BLOCK: "distrust"}).fillna(0.0))
+    return by_host.withColumnsRenamed({ALLOW: "trust", BLOCK: "distrust"}).fillna(0.0)
+
+
+def _is_suspect(trust: Column, distrust: Column, threshold: float) -> Column:
+    return (distrust >= threshold) & (distrust > trust)
+
+
+def _any_undecided(ranks: DataFrame, left: dict[str, float], threshold: float) -> bool:
+    """Whether some host's verdict would differ between getting all the trust and all the distrust that is ``left``."""
+    if max(left.values()) < math.ulp(threshold or 1.0):
+        return False
+    if left["distrust"] >= threshold and left["distrust"] > 0:
+        # That is enough to block a host which nothing has reached yet, and which so has no rank.
+        return True
+    trust, distrust = F.col("trust"), F.col("distrust")
+    at_best = _is_suspect(trust + left["trust"], distrust, threshold)
+    at_worst = _is_suspect(trust, distrust + left["distrust"], threshold)
+    return not _scores(ranks).where(at_best != at_worst).isEmpty()
 
 
 def _ascii_lower(text: Column) -> Column:

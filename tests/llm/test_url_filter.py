@@ -13,6 +13,11 @@ def pages(spark, rows):
     return with_clashes(frame(spark, "page_id long, url string, html string", rows))
 
 
+def linking_pages(spark, links):
+    html = {host: "".join(f"<a href=//{target}/>" for target in targets) for host, targets in links.items()}
+    return pages(spark, [(1, f"http://{host}/", anchors) for host, anchors in html.items()])
+
+
 def test_the_longest_fitting_rule_decides(spark):
     cases = [
         ("https://WWW.Example.com/en/x?y#z", "www.example.com", "/en/x", "www.example.com/en/", ALLOW),
@@ -51,6 +56,48 @@ def test_hosts_without_a_rule_are_judged_by_their_links(spark):
     assert {row.host: row.distrust for row in judged}["feeder.test"] == pytest.approx(0.85 / 2 * 0.85)
 
 
+@pytest.mark.parametrize("verdict", [ALLOW, BLOCK])
+def test_thousands_of_unrelated_seeds_change_no_verdict(spark, verdict):
+    links = {
+        "spam.test": [],
+        "farm.test": ["spam.test"],
+        "feeder.test": ["farm.test"],
+        "far.test": ["feeder.test"],
+        "good.test": ["friend.test"],
+        "friend.test": ["cited.test"],
+        "cited.test": ["spam.test"],
+    }
+    unrelated = {f"site{number}.crowd": [] for number in range(3000)}
+    rules = [Rule(ALLOW, "good.test"), Rule(BLOCK, "spam.test"), Rule(verdict, "crowd")]
+
+    alone = judge_pages(linking_pages(spark, links), rules).collect()
+    crowded = judge_pages(linking_pages(spark, links | unrelated), rules).where("host LIKE '%.test'").collect()
+
+    blocked = {row.host for row in crowded if row.verdict == BLOCK}
+    assert blocked == {"spam.test", "farm.test", "feeder.test", "far.test"}
+    assert_same_rows(crowded, alone)
+
+
+@pytest.mark.parametrize(("threshold", "verdict"), [(0.10101, BLOCK), (0.10102, ALLOW)])
+def test_distrust_close_to_the_threshold_is_followed_until_it_decides(spark, threshold, verdict):
+    # The distrust of ring.test is 0.1 + 0.1^3 + 0.1^5 + ... = 0.101010...
+    table = linking_pages(spark, {"spam.test": ["ring.test"], "ring.test": ["spam.test"]})
+
+    judged = judge_pages(table, [Rule(BLOCK, "spam.test")], threshold=threshold, damping=0.1)
+
+    assert judged.where("host = 'ring.test'").first().verdict == verdict
+
+
+def test_a_tie_of_trust_and_distrust_ends_and_is_allowed(spark):
+    ring = {"good.test": ["torn.test"], "torn.test": ["spam.test"], "spam.test": ["good.test"]}
+    rules = [Rule(ALLOW, "good.test"), Rule(BLOCK, "spam.test")]
+
+    judged = judge_pages(linking_pages(spark, ring), rules, threshold=0.005, damping=0.01)
+
+    torn = judged.where("host = 'torn.test'").first()
+    assert torn.verdict == ALLOW and torn.trust == torn.distrust > 0.005
+
+
 def test_scores_solve_the_pagerank_equations(spark):
     links = [(0, 1), (0, 2), (1, 2), (2, 0), (3, 2), (1, 3)]
     graph = frame(spark, "host string, target string", [map(str, link) for link in links])
