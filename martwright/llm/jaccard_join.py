@@ -4,8 +4,9 @@ Documents with the same set become one node. Nodes that share a prefix token und
 in one bucket. A pair from a bucket is verified only if it also shares a prefix token under each other
 order, so the filters intersect and none of them loses a link.
 
-A group of near copies never costs all its pairs. Each bucket's members are first compared with its
-leader alone, and of the remaining pairs only those between different components are looked at.
+Finding a group of near copies never costs all its pairs. Each bucket's members are first compared with
+its leader alone, and of the remaining pairs only those between different components are looked at. The
+pairs within a component are compared only if its links are to be counted.
 """
 
 import math
@@ -29,20 +30,25 @@ from martwright.llm.frames import (
     whole_text,
 )
 from martwright.llm.shingles import PARITY_WORDS, profile_documents, with_shingles
+from martwright.runtime import shuffle_width
 
 # Buckets get new leaders until this few pairs per member are open, or until that stops helping.
 OPEN_PAIRS_PER_MEMBER = 1000
 TILE_MEMBERS = 256
 
 
-def near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8, orders: int = 3) -> DataFrame:
+def near_duplicates(
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, orders: int = 3, count_links: bool = False
+) -> DataFrame:
     """Group documents that are linked, directly or not, by a Jaccard similarity of ``threshold`` or more.
 
     A document's set holds its distinct runs of ``width`` words, with A to Z in lower case, or its
     whole sequence of words if that is shorter. Shingles are compared by 64-bit hashes.
 
     Returns for each row ``doc_id``, ``n_shingles``, the smallest id of its group as ``component_id``,
-    the ``group_size``, whether it is the one row that is ``kept``, and ``document``.
+    the ``group_size``, whether it is the one row that is ``kept``, and ``document``. ``count_links`` adds
+    ``n_links``, the exact number of other rows that it is directly linked with. That work grows with
+    the square of the number of different sets in a group.
 
     A null text or one without words is linked with nothing, and long texts are compared whole. A
     similarity equal to the threshold links. A null id is the largest, and of repeated rows exactly
@@ -62,14 +68,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8, ord
     )
     copies = Counted(members.where("node != row").select("row"), found["copies"])
     nodes = copies.attach_to(profiles, ["row"], "anti").withColumnRenamed("row", "node")
-    grouped = _with_root(members, _Join(texts, nodes if copies.are_few else store(nodes), width, exact).components())
+    join = _Join(texts, nodes if copies.are_few else store(nodes), width, exact)
+    grouped = _with_root(members, join.components())
 
     precedence = F.struct(F.isnull("document.doc_id").alias("unnamed"), "document.doc_id", "row")
     groups = grouped.groupBy("root").agg(F.min(precedence).alias("first"), F.count("*").alias("group_size"))
     first = F.coalesce("first", precedence)
     return (
         Counted.of(groups.where("group_size > 1"))
-        .attach_to(grouped, ["root"])
+        .attach_to(join.with_link_counts(grouped) if count_links else grouped, ["root"])
         .select(
             "document.doc_id",
             F.col("size").alias("n_shingles"),
@@ -77,6 +84,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8, ord
             F.coalesce("group_size", F.lit(1)).alias("group_size"),
             (F.col("row") == first["row"]).alias("kept"),
             "document",
+            *(["n_links"] if count_links else []),
         )
     )
 
@@ -123,29 +131,60 @@ class _Join:
                 return self._linked(roots, self._pairs_across_components(contested))
             postings, open_before = contested.select(*postings.columns), left["pairs"]
 
+    def with_link_counts(self, rows: DataFrame) -> DataFrame:
+        """Add ``n_links`` to rows that have a ``node`` and its ``root``. The rows of one node are all linked."""
+        nodes = store(rows.groupBy("node", "root").agg(F.count("*").alias("copies")))
+        among_copies = nodes.where("copies > 1").select("node", (F.col("copies") - 1).alias("links"))
+        counts = among_copies.union(self._links_within_components(nodes)).groupBy("node")
+        return Counted.of(counts.agg(F.sum("links").alias("n_links"))).attach_to(rows, ["node"]).fillna(0, ["n_links"])
+
+    def _links_within_components(self, nodes: DataFrame) -> DataFrame:
+        """Each ``node`` with its number of ``links`` to the rows of other nodes.
+
+        The sets meet in tiles of bounded size and the links are summed there, so no pair is shuffled or stored.
+        """
+        sizes = Counted.of(nodes.groupBy("root").agg(F.count("*").alias("members")).where("members > 1"))
+        profiles = self.profiles.select("node", "document", "size", "parity")
+        linked = Counted.of(sizes.attach_to(nodes, ["root"], "inner").join(profiles, "node"))
+        sets = linked.attach_to(self._sets(linked), ["node"], "inner")
+        compared = ["copies", "size", "parity", "shingles"]
+        ones = sets.select(
+            "root", _own_tile("members").alias("across"), _every_tile("members").alias("down"), "node", *compared
+        )
+        others = sets.select(
+            "root",
+            _every_tile("members").alias("across"),
+            _own_tile("members").alias("down"),
+            F.col("node").alias("other"),
+            *[F.col(name).alias(f"other_{name}") for name in compared],
+        )
+        # A tile is much work for few bytes, so the number of tasks is not left to adaptive execution.
+        tile, tasks = ["root", "across", "down"], shuffle_width(nodes.sparkSession)
+        ones, others = (side.where("across <= down").repartition(tasks, *tile) for side in (ones, others))
+        once = (F.col("across") < F.col("down")) | (F.col("node") < F.col("other"))
+        links = ones.hint("merge").join(others, tile).where(once & self._parities_agree() & self._sets_agree())
+        ends = [
+            F.struct(F.col(end).alias("node"), F.col(weight).alias("links"))
+            for end, weight in (("node", "other_copies"), ("other", "copies"))
+        ]
+        return links.select(F.inline(F.array(*ends))).groupBy("node").agg(F.sum("links").alias("links"))
+
     def _pairs_across_components(self, postings: DataFrame) -> DataFrame:
         """Set each member outside its bucket's main component against the bucket, in tiles of bounded size."""
         postings = postings.join(self.profiles.select("node", "parity"), "node")
         compared = ["size", "rest", "root", "parity"]
-
-        def own_tile(total: str) -> Column:
-            return F.pmod(F.xxhash64("node"), F.ceil(F.col(total) / TILE_MEMBERS))
-
-        def every_tile(total: str) -> Column:
-            return F.explode(F.sequence(F.lit(0), F.ceil(F.col(total) / TILE_MEMBERS) - 1))
-
         outsiders = postings.where("root != main").select(
             "token",
-            own_tile("outsiders").alias("across"),
-            every_tile("members").alias("down"),
+            _own_tile("outsiders").alias("across"),
+            _every_tile("members").alias("down"),
             "main",
             "node",
             *compared,
         )
         everyone = postings.select(
             "token",
-            every_tile("outsiders").alias("across"),
-            own_tile("members").alias("down"),
+            _every_tile("outsiders").alias("across"),
+            _own_tile("members").alias("down"),
             F.col("node").alias("other"),
             *[F.col(name).alias(f"other_{name}") for name in compared],
         )
@@ -168,10 +207,15 @@ class _Join:
 
     def _verify(self, pairs: Counted) -> DataFrame:
         wanted = Counted(_involved(self.profiles.select("node", "document"), pairs), 2 * pairs.count)
+        return _with_both(pairs.rows, self._sets(wanted)).where(self._sets_agree())
+
+    def _sets(self, wanted: Counted) -> DataFrame:
         texts = wanted.attach_to(self.texts, ["document"], "inner").select("node", "text").distinct()
-        sets = _with_both(pairs.rows, store(with_shingles(texts, self.width)))
+        return store(with_shingles(texts, self.width))
+
+    def _sets_agree(self) -> Column:
         overlap = F.size(F.array_intersect("shingles", "other_shingles"))
-        return sets.where(self._reaches(overlap, F.size("shingles") + F.size("other_shingles")))
+        return self._reaches(overlap, F.size("shingles") + F.size("other_shingles"))
 
     def _reaches(self, overlap: Column, sizes: Column) -> Column:
         """Whether sets whose sizes add up to ``sizes`` are similar enough if they share ``overlap`` shingles."""
@@ -208,6 +252,14 @@ def _open_buckets(postings: DataFrame) -> DataFrame:
     ).where("outsiders > 0")
 
 
+def _own_tile(total: str) -> Column:
+    return F.pmod(F.xxhash64("node"), F.ceil(F.col(total) / TILE_MEMBERS))
+
+
+def _every_tile(total: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.ceil(F.col(total) / TILE_MEMBERS) - 1))
+
+
 def _with_root(rows: DataFrame, roots: Counted) -> DataFrame:
     return roots.attach_to(rows, ["node"]).withColumn("root", F.coalesce("root", "node"))
 

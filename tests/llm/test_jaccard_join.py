@@ -1,6 +1,7 @@
 """The filtered join against all pairs."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -13,18 +14,20 @@ from tests.llm.corpus import documents, odd_rows, prose, words_of
 from tests.support import assert_same_rows, frame
 
 
-def brute_force(rows, width, threshold):
+def brute_force(rows, width, threshold, count_links=False):
     texts = [words_of((text or "").encode().lower().decode()) for _, text in rows]
     sets = [{tuple(words[at : at + width]) for at in range(max(len(words) - width, 0) + 1) if words} for words in texts]
-    groups = [{index} for index in range(len(rows))]
+    groups, links = [{index} for index in range(len(rows))], Counter()
     for a, b in combinations(range(len(rows)), 2):
         overlap = len(sets[a] & sets[b])
         if overlap and overlap >= threshold * (len(sets[a]) + len(sets[b]) - overlap):
+            links.update((a, b))
             for member in (joined := groups[a] | groups[b]):
                 groups[member] = joined
     for index, group in enumerate(groups):
         first = min(group, key=lambda member: (rows[member][0] is None, rows[member][0] or 0, member))
-        yield rows[index][0], len(sets[index]), rows[first][0], len(group), index == first
+        found = rows[index][0], len(sets[index]), rows[first][0], len(group), index == first
+        yield (*found, links[index]) if count_links else found
 
 
 def drifting_copies(generator, seed):
@@ -55,6 +58,29 @@ def test_components_are_those_of_all_pairs(spark, monkeypatch, width, threshold,
     assert_same_rows(found, brute_force(rows, width, Fraction(threshold)))
 
 
+@pytest.mark.parametrize("broadcast_rows", [1, 100_000])
+def test_link_counts_are_those_of_all_pairs(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(jaccard_join, "TILE_MEMBERS", 4)
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", broadcast_rows)
+    # Sets of 9, 10 and 11 shingles form a chain whose first link lies exactly on 0.9.
+    chain = [prose(200, 11), prose(200, 12), prose(200, 12).upper(), prose(200, 13)]
+    all_alike = [f"{prose(201, 60)} end{number}" for number in range(15)]
+    texts = [*chain, *all_alike, *drifting_copies(random.Random(0), 100)]
+    rows = [*odd_rows(), *enumerate(texts), (1000, prose(-6, 31))]
+
+    found = near_duplicates(documents(spark, rows), 3, 0.9, count_links=True).drop("document").collect()
+
+    assert [row.n_links for doc_id in range(5) for row in found if row.doc_id == doc_id] == [2, 3, 3, 2, 14]
+    assert_same_rows(found, brute_force(rows, 3, Fraction("0.9"), count_links=True))
+
+
+@pytest.mark.parametrize("texts", [[], [None, "", prose(1, 20), prose(2, 20)]])
+def test_without_near_copies_there_are_no_links(spark, texts):
+    found = near_duplicates(documents(spark, enumerate(texts)), count_links=True)
+
+    assert [row.n_links for row in found.collect()] == [0] * len(texts)
+
+
 def test_components_follow_long_chains(spark, as_if_large):
     chain = random.Random(0).sample(range(10, 40), 30)
     links = frame(spark, "a long, b long", [*zip(chain, chain[1:]), (2, 1), (1, 2), (3, 3)])
