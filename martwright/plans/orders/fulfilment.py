@@ -41,7 +41,7 @@ class OrderSnapshot:
         details = details or {}
         self._details, self._lookup_rules = list(details), lookup_rules
         self._rules = [*MESSAGE_RULES, *lookup_rules]
-        self.fact = warehouse.table(_fact_spec(name, details))
+        self.fact = warehouse.table(order_fact_spec(name, details))
         self.waiting = warehouse.table(_waiting_spec(f"{name}_waiting"))
         self.quarantine = warehouse.table(quarantine_spec(f"{name}_quarantine", ORDER_EVENTS, ["event_id"]))
 
@@ -57,12 +57,6 @@ class OrderSnapshot:
         )
         return self.fact.find_load(load_id)
 
-    def merge_after(self, previous_id: str | None, batch: Batch) -> Load:
-        """Merge a batch into the state that the load ``previous_id`` left, undoing any load made since."""
-        for table in (self.fact, self.waiting):
-            table.continue_from(previous_id, batch.load_id)
-        return self.merge(batch.rows, batch.load_id)
-
     def _set_aside(self, messages: DataFrame, load_id: str) -> None:
         if self._lookup_rules:
             update_quarantine(self.quarantine, messages, self._rules, load_id)
@@ -121,7 +115,8 @@ def yearly_messages(spark: SparkSession, source_dir: str) -> list[Batch]:
     return yearly_batches(ORDER_EVENTS.read(spark, source_dir), "received_at", "event_id")
 
 
-def _fact_spec(name: str, details: Mapping[str, str]) -> TableSpec:
+def order_fact_spec(name: str, details: Mapping[str, str]) -> TableSpec:
+    """An order fact that also keeps ``details``, given as column names with their types in DDL form."""
     columns = [
         "order_id string NOT NULL",
         *[f"{detail} {kind}" for detail, kind in details.items()],

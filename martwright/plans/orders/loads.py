@@ -1,6 +1,6 @@
 """Looking back at the loads of the order fact: its earlier states, its changes and its audit trail."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,30 +11,32 @@ from martwright.functions.dates import QUARTER
 from martwright.operators.merge import snapshot_diff
 from martwright.operators.quality import is_rejected
 from martwright.operators.star import drill_across, union_all
-from martwright.plans.orders.fulfilment import OrderSnapshot, yearly_messages
+from martwright.plans.orders.fulfilment import yearly_messages
 from martwright.plans.orders.process import DATE_KEYS, MESSAGE_RULES
+from martwright.plans.orders.states import OrderStates
 from martwright.sources.batches import Batch, calendar_batches, chained
 from martwright.sources.feeds import ORDER_EVENTS
-from martwright.warehouse import Load, StoredTable, TableSpec, Warehouse
+from martwright.warehouse import TableSpec, Warehouse
 from martwright.warehouse.history import INSERT, MERGE
 
 STATE = ("order_status", *DATE_KEYS.values())
 
 ORDER_LOAD_AUDIT = TableSpec(
-    name="order_load_audit",
+    name="fact_order_quarterly_states_audit",
     grain="one quarterly load of the order fact",
     columns="""version int NOT NULL, load_start date NOT NULL, operation string NOT NULL, rows_read bigint NOT NULL,
         rows_rejected bigint NOT NULL, orders_inserted bigint NOT NULL, orders_updated bigint NOT NULL,
-        rows_unmatched bigint NOT NULL, table_rows bigint NOT NULL""",
-    key=("load_start",),
+        rows_unmatched bigint NOT NULL, table_rows bigint NOT NULL, load_id string NOT NULL,
+        previous_load_id string""",
+    key=("load_id",),
 )
 
 
 @job
 def order_time_travel(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load the order milestones year by year, then read the stored fact as it stood after each of those loads."""
-    fact, loads = _load_by_year(Warehouse(spark, warehouse_dir), source_dir)
-    return _per_load(loads, fact.read, fact.empty()).select("load_year", "order_id", *STATE)
+    orders, loads = _load_by_year(Warehouse(spark, warehouse_dir), source_dir)
+    return _per_load(loads, orders.after, orders.fact.empty()).select("load_year", "order_id", *STATE)
 
 
 @job
@@ -44,36 +46,43 @@ def order_change_feed(spark: SparkSession, source_dir: str, warehouse_dir: str |
     Each change shows the status and dates before and after, so a reader downstream can follow the
     fact without reading it whole again.
     """
-    fact, loads = _load_by_year(Warehouse(spark, warehouse_dir), source_dir)
-    no_changes = snapshot_diff(fact.empty(), fact.empty(), fact.spec.key, STATE)
-    return _per_load(loads, lambda load: fact.read_changes(load, STATE), no_changes)
+    orders, loads = _load_by_year(Warehouse(spark, warehouse_dir), source_dir)
+
+    def changes(load_ids: Sequence[str]) -> DataFrame:
+        return snapshot_diff(orders.superseded(load_ids), orders.written_by(load_ids[-1]), ["order_id"], STATE)
+
+    return _per_load(loads, changes, snapshot_diff(orders.fact.empty(), orders.fact.empty(), ["order_id"], STATE))
 
 
 @job
 def order_load_history(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Merge the order messages quarter by quarter, and return the audit row that each load stores.
 
-    If a quarter has changed since it was loaded, it and all later ones are loaded again.
+    If a quarter has changed since it was loaded, it and all later ones are loaded again. The audit rows
+    of their former loads stay stored, but are not returned.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    orders, audit = OrderSnapshot(warehouse, "fact_order_quarterly"), warehouse.table(ORDER_LOAD_AUDIT)
+    orders, audit = OrderStates(warehouse, "fact_order_quarterly_states"), warehouse.table(ORDER_LOAD_AUDIT)
     quarters = calendar_batches(ORDER_EVENTS.read(spark, source_dir), "received_at", "event_id", QUARTER)
-    previous_id = None
-    for version, batch in enumerate(chained(quarters), 1):
+    load_ids: list[str] = []
+
+    def audited() -> DataFrame:
+        return audit.read().where(F.col("load_id").isin(load_ids))
+
+    for batch in chained(quarters):
         if not audit.find_load(batch.load_id):
-            load = orders.merge_after(previous_id, batch)
-            audit.continue_from(previous_id, batch.load_id)
-            audit.append(_audit_row(orders.fact, load, batch, version, audit.read()), batch.load_id)
-        previous_id = batch.load_id
-    return audit.read(audit.find_load(previous_id)) if quarters else audit.empty()
+            orders.merge(batch, load_ids)
+            audit.append(_audit_row(orders, batch, load_ids, audited()), batch.load_id)
+        load_ids.append(batch.load_id)
+    return audited().drop("load_id", "previous_load_id")
 
 
-def _audit_row(fact: StoredTable, load: Load, batch: Batch, version: int, earlier_rows: DataFrame) -> DataFrame:
+def _audit_row(states: OrderStates, batch: Batch, earlier: Sequence[str], earlier_rows: DataFrame) -> DataFrame:
     """Count a batch's messages against what its load wrote to the fact, and what was there before."""
     is_usable = ~is_rejected(MESSAGE_RULES)
     messages = batch.rows.select("order_id", F.lit(1).alias("read"), is_usable.cast("int").alias("usable"))
-    written = fact.read_load(load).select("order_id", F.lit(1).alias("written"))
-    existed = fact.read_matching(written.select("order_id"), before=load.load_id)
+    written = states.written_by(batch.load_id).select("order_id", F.lit(1).alias("written"))
+    existed = states.superseded([*earlier, batch.load_id])
     orders = drill_across(["order_id"], messages, written, existed.select("order_id", F.lit(1).alias("existed")))
     counts = orders.agg(
         total("read").alias("rows_read"),
@@ -84,23 +93,26 @@ def _audit_row(fact: StoredTable, load: Load, batch: Batch, version: int, earlie
     )
     return counts.withColumns(
         {
-            "version": F.lit(version),
+            "version": F.lit(len(earlier) + 1),
             "load_start": QUARTER.first_day(F.lit(batch.period)),
-            "operation": F.lit(INSERT if version == 1 else MERGE),
+            "operation": F.lit(MERGE if earlier else INSERT),
             "table_rows": F.col("orders_inserted") + earlier_rows.agg(total("orders_inserted")).scalar(),
+            "load_id": F.lit(batch.load_id),
+            "previous_load_id": F.lit(earlier[-1] if earlier else None),
         }
     )
 
 
-def _load_by_year(warehouse: Warehouse, source_dir: str) -> tuple[StoredTable, dict[int, Load]]:
-    """Each year's load. A year that has changed starts again from the year before it, and later ones follow."""
-    orders, loads, previous_id = OrderSnapshot(warehouse, "fact_order_milestones"), {}, None
+def _load_by_year(warehouse: Warehouse, source_dir: str) -> tuple[OrderStates, dict[int, list[str]]]:
+    """The ids of the loads through each year. A year that has changed is loaded again, and later ones follow."""
+    orders, loads, load_ids = OrderStates(warehouse, "fact_order_yearly_states"), {}, []
     for batch in chained(yearly_messages(warehouse.spark, source_dir)):
-        loads[batch.period], previous_id = orders.merge_after(previous_id, batch), batch.load_id
-    return orders.fact, loads
+        orders.merge(batch, load_ids)
+        loads[batch.period] = load_ids = [*load_ids, batch.load_id]
+    return orders, loads
 
 
-def _per_load(loads: dict[int, Load], read: Callable[[Load], DataFrame], no_rows: DataFrame) -> DataFrame:
+def _per_load(loads: dict[int, list[str]], read: Callable[[list[str]], DataFrame], no_rows: DataFrame) -> DataFrame:
     """What ``read`` gives for each load, under its ``load_year``, or ``no_rows`` if there are no loads."""
-    parts = {year: read(load) for year, load in loads.items()} or {None: no_rows}
+    parts = {year: read(load_ids) for year, load_ids in loads.items()} or {None: no_rows}
     return union_all(rows.select(F.lit(year).cast("int").alias("load_year"), "*") for year, rows in parts.items())

@@ -30,6 +30,8 @@ STOPS = {
     "medallion_sales_layers": ("silver_till_lines", 1),
     "merge_conflict_refusal": ("fact_order_screened_payment", 2),
     "order_fulfilment_load": ("fact_order_fulfilment", 2),
+    "order_load_history": ("fact_order_quarterly_states_audit", 2),
+    "order_time_travel": ("fact_order_yearly_states", 2),
     "product_upsert": ("product_catalogue", 3),
     "sales_quarantine_release": ("agg_monthly_category_sales", 2),
     "sales_transaction_load": ("fact_sales_transaction_overflows", 1),
