@@ -40,7 +40,9 @@ def lookup(
         raise ValueError(f"a lookup cannot be a {how} join")
     if fits_broadcast(dimension):
         return join_on(facts, F.broadcast(dimension), on, how, null_safe)
-    key_hash = F.xxhash64(*[F.col(name).try_cast(facts.schema[name].dataType) for name in on])
+    # A cast that may give null is refused for a struct or array whose parts are declared not null.
+    key_types = facts.schema.toNullable()
+    key_hash = F.xxhash64(*[F.col(name).try_cast(key_types[name].dataType) for name in on])
     hot_keys = F.broadcast(_hot_keys(facts, key_hash))
     spread = F.coalesce(_SPREAD, F.lit(1))
 

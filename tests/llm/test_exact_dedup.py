@@ -6,7 +6,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from martwright.llm import exact_dedup
+from martwright.llm import exact_dedup, frames
 from martwright.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, find_copies, open_snapshot, screen, seal
 from martwright.llm.fuse_filter import FuseFilter
 from tests.llm.corpus import documents, odd_rows
@@ -68,3 +68,12 @@ def test_dropping_keeps_whole_rows_and_one_of_repeated_ones(spark):
 
     assert kept.columns == docs.columns
     assert rows_of(kept.select("doc_id", "text")) == [(2, "a"), (3, "b"), (3, "c"), (5, ""), (None, "d")]
+
+
+def test_dropping_works_with_more_copies_than_can_be_broadcast(spark, monkeypatch, as_if_large):
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", 1)
+    docs = documents(spark, [(1, "a"), (2, "a"), (3, "b"), (3, "b"), (None, "a"), (None, "d"), (4, None), (5, "")])
+
+    kept = drop_exact_duplicates(docs)
+
+    assert rows_of(kept.select("doc_id", "text")) == [(2, "a"), (3, "b"), (5, ""), (None, "d")]
