@@ -77,3 +77,10 @@ def test_dropping_works_with_more_copies_than_can_be_broadcast(spark, monkeypatc
     kept = drop_exact_duplicates(docs)
 
     assert rows_of(kept.select("doc_id", "text")) == [(2, "a"), (3, "b"), (5, ""), (None, "d")]
+
+
+def test_groups_are_exact_with_more_suspects_than_can_be_broadcast(spark, monkeypatch, as_if_large):
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", 1)
+    rows = [*odd_rows(), *((n, f"text {n % 150}" if n % 3 else "hot") for n in range(400))]
+
+    assert_same_rows(exact_duplicates(documents(spark, rows)).drop("document").collect(), brute_force(rows))
