@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
 from martwright.runtime import materialize_measuring, shuffle_width
+from martwright.sizing import dealt_by, even_tasks
 
 HOT_KEY_SAMPLE = 0.01
 _HOT_HASH, _SPREAD, _SALT = "_hot_hash", "_spread", "_salt"
@@ -28,28 +29,42 @@ def join_on(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, null
 
 
 def lookup(
-    facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "left", null_safe: bool = False
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    null_safe: bool = False,
+    copy_key: str | None = None,
 ) -> DataFrame:
     """Join many fact rows to the few dimension rows of their key (``left``, ``inner``, ``semi``, ``anti``).
 
     A dimension that passes the size check is broadcast, and the facts do not move. Otherwise both
     sides are shuffled, with each hot key (null included) spread over as many tasks as its share of
     the facts calls for. Only the dimension rows of those keys are copied.
+
+    With ``copy_key``, a column in which only copies agree, equal fact rows count once. Where the
+    facts are shuffled for the join, that same shuffle brings the copies together.
     """
     if how not in ("left", "inner", "semi", "anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
     if fits_broadcast(dimension):
-        return join_on(facts, F.broadcast(dimension), on, how, null_safe)
+        counted = dealt_by(facts, [copy_key]).distinct() if copy_key else facts
+        return join_on(counted, F.broadcast(dimension), on, how, null_safe)
     # A cast that may give null is refused for a struct or array whose parts are declared not null.
     key_types = facts.schema.toNullable()
     key_hash = F.xxhash64(*[F.col(name).try_cast(key_types[name].dataType) for name in on])
-    hot_keys = F.broadcast(_hot_keys(facts, key_hash))
+    tasks = even_tasks(facts, [copy_key]) if copy_key else None
+    hot_keys = F.broadcast(_hot_keys(facts, key_hash, max(tasks or 0, shuffle_width(facts.sparkSession))))
     spread = F.coalesce(_SPREAD, F.lit(1))
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
         return rows.join(hot_keys, key_hash == F.col(_HOT_HASH), "left").select(*rows.columns, salt.alias(_SALT))
 
-    scattered = salted(facts, F.pmod(_scatter(facts, on), spread))
+    if tasks:
+        scattered = salted(facts, F.pmod(F.hash(copy_key).cast("long"), spread))
+        scattered = scattered.repartition(tasks, *on, _SALT).distinct()
+    else:
+        scattered = salted(facts.distinct() if copy_key else facts, F.pmod(_scatter(facts, on), spread))
     copied = salted(dimension, F.explode(F.sequence(F.lit(0), spread - 1)))
     return join_on(scattered, copied, [*on, _SALT], how, null_safe).drop(_SALT)
 
@@ -65,7 +80,7 @@ def _scatter(facts: DataFrame, on: Sequence[str]) -> Column:
     return row_hash.cast("long") + F.spark_partition_id()
 
 
-def _hot_keys(facts: DataFrame, key_hash: Column) -> DataFrame:
+def _hot_keys(facts: DataFrame, key_hash: Column, tasks: int) -> DataFrame:
     """The keys that would fill more than half a task, with the number of tasks to spread each over.
 
     There cannot be more of them than twice the number of tasks, so they are safe to broadcast. The
@@ -73,5 +88,5 @@ def _hot_keys(facts: DataFrame, key_hash: Column) -> DataFrame:
     """
     sample = facts.select(key_hash.alias(_HOT_HASH)).sample(HOT_KEY_SAMPLE, seed=0)
     counts, sampled = materialize_measuring(sample.groupBy(_HOT_HASH).count(), size=F.sum("count"))
-    spread = F.ceil(F.col("count") * 2 * shuffle_width(facts.sparkSession) / (sampled["size"] or 1))
+    spread = F.ceil(F.col("count") * 2 * tasks / (sampled["size"] or 1))
     return counts.select(_HOT_HASH, spread.alias(_SPREAD)).where(F.col(_SPREAD) > 1)

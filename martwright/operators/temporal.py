@@ -15,7 +15,13 @@ from martwright.runtime import materialize_measuring
 
 
 def join_as_of(
-    facts: DataFrame, states: DataFrame, key: str, day: str, since: str = "valid_from", until: str | None = None
+    facts: DataFrame,
+    states: DataFrame,
+    key: str,
+    day: str,
+    since: str = "valid_from",
+    until: str | None = None,
+    copy_key: str | None = None,
 ) -> DataFrame:
     """Add to every fact row the columns of its key's state on ``day``, or nulls if none held then.
 
@@ -24,13 +30,14 @@ def join_as_of(
 
     A range join would compare each fact of a key with each of its states, and the busiest key has
     the most of both. Here a key's states become one sorted list, which a fact finds by an ordinary
-    lookup and searches by halving. No fact row can be lost or match twice.
+    lookup and searches by halving. No fact row can be lost or match twice. With ``copy_key``, equal
+    fact rows count once, as in :func:`martwright.operators.joins.lookup`.
     """
     state = F.struct(since, *[name for name in states.columns if name not in (key, since)])
     timelines, found = materialize_measuring(
         states.groupBy(key).agg(F.sort_array(F.collect_list(state)).alias("_states")), longest=F.max(F.size("_states"))
     )
-    joined = lookup(facts, timelines.withColumn("_starts", F.col("_states")[since]), [key])
+    joined = lookup(facts, timelines.withColumn("_starts", F.col("_states")[since]), [key], copy_key=copy_key)
     searched = with_sorted_position(joined, "_started", "_starts", day, found["longest"] or 0)
     held = F.get("_states", F.col("_started") - 1)
     if until:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.catalog import job
+from martwright.functions.columns import is_among
 from martwright.functions.dates import date_from_key, date_key, month_of_date_key
 from martwright.functions.money import line_amount
 from martwright.operators import scd
@@ -19,8 +20,8 @@ from martwright.plans.customers.changes import yearly_changes
 from martwright.plans.customers.history import HistoryWithUnknownMember
 from martwright.plans.dimensions.shared import load_dates
 from martwright.plans.orders.amounts import STANDARD_CURRENCY
-from martwright.plans.sales.lines import MEASURES, sale_date_key
-from martwright.runtime import materialize, run_together
+from martwright.plans.sales.lines import with_customer_state
+from martwright.runtime import materialize, materialize_measuring, run_together
 from martwright.sources.batches import chained_id, yearly_batches
 from martwright.sources.feeds import CUSTOMER_FEED, FX_RATES, ORDER_EVENTS, TILL_LINES, source_version
 from martwright.warehouse import DELETED, Load, TableSpec, Warehouse
@@ -110,46 +111,76 @@ class ConsolidatedSales:
             newer = apply_changes(self.orders.read_near(orders), orders, ["order_id"], "event_id")
             return self.orders.upsert(newer, load_id)
 
-        counted, _ = run_together(lines.sparkSession, count_orders, lambda: self.history.merge(changes, load_id))
+        counted, _, stored_days = run_together(
+            lines.sparkSession,
+            count_orders,
+            lambda: self.history.merge(changes, load_id),
+            lambda: self.fact.values_before("date_key", load_id),
+        )
         if not (load := self.fact.find_load(load_id)):
             latest = orders.join(self.orders.read_load(counted), "event_id", "semi")
-            load = self.fact.upsert(self._changed_lines(lines, latest, changes, rates), load_id)
-        moved = self.fact.read_changes(load, ["month_key", "segment", "usd_amount"])
+            changed = self._changed_lines(lines, latest, changes, rates, max(stored_days, default=None))
+            load = self.fact.upsert(changed, load_id)
+        # A till line never changes its day, so it can be written again only on a day that both sides have.
+        is_store = F.col("sales_source") == "store"
+        days = {day for (day,) in self.fact.read_load(load).where(is_store).select("date_key").distinct().collect()}
+        alone = is_store & ~is_among("date_key", days & stored_days)
+        compared = ["month_key", "segment", "usd_amount"]
+        in_store = self.fact.read_changes(load, compared, among=is_store, alone=alone)
+        moved = _summed_moves(in_store.union(self.fact.read_changes(load, compared, among=~is_store)))
         effects = moved.select("sales_source", F.inline(F.array(_effect("old", -1), _effect("new", 1))))
         add_to_totals(self.totals, effects.where(F.isnotnull("month_key")), load_id)
 
-    def _changed_lines(self, lines: DataFrame, orders: DataFrame, changes: DataFrame, rates: DataFrame) -> DataFrame:
+    def _changed_lines(
+        self, lines: DataFrame, orders: DataFrame, changes: DataFrame, rates: DataFrame, last_day: int | None
+    ) -> DataFrame:
         """The new lines, the stored ones whose customer version has changed, and those that corrections remove."""
-        key, stored = list(self.fact.spec.key), self.fact.read()
-        web_lines = materialize(_web_lines(orders, rates))
-        corrected = materialize(orders.selectExpr("'web' AS sales_source", "order_id AS document_id"))
-        removed = stored.join(corrected, corrected.columns, "semi").join(web_lines, key, "anti")
-
+        key, spark = list(self.fact.spec.key), lines.sparkSession
         # A change cannot affect the sales before the day from which it holds.
-        since = materialize(changes.groupBy("customer_key").agg(date_key(F.min("effective_date")).alias("since")))
-        suspects = lookup(stored, since, ["customer_key"], "inner").where("date_key >= since")
+        earliest = changes.groupBy("customer_key").agg(date_key(F.min("effective_date")).alias("since"))
+        web_lines, corrected, stored_web, versions, (since, backdated) = run_together(
+            spark,
+            lambda: materialize(_web_lines(orders, rates)),
+            lambda: materialize(orders.selectExpr("'web' AS sales_source", "order_id AS document_id")),
+            lambda: materialize(self.fact.read_part(lambda rows: rows.where("sales_source = 'web'"))),
+            lambda: materialize(scd.open_ended(self.history.dimension.read()).drop("version")),
+            lambda: materialize_measuring(earliest.where(F.col("since") <= F.lit(last_day)), first=F.min("since")),
+        )
+        removed = stored_web.join(corrected, corrected.columns, "semi").join(web_lines, key, "anti")
+
+        def suspects(stored: DataFrame) -> DataFrame:
+            recent = stored.where(F.col("date_key") >= F.lit(backdated["first"])).dropna(subset="customer_key")
+            return lookup(recent, since, ["customer_key"], "inner").where("date_key >= since").drop("since")
+
+        kept_store = self.fact.read_part(lambda rows: suspects(rows.where("sales_source = 'store'")))
+        kept_web = suspects(stored_web).join(corrected, corrected.columns, "anti")
         version = F.struct("version_key", "segment")
-        kept = suspects.join(corrected, corrected.columns, "anti").withColumn("was", version)
-        unkeyed = union_all([_store_lines(lines), web_lines, kept.drop("version_key", "segment", "since")])
-
-        versions = scd.open_ended(self.history.dimension.read()).drop("version")
-        dated = unkeyed.withColumns({"day": date_from_key("date_key"), "month_key": month_of_date_key("date_key")})
-        found = join_as_of(dated, versions, "customer_key", "day", until="valid_to")
-        keyed = found.fillna({"version_key": UNKNOWN_KEY})
-        return union_all([keyed.where(~version.eqNullSafe(F.col("was"))), removed.withColumn(DELETED, F.lit(True))])
+        kept = materialize(union_all([kept_store, kept_web])).withColumn("was", version).drop("version_key", "segment")
+
+        dated = union_all([web_lines, kept]).withColumn("day", date_from_key("date_key"))
+        found = run_together(
+            spark,
+            lambda: _store_lines(lines, versions),
+            lambda: join_as_of(dated, versions, "customer_key", "day", until="valid_to"),
+        )
+        keyed = union_all(found).fillna({"version_key": UNKNOWN_KEY})
+        changed = keyed.where(~version.eqNullSafe(F.col("was"))).withColumn("month_key", month_of_date_key("date_key"))
+        return union_all([changed, removed.withColumn(DELETED, F.lit(True))])
 
     def _unknown_versions(self, lines: DataFrame) -> DataFrame:
         return missing_members(lines, self.history.dimension.read(), ["version_key"])
 
 
-def _store_lines(lines: DataFrame) -> DataFrame:
+def _store_lines(lines: DataFrame, versions: DataFrame) -> DataFrame:
     amount = F.coalesce(line_amount(), F.lit(0))
-    return TILL_LINES.once(lines, sale_date_key(), "customer_key", *MEASURES).select(
+    return with_customer_state(lines, versions, until="valid_to").select(
         F.lit("store").alias("sales_source"),
         F.col("line_id").cast("string").alias("document_id"),
         F.lit(1).alias("line_no"),
-        "date_key",
+        date_key("sale_day").alias("date_key"),
         "customer_key",
+        "version_key",
+        "segment",
         F.lit(STANDARD_CURRENCY).alias("currency"),
         amount.alias("local_amount"),
         amount.cast(_USD).alias("usd_amount"),
@@ -174,13 +205,22 @@ def _web_lines(orders: DataFrame, rates: DataFrame) -> DataFrame:
     )
 
 
+def _summed_moves(changes: DataFrame) -> DataFrame:
+    """Changed lines, summed by the cell of the aggregate that they leave and the one that they enter."""
+    cells = [f"{side}_{name}" for side in ("old", "new") for name in ("month_key", "segment")]
+    return changes.groupBy("sales_source", *cells).agg(
+        F.count("*").alias("lines"),
+        *[F.count_if(F.isnull(f"{side}_usd_amount")).alias(f"{side}_unconverted") for side in ("old", "new")],
+        *[F.sum(f"{side}_usd_amount").cast(_USD).alias(f"{side}_usd_amount") for side in ("old", "new")],
+    )
+
+
 def _effect(side: str, sign: int) -> Column:
-    """What the ``old`` or ``new`` state of a changed line adds to the aggregate."""
-    amount = F.col(f"{side}_usd_amount")
+    """What the ``old`` or ``new`` side of a row of :func:`_summed_moves` adds to the aggregate."""
     return F.struct(
         F.col(f"{side}_month_key").alias("month_key"),
         F.col(f"{side}_segment").alias("segment"),
-        F.lit(sign).alias("line_count"),
-        (sign * amount.isNull().cast("int")).alias("unconverted_lines"),
-        (sign * F.coalesce(amount, F.lit(0))).cast(_USD).alias("usd_revenue"),
+        (sign * F.col("lines")).alias("line_count"),
+        (sign * F.col(f"{side}_unconverted")).alias("unconverted_lines"),
+        (sign * F.coalesce(f"{side}_usd_amount", F.lit(0))).cast(_USD).alias("usd_revenue"),
     )

@@ -5,8 +5,9 @@ import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.dates import date_key, month_key
+from martwright.functions.dates import date_key, day_of, month_key
 from martwright.functions.money import revenue
+from martwright.operators.temporal import join_as_of
 from martwright.sources.feeds import TILL_LINES
 from martwright.warehouse import TableSpec
 
@@ -51,6 +52,12 @@ def line_facts(lines: DataFrame, *keys: str) -> DataFrame:
     return TILL_LINES.once(lines, sale_date_key(), sale_month_key(), *keys, *MEASURES)
 
 
+def with_customer_state(lines: DataFrame, states: DataFrame, until: str | None = None) -> DataFrame:
+    """The id, customer, ``sale_day`` and measures of raw lines, copies counted once, with that day's customer state."""
+    dated = lines.select(TILL_LINES.copy_key, "customer_key", day_of("sold_at").alias("sale_day"), *MEASURES)
+    return join_as_of(dated, states, "customer_key", "sale_day", until=until, copy_key=TILL_LINES.copy_key)
+
+
 def revenue_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ``revenue`` of every ``product_code`` that was sold."""
     lines = TILL_LINES.read_once(spark, source_dir, "product_code", *MEASURES)

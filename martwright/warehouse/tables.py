@@ -17,7 +17,7 @@ from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from martwright import files
@@ -155,6 +155,20 @@ class StoredTable:
         own = self.find_load(before)
         return self._matching(keys, self._history.in_force(own.version - 1 if own else None))
 
+    def read_part(self, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The current rows that ``choose`` keeps, without settling the merges of all the others.
+
+        ``choose`` must pass all columns on, and may look only at those that never change for a key.
+        """
+        loads = self._history.in_force()
+        return self._visible(self._settled(choose(self._scan(loads)), loads))
+
+    def values_before(self, name: str, load_id: str) -> set:
+        """The values that the loads before this one wrote to a column that has few, such as a date."""
+        own = self.find_load(load_id)
+        written = self._scan(self._history.in_force(own.version - 1 if own else None))
+        return {row[name] for row in written.select(name).distinct().collect()}
+
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The current rows of the partitions, ``search_by`` days and span of sorted keys that ``rows`` fall into.
 
@@ -175,21 +189,32 @@ class StoredTable:
         """The rows that one load wrote."""
         return self._current([load])
 
-    def read_changes(self, load: Load, compared: Sequence[str] | None = None) -> DataFrame:
+    def read_changes(
+        self,
+        load: Load,
+        compared: Sequence[str] | None = None,
+        among: Column | None = None,
+        alone: Column | None = None,
+    ) -> DataFrame:
         """What one load did to a table that has a key, as a :func:`martwright.operators.merge.snapshot_diff`.
 
         Unless the load replaced the table, only the keys that it wrote are looked at. By default
-        all other columns are ``compared``.
+        all other columns are ``compared``. ``among``, a condition on the key, selects a part of the
+        table. ``alone`` marks rows whose key is known not to be on both sides, and spares them the search.
         """
         spec, earlier = self.spec, self._history.in_force(load.version - 1)
         if not spec.key:
             raise ValueError(f"{spec.name} has no key by which to pair its rows")
-        if load.operation in (REPLACE, REWRITE):
-            before = self._current(earlier)
-        else:
-            before = self._matching(self._scan([load]).select(*spec.key), earlier)
         compared = compared or [name for name in spec.names if name not in spec.key]
-        return snapshot_diff(before, self.read_load(load), spec.key, compared, spec.may_be_null(spec.key))
+        diff = partial(snapshot_diff, key=spec.key, compared=compared, null_safe=spec.may_be_null(spec.key))
+        among = F.lit(True) if among is None else among
+        after, written = self.read_load(load).where(among), self._scan([load]).where(among)
+        if load.operation in (REPLACE, REWRITE):
+            return diff(self._current(earlier).where(among), after)
+        if alone is None:
+            return diff(self._matching(written.select(*spec.key), earlier, among), after)
+        before = self._matching(materialize(written.where(~alone).select(*spec.key)), earlier, among & ~alone)
+        return diff(before, after.where(~alone)).union(diff(self.empty(), after.where(alone)))
 
     def replace(self, rows: DataFrame, load_id: str | None = None, audit: Audit | None = None) -> Load:
         """Make ``rows`` the whole table."""
@@ -305,12 +330,13 @@ class StoredTable:
         untouched = self._join(self._scan(bulk), merged.select(*self.spec.key), "anti")
         return self._visible(untouched.unionByName(self._settled(merged, merges)))
 
-    def _matching(self, keys: DataFrame, loads: list[Load]) -> DataFrame:
+    def _matching(self, keys: DataFrame, loads: list[Load], among: Column | None = None) -> DataFrame:
         if not loads:
             return self.empty()
         # A part of the key, such as the customer of a change log, can be hot. The whole key cannot.
         join = join_on if set(keys.columns) == set(self.spec.key) else lookup
-        near = self._within_span(self._scan(loads), keys)
+        stored = self._scan(loads) if among is None else self._scan(loads).where(among)
+        near = self._within_span(stored, keys)
         found = join(near, keys.distinct(), keys.columns, "semi", self.spec.may_be_null(keys.columns))
         return self._visible(self._settled(found, loads))
 
