@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright import sizing
 from martwright.functions.columns import ColumnOrName, as_column
 from martwright.functions.dates import epoch_second
 from martwright.functions.money import ratio
@@ -15,6 +16,8 @@ from martwright.runtime import materialize, run_together
 
 SAMPLE_ROWS_PER_RANK = 64
 MAX_RANK_BITS = 10
+# Up to this many, one sort costs less than a second shuffle.
+MAX_STRETCHES_SORTED_TOGETHER = 2
 
 
 def cluster(
@@ -24,7 +27,10 @@ def cluster(
 
     Each column is replaced by its quantile rank, and the bits of the ranks are interleaved. Ranks
     rather than values keep the curve balanced under skew: a hot value takes up a wide band, which
-    the other columns then divide. ``row_count`` only sizes the sample that the quantiles come from.
+    the other columns then divide. ``row_count`` only sizes the sample and the tasks.
+
+    A partition that is too large to sort in one task is put together from stretches of the curve
+    that are sorted apart, and that follow each other in no fixed order.
     """
     if partitions < 1 or not by:
         raise ValueError("at least one partition and one column are needed")
@@ -41,8 +47,14 @@ def cluster(
             curve += F.shiftleft(F.getbit(f"_rank_{index}", F.lit(bit)).cast("long"), bit * len(by) + index)
     # The input partition breaks ties, so that even a flood of identical rows can be divided.
     placed = ranked.select(*rows.columns, curve.alias("_curve"), F.spark_partition_id().alias("_origin"))
-    ranges = placed.repartitionByRange(partitions, *within, "_curve", "_origin")
-    return ranges.sortWithinPartitions(*within, "_curve").select(rows.columns)
+    stretches = math.ceil(row_count / partitions / sizing.ROWS_PER_TASK)
+    if stretches <= MAX_STRETCHES_SORTED_TOGETHER:
+        ranges = placed.repartitionByRange(partitions, *within, "_curve", "_origin")
+        return ranges.sortWithinPartitions(*within, "_curve").select(rows.columns)
+    ranges = placed.repartitionByRange(partitions * stretches, *within, "_curve", "_origin", F.hash(*rows.columns))
+    in_order = ranges.sortWithinPartitions(*within, "_curve")
+    addressed = in_order.select(*rows.columns, (F.spark_partition_id() / stretches).cast("int").alias("_partition"))
+    return addressed.repartitionById(partitions, "_partition").select(rows.columns)
 
 
 def skipping_profile(layouts: Mapping[str, DataFrame], value: ColumnOrName) -> DataFrame:

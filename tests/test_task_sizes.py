@@ -1,13 +1,16 @@
 """Jobs and operators planned as for large feeds: their tasks stay small, and their rows stay the same."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from martwright import sizing
 from martwright.catalog import all_jobs
 from martwright.operators.joins import lookup
+from martwright.operators.layout import cluster
 from martwright.warehouse import TableSpec
-from tests.support import FREE_KEYS, assert_matches_sql, frame, rows_of
+from tests.support import FREE_KEYS, assert_matches_sql, frame, plan_of, rows_of
 
 TASK_ROWS = 100
 READINGS = TableSpec("readings", "one reading", "id bigint NOT NULL, level bigint", ("id",))
@@ -77,3 +80,16 @@ def test_a_part_of_a_merged_table_and_its_changes_are_read_apart(spark, warehous
     assert table.values_before("level", load.load_id) == {10, 20, 30}
     changes = table.read_changes(load, among=F.col("id") > 1, alone=F.col("id") > 2)
     assert rows_of(changes) == [(2, "U", 20, 21), (9, "I", None, 90)]
+
+
+def test_large_partitions_are_clustered_from_small_sorts(spark, deals):
+    rows = spark.range(6400).selectExpr("id % 80 AS across", "id DIV 80 AS down")
+
+    clustered = cluster(rows, ["across", "down"], 4, 6400)
+    parts = clustered.rdd.glom().collect()
+
+    assert re.search(rf"rangepartitioning\(.*, {6400 // TASK_ROWS}\), REPARTITION", plan_of(clustered))
+    assert sorted(row for part in parts for row in part) == sorted(rows.collect())
+    assert len(parts) == 4
+    for quarter, part in enumerate(parts):
+        assert sum(row.across // 40 + 2 * (row.down // 40) == quarter for row in part) > 1200
