@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from martwright.functions.columns import ColumnOrName, named
 from martwright.operators.joins import fits_broadcast, lookup
 from martwright.runtime import materialize
+from martwright.sizing import even_tasks
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -87,14 +88,19 @@ def cube_sums(facts: DataFrame, dimensions: Sequence[str], sums: Mapping[str, Co
 def cube_distinct_count(facts: DataFrame, dimensions: Sequence[str], counted: str, name: str) -> DataFrame:
     """The exact number of distinct values of ``counted`` in every cell of :func:`cube_sums`.
 
-    Each value is first reduced to one row per finest cell and brought to one task. Its copies for
-    the coarser cells are then made and deduplicated there, and never cross the network.
+    The rows of each value are brought to one task. Its copies for the coarser cells are then made
+    and deduplicated there, and never cross the network. If a value is hot, an earlier shuffle
+    reduces it to one row per finest cell.
     """
     rolled_up = F.explode(F.sequence(F.lit(0), F.lit(2 ** len(dimensions) - 1)))
     kept = [
         F.when(F.getbit("rolled_up", F.lit(bit)) == 0, F.col(dimension)).alias(dimension)
         for bit, dimension in enumerate(reversed(dimensions))
     ]
-    finest = facts.where(F.isnotnull(counted)).select(counted, *dimensions).distinct().repartition(counted)
+    values = facts.where(F.isnotnull(counted)).select(counted, *dimensions)
+    tasks = even_tasks(values, [counted])
+    # A task also holds the copies of its rows, so it is given fewer.
+    growth = max(2 ** len(dimensions) // 2, 1)
+    finest = values.repartition(tasks * growth, counted) if tasks else values.distinct().repartition(counted)
     in_cells = finest.withColumn("rolled_up", rolled_up).select(counted, "rolled_up", *kept).distinct()
     return in_cells.groupBy("rolled_up", *dimensions).agg(F.count("*").alias(name))

@@ -167,10 +167,10 @@ def in_listed_stores(rows: DataFrame, source_dir: str, *attributes: str) -> Data
     return lookup(rows, stores, ["store_code"], "inner")
 
 
-def of_listed_products(rows: DataFrame, source_dir: str, *attributes: str) -> DataFrame:
-    """The rows whose product is in its master, with the given attributes of the product."""
+def of_listed_products(rows: DataFrame, source_dir: str, *attributes: str, copy_key: str | None = None) -> DataFrame:
+    """The rows whose product is in its master, with its given attributes. With ``copy_key``, copies count once."""
     products = PRODUCT_MASTER.read(rows.sparkSession, source_dir).select("product_code", *attributes)
-    return lookup(rows, products, ["product_code"], "inner")
+    return lookup(rows, products, ["product_code"], "inner", copy_key=copy_key)
 
 
 def _load_master(warehouse: Warehouse, source_dir: str, spec: TableSpec, master: Feed) -> DataFrame:

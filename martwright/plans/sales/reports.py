@@ -11,6 +11,7 @@ from martwright.operators.periodic import periodic_snapshot, with_prior_year, ye
 from martwright.operators.star import cube_distinct_count, cube_sums, drill_across, roll_up_levels
 from martwright.plans.dimensions.shared import in_listed_stores, of_listed_products
 from martwright.plans.sales.lines import MEASURES, sale_month_key
+from martwright.runtime import materialize
 from martwright.sources.feeds import PRODUCT_MASTER, STORE_MASTER, TILL_LINES
 from martwright.warehouse import TableSpec, Warehouse
 
@@ -80,11 +81,11 @@ def sales_cube(spark: SparkSession, source_dir: str, warehouse_dir: str | None =
     tells a subtotal from a null attribute. Receipts span cells, so they are counted in each anew.
     """
     lines = in_listed_stores(TILL_LINES.read(spark, source_dir), source_dir, "region")
-    lines = of_listed_products(lines, source_dir, "category").select("*", sale_month_key())
+    lines = lines.select(TILL_LINES.copy_key, "receipt_no", "product_code", sale_month_key(), "region", *MEASURES)
+    lines = of_listed_products(lines, source_dir, "category", copy_key=TILL_LINES.copy_key)
+    lines = materialize(lines.select("receipt_no", *CUBE_DIMENSIONS, *MEASURES))
     sums = cube_sums(
-        TILL_LINES.once(lines, *CUBE_DIMENSIONS, *MEASURES),
-        CUBE_DIMENSIONS,
-        {"line_count": F.lit(1), "units": "quantity_sold", "revenue": line_amount()},
+        lines, CUBE_DIMENSIONS, {"line_count": F.lit(1), "units": "quantity_sold", "revenue": line_amount()}
     )
     receipts = cube_distinct_count(lines, CUBE_DIMENSIONS, "receipt_no", "receipt_count")
     cells = drill_across(AGG_SALES_CUBE.key, sums, receipts)

@@ -17,6 +17,7 @@ READINGS = TableSpec("readings", "one reading", "id bigint NOT NULL, level bigin
 # The column that leads the key by which each job deals out the till lines.
 DEALT_BY = {
     "consolidated_sales_run": "customer_key",
+    "sales_cube": "product_code",
 }
 
 
