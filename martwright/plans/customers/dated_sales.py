@@ -17,7 +17,7 @@ from martwright.operators.quality import lost_or_doubled_ids, require_none
 from martwright.operators.temporal import join_as_of
 from martwright.plans.customers.changes import read_timeline
 from martwright.plans.customers.history import TRACKED, CustomerHistory
-from martwright.plans.sales.lines import line_fact_spec, line_facts, line_totals
+from martwright.plans.sales.lines import line_fact_spec, line_facts, line_totals, with_customer_state
 from martwright.runtime import materialize, run_together
 from martwright.sources.feeds import CUSTOMER_FEED, TILL_LINES
 from martwright.warehouse import TableSpec, Warehouse
@@ -119,7 +119,7 @@ def late_customer_rekey(
 def lines_keyed_as_of(lines: DataFrame, states: DataFrame, key: str, until: str | None = None) -> DataFrame:
     """Raw lines as line facts with ``customer_key`` and the ``key`` of the customer's state on the day of sale."""
     dated = states.select("customer_key", "valid_from", key, *([until] if until else []))
-    keyed = join_as_of(lines.withColumn("sale_day", day_of("sold_at")), dated, "customer_key", "sale_day", until=until)
+    keyed = with_customer_state(lines, dated, until)
     return line_facts(keyed.fillna({key: UNKNOWN_KEY}), "customer_key", key)
 
 

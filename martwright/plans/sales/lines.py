@@ -48,8 +48,9 @@ def line_fact_spec(name: str, keys: str) -> TableSpec:
 
 
 def line_facts(lines: DataFrame, *keys: str) -> DataFrame:
-    """Raw lines that have been given ``keys`` as the rows of a :func:`line_fact_spec`, copies counted once."""
-    return TILL_LINES.once(lines, sale_date_key(), sale_month_key(), *keys, *MEASURES)
+    """Lines from :func:`with_customer_state` that have ``keys``, as the rows of a :func:`line_fact_spec`."""
+    calendar_keys = [date_key("sale_day").alias("date_key"), month_key("sale_day").alias("month_key")]
+    return lines.select(TILL_LINES.copy_key, *calendar_keys, *keys, *MEASURES)
 
 
 def with_customer_state(lines: DataFrame, states: DataFrame, until: str | None = None) -> DataFrame:

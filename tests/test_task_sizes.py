@@ -18,6 +18,7 @@ READINGS = TableSpec("readings", "one reading", "id bigint NOT NULL, level bigin
 DEALT_BY = {
     "consolidated_sales_run": "customer_key",
     "sales_cube": "product_code",
+    "customer_scd4_mini_dimension": "customer_key",
 }
 
 
