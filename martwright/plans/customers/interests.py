@@ -6,13 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.catalog import job
-from martwright.functions.dates import day_of
 from martwright.functions.money import line_amount, money_or_zero
 from martwright.operators.bridges import bridged_revenue, equal_bridge, member_set, unbalanced_groups, weight
 from martwright.operators.keys import resolve_key
-from martwright.operators.temporal import join_as_of
 from martwright.plans.customers.changes import DELETE, read_timeline
-from martwright.plans.sales.lines import MEASURES
+from martwright.plans.sales.lines import with_customer_state
 from martwright.runtime import run_together
 from martwright.sources.feeds import CUSTOMER_FEED, TILL_LINES
 from martwright.warehouse import TableSpec, Warehouse
@@ -80,8 +78,6 @@ def dated_bridge_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     held = F.when(~F.col("is_deleted"), member_set("interests")).alias("interest_set")
     states = read_timeline(spark, source_dir, "interests").select("customer_key", "valid_from", held)
-    lines = TILL_LINES.read(spark, source_dir).withColumn("sale_day", day_of("sold_at"))
-    dated = join_as_of(lines, states, "customer_key", "sale_day")
-    sales = TILL_LINES.once(dated, F.year("sale_day").alias("sale_year"), "interest_set", *MEASURES)
+    sales = with_customer_state(TILL_LINES.read(spark, source_dir), states).withColumn("sale_year", F.year("sale_day"))
     bridged = equal_bridge(sales.withColumn("amount", money_or_zero(line_amount())), "interest_set", "interest")
     return bridged_revenue(bridged, ["sale_year", "interest"], "amount", count_as="line_count")

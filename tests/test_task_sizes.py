@@ -19,6 +19,7 @@ DEALT_BY = {
     "consolidated_sales_run": "customer_key",
     "sales_cube": "product_code",
     "customer_scd4_mini_dimension": "customer_key",
+    "dated_bridge_revenue": "customer_key",
 }
 
 
