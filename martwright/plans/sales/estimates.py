@@ -49,11 +49,9 @@ def approx_distinct_customers(spark: SparkSession, source_dir: str, warehouse_di
 @job
 def approx_receipt_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimate the median, 90th and 99th percentile of receipt value in every store, without sorting its receipts."""
-    receipts = (
-        TILL_LINES.read_once(spark, source_dir, "store_code", "receipt_no", *MEASURES)
-        .groupBy("store_code", "receipt_no")
-        .agg(revenue().alias("value"))
-    )
+    receipt = ["store_code", "receipt_no"]
+    lines = TILL_LINES.read_once(spark, source_dir, *receipt, *MEASURES, grouped_by=receipt)
+    receipts = lines.groupBy(*receipt).agg(revenue().alias("value"))
     as_double = F.col("value").cast("double")
     estimates = {name: F.col("estimates")[index] for index, name in enumerate(PERCENTILES)}
     stores, found = materialize_measuring(

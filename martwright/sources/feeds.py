@@ -4,12 +4,14 @@ A source folder holds one Parquet file or folder per feed, named ``<feed>.parque
 """
 
 import hashlib
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright import files
 from martwright.functions.columns import ColumnOrName
+from martwright.sizing import dealt_by
 
 
 @dataclass(frozen=True)
@@ -28,19 +30,23 @@ class Feed:
         """Scan the raw rows, copies included. The schema is declared, so no file is opened to infer it."""
         return spark.read.schema(self.columns).parquet(self.path(source_dir))
 
-    def once(self, rows: DataFrame, *columns: ColumnOrName) -> DataFrame:
+    def once(self, rows: DataFrame, *columns: ColumnOrName, grouped_by: Sequence[str] = ()) -> DataFrame:
         """The copy key and the given columns of ``rows``, with each group of copies counted once.
 
-        Projecting first keeps the shuffle narrow, and since ``distinct`` combines on the map side,
-        a row that was sent a billion times reaches its reducer once per input split.
+        Projecting first keeps the shuffle narrow. A large feed is dealt over tasks of bounded size,
+        if possible by ``grouped_by``, so that grouping by those columns needs no second shuffle. If
+        one row was sent a billion times, ``distinct`` combines on the map side instead, and that row
+        reaches its reducer once per input split.
         """
         if self.copy_key is None:
             raise ValueError(f"{self.name} has no column that identifies copies")
-        return rows.select(self.copy_key, *columns).distinct()
+        return dealt_by(rows.select(self.copy_key, *columns), grouped_by, [self.copy_key]).distinct()
 
-    def read_once(self, spark: SparkSession, source_dir: str, *columns: ColumnOrName) -> DataFrame:
+    def read_once(
+        self, spark: SparkSession, source_dir: str, *columns: ColumnOrName, grouped_by: Sequence[str] = ()
+    ) -> DataFrame:
         """Scan the feed and apply :meth:`once`."""
-        return self.once(self.read(spark, source_dir), *columns)
+        return self.once(self.read(spark, source_dir), *columns, grouped_by=grouped_by)
 
 
 def source_version(spark: SparkSession, source_dir: str, *feeds: Feed) -> str:

@@ -9,8 +9,10 @@ from martwright import sizing
 from martwright.catalog import all_jobs
 from martwright.operators.joins import lookup
 from martwright.operators.layout import cluster
+from martwright.plans.sales.estimates import approx_receipt_percentiles
+from martwright.sources.feeds import TILL_LINES
 from martwright.warehouse import TableSpec
-from tests.support import FREE_KEYS, assert_matches_sql, frame, plan_of, rows_of
+from tests.support import FREE_KEYS, assert_matches_sql, frame, plan_of, rows_of, till_line, write_feeds
 
 TASK_ROWS = 100
 READINGS = TableSpec("readings", "one reading", "id bigint NOT NULL, level bigint", ("id",))
@@ -96,3 +98,22 @@ def test_large_partitions_are_clustered_from_small_sorts(spark, deals):
     assert len(parts) == 4
     for quarter, part in enumerate(parts):
         assert sum(row.across // 40 + 2 * (row.down // 40) == quarter for row in part) > 1200
+
+
+@pytest.mark.parametrize(("receipt", "leading"), [("id % 1000", "receipt_no"), ("0", "line_id")])
+def test_copies_are_dropped_in_small_tasks_even_if_one_group_is_huge(spark, tmp_path, deals, receipt, leading):
+    lines = as_files(spark.range(4000).selectExpr("id % 2000 AS line_id", f"{receipt} AS receipt_no"), tmp_path)
+
+    sizes = task_sizes(TILL_LINES.once(lines, "receipt_no", grouped_by=["receipt_no"]))
+
+    assert deals == [leading]
+    assert sum(sizes) == 2000 and max(sizes) <= TASK_ROWS
+
+
+def test_receipt_percentiles_deal_out_whole_receipts(spark, tmp_path, deals):
+    lines = [till_line(n, receipt_no=f"R{n // 2}", quantity_sold=n // 2 + 1) for n in range(200)]
+
+    result = approx_receipt_percentiles(spark, write_feeds(tmp_path, till_lines=lines * 2))
+
+    assert rows_of(result) == [("S01", 100, 200, 360, 396)]
+    assert deals == ["store_code"]
