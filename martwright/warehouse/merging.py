@@ -9,7 +9,7 @@ from martwright.operators.merge import WhenMatched, merge_changes
 from martwright.operators.quality import DataQualityError, repeated_keys
 from martwright.runtime import materialize
 from martwright.warehouse.history import Load
-from martwright.warehouse.tables import StoredTable
+from martwright.warehouse.tables import StoredTable, joinable
 
 
 class AmbiguousMergeError(DataQualityError):
@@ -18,7 +18,8 @@ class AmbiguousMergeError(DataQualityError):
 
 def contested_keys(table: StoredTable, incoming: DataFrame) -> DataFrame:
     """The stored keys that several rows of ``incoming`` match, with their ``row_count``."""
-    return repeated_keys(incoming, table.spec.key).join(table.read_near(incoming), list(table.spec.key), "semi")
+    stored = joinable(table.read_near(incoming), table.stored_rows())
+    return repeated_keys(incoming, table.spec.key).join(stored, list(table.spec.key), "semi")
 
 
 def merge_into(table: StoredTable, incoming: DataFrame, clauses: Sequence[WhenMatched], load_id: str) -> Load:
@@ -27,7 +28,8 @@ def merge_into(table: StoredTable, incoming: DataFrame, clauses: Sequence[WhenMa
         return published
     if example := contested_keys(table, incoming).first():
         raise AmbiguousMergeError(f"several rows match one row of {table.spec.name}, for example {example.asDict()}")
-    return table.upsert(merge_changes(table.read_near(incoming), incoming, table.spec.key, clauses), load_id)
+    batch = joinable(incoming, incoming.count(), table.stored_rows())
+    return table.upsert(merge_changes(table.read_near(incoming), batch, table.spec.key, clauses), load_id)
 
 
 def add_to_totals(

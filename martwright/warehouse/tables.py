@@ -39,6 +39,10 @@ from martwright.warehouse.history import (
 from martwright.warehouse.spec import TableSpec
 
 DELETED = "_deleted"
+# Keys compress so well that Spark, which goes by file size, would send millions of them through the driver.
+BROADCAST_KEYS = 100_000
+# More keys are worth broadcasting only if that spares the shuffle of so many times as many rows.
+_BROADCAST_GAIN = 20
 _LOAD = "_load"
 _HISTORY = "load_history"
 
@@ -46,6 +50,11 @@ _HISTORY = "load_history"
 Audit = Callable[[DataFrame], None]
 
 
+def joinable(keys: DataFrame, key_count: int, other_count: int = 0) -> DataFrame:
+    """``keys``, marked to be shuffled if they are too many to broadcast to ``other_count`` rows."""
+    return keys.hint("merge") if key_count > max(BROADCAST_KEYS, other_count / _BROADCAST_GAIN) else keys
+
+
 class NotStoredError(LookupError):
     """A table or version was asked for that the warehouse does not have."""
 
@@ -126,6 +135,10 @@ class StoredTable:
         """The highest surrogate key ever stored, or 0."""
         return max((load.highest_key for load in (*self._history.in_force(), self.latest_load()) if load), default=0)
 
+    def stored_rows(self) -> int:
+        """How many rows a read of the whole table scans, superseded ones included."""
+        return _row_count(self._history.in_force())
+
     def unused_folders(self) -> list[str]:
         """The folders that the present table does not need: those of superseded loads and of failed attempts.
 
@@ -327,7 +340,8 @@ class StoredTable:
             return self._visible(self._scan(bulk))
         # The bulk of the table is only filtered by the merged keys; it is never aggregated.
         merged = self._scan(merges)
-        untouched = self._join(self._scan(bulk), merged.select(*self.spec.key), "anti")
+        merged_keys = joinable(merged.select(*self.spec.key), _row_count(merges), _row_count(bulk))
+        untouched = self._join(self._scan(bulk), merged_keys, "anti")
         return self._visible(untouched.unionByName(self._settled(merged, merges)))
 
     def _matching(self, keys: DataFrame, loads: list[Load], among: Column | None = None) -> DataFrame:
@@ -369,3 +383,7 @@ class StoredTable:
 
     def _folder_path(self, folder: str) -> str:
         return self.warehouse.path(self.spec.name, f"{_LOAD}={folder}")
+
+
+def _row_count(loads: list[Load]) -> int:
+    return sum(load.row_count for load in loads)

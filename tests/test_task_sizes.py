@@ -11,7 +11,8 @@ from martwright.operators.joins import lookup
 from martwright.operators.layout import cluster
 from martwright.plans.sales.estimates import approx_receipt_percentiles
 from martwright.sources.feeds import TILL_LINES
-from martwright.warehouse import TableSpec
+from martwright.warehouse import TableSpec, tables
+from martwright.warehouse.merging import contested_keys
 from tests.support import FREE_KEYS, assert_matches_sql, frame, plan_of, rows_of, till_line, write_feeds
 
 TASK_ROWS = 100
@@ -117,3 +118,17 @@ def test_receipt_percentiles_deal_out_whole_receipts(spark, tmp_path, deals):
 
     assert rows_of(result) == [("S01", 100, 200, 360, 396)]
     assert deals == ["store_code"]
+
+
+def test_many_stored_keys_are_not_sent_through_the_driver(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(tables, "BROADCAST_KEYS", 100)
+    table, batch = warehouse.table(READINGS), spark.range(500).selectExpr("id", "1L AS level")
+    table.append(spark.range(1000).selectExpr("id", "0L AS level"))
+    table.upsert(batch.where("id < 50"))
+    assert "Broadcast" in plan_of(table.read())
+
+    table.upsert(batch)
+    contested = contested_keys(table, batch.union(batch.where("id = 7")))
+
+    assert "Broadcast" not in plan_of(table.read()) + plan_of(contested)
+    assert rows_of(contested) == [(7, 2)]
