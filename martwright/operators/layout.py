@@ -66,7 +66,7 @@ def skipping_profile(layouts: Mapping[str, DataFrame], value: ColumnOrName) -> D
     """
     value = as_column(value).alias("value")
     any_layout = next(iter(layouts.values()))
-    per_file = union_all(_file_extents(rows, value).withColumn("layout", F.lit(name)) for name, rows in layouts.items())
+    per_file = union_all(_file_extents(rows, value, name) for name, rows in layouts.items())
     ranks, extents = run_together(
         any_layout.sparkSession,
         lambda: running_totals(any_layout.select(value).dropna().distinct(), ["value"], {"rank": F.lit(1)}),
@@ -96,13 +96,15 @@ def _quantiles(sample: DataFrame, columns: Sequence[Column], ranks: int) -> Sequ
     return ordered.selectExpr(*cuts).first()
 
 
-def _file_extents(stored: DataFrame, value: Column) -> DataFrame:
+def _file_extents(stored: DataFrame, value: Column, layout: str) -> DataFrame:
     cells = stored.select(F.input_file_name().alias("file"), value)
     return cells.groupBy("file").agg(
         F.count("*").alias("rows"),
         F.count("value").alias("filled"),
         F.min("value").alias("lowest"),
         F.max("value").alias("highest"),
+        # For the least and greatest text alone, Spark sorts all rows. Beside ``mode`` it keeps one state per file.
+        F.mode(F.lit(layout)).alias("layout"),
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from martwright import sizing
 from martwright.catalog import all_jobs
 from martwright.operators.joins import lookup
-from martwright.operators.layout import cluster
+from martwright.operators.layout import _file_extents, cluster
 from martwright.plans.sales.estimates import approx_receipt_percentiles
 from martwright.sources.feeds import TILL_LINES
 from martwright.warehouse import TableSpec, tables
@@ -132,3 +132,12 @@ def test_many_stored_keys_are_not_sent_through_the_driver(spark, warehouse, monk
 
     assert "Broadcast" not in plan_of(table.read()) + plan_of(contested)
     assert rows_of(contested) == [(7, 2)]
+
+
+def test_the_text_range_of_a_file_is_found_without_sorting_its_rows(spark, tmp_path):
+    stored = as_files(frame(spark, "value string", [("b",), (None,), ("a",), ("c",)]).coalesce(1), tmp_path)
+
+    extents = _file_extents(stored, F.col("value"), "arrival")
+
+    assert "Sort" not in plan_of(extents)
+    assert rows_of(extents.drop("file")) == [(4, 3, "a", "c", "arrival")]
