@@ -140,7 +140,7 @@ def daily_sales(lines: DataFrame, products: DataFrame, stores: DataFrame) -> Dat
     A sum that does not fit its column is null there. ``unit_price`` is the day's average price.
     """
     sums = (
-        TILL_LINES.once(lines, sale_date_key(), *CODES, *MEASURES)
+        TILL_LINES.once(lines, sale_date_key(), *CODES, *MEASURES, grouped_by=["date_key", *CODES])
         .groupBy("date_key", *CODES)
         .agg(F.sum("quantity_sold").alias("units"), F.sum(line_amount()).alias("amount"))
     )

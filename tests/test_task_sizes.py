@@ -23,6 +23,7 @@ DEALT_BY = {
     "sales_cube": "product_code",
     "customer_scd4_mini_dimension": "customer_key",
     "dated_bridge_revenue": "customer_key",
+    "sales_load_reconciliation": "date_key",
 }
 
 
