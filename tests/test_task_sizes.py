@@ -24,6 +24,7 @@ DEALT_BY = {
     "customer_scd4_mini_dimension": "customer_key",
     "dated_bridge_revenue": "customer_key",
     "sales_load_reconciliation": "date_key",
+    "sales_transaction_load": "date_key",
 }
 
 
