@@ -25,6 +25,7 @@ DEALT_BY = {
     "dated_bridge_revenue": "customer_key",
     "sales_load_reconciliation": "date_key",
     "sales_transaction_load": "date_key",
+    "star_schema_build": "date_key",
 }
 
 
