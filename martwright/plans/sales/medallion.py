@@ -11,6 +11,7 @@ from martwright.operators.star import star_join
 from martwright.plans.dimensions.shared import load_dates, load_products, load_stores, with_keys
 from martwright.plans.sales.lines import line_fact_spec, sale_date_key, sale_month_key
 from martwright.runtime import run_together
+from martwright.sizing import dealt_by
 from martwright.sources.feeds import PRODUCT_MASTER, STORE_MASTER, TILL_LINES, source_version
 from martwright.warehouse import Load, TableSpec, Warehouse, quarantine_spec
 
@@ -51,7 +52,7 @@ def medallion_sales_layers(spark: SparkSession, source_dir: str, warehouse_dir:
 
 def _load_silver(warehouse: Warehouse, bronze_load: Load) -> Load:
     bronze = warehouse.table(BRONZE_LINES).read()
-    lines = bronze.distinct()
+    lines = dealt_by(bronze, [TILL_LINES.copy_key]).distinct()
     clean_codes = {name: clean_code(name) for name in ("product_code", "store_code")}
     cleaned = accepted(lines, SILVER_RULES).withColumns(clean_codes)
     silver_load, quarantine_load, line_ids = run_together(

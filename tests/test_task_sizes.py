@@ -26,6 +26,7 @@ DEALT_BY = {
     "sales_load_reconciliation": "date_key",
     "sales_transaction_load": "date_key",
     "star_schema_build": "date_key",
+    "medallion_sales_layers": "line_id",
 }
 
 
