@@ -27,6 +27,7 @@ DEALT_BY = {
     "sales_transaction_load": "date_key",
     "star_schema_build": "date_key",
     "medallion_sales_layers": "line_id",
+    "all_facts_refresh": "date_key",
 }
 
 
