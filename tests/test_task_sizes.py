@@ -28,6 +28,7 @@ DEALT_BY = {
     "star_schema_build": "date_key",
     "medallion_sales_layers": "line_id",
     "all_facts_refresh": "date_key",
+    "stored_fact_reports": "date_key",
 }
 
 
