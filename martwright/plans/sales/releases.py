@@ -83,7 +83,8 @@ class ReleasingSales:
         products = self.products.read(replace_keeping_keys(self.products, master, load_id))
         stores, lines = load_stores(self._warehouse, source_dir), TILL_LINES.read(spark, source_dir)
 
-        per_code = TILL_LINES.once(lines, sale_month_key(), *CODES, *MEASURES).groupBy("month_key", *CODES)
+        grain = ["month_key", *CODES]
+        per_code = TILL_LINES.once(lines, sale_month_key(), *CODES, *MEASURES, grouped_by=grain).groupBy(*grain)
         dimensions = {"store_code": stores, "product_code": products}
         sums = {"line_count": "line_count", "revenue": "revenue"}
         loaded = star_query(per_code.agg(*line_totals()), dimensions, ["month_key", "category"], sums)

@@ -29,6 +29,7 @@ DEALT_BY = {
     "medallion_sales_layers": "line_id",
     "all_facts_refresh": "date_key",
     "stored_fact_reports": "date_key",
+    "sales_quarantine_release": "month_key",
 }
 
 
