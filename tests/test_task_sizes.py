@@ -30,6 +30,7 @@ DEALT_BY = {
     "all_facts_refresh": "date_key",
     "stored_fact_reports": "date_key",
     "sales_quarantine_release": "month_key",
+    "customer_scd7_dual_views": "customer_key",
 }
 
 
