@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.catalog import job
-from martwright.functions.dates import date_from_key, day_of
+from martwright.functions.dates import date_from_key, date_key, day_of, month_key
 from martwright.functions.money import money_total
 from martwright.functions.text import or_unknown
 from martwright.operators import scd
@@ -17,7 +17,7 @@ from martwright.operators.quality import lost_or_doubled_ids, require_none
 from martwright.operators.temporal import join_as_of
 from martwright.plans.customers.changes import read_timeline
 from martwright.plans.customers.history import TRACKED, CustomerHistory
-from martwright.plans.sales.lines import line_fact_spec, line_facts, line_totals, with_customer_state
+from martwright.plans.sales.lines import MEASURES, line_fact_spec, line_totals, with_customer_state
 from martwright.runtime import materialize, run_together
 from martwright.sources.feeds import CUSTOMER_FEED, TILL_LINES
 from martwright.warehouse import TableSpec, Warehouse
@@ -119,8 +119,9 @@ def late_customer_rekey(
 def lines_keyed_as_of(lines: DataFrame, states: DataFrame, key: str, until: str | None = None) -> DataFrame:
     """Raw lines as line facts with ``customer_key`` and the ``key`` of the customer's state on the day of sale."""
     dated = states.select("customer_key", "valid_from", key, *([until] if until else []))
-    keyed = with_customer_state(lines, dated, until)
-    return line_facts(keyed.fillna({key: UNKNOWN_KEY}), "customer_key", key)
+    keyed = with_customer_state(lines, dated, until).fillna({key: UNKNOWN_KEY})
+    calendar_keys = [date_key("sale_day").alias("date_key"), month_key("sale_day").alias("month_key")]
+    return keyed.select(TILL_LINES.copy_key, *calendar_keys, "customer_key", key, *MEASURES)
 
 
 def _moved_lines(fact: DataFrame, old: DataFrame, new: DataFrame, cutoff: datetime.date) -> DataFrame:
