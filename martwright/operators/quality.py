@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.columns import any_of, total
+from martwright.sizing import dealt_by
 
 
 class DataQualityError(Exception):
@@ -60,7 +61,8 @@ def error_events(screened: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys that break a grain by having several rows, with their ``row_count``. Null equals null."""
-    return rows.groupBy(*key).agg(F.count("*").alias("row_count")).where(F.col("row_count") > 1)
+    keys = dealt_by(rows.select(*key), key)
+    return keys.groupBy(*key).agg(F.count("*").alias("row_count")).where(F.col("row_count") > 1)
 
 
 def key_coverage(child: DataFrame, parent: DataFrame, column: str) -> DataFrame:

@@ -9,6 +9,7 @@ from martwright import sizing
 from martwright.catalog import all_jobs
 from martwright.operators.joins import lookup
 from martwright.operators.layout import _file_extents, cluster
+from martwright.operators.quality import repeated_keys
 from martwright.plans.sales.estimates import approx_receipt_percentiles
 from martwright.sources.feeds import TILL_LINES
 from martwright.warehouse import TableSpec, tables
@@ -149,3 +150,11 @@ def test_the_text_range_of_a_file_is_found_without_sorting_its_rows(spark, tmp_p
 
     assert "Sort" not in plan_of(extents)
     assert rows_of(extents.drop("file")) == [(4, 3, "a", "c", "arrival")]
+
+
+@pytest.mark.parametrize(("repeats", "leading"), [(1, ["id"]), (5000, [])])
+def test_a_grain_is_checked_in_small_tasks_unless_one_key_floods_it(spark, tmp_path, deals, repeats, leading):
+    rows = as_files(spark.range(2000 + repeats).selectExpr("IF(id < 1999, id, NULL) AS id", "id AS level"), tmp_path)
+
+    assert rows_of(repeated_keys(rows, ["id"])) == [(None, repeats + 1)]
+    assert deals == leading
