@@ -17,6 +17,8 @@ ROWS_PER_TASK = 400_000
 # Smaller inputs are not worth the scan for a sample.
 LARGE_INPUT_BYTES = 16 << 20
 SAMPLED_PER_TASK = 200
+OPEN_FILES_PER_TASK = 16
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 def even_tasks(rows: DataFrame, key: Sequence[str]) -> int | None:
@@ -47,6 +49,20 @@ def dealt_by(rows: DataFrame, *keys: Sequence[str]) -> DataFrame:
     return rows
 
 
+def grouped_for_writing(rows: DataFrame, partition_by: str) -> DataFrame:
+    """``rows`` regrouped into evenly sized files, which a partitioned write fills as the rows arrive.
+
+    By default a task first sorts all its rows by folder, at many times their compressed size. After
+    regrouping it meets few folders, so it keeps a file open for each, and sorts only what is left at
+    :data:`OPEN_FILES_PER_TASK`. A session's own value of that setting is respected. Otherwise this
+    one lasts, because taking it back would break a write that another thread has just planned.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(OPEN_FILES_SETTING, None) is None:
+        settings.set(OPEN_FILES_SETTING, OPEN_FILES_PER_TASK)
+    return rows.hint("rebalance", partition_by)
+
+
 def _reads_large_input(rows: DataFrame) -> bool:
     size = 0
     for path in rows.inputFiles():

@@ -26,6 +26,7 @@ from martwright.operators.joins import fits_broadcast, join_on, lookup
 from martwright.operators.merge import latest_per_key, snapshot_diff
 from martwright.operators.quality import DataQualityError, repeated_keys, require_none
 from martwright.runtime import materialize, run_together, scratch_folder
+from martwright.sizing import grouped_for_writing
 from martwright.warehouse.history import (
     INSERT,
     MERGE,
@@ -307,7 +308,7 @@ class StoredTable:
 
         rows = rows.selectExpr(*typed, *flags)
         if spec.partition_by and spec.rebalance:
-            rows = rows.hint("rebalance", spec.partition_by)
+            rows = grouped_for_writing(rows, spec.partition_by)
         if spec.sort_by_key:
             rows = rows.sortWithinPartitions(*spec.key)
         observation = Observation()

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from martwright import sizing
@@ -17,6 +18,7 @@ from martwright.warehouse.merging import contested_keys
 from tests.support import FREE_KEYS, assert_matches_sql, frame, plan_of, rows_of, till_line, write_feeds
 
 TASK_ROWS = 100
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 READINGS = TableSpec("readings", "one reading", "id bigint NOT NULL, level bigint", ("id",))
 # The column that leads the key by which each job deals out the till lines.
 DEALT_BY = {
@@ -52,6 +54,23 @@ def deals(spark, monkeypatch):
     return leading
 
 
+@pytest.fixture
+def write_sorts(spark, monkeypatch):
+    """Start from Spark's defaults, and list for each partitioned write whether Spark plans such a write with a sort."""
+    spark.conf.unset(OPEN_FILES)
+    spark.sql("CREATE TABLE IF NOT EXISTS by_month (id bigint, month bigint) USING parquet PARTITIONED BY (month)")
+    sorts, parquet = [], DataFrameWriter.parquet
+
+    def recording(writer, path, **options):
+        if options.get("partitionBy"):
+            sorts.append("Sort" in spark.sql("EXPLAIN INSERT INTO by_month SELECT id, id % 3 FROM range(9)").first()[0])
+        parquet(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    yield sorts
+    spark.conf.unset(OPEN_FILES)
+
+
 def as_files(rows, folder):
     rows.write.parquet(str(folder / "rows"))
     return rows.sparkSession.read.parquet(str(folder / "rows"))
@@ -158,3 +177,23 @@ def test_a_grain_is_checked_in_small_tasks_unless_one_key_floods_it(spark, tmp_p
 
     assert rows_of(repeated_keys(rows, ["id"])) == [(None, repeats + 1)]
     assert deals == leading
+
+
+def test_the_sales_fact_is_written_without_a_sort(spark, awkward_source, write_sorts):
+    all_jobs()["sales_transaction_load"](spark, awkward_source)
+
+    assert write_sorts == [False]
+
+
+@pytest.mark.parametrize("own_setting", [False, True])
+def test_more_partitions_than_open_files_get_one_file_each(spark, warehouse, write_sorts, own_setting):
+    if own_setting:
+        spark.conf.set(OPEN_FILES, 0)
+    table = warehouse.table(TableSpec("levels", READINGS.grain, READINGS.columns, partition_by="level"))
+    rows = spark.range(400).selectExpr("id", "nullif(id % 40, 0) AS level")
+
+    table.append(rows)
+
+    assert write_sorts == [own_setting]
+    assert rows_of(table.read()) == rows_of(rows)
+    assert len(table.read().inputFiles()) == 40
