@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from martwright.functions.columns import ColumnOrName, named
 from martwright.operators.joins import fits_broadcast, lookup
 from martwright.runtime import materialize
-from martwright.sizing import even_tasks
+from martwright.sizing import dealt_by, even_tasks
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -36,10 +36,13 @@ def star_query(
     by: Sequence[str],
     sums: Mapping[str, ColumnOrName],
     how: str = "inner",
+    stored: bool = False,
 ) -> DataFrame:
     """Sum additive measures of a fact by attributes of its dimensions.
 
     Dimensions that can be broadcast are joined to the fact. The others meet only its partial sums.
+    These can be nearly as many as its rows, so a ``stored`` fact, which is cheap to sample, is summed
+    in tasks of bounded size.
     """
     needed = {key: rows.drop(*{*rows.columns} - {key, *by}) for key, rows in dimensions.items()}
     small = {key: rows for key, rows in needed.items() if fits_broadcast(rows)}
@@ -48,6 +51,8 @@ def star_query(
     if not large:
         return described.groupBy(*by).agg(*totals)
     known = [name for name in by if name in described.columns and name not in large]
+    if stored:
+        described = dealt_by(described, [*large, *known])
     partial_sums = materialize(described.groupBy(*known, *large).agg(*totals))
     totals = [F.sum(name).cast(partial_sums.schema[name].dataType).alias(name) for name in sums]
     return star_join(partial_sums, large, by, how).groupBy(*by).agg(*totals)

@@ -85,6 +85,7 @@ def star_report(fact: DataFrame, dates: DataFrame, products: DataFrame, stores:
         {"date_key": dates, "store_key": stores, "product_key": products},
         by=["month_name", "category", "region"],
         sums={"total_units": "quantity_sold", "total_revenue": "sales_amount"},
+        stored=True,
     )
     return report.withColumn("total_revenue", F.col("total_revenue").cast(TOTAL)).orderBy(F.desc("total_revenue"))
 

@@ -11,6 +11,7 @@ from martwright.catalog import all_jobs
 from martwright.operators.joins import lookup
 from martwright.operators.layout import _file_extents, cluster
 from martwright.operators.quality import repeated_keys
+from martwright.plans.sales.daily_facts import star_schema_build
 from martwright.plans.sales.estimates import approx_receipt_percentiles
 from martwright.sources.feeds import TILL_LINES
 from martwright.warehouse import TableSpec, tables
@@ -197,3 +198,11 @@ def test_more_partitions_than_open_files_get_one_file_each(spark, warehouse, wri
     assert write_sorts == [own_setting]
     assert rows_of(table.read()) == rows_of(rows)
     assert len(table.read().inputFiles()) == 40
+
+
+def test_the_star_report_sums_a_large_fact_in_small_tasks(spark, awkward_source, configure, deals):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    assert_matches_sql(star_schema_build(spark, awkward_source), star_schema_build, awkward_source)
+    # The daily sums, the check of the grain, and the report.
+    assert deals == ["date_key"] * 3
