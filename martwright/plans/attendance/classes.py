@@ -14,6 +14,7 @@ from martwright.operators.merge import merge_changes, overwrite, source, target
 from martwright.operators.quality import Rule, accepted, rejected
 from martwright.operators.temporal import merge_periods
 from martwright.runtime import materialize, run_together
+from martwright.sizing import dealt_by
 from martwright.sources.feeds import ATTENDANCE_SCANS, CLASS_ENROLMENTS, source_version
 from martwright.warehouse import StoredTable, TableSpec, Warehouse, quarantine_spec
 
@@ -51,7 +52,7 @@ def load_attendance(warehouse: Warehouse, scans: DataFrame, load_id: str) -> Sto
     """
     dated = scans.withColumn("day", parse_date_key("date_key"))
     visits = (
-        accepted(dated, SCAN_RULES)
+        dealt_by(accepted(dated, SCAN_RULES), FACT_STUDENT_ATTENDANCE.key)
         .groupBy(*FACT_STUDENT_ATTENDANCE.key)
         .agg(F.min("teacher_key").alias("teacher_key"))
         .withColumn("month_key", month_of_date_key("date_key"))

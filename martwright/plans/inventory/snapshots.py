@@ -163,9 +163,10 @@ def week_days(week: int) -> tuple[datetime.date, datetime.date]:
 
 def weekly_sums(moves: DataFrame, week: Column, products: DataFrame, stores: DataFrame) -> DataFrame:
     """What the moves add to each measure per ``week`` and pair of keys. Keys are resolved on the sums."""
-    once = STOCK_MOVES.once(moves, *CODES, *MOVE_COLUMNS, "sale_value")
+    grain = [*CODES, "week"]
+    once = STOCK_MOVES.once(moves, *CODES, week.alias("week"), *MOVE_COLUMNS, "sale_value", grouped_by=grain)
     sums = [F.sum(change).alias(name) for name, change in (balance_changes() | weekly_flows()).items()]
-    return keyed_sums(once.groupBy(*CODES, week.alias("week")).agg(*sums), products, stores)
+    return keyed_sums(once.groupBy(*grain).agg(*sums), products, stores)
 
 
 def snapshot_rows(positions: DataFrame, week_start: Column) -> DataFrame:

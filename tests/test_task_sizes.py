@@ -16,6 +16,7 @@ from martwright.plans.sales.estimates import approx_receipt_percentiles
 from martwright.sources.feeds import TILL_LINES
 from martwright.warehouse import TableSpec, tables
 from martwright.warehouse.merging import contested_keys
+from tests.awkward import awkward_feeds
 from tests.support import FREE_KEYS, assert_matches_sql, frame, plan_of, rows_of, till_line, write_feeds
 
 TASK_ROWS = 100
@@ -206,3 +207,12 @@ def test_the_star_report_sums_a_large_fact_in_small_tasks(spark, awkward_source,
     assert_matches_sql(star_schema_build(spark, awkward_source), star_schema_build, awkward_source)
     # The daily sums, the check of the grain, and the report.
     assert deals == ["date_key"] * 3
+
+
+def test_the_refresh_deals_out_stock_moves_by_their_sums_and_scans_by_their_visits(spark, tmp_path, deals):
+    feeds = {**awkward_feeds(seed=1), "till_lines": [], "order_events": [], "promo_calendar": []}
+    job, source = all_jobs()["all_facts_refresh"], write_feeds(tmp_path, **feeds)
+
+    assert_matches_sql(job(spark, source), job, source)
+    # The visits, the check of their grain, the search for unusable sale values, and the weekly sums.
+    assert sorted(deals) == ["date_key", "date_key", "move_id", "product_code"]
