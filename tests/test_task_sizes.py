@@ -216,3 +216,10 @@ def test_the_refresh_deals_out_stock_moves_by_their_sums_and_scans_by_their_visi
     assert_matches_sql(job(spark, source), job, source)
     # The visits, the check of their grain, the search for unusable sale values, and the weekly sums.
     assert sorted(deals) == ["date_key", "date_key", "move_id", "product_code"]
+
+
+def test_the_facts_behind_the_reports_are_written_without_a_sort(spark, awkward_source, write_sorts):
+    job = all_jobs()["stored_fact_reports"]
+
+    assert_matches_sql(job(spark, awkward_source), job, awkward_source)
+    assert write_sorts == [False] * 4
