@@ -223,3 +223,10 @@ def test_the_facts_behind_the_reports_are_written_without_a_sort(spark, awkward_
 
     assert_matches_sql(job(spark, awkward_source), job, awkward_source)
     assert write_sorts == [False] * 4
+
+
+def test_the_fact_with_both_customer_keys_is_written_without_a_sort(spark, awkward_source, write_sorts):
+    job = all_jobs()["customer_scd7_dual_views"]
+
+    assert_matches_sql(job(spark, awkward_source), job, awkward_source)
+    assert write_sorts == [False]
