@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
 from martwright.runtime import materialize_measuring, shuffle_width
-from martwright.sizing import dealt_by, even_tasks
+from martwright.sizing import dealt_by, even_tasks, wider_shuffle
 
 HOT_KEY_SAMPLE = 0.01
 _HOT_HASH, _SPREAD, _SALT = "_hot_hash", "_spread", "_salt"
@@ -40,7 +40,8 @@ def lookup(
 
     A dimension that passes the size check is broadcast, and the facts do not move. Otherwise both
     sides are shuffled, with each hot key (null included) spread over as many tasks as its share of
-    the facts calls for. Only the dimension rows of those keys are copied.
+    the facts calls for. Only the dimension rows of those keys are copied. Facts that would overfill
+    the session's shuffle partitions are given more tasks, unless the join is ``null_safe``.
 
     With ``copy_key``, a column in which only copies agree, equal fact rows count once. Where the
     facts are shuffled for the join, that same shuffle brings the copies together.
@@ -53,18 +54,24 @@ def lookup(
     # A cast that may give null is refused for a struct or array whose parts are declared not null.
     key_types = facts.schema.toNullable()
     key_hash = F.xxhash64(*[F.col(name).try_cast(key_types[name].dataType) for name in on])
-    tasks = even_tasks(facts, [copy_key]) if copy_key else None
-    hot_keys = F.broadcast(_hot_keys(facts, key_hash, max(tasks or 0, shuffle_width(facts.sparkSession))))
+    counts, sampled = _sampled_keys(facts, key_hash)
+    if copy_key:
+        tasks = even_tasks(facts, [copy_key])
+    else:
+        # Spark rewrites the keys of a null-safe join, and would shuffle the facts a second time for them.
+        tasks = None if null_safe else wider_shuffle(facts.sparkSession, sampled / HOT_KEY_SAMPLE)
+    hot_keys = F.broadcast(_hot_keys(counts, sampled, max(tasks or 0, shuffle_width(facts.sparkSession))))
     spread = F.coalesce(_SPREAD, F.lit(1))
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
         return rows.join(hot_keys, key_hash == F.col(_HOT_HASH), "left").select(*rows.columns, salt.alias(_SALT))
 
-    if tasks:
+    if copy_key and tasks:
         scattered = salted(facts, F.pmod(F.hash(copy_key).cast("long"), spread))
         scattered = scattered.repartition(tasks, *on, _SALT).distinct()
     else:
         scattered = salted(facts.distinct() if copy_key else facts, F.pmod(_scatter(facts, on), spread))
+        scattered = scattered.repartition(tasks, *on, _SALT) if tasks else scattered
     copied = salted(dimension, F.explode(F.sequence(F.lit(0), spread - 1)))
     return join_on(scattered, copied, [*on, _SALT], how, null_safe).drop(_SALT)
 
@@ -80,13 +87,20 @@ def _scatter(facts: DataFrame, on: Sequence[str]) -> Column:
     return row_hash.cast("long") + F.spark_partition_id()
 
 
-def _hot_keys(facts: DataFrame, key_hash: Column, tasks: int) -> DataFrame:
-    """The keys that would fill more than half a task, with the number of tasks to spread each over.
+def _sampled_keys(facts: DataFrame, key_hash: Column) -> tuple[DataFrame, int]:
+    """How often each key occurs in a sample of the facts, and the size of that sample.
 
-    There cannot be more of them than twice the number of tasks, so they are safe to broadcast. The
-    sample steers only the layout, never the result, and is stored so that both sides see the same.
+    It steers only the layout, never the result, and is stored so that both sides see the same.
     """
     sample = facts.select(key_hash.alias(_HOT_HASH)).sample(HOT_KEY_SAMPLE, seed=0)
     counts, sampled = materialize_measuring(sample.groupBy(_HOT_HASH).count(), size=F.sum("count"))
-    spread = F.ceil(F.col("count") * 2 * tasks / (sampled["size"] or 1))
+    return counts, sampled["size"] or 0
+
+
+def _hot_keys(counts: DataFrame, sampled: int, tasks: int) -> DataFrame:
+    """The keys that would fill more than half a task, with the number of tasks to spread each over.
+
+    There cannot be more of them than twice the number of tasks, so they are safe to broadcast.
+    """
+    spread = F.ceil(F.col("count") * 2 * tasks / (sampled or 1))
     return counts.select(_HOT_HASH, spread.alias(_SPREAD)).where(F.col(_SPREAD) > 1)

@@ -11,6 +11,7 @@ from martwright.operators.keys import UNKNOWN_KEY, missing_members, resolve_key
 from martwright.operators.quality import Rule
 from martwright.operators.star import star_join, union_all
 from martwright.runtime import materialize, run_together
+from martwright.sizing import widened_by
 from martwright.sources.feeds import PRODUCT_MASTER, STORE_MASTER, TILL_LINES, Feed, source_version
 from martwright.sources.literals import literal_rows
 from martwright.warehouse import TableSpec, Warehouse
@@ -133,12 +134,16 @@ def with_keys(rows: DataFrame, products: DataFrame, stores: DataFrame, on_missin
     return resolve_key(with_product_key(rows, products, on_missing), stores, ["store_code"], "store_key", on_missing)
 
 
-def keyed_sums(sums: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
+def keyed_sums(sums: DataFrame, products: DataFrame, stores: DataFrame, summed: DataFrame | None = None) -> DataFrame:
     """Swap the codes of sums per product, store and period for keys, leaving out those with unknown codes.
 
     Even the busiest product has only one row per store and period, so its join needs no salt.
+    If it needs a shuffle, the rows that were ``summed`` say how many tasks to give it.
     """
-    keyed = sums.join(products.select("product_code", "product_key"), "product_code")
+    product_keys = products.select("product_code", "product_key")
+    if summed is not None and not fits_broadcast(product_keys):
+        sums = widened_by(sums, ["product_code"], summed)
+    keyed = sums.join(product_keys, "product_code")
     return lookup(keyed, stores.select("store_code", "store_key"), ["store_code"], "inner").drop(*CODES)
 
 

@@ -22,6 +22,7 @@ from martwright.plans.dimensions.shared import (
 )
 from martwright.plans.inventory.ledger import MOVE_COLUMNS, balance_changes, last_period, quantity_of, weekly_flows
 from martwright.runtime import run_together
+from martwright.sizing import widened_by
 from martwright.sources.feeds import PRODUCT_MASTER, STOCK_MOVES, STORE_MASTER, source_version
 from martwright.warehouse import StoredTable, TableSpec, Warehouse, quarantine_spec
 
@@ -103,7 +104,7 @@ def load_inventory_snapshot(
     """Rebuild the snapshot and its side tables of rejected moves and unusable values, and return it."""
     keyed = screened_for_codes(moves, products, stores)
     weeks = periodic_snapshot(
-        weekly_sums(moves, WEEK.number("move_date"), products, stores),
+        widened_by(weekly_sums(moves, WEEK.number("move_date"), products, stores), PAIR_KEYS, moves),
         subject=PAIR_KEYS,
         period=F.col("week"),
         last_period=last_period(moves, WEEK),
@@ -166,7 +167,7 @@ def weekly_sums(moves: DataFrame, week: Column, products: DataFrame, stores: Dat
     grain = [*CODES, "week"]
     once = STOCK_MOVES.once(moves, *CODES, week.alias("week"), *MOVE_COLUMNS, "sale_value", grouped_by=grain)
     sums = [F.sum(change).alias(name) for name, change in (balance_changes() | weekly_flows()).items()]
-    return keyed_sums(once.groupBy(*grain).agg(*sums), products, stores)
+    return keyed_sums(once.groupBy(*grain).agg(*sums), products, stores, summed=moves)
 
 
 def snapshot_rows(positions: DataFrame, week_start: Column) -> DataFrame:

@@ -154,7 +154,7 @@ def _rolled_weeks(
     once = STOCK_MOVES.once(moves.where(booked_by(through)), *CODES, *MOVE_COLUMNS, week.alias("week"))
     sums = [F.sum(change).alias(name) for name, change in (balance_changes() | flows).items()]
     weeks = periodic_snapshot(
-        union_all([keyed_sums(once.groupBy(*CODES, "week").agg(*sums), *members), opening]),
+        union_all([keyed_sums(once.groupBy(*CODES, "week").agg(*sums), *members, summed=moves), opening]),
         subject=PAIR_KEYS,
         period=F.col("week"),
         last_period=F.lit(through),

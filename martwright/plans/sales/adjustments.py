@@ -55,7 +55,7 @@ def late_sales_adjustments(spark: SparkSession, source_dir: str, warehouse_dir:
         needed = lines.select("line_id", "sold_at", "uploaded_at", *CODES, *MEASURES)
         for batch in calendar_batches(needed, "uploaded_at", "line_id", QUARTER):
             posted = fact.read().where(F.col("posted_quarter") == batch.period)
-            due = keyed_sums(_sums(batch.rows, "date_key", "posted_on", *CODES), *members)
+            due = keyed_sums(_sums(batch.rows, "date_key", "posted_on", *CODES), *members, summed=batch.rows)
             missing = due if posted.isEmpty() else _difference(due, posted, *_ENTRY)
             fact.append(missing.withColumn("posted_quarter", F.lit(batch.period)), f"{batch.load_id}:{masters}")
 

@@ -147,7 +147,7 @@ def daily_sales(lines: DataFrame, products: DataFrame, stores: DataFrame) -> Dat
     )
     quantity, amount = F.col("units").try_cast("int"), F.col("amount").try_cast(PRICE)
     fits = quantity.eqNullSafe(F.col("units")) & amount.eqNullSafe(F.col("amount"))
-    return keyed_sums(sums, products, stores).select(
+    return keyed_sums(sums, products, stores, summed=lines).select(
         *FACT_SALES.key,
         quantity.alias("quantity_sold"),
         F.try_divide(amount, quantity).cast(PRICE).alias("unit_price"),

@@ -8,15 +8,18 @@ import math
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright import files
+from martwright.runtime import shuffle_width
 
 ROWS_PER_TASK = 400_000
 # Smaller inputs are not worth the scan for a sample.
 LARGE_INPUT_BYTES = 16 << 20
 SAMPLED_PER_TASK = 200
+# A join holds each row once where an aggregate holds it twice, so its tasks may be this much fuller.
+JOIN_OVERFILL = 2
 OPEN_FILES_PER_TASK = 16
 OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
@@ -49,6 +52,21 @@ def dealt_by(rows: DataFrame, *keys: Sequence[str]) -> DataFrame:
     return rows
 
 
+def wider_shuffle(spark: SparkSession, row_count: float) -> int | None:
+    """The number of tasks that ``row_count`` rows call for, or None if the session's shuffles have enough."""
+    tasks = math.ceil(row_count / ROWS_PER_TASK)
+    return tasks if tasks > JOIN_OVERFILL * shuffle_width(spark) else None
+
+
+def widened_by(sums: DataFrame, key: Sequence[str], summed: DataFrame) -> DataFrame:
+    """``sums`` partitioned by ``key``, which must have no hot value, if they may need a :func:`wider_shuffle`.
+
+    Counting them would compute them twice, so the rows that were ``summed`` are counted in their place.
+    """
+    tasks = wider_shuffle(sums.sparkSession, summed.count()) if _reads_large_input(summed) else None
+    return sums.repartition(tasks, *key) if tasks else sums
+
+
 def grouped_for_writing(rows: DataFrame, partition_by: str) -> DataFrame:
     """``rows`` regrouped into evenly sized files, which a partitioned write fills as the rows arrive.
 

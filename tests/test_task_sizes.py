@@ -11,7 +11,7 @@ from martwright.catalog import all_jobs
 from martwright.operators.joins import lookup
 from martwright.operators.layout import _file_extents, cluster
 from martwright.operators.quality import repeated_keys
-from martwright.plans.sales.daily_facts import star_schema_build
+from martwright.plans.sales.daily_facts import daily_sales, star_schema_build
 from martwright.plans.sales.estimates import approx_receipt_percentiles
 from martwright.sources.feeds import TILL_LINES
 from martwright.warehouse import TableSpec, tables
@@ -230,3 +230,38 @@ def test_the_fact_with_both_customer_keys_is_written_without_a_sort(spark, awkwa
 
     assert_matches_sql(job(spark, awkward_source), job, awkward_source)
     assert write_sorts == [False]
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
+def test_a_shuffled_lookup_gets_more_tasks_than_a_narrow_session_gives(spark, configure, deals, how):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    facts = spark.range(6000).selectExpr("id % 5000 AS id", "IF(id % 10 = 0, NULL, id % 1000) AS key")
+    dimension = spark.range(800).selectExpr("id AS key", "-id AS value")
+    plain = facts.join(dimension, "key", how)
+
+    found = lookup(facts, dimension, ["key"], how)
+
+    assert rows_of(found.select(plain.columns)) == rows_of(plain)
+    assert max(task_sizes(found)) < 4 * TASK_ROWS
+
+
+def test_daily_sums_meet_a_large_product_dimension_in_small_tasks(spark, tmp_path, configure, deals):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    source = write_feeds(tmp_path, till_lines=[till_line(n, product_code=f"P{n}") for n in range(30 * TASK_ROWS)])
+    products = spark.range(2500).selectExpr("concat('P', id) AS product_code", "id AS product_key")
+    stores = frame(spark, "store_code string, store_key bigint", [("S01", 1)])
+
+    sales = daily_sales(TILL_LINES.read(spark, source), products, stores)
+
+    assert re.search(r"hashpartitioning\(product_code#\d+, 30\), REPARTITION", plan_of(sales))
+    assert rows_of(sales.select("product_key", "quantity_sold")) == sorted(((n, 1) for n in range(2500)), key=repr)
+
+
+def test_the_reports_load_their_facts_in_small_tasks_in_a_narrow_session(spark, awkward_source, configure, deals):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.shuffle.partitions", "1")
+    job = all_jobs()["stored_fact_reports"]
+
+    assert_matches_sql(job(spark, awkward_source), job, awkward_source)
+    # The running stock balances, and the lookups of the stores.
+    assert {"product_key", "store_code"} <= set(deals)
