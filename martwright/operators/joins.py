@@ -10,6 +10,8 @@ from martwright.runtime import materialize_measuring, shuffle_width
 from martwright.sizing import dealt_by, even_tasks, wider_shuffle
 
 HOT_KEY_SAMPLE = 0.01
+# The pieces of a hot key fall to tasks by hash. They must be small, because some tasks get several.
+HOT_PIECE_ROWS = 10_000
 _HOT_HASH, _SPREAD, _SALT = "_hot_hash", "_spread", "_salt"
 
 
@@ -98,9 +100,10 @@ def _sampled_keys(facts: DataFrame, key_hash: Column) -> tuple[DataFrame, int]:
 
 
 def _hot_keys(counts: DataFrame, sampled: int, tasks: int) -> DataFrame:
-    """The keys that would fill more than half a task, with the number of tasks to spread each over.
+    """The keys that would fill more than half a task, with the number of pieces to cut each into.
 
     There cannot be more of them than twice the number of tasks, so they are safe to broadcast.
     """
-    spread = F.ceil(F.col("count") * 2 * tasks / (sampled or 1))
-    return counts.select(_HOT_HASH, spread.alias(_SPREAD)).where(F.col(_SPREAD) > 1)
+    half_tasks = F.col("count") * 2 * tasks / (sampled or 1)
+    spread = F.ceil(F.greatest(half_tasks, F.col("count") / HOT_KEY_SAMPLE / HOT_PIECE_ROWS))
+    return counts.where(half_tasks > 1).select(_HOT_HASH, spread.alias(_SPREAD))

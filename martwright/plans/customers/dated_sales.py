@@ -21,6 +21,7 @@ from martwright.plans.sales.lines import MEASURES, line_fact_spec, line_totals,
 from martwright.runtime import materialize, run_together
 from martwright.sources.feeds import CUSTOMER_FEED, TILL_LINES
 from martwright.warehouse import TableSpec, Warehouse
+from martwright.warehouse.tables import joinable
 
 BOOKS_CLOSED = datetime.date(2026, 1, 1)
 
@@ -75,13 +76,13 @@ def customer_scd7_dual_views(spark: SparkSession, source_dir: str, warehouse_dir
     fact, lines = warehouse.table(FACT_DUAL_KEY_LINES), TILL_LINES.read(spark, source_dir)
     fact.replace(lines_keyed_as_of(lines, scd.open_ended(versions), "version_key", until="valid_to"))
 
-    keys = ["customer_key", "version_key"]
+    keys, version_count = ["customer_key", "version_key"], history.dimension.stored_rows()
     both = (
         fact.read()
         .groupBy(*keys)
         .agg(*line_totals())
-        .join(scd.as_was_view(versions, *keys, ["segment"]), keys, "left")
-        .join(scd.as_is_view(versions, "customer_key", ["segment"]), "customer_key", "left")
+        .join(joinable(scd.as_was_view(versions, *keys, ["segment"]), version_count), keys, "left")
+        .join(joinable(scd.as_is_view(versions, "customer_key", ["segment"]), version_count), "customer_key", "left")
     )
     return both.groupBy(*[or_unknown(name).alias(name) for name in ("segment_as_was", "segment_as_is")]).agg(
         F.sum("line_count").alias("line_count"), money_total("revenue").alias("revenue")

@@ -265,3 +265,24 @@ def test_the_reports_load_their_facts_in_small_tasks_in_a_narrow_session(spark,
     assert_matches_sql(job(spark, awkward_source), job, awkward_source)
     # The running stock balances, and the lookups of the stores.
     assert {"product_key", "store_code"} <= set(deals)
+
+
+def test_a_long_customer_history_is_not_broadcast_to_the_dual_views(spark, awkward_source, monkeypatch):
+    monkeypatch.setattr(tables, "BROADCAST_KEYS", 10)
+    job = all_jobs()["customer_scd7_dual_views"]
+
+    report = job(spark, awkward_source)
+
+    assert_matches_sql(report, job, awkward_source)
+    assert "Broadcast" not in plan_of(report)
+
+
+def test_the_pieces_of_a_hot_key_do_not_pile_up_in_one_task(spark, configure, as_if_large):
+    configure("spark.sql.shuffle.partitions", "16")
+    facts = spark.range(4_000_000, numPartitions=4).selectExpr("id", "IF(id % 4 = 0, id % 100000, NULL) AS key")
+    dimension = spark.range(100_000).selectExpr("id AS key", "-id AS value")
+
+    sizes = task_sizes(lookup(facts, dimension, ["key"], copy_key="id"))
+
+    assert sum(sizes) == 4_000_000
+    assert max(sizes) < 1.5 * sum(sizes) / 16
