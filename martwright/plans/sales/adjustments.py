@@ -1,5 +1,7 @@
 """Sales as a ledger: a late line adds an entry to its day, and no stored row ever changes."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,13 +21,17 @@ from martwright.plans.dimensions.shared import (
 )
 from martwright.plans.sales.daily_facts import FACT_SALES, quarantine_of
 from martwright.plans.sales.lines import MEASURES, sale_date_key
-from martwright.runtime import run_together
+from martwright.runtime import passing_stages, run_together
+from martwright.sizing import ROWS_PER_TASK
 from martwright.sources.batches import calendar_batches
 from martwright.sources.feeds import PRODUCT_MASTER, STORE_MASTER, TILL_LINES, source_version
 from martwright.warehouse import StoredTable, TableSpec, Warehouse, update_quarantine
+from martwright.warehouse.staging import stage_batches
 
 _ENTRY = (*FACT_SALES.key, "posted_on")
 _FIGURES = ("line_count", "quantity_sold", "sales_amount")
+# A task that nets and orders entries holds each in both steps of the sum, and in the sort.
+_TIMES_HELD = 3
 
 FACT_SALES_ENTRIES = TableSpec(
     name="fact_sales_entries",
@@ -53,11 +59,20 @@ def late_sales_adjustments(spark: SparkSession, source_dir: str, warehouse_dir:
 
     def post_quarters() -> None:
         needed = lines.select("line_id", "sold_at", "uploaded_at", *CODES, *MEASURES)
-        for batch in calendar_batches(needed, "uploaded_at", "line_id", QUARTER):
-            posted = fact.read().where(F.col("posted_quarter") == batch.period)
-            due = keyed_sums(_sums(batch.rows, "date_key", "posted_on", *CODES), *members, summed=batch.rows)
-            missing = due if posted.isEmpty() else _difference(due, posted, *_ENTRY)
-            fact.append(missing.withColumn("posted_quarter", F.lit(batch.period)), f"{batch.load_id}:{masters}")
+        batches = calendar_batches(needed, "uploaded_at", "line_id", QUARTER)
+        load_ids = {batch.period: f"{batch.load_id}:{masters}" for batch in batches}
+        unposted = [quarter for quarter, load_id in load_ids.items() if not fact.find_load(load_id)]
+        # A load writes only to its own quarter, so none needs to see the others of this run.
+        earlier = fact.read()
+        # Only the days count from here on, and they are much smaller to store than the moments.
+        columns = ["line_id", *[day_of(name).alias(name) for name in ("sold_at", "uploaded_at")], *CODES, *MEASURES]
+        with passing_stages(spark):
+            staged = stage_batches(needed, batches, QUARTER.number("uploaded_at"), unposted, columns)
+            for quarter, rows in staged.items():
+                posted = earlier.where(F.col("posted_quarter") == quarter)
+                due = keyed_sums(_sums(rows, "date_key", "posted_on", *CODES), *members, summed=rows)
+                missing = due if posted.isEmpty() else _difference(due, posted, *_ENTRY)
+                fact.append(missing.withColumn("posted_quarter", F.lit(quarter)), load_ids[quarter])
 
     def set_aside() -> None:
         load_id = f"{source_version(spark, source_dir, TILL_LINES)}:{masters}"
@@ -66,26 +81,33 @@ def late_sales_adjustments(spark: SparkSession, source_dir: str, warehouse_dir:
     run_together(spark, post_quarters, set_aside)
     stored = fact.read().select("posted_on", *_FIGURES).unionByName(_sums(quarantine_of(fact).read(), "posted_on"))
     require_none(_difference(_sums(lines, "posted_on"), stored, "posted_on"), "the sales entries do not balance")
-    return with_codes(entries(fact), *members).select(
-        "date_key", *CODES, "posted_on", "entry_type", *_FIGURES, "restated_amount"
-    )
+    return entries(fact, *members).select("date_key", *CODES, "posted_on", "entry_type", *_FIGURES, "restated_amount")
+
 
+def entries(fact: StoredTable, *members: DataFrame) -> DataFrame:
+    """The stored entries with their ``entry_type``, and the day's ``restated_amount`` after each.
 
-def entries(fact: StoredTable) -> DataFrame:
-    """The stored entries with their ``entry_type``, and the day's ``restated_amount`` after each."""
-    in_order = Window.partitionBy(*FACT_SALES.key).orderBy("posted_on")
+    Given the products and the stores as ``members``, they have codes in place of keys.
+    """
+    # A lookup samples its input, so it comes before the netting, which it would otherwise run twice.
+    stored = with_codes(fact.read(), *members) if members else fact.read()
+    day = ("date_key", *CODES) if members else FACT_SALES.key
+    # One shuffle serves the netting and the window. The days of upload bound the rows of one key.
+    tasks = max(math.ceil(fact.stored_rows() * _TIMES_HELD / ROWS_PER_TASK), fact.spark.sparkContext.defaultParallelism)
+    in_order = Window.partitionBy(*day).orderBy("posted_on")
     kind = F.when(F.row_number().over(in_order) == 1, "original").otherwise("adjustment")
     restated = F.sum("sales_amount").over(in_order).cast(TOTAL)
-    return _netted(fact, *_ENTRY).withColumns({"entry_type": kind, "restated_amount": restated})
+    netted = _netted(stored.repartition(tasks, *day), *day, "posted_on")
+    return netted.withColumns({"entry_type": kind, "restated_amount": restated})
 
 
 def netted_sales(fact: StoredTable) -> DataFrame:
     """One row per day, product and store, with all its adjustments added in."""
-    return _netted(fact, *FACT_SALES.key)
+    return _netted(fact.read(), *FACT_SALES.key)
 
 
-def _netted(fact: StoredTable, *by: str) -> DataFrame:
-    sums = drill_across(by, fact.read().select(*by, *_FIGURES))
+def _netted(stored: DataFrame, *by: str) -> DataFrame:
+    sums = drill_across(by, stored.select(*by, *_FIGURES))
     return sums.where("line_count > 0").withColumn("sales_amount", F.col("sales_amount").cast(TOTAL))
 
 

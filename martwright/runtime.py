@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
@@ -68,6 +68,14 @@ def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFram
     return stored, observation.get
 
 
+def materialize_parts(rows: DataFrame, by: str, numbers: Sequence[int]) -> dict[int, DataFrame]:
+    """Like :func:`materialize`, with a folder and a scan for each of ``numbers``. All must occur in column ``by``."""
+    folder = f"{_stage_folder(rows.sparkSession)}/{uuid.uuid4().hex}"
+    rows.where(rows[by].isin(*numbers)).write.parquet(folder, partitionBy=by)
+    reader = rows.sparkSession.read.schema(rows.drop(by).schema)
+    return {number: reader.parquet(f"{folder}/{by}={number}") for number in numbers}
+
+
 @contextmanager
 def passing_stages(spark: SparkSession) -> Iterator[None]:
     """Free what is materialized inside the block when it ends, so that an endless stream fills no disk."""
