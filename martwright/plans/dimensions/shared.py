@@ -1,5 +1,7 @@
 """The date, product and store dimensions that all marts share."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from martwright.operators.joins import fits_broadcast, lookup
 from martwright.operators.keys import UNKNOWN_KEY, missing_members, resolve_key
 from martwright.operators.quality import Rule
 from martwright.operators.star import star_join, union_all
-from martwright.runtime import materialize, run_together
+from martwright.runtime import materialize, materialize_measuring, run_together
 from martwright.sizing import widened_by
 from martwright.sources.feeds import PRODUCT_MASTER, STORE_MASTER, TILL_LINES, Feed, source_version
 from martwright.sources.literals import literal_rows
@@ -45,6 +47,19 @@ UNKNOWN_STORE = Rule("unknown_store", "store_key IS NULL")
 UNKNOWN_CODES = (UNKNOWN_PRODUCT, UNKNOWN_STORE)
 
 
+@dataclass(frozen=True)
+class Outline:
+    """What the steps of a load must know about a feed before they move its rows.
+
+    Attributes:
+        rows: A table with every ``product_code`` of the feed, and its first and last day, under the feed's names.
+        size: The number of rows in the feed, or the feed itself if they have not been counted.
+    """
+
+    rows: DataFrame
+    size: DataFrame | int
+
+
 @job
 def product_dimension_load(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load the product master into ``dim_product`` and return its products with their surrogate keys.
@@ -134,11 +149,25 @@ def with_keys(rows: DataFrame, products: DataFrame, stores: DataFrame, on_missin
     return resolve_key(with_product_key(rows, products, on_missing), stores, ["store_code"], "store_key", on_missing)
 
 
-def keyed_sums(sums: DataFrame, products: DataFrame, stores: DataFrame, summed: DataFrame | None = None) -> DataFrame:
+def outline_of(feed: DataFrame, day: str, products: DataFrame) -> Outline:
+    """One scan of a feed that serves its calendar, the search for its unknown codes, and the sizing of its shuffles.
+
+    Products that can be broadcast need no such search, and then the feed stands for itself.
+    """
+    if fits_broadcast(products.select("product_code", "product_key")):
+        return Outline(feed, feed)
+    figures = [F.min(day).alias("first"), F.max(day).alias("last"), F.count("*").alias("row_count")]
+    codes, found = materialize_measuring(feed.groupBy("product_code").agg(*figures), size=F.sum("row_count"))
+    return Outline(codes.unpivot("product_code", ["first", "last"], "end", day), found["size"] or 0)
+
+
+def keyed_sums(
+    sums: DataFrame, products: DataFrame, stores: DataFrame, summed: DataFrame | int | None = None
+) -> DataFrame:
     """Swap the codes of sums per product, store and period for keys, leaving out those with unknown codes.
 
     Even the busiest product has only one row per store and period, so its join needs no salt.
-    If it needs a shuffle, the rows that were ``summed`` say how many tasks to give it.
+    If it needs a shuffle, the rows that were ``summed``, or their number, say how many tasks to give it.
     """
     product_keys = products.select("product_code", "product_key")
     if summed is not None and not fits_broadcast(product_keys):
@@ -147,18 +176,27 @@ def keyed_sums(sums: DataFrame, products: DataFrame, stores: DataFrame, summed:
     return lookup(keyed, stores.select("store_code", "store_key"), ["store_code"], "inner").drop(*CODES)
 
 
-def screened_for_codes(rows: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
+def screened_for_codes(
+    rows: DataFrame, products: DataFrame, stores: DataFrame, outline: Outline | None = None
+) -> DataFrame:
     """``rows`` ready for the rules :data:`UNKNOWN_CODES`, without moving them to a large product dimension.
 
     Only their distinct codes meet it, and the unknown ones come back. The keys say no more than
-    whether a code is known.
+    whether a code is known. An ``outline`` of the rows spares the scan for their codes.
     """
     if fits_broadcast(products.select("product_code", "product_key")):
         return with_keys(rows, products, stores)
-    unknown = materialize(missing_members(rows, products, ["product_code"]).withColumn("_unknown", F.lit(True)))
+    return resolve_key(screened_for_product(rows, products, outline), stores, ["store_code"], "store_key", "null")
+
+
+def screened_for_product(rows: DataFrame, products: DataFrame, outline: Outline | None = None) -> DataFrame:
+    """Like :func:`screened_for_codes`, for the rule :data:`UNKNOWN_PRODUCT` alone."""
+    if fits_broadcast(products.select("product_code", "product_key")):
+        return with_product_key(rows, products)
+    missing = missing_members(outline.rows if outline else rows, products, ["product_code"])
+    unknown = materialize(missing.withColumn("_unknown", F.lit(True)))
     stand_in = F.when(F.isnotnull("product_code") & F.isnull("_unknown"), 0)
-    screened = lookup(rows, unknown, ["product_code"]).withColumn("product_key", stand_in).drop("_unknown")
-    return resolve_key(screened, stores, ["store_code"], "store_key", "null")
+    return lookup(rows, unknown, ["product_code"]).withColumn("product_key", stand_in).drop("_unknown")
 
 
 def with_codes(facts: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:

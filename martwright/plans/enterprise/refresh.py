@@ -9,10 +9,12 @@ from martwright.operators.quality import accepted
 from martwright.operators.star import union_all
 from martwright.plans.attendance.classes import load_attendance
 from martwright.plans.dimensions.shared import (
+    DIM_PRODUCT,
+    DIM_STORE,
     load_dates,
     load_listed_members,
-    load_products,
-    load_stores,
+    outline_of,
+    screened_for_product,
     with_product_key,
 )
 from martwright.plans.inventory.snapshots import load_inventory_snapshot
@@ -38,30 +40,34 @@ def all_facts_refresh(spark: SparkSession, source_dir: str, warehouse_dir: str |
     warehouse = Warehouse(spark, warehouse_dir)
     load_id = feeds.source_version(spark, source_dir, *_FACT_FEEDS, feeds.PRODUCT_MASTER, feeds.STORE_MASTER)
     lines, moves, messages, scans, periods = (feed.read(spark, source_dir) for feed in _FACT_FEEDS)
+    listed = load_listed_members(warehouse, source_dir)
+    products, stores = warehouse.table(DIM_PRODUCT).read(), warehouse.table(DIM_STORE).read()
+    of_lines, of_moves, of_messages = run_together(
+        spark,
+        lambda: outline_of(lines, "sold_at", products),
+        lambda: outline_of(moves, "move_date", products),
+        lambda: outline_of(messages, "event_date", products),
+    )
     days = [
-        lines.select("sold_at"),
-        moves.select("move_date"),
-        messages.select("event_date"),
+        of_lines.rows.select("sold_at"),
+        of_moves.rows.select("move_date"),
+        of_messages.rows.select("event_date"),
         scans.select("date_key").distinct().select(parse_date_key("date_key").alias("day")),
         accepted(periods, PERIOD_RULES).select(F.explode(F.array("start_date", "end_date"))),
     ]
-    products, stores, _ = run_together(
-        spark,
-        lambda: load_products(warehouse, source_dir),
-        lambda: load_stores(warehouse, source_dir),
-        lambda: load_dates(warehouse, *days, load_id=load_id),
-    )
+    load_dates(warehouse, *days, load_id=load_id)
 
     orders = fulfilment_snapshot(warehouse)
 
     def load_orders() -> StoredTable:
-        orders.merge(with_product_key(messages, products), load_id)
+        screened = screened_for_product(messages, products, of_messages)
+        orders.merge(with_product_key(messages, products), load_id, screened)
         return orders.fact
 
     facts = run_together(
         spark,
-        lambda: load_sales_transactions(warehouse, lines, products, stores, load_id),
-        lambda: load_inventory_snapshot(warehouse, moves, *load_listed_members(warehouse, source_dir), load_id),
+        lambda: load_sales_transactions(warehouse, lines, products, stores, load_id, of_lines),
+        lambda: load_inventory_snapshot(warehouse, moves, *listed, load_id, of_moves),
         load_orders,
         lambda: load_attendance(warehouse, scans, load_id),
         lambda: load_eligibility(warehouse, periods, products, load_id),

@@ -18,6 +18,7 @@ from martwright.plans.orders.fulfilment import fulfilment_snapshot
 from martwright.plans.orders.process import DATE_KEYS, LAGS
 from martwright.plans.promotions.coverage import FACT_PROMOTION_ELIGIBILITY
 from martwright.plans.sales.daily_facts import FACT_SALES_TRANSACTION, current_sales
+from martwright.runtime import materialize
 from martwright.warehouse import Warehouse
 
 _FACTS = (FACT_SALES_TRANSACTION, FACT_INVENTORY_SNAPSHOT, FACT_STUDENT_ATTENDANCE, FACT_PROMOTION_ELIGIBILITY)
@@ -90,7 +91,8 @@ def zero_sellers(warehouse: Warehouse, day: datetime.date = REPORT_DAY) -> DataF
     """The products that were promoted on a day and took nothing; ``sales_amount`` is null without any sale."""
     promoted = warehouse.table(FACT_PROMOTION_ELIGIBILITY).read().where(_is_on(day)).select("product_key").distinct()
     sales = current_sales(warehouse, warehouse.table(FACT_SALES_TRANSACTION).read().where(_is_on(day)))
-    unsold = without_takings(promoted, sales, ["product_key"], "sales_amount")
+    # The lookup of a large dimension samples its input, and would otherwise read both facts twice.
+    unsold = materialize(without_takings(promoted, sales, ["product_key"], "sales_amount"))
     return star_join(unsold, _products(warehouse), ["product_code"]).select("product_code", "sales_amount")
 
 

@@ -15,13 +15,15 @@ from martwright.operators.quality import rejected
 from martwright.plans.dimensions.shared import (
     CODES,
     UNKNOWN_CODES,
+    Outline,
     keyed_sums,
     load_listed_members,
+    outline_of,
     screened_for_codes,
     with_codes,
 )
 from martwright.plans.inventory.ledger import MOVE_COLUMNS, balance_changes, last_period, quantity_of, weekly_flows
-from martwright.runtime import run_together
+from martwright.runtime import materialize_measuring, run_together
 from martwright.sizing import widened_by
 from martwright.sources.feeds import PRODUCT_MASTER, STOCK_MOVES, STORE_MASTER, source_version
 from martwright.warehouse import StoredTable, TableSpec, Warehouse, quarantine_spec
@@ -43,13 +45,20 @@ def pairs_with_uneven_weeks(snapshot: DataFrame) -> DataFrame:
     """
     weeks = snapshot.select(*PAIR_KEYS, WEEK.number("week_start").alias("week"))
     masks = weeks.groupBy(*PAIR_KEYS, F.shiftright("week", 6)).agg(
-        F.min("week").alias("first"), F.count("*").alias("rows"), F.expr("bit_or(shiftleft(1L, week & 63)) AS mask")
+        F.min("week").alias("first"),
+        F.max("week").alias("last"),
+        F.count("*").alias("rows"),
+        F.expr("bit_or(shiftleft(1L, week & 63)) AS mask"),
     )
     pairs = masks.groupBy(*PAIR_KEYS).agg(
-        F.min("first").alias("first"), F.sum("rows").alias("rows"), F.sum(F.bit_count("mask")).alias("weeks")
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
+        F.sum("rows").alias("rows"),
+        F.sum(F.bit_count("mask")).alias("weeks"),
     )
-    expected = weeks.agg(F.max("week")).scalar() - F.col("first") + 1
-    return pairs.where((F.col("weeks") != expected) | (F.col("rows") != F.col("weeks")))
+    pairs, found = materialize_measuring(pairs, last=F.max("last"))
+    expected = F.lit(found["last"]) - F.col("first") + 1
+    return pairs.where((F.col("weeks") != expected) | (F.col("rows") != F.col("weeks"))).drop("last")
 
 
 FACT_INVENTORY_SNAPSHOT = TableSpec(
@@ -99,15 +108,24 @@ def load_inventory_star(warehouse: Warehouse, source_dir: str) -> tuple[DataFram
 
 
 def load_inventory_snapshot(
-    warehouse: Warehouse, moves: DataFrame, products: DataFrame, stores: DataFrame, load_id: str
+    warehouse: Warehouse,
+    moves: DataFrame,
+    products: DataFrame,
+    stores: DataFrame,
+    load_id: str,
+    outline: Outline | None = None,
 ) -> StoredTable:
-    """Rebuild the snapshot and its side tables of rejected moves and unusable values, and return it."""
-    keyed = screened_for_codes(moves, products, stores)
+    """Rebuild the snapshot and its side tables of rejected moves and unusable values, and return it.
+
+    A caller that has the ``outline`` of the moves can pass it in.
+    """
+    outline = outline or outline_of(moves, "move_date", products)
+    keyed = screened_for_codes(moves, products, stores, outline)
     weeks = periodic_snapshot(
-        widened_by(weekly_sums(moves, WEEK.number("move_date"), products, stores), PAIR_KEYS, moves),
+        widened_by(weekly_sums(moves, WEEK.number("move_date"), products, stores, outline), PAIR_KEYS, outline.size),
         subject=PAIR_KEYS,
         period=F.col("week"),
-        last_period=last_period(moves, WEEK),
+        last_period=last_period(outline.rows, WEEK),
         balances={name: name for name in balance_changes()},
         flows={name: name for name in weekly_flows()},
     )
@@ -162,12 +180,14 @@ def week_days(week: int) -> tuple[datetime.date, datetime.date]:
     return datetime.date.fromisocalendar(year, number, 1), datetime.date.fromisocalendar(year, number, 7)
 
 
-def weekly_sums(moves: DataFrame, week: Column, products: DataFrame, stores: DataFrame) -> DataFrame:
+def weekly_sums(
+    moves: DataFrame, week: Column, products: DataFrame, stores: DataFrame, outline: Outline | None = None
+) -> DataFrame:
     """What the moves add to each measure per ``week`` and pair of keys. Keys are resolved on the sums."""
     grain = [*CODES, "week"]
     once = STOCK_MOVES.once(moves, *CODES, week.alias("week"), *MOVE_COLUMNS, "sale_value", grouped_by=grain)
     sums = [F.sum(change).alias(name) for name, change in (balance_changes() | weekly_flows()).items()]
-    return keyed_sums(once.groupBy(*grain).agg(*sums), products, stores, summed=moves)
+    return keyed_sums(once.groupBy(*grain).agg(*sums), products, stores, summed=outline.size if outline else moves)
 
 
 def snapshot_rows(positions: DataFrame, week_start: Column) -> DataFrame:

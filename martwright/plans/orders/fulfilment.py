@@ -45,15 +45,16 @@ class OrderSnapshot:
         self.waiting = warehouse.table(_waiting_spec(f"{name}_waiting"))
         self.quarantine = warehouse.table(quarantine_spec(f"{name}_quarantine", ORDER_EVENTS, ["event_id"]))
 
-    def merge(self, messages: DataFrame, load_id: str) -> Load:
+    def merge(self, messages: DataFrame, load_id: str, screened: DataFrame | None = None) -> Load:
         """Insert the orders that ``messages`` place and update those they advance. Other orders are not written.
 
-        The outcome does not depend on how messages are cut into loads, or on replays.
+        The outcome does not depend on how messages are cut into loads, or on replays. The quarantine
+        needs whole messages but no true keys, so it can be given the same ones merely ``screened``.
         """
         run_together(
             self.fact.spark,
             lambda: self._merge_progress(accepted(messages, self._rules), load_id),
-            lambda: self._set_aside(messages, load_id),
+            lambda: self._set_aside(messages if screened is None else screened, load_id),
         )
         return self.fact.find_load(load_id)
 

@@ -14,10 +14,12 @@ from martwright.operators.star import star_query
 from martwright.plans.dimensions.shared import (
     CODES,
     UNKNOWN_CODES,
+    Outline,
     keyed_sums,
     load_dates,
     load_listed_members,
     load_products_and_stores,
+    outline_of,
     screened_for_codes,
     with_codes,
 )
@@ -103,26 +105,33 @@ def sales_transaction_load(spark: SparkSession, source_dir: str, warehouse_dir:
 
 
 def load_sales_transactions(
-    warehouse: Warehouse, lines: DataFrame, products: DataFrame, stores: DataFrame, load_id: str
+    warehouse: Warehouse,
+    lines: DataFrame,
+    products: DataFrame,
+    stores: DataFrame,
+    load_id: str,
+    outline: Outline | None = None,
 ) -> StoredTable:
     """Append the rows of ``fact_sales_transaction`` that are not stored yet, and return the table.
 
     Stored rows never change. If a load would have given one of them other figures, as late lines
     do, its version of the row goes to :data:`HELD_BACK_SALES` instead of vanishing, and
-    :func:`current_sales` shows it.
+    :func:`current_sales` shows it. A caller that has the ``outline`` of the lines can pass it in.
     """
     fact = warehouse.table(FACT_SALES_TRANSACTION)
-    keyed = screened_for_codes(lines, products, stores)
+    outline = outline or outline_of(lines, "sold_at", products)
+    keyed = screened_for_codes(lines, products, stores, outline)
 
     def write_fact() -> None:
-        rows = daily_sales(lines, products, stores)
+        rows = daily_sales(lines, products, stores, outline)
         if fact.version() and not fact.find_load(load_id):
             rows = materialize(rows)
             known = current_sales(warehouse, fact.read_near(rows))
             differing = merge_changes(known, rows, fact.spec.key, [overwrite(rows.columns)])
             warehouse.table(HELD_BACK_SALES).upsert(differing, load_id)
         load = fact.append_new(rows, load_id)
-        overflows_of(fact).append(fact.read_load(load).where(F.isnotnull("overflow")), load_id)
+        # Every overflow has a quantity. Parquet can skip by the nulls of that field, but not of the whole struct.
+        overflows_of(fact).append(fact.read_load(load).where(F.col("overflow.quantity_sold").isNotNull()), load_id)
 
     quarantine = quarantine_of(fact)
     run_together(warehouse.spark, write_fact, lambda: update_quarantine(quarantine, keyed, UNKNOWN_CODES, load_id))
@@ -135,7 +144,7 @@ def current_sales(warehouse: Warehouse, transactions: DataFrame) -> DataFrame:
     return transactions.join(held_back, key, "anti").unionByName(held_back.join(transactions, key, "semi"))
 
 
-def daily_sales(lines: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
+def daily_sales(lines: DataFrame, products: DataFrame, stores: DataFrame, outline: Outline | None = None) -> DataFrame:
     """Sum raw lines to one row per day, product and store, and only then resolve their keys.
 
     A sum that does not fit its column is null there. ``unit_price`` is the day's average price.
@@ -147,7 +156,7 @@ def daily_sales(lines: DataFrame, products: DataFrame, stores: DataFrame) -> Dat
     )
     quantity, amount = F.col("units").try_cast("int"), F.col("amount").try_cast(PRICE)
     fits = quantity.eqNullSafe(F.col("units")) & amount.eqNullSafe(F.col("amount"))
-    return keyed_sums(sums, products, stores, summed=lines).select(
+    return keyed_sums(sums, products, stores, summed=outline.size if outline else lines).select(
         *FACT_SALES.key,
         quantity.alias("quantity_sold"),
         F.try_divide(amount, quantity).cast(PRICE).alias("unit_price"),

@@ -58,12 +58,15 @@ def wider_shuffle(spark: SparkSession, row_count: float) -> int | None:
     return tasks if tasks > JOIN_OVERFILL * shuffle_width(spark) else None
 
 
-def widened_by(sums: DataFrame, key: Sequence[str], summed: DataFrame) -> DataFrame:
+def widened_by(sums: DataFrame, key: Sequence[str], summed: DataFrame | int) -> DataFrame:
     """``sums`` partitioned by ``key``, which must have no hot value, if they may need a :func:`wider_shuffle`.
 
-    Counting them would compute them twice, so the rows that were ``summed`` are counted in their place.
+    Counting them would compute them twice, so the rows that were ``summed`` are counted in their place,
+    unless their number is given.
     """
-    tasks = wider_shuffle(sums.sparkSession, summed.count()) if _reads_large_input(summed) else None
+    if isinstance(summed, DataFrame):
+        summed = summed.count() if _reads_large_input(summed) else 0
+    tasks = wider_shuffle(sums.sparkSession, summed)
     return sums.repartition(tasks, *key) if tasks else sums
 
 

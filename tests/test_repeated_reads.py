@@ -1,6 +1,7 @@
 """Jobs read their feeds and facts no more often than they must. All rows here are made up for the tests."""
 
 import datetime as dt
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,9 @@ from pyspark.sql import functions as F
 
 from martwright import sizing
 from martwright.operators.quality import DataQualityError
+from martwright.plans.enterprise import consolidation
+from martwright.plans.enterprise.consolidation import FACT_CONSOLIDATED_SALES, consolidated_sales_run
+from martwright.plans.enterprise.reports import stored_fact_reports
 from martwright.plans.sales.adjustments import FACT_SALES_ENTRIES, entries, late_sales_adjustments, netted_sales
 from martwright.sources.batches import yearly_batches
 from martwright.sources.feeds import TILL_LINES
@@ -103,3 +107,40 @@ def test_lines_that_share_an_id_but_not_a_day_do_not_balance(spark, tmp_path):
 
     with pytest.raises(DataQualityError, match="do not balance"):
         late_sales_adjustments(spark, write_feeds(tmp_path, till_lines=lines, **MASTERS))
+
+
+def test_the_facts_behind_the_reports_share_one_outline_of_each_feed(spark, tmp_path, warehouse, actions):
+    day, huge = dt.date(2026, 6, 17), {"quantity_sold": 2, "unit_price": Decimal("99999999.99")}
+    move = {"move_date": day, "store_code": "S01", "move_type": "receipt", "quantity": 5}
+    codes = ["P001", "unlisted", "", None]
+    messages = [{"order_id": f"O{n}", "status": "ordered", "product_code": code} for n, code in enumerate(codes)]
+    messages.append({"order_id": "O0", "status": "paid", "product_code": "unlisted"})
+    source = write_feeds(
+        tmp_path / "source",
+        # The first year and the last week are known only from rows without a product.
+        till_lines=[
+            *odd_lines(10),
+            till_line(1, sold_at=dt.datetime(2025, 12, 31), product_code=None),
+            till_line(2, sold_at=dt.datetime(2026, 6, 18), **huge),
+        ],
+        stock_moves=[dict(move, move_id=1, product_code="P001"), dict(move, move_id=2, move_date=day.replace(day=30))],
+        order_events=[dict(message, event_id=n, event_date=day) for n, message in enumerate(messages)] * 2,
+        **MASTERS,
+    )
+
+    assert_matches_sql(stored_fact_reports(spark, source, warehouse.root), stored_fact_reports, source)
+    # The outline, the sums and the quarantine, with samples for three lookups and two keys to deal by.
+    assert reads_of(actions, "till_lines") == 3 + 5
+    stored = {
+        "min(year), max(year) FROM dim_date WHERE year > 0": [(2025, 2026)],
+        "week_key FROM fact_inventory_snapshot": [(202625,), (202626,), (202627,)],
+        "line_id FROM fact_sales_transaction_quarantine": [(1,), (14,), (15,), (16,)],
+        "move_id FROM fact_inventory_snapshot_quarantine": [(2,)],
+        "event_id FROM fact_order_fulfilment_quarantine": [(1,), (2,), (3,)],
+        "overflow.* FROM fact_sales_transaction_overflows": [(2, Decimal("199999999.98"))],
+    }
+    assert {query: rows_of(warehouse.sql(f"SELECT {query}")) for query in stored} == stored
+
+
+def test_the_outlines_of_empty_feeds_give_empty_reports(spark, empty_source, as_if_large):
+    assert stored_fact_reports(spark, empty_source).isEmpty()
